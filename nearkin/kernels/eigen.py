@@ -1,0 +1,76 @@
+"""Leading eigenpairs of a Gram matrix that is known only through its products."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+MAX_PRODUCTS = 5_000
+# Relative to the largest eigenvalue, residuals this small are as good as double precision gets.
+PRECISION = 1e-13
+
+
+def leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, block: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` largest eigenvalues, descending, and their eigenvectors as columns.
+
+    This is block Lanczos with thick restarts (Golub and Underwood, 1977; Wu and Simon, 2000). Every call of
+    `multiply` advances `block` directions at once, so a wide block means few passes over the data. It stops
+    when each residual is within `tolerance` of its eigenvalue. Memory depends on the arguments alone.
+    """
+    capacity = 3 * count + 8 * block
+    if size <= capacity + block:
+        values, vectors = _descending_eigenpairs(multiply(np.eye(size)))
+        return values[:count], vectors[:, :count]
+
+    random = np.random.default_rng(0)
+    basis, projected = np.empty((capacity, size)), np.zeros((capacity, capacity))
+    directions = np.linalg.qr(random.standard_normal((size, block)))[0]
+    used, next_check = 0, 3 * count
+    for _ in range(MAX_PRODUCTS):
+        basis[used : used + block] = directions.T
+        used += block
+        image = multiply(directions)
+        projected[:used, used - block : used] = overlap = basis[:used] @ image
+        remainder = image - basis[:used].T @ overlap
+        # A trace of noise supplies new directions when the matrix has none left to offer.
+        noise = (random.random(image.shape) - 0.5) * (1e-15 * np.abs(projected).max() or 1.0)
+        directions = _orthonormal_to(basis[:used], remainder + noise)
+
+        is_full = used + block > capacity
+        if used < next_check and not is_full:
+            continue
+        values, mixes = _descending_eigenpairs(projected[:used, :used])
+        residuals = np.linalg.norm(remainder @ mixes[-block:, :count], axis=0)
+        if np.all(residuals <= tolerance * values[:count] + PRECISION * values[0]):
+            if _may_hide_copies(values[:count], block):
+                return leading_eigenpairs(multiply, size, count, count, tolerance)
+            return values[:count], basis[:used].T @ mixes[:, :count]
+        if is_full:
+            kept = capacity // 2
+            basis[:kept] = mixes[:, :kept].T @ basis[:used]
+            projected[:kept, :kept] = np.diag(values[:kept])
+            used = kept
+        next_check = used + count // 2
+    raise ArithmeticError(f"the eigenvalues did not converge in {MAX_PRODUCTS} products")
+
+
+def _descending_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(symmetric, "U")
+    return values[::-1], np.ascontiguousarray(vectors[:, ::-1])
+
+
+def _orthonormal_to(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    vectors = np.linalg.qr(vectors)[0]
+    vectors -= basis.T @ (basis @ vectors)
+    return vectors @ np.linalg.inv(np.linalg.cholesky(vectors.T @ vectors)).T
+
+
+def _may_hide_copies(values: np.ndarray, block: int) -> bool:
+    """A block finds at most `block` copies of a repeated eigenvalue, so that many hint at further ones."""
+    if block >= len(values):
+        return False
+    first, last = values[: len(values) - block + 1], values[block - 1 :]
+    return bool(np.any((first - last <= 1e-8 * first) & (last > PRECISION * values[0])))
