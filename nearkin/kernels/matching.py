@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,24 +21,63 @@ Vectors = np.ndarray | SparseRows
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Bans(NamedTuple):
+    """Pairs that must not match. Seed rows have ascending `owners`, and each ban names an owner and a document row."""
+
+    owners: np.ndarray
+    banned_owners: np.ndarray
+    banned_docs: np.ndarray
+
+
 def read_vectors(rows: pa.Table) -> Vectors:
     """The dense or sparse vectors of a table."""
     return to_matrix(rows["vec"]) if "vec" in rows.column_names else SparseRows.from_arrow(rows)
 
 
-def best_matches(seeds: Vectors, docs: Vectors, n: int, excluded: tuple[np.ndarray, np.ndarray]) -> Matches:
-    """Each seed's `n` greatest dot products, apart from the excluded pairs. Ties go to the earlier document."""
+def cosines(seeds: Vectors, docs: Vectors) -> np.ndarray:
+    """The cosines between two small blocks of unit vectors. Dense ones carry numerical noise, which is set to 0."""
+    if isinstance(seeds, np.ndarray):
+        products = seeds @ docs.T
+        products[np.abs(products) < NOISE] = 0.0
+        return products
+    return row_products(seeds, docs)
+
+
+def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
+    """Per row, the ascending positions of the `n` best scores, from keys that hold the score and the position."""
+    width = scores.shape[1]
+    keys = scores * 10.0**RANK_DECIMALS
+    np.rint(keys, out=keys)
+    keys *= width
+    keys -= np.arange(width)
+    cut = max(width - n, 0)
+    keys.partition(cut, axis=1)
+    return np.sort(-keys[:, cut:].astype(np.int64) % width, axis=1)
+
+
+def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans) -> Matches:
+    """Each seed's `n` greatest cosines, apart from the banned pairs. Ties go to the earlier document.
+
+    Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
+    """
+    if len(docs) == 0:
+        return _joined([])
     found = []
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
-        banned_rows, banned_columns = _within(rows, *excluded)
+        owners = bans.owners[rows]
+        banned_owners, banned_docs = _within(slice(owners[0], owners[-1] + 1), bans.banned_owners, bans.banned_docs)
         winners, scores = [], []
         for columns in _patches(len(docs), DOCS_PER_PATCH):
-            patch = _products(seeds[rows], docs[columns])
-            patch[_within(columns, banned_columns, banned_rows)[::-1]] = EXCLUDED
-            best = _best_columns(patch, n)
+            patch = cosines(seeds[rows], docs[columns])
+            if not isinstance(seeds, np.ndarray):
+                patch[patch <= 0] = EXCLUDED
+            is_banned = np.zeros(patch.shape, bool)
+            is_banned[_within(columns, banned_docs, banned_owners)[::-1]] = True
+            patch[is_banned[owners - owners[0]]] = EXCLUDED
+            best = best_columns(patch, n)
             winners.append(best + columns.start)
             scores.append(np.take_along_axis(patch, best, axis=1))
-        best = _best_columns(np.hstack(scores), n)
+        best = best_columns(np.hstack(scores), n)
         winners, scores = (np.take_along_axis(np.hstack(parts), best, axis=1) for parts in (winners, scores))
         allowed = scores > EXCLUDED
         found.append((np.nonzero(allowed)[0] + rows.start, winners[allowed], scores[allowed]))
@@ -64,6 +105,17 @@ def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Matc
     return _joined(found)
 
 
+def neighbour_totals(matrix: SparseRows, seeds: np.ndarray, docs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per seed row: how many other listed rows it overlaps, its cosines' sum, and their sum weighted by `values`."""
+    totals = np.zeros((len(seeds), 3))
+    for rows in _patches(len(seeds), SEEDS_PER_PATCH):
+        for columns in _patches(len(docs), DOCS_PER_PATCH):
+            patch = cosines(matrix.take(seeds[rows]), matrix.take(docs[columns]))
+            patch[seeds[rows, None] == docs[columns]] = 0.0
+            totals[rows] += np.column_stack([(patch > 0).sum(axis=1), patch.sum(axis=1), patch @ values[columns]])
+    return totals
+
+
 def _patches(size: int, step: int) -> list[slice]:
     return [slice(start, min(start + step, size)) for start in range(0, size, step)]
 
@@ -78,26 +130,6 @@ def _joined(found: list[Matches]) -> Matches:
     return tuple(np.concatenate(parts) for parts in zip(nothing, *found))
 
 
-def _products(seeds: Vectors, docs: Vectors) -> np.ndarray:
-    if isinstance(seeds, np.ndarray):
-        products = seeds @ docs.T
-        products[np.abs(products) < NOISE] = 0.0
-        return products
-    return row_products(seeds, docs)
-
-
-def _best_columns(scores: np.ndarray, n: int) -> np.ndarray:
-    """Per row, the ascending positions of the `n` best scores, from keys that hold the score and the position."""
-    width = scores.shape[1]
-    keys = scores * 10.0**RANK_DECIMALS
-    np.rint(keys, out=keys)
-    keys *= width
-    keys -= np.arange(width)
-    cut = max(width - n, 0)
-    keys.partition(cut, axis=1)
-    return np.sort(-keys[:, cut:].astype(np.int64) % width, axis=1)
-
-
 def _without_common_columns(vectors: SparseRows, length: float) -> SparseRows:
     """Drop each row's leading cells up to a Euclidean length. Term ids ascend from common to rare."""
     running = np.concatenate([[0.0], np.cumsum(vectors.values**2)])

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from nearkin.kernels.dense import to_matrix
 from nearkin.models.corpus import Corpus
 from nearkin.operators.cleaning import Lexicon, preprocess_reviews
+from nearkin.operators.joins import lookup_join
+from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.scoring import drop_undefined_scores, lookup_vector, score_against, top_similar, unit_vectors
 from nearkin.operators.svd import EXACT, Precision, project, truncated_svd
 from nearkin.operators.weighting import term_frequencies, tfidf_vectors
 from nearkin.settings import COMPONENTS, LIST_LENGTH
 from nearkin.sources.versions import Version, VersionStore
+from nearkin.sources.workspace import materialize
 
 TABLES = ("vocabulary", "sizes", "spectrum", "term_factors", "vectors")
 WORD_LISTS = ("stopwords", "stems")
@@ -80,6 +83,12 @@ class LatentModel:
         """The `vectors` scaled to length 1, without those too short to have a direction."""
         return unit_vectors(self.vectors)
 
+    @cached_property
+    def term_vectors(self) -> DataFrame:
+        """The `term_factors` as (corpus, doc_id, vec), with each term in the role of a document."""
+        names = self.vocabulary.select("corpus", "term_id", F.col("term").alias("doc_id"))
+        return lookup_join(self.term_factors, names, ["corpus", "term_id"]).select("corpus", "doc_id", "vec")
+
     def summary(self) -> DataFrame:
         """The `spectrum` with the height, `n_docs`, and width, `n_terms`, of each fitted matrix."""
         widths = self.vocabulary.groupBy("corpus").agg(F.count("*").alias("n_terms"))
@@ -90,6 +99,19 @@ class LatentModel:
         scores = drop_undefined_scores(score_against(self.unit_vectors, lookup_vector(self.unit_vectors, seeds)))
         return top_similar(scores if include_seed else scores.where(F.col("doc_id") != F.col("seed_id")), n)
 
+    def matches_for(self, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True) -> DataFrame:
+        """Like `similar_to`, for any number of seeds. A seed that is listed repeatedly is answered once."""
+        wanted = materialize(lookup_vector(self.unit_vectors, seeds))
+        return nearest(wanted, self.unit_vectors, n, exclude_self=not include_seed)
+
+    def neighbours(self, n: int = LIST_LENGTH) -> DataFrame:
+        """(corpus, seed_id, doc_id, score, rank): every document's `n` most similar others."""
+        return nearest(as_seeds(self.unit_vectors), self.unit_vectors, n, exclude_self=True)
+
+    def match_texts(self, texts: DataFrame, n: int = LIST_LENGTH, exclude_self: bool = False) -> DataFrame:
+        """The best documents for each new document in `texts`, whose key becomes the `seed_id`."""
+        return nearest(as_seeds(unit_vectors(self.embed(texts))), self.unit_vectors, n, exclude_self=exclude_self)
+
     def embed(self, texts: DataFrame) -> DataFrame:
         """Fold new (doc_id, text) rows into a one-corpus model: (corpus, doc_id, vec), like `vectors`."""
         corpus, term_factors = self._projection

@@ -2,6 +2,7 @@
 
 Pairs never become rows. Spark shuffles vectors into bounded tiles, each task multiplies its tile as matrices, and
 only the winners leave it. Vectors have unit length and are either dense (`vec`) or sparse (`term_ids`, `weights`).
+Inputs are read twice, so they should be cheap or materialized.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.matching import Matches, best_matches, close_matches, read_vectors
+from nearkin.kernels.matching import Bans, Matches, best_matches, close_matches, read_vectors
 from nearkin.operators.scoring import top_similar
 from nearkin.operators.tiling import TILE, assign_tiles
 from nearkin.settings import LIST_LENGTH, RANK_DECIMALS
@@ -33,21 +34,38 @@ def nearest(
     keys: Sequence[str] = ("corpus",),
     exclude_self: bool = False,
     excluded: DataFrame | None = None,
+    variants: Sequence[str] = (),
 ) -> DataFrame:
     """(*keys, seed_id, doc_id, score, rank): each seed's `n` best documents by cosine, among those with its keys.
 
-    `excluded` lists distinct (*keys, seed_id, doc_id) that must not be matched; they are removed before the cut
-    to `n`. The inputs are read twice, so they should be cheap or materialized.
+    Sparse vectors match only with a positive score. `excluded` lists distinct (*keys, seed_id, doc_id) that must
+    not be matched; they are removed before the cut to `n`. Seeds may share a seed_id, and with it their
+    exclusions, if the columns named as `variants` tell them apart.
     """
+    return top_similar(tile_winners(seeds, docs, n, keys, exclude_self, excluded, variants), n, [*keys, *variants])
+
+
+def tile_winners(
+    seeds: DataFrame,
+    docs: DataFrame,
+    n: int,
+    keys: Sequence[str],
+    exclude_self: bool = False,
+    excluded: DataFrame | None = None,
+    variants: Sequence[str] = (),
+) -> DataFrame:
+    """The first half of `nearest`: the `n` best documents of each seed in each tile, not yet ranked."""
 
     def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Matches:
-        seed_ids, doc_ids = seed_rows["seed_id"], doc_rows["doc_id"]
-        rows, columns = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
+        owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
+        seed_ids, doc_ids = owners.dictionary, doc_rows["doc_id"]
+        who, what = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
         if exclude_self:
-            rows, columns = np.r_[rows, np.arange(len(seed_ids))], np.r_[columns, _positions(seed_ids, doc_ids)]
-        return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), n, (rows, columns))
+            who, what = np.r_[who, np.arange(len(seed_ids))], np.r_[what, _positions(seed_ids, doc_ids)]
+        bans = Bans(np.asarray(owners.indices), who, what)
+        return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), n, bans)
 
-    return top_similar(_match_in_tiles(seeds, docs, keys, match, excluded).drop(*TILE), n, keys)
+    return _match_in_tiles(seeds, docs, keys, match, excluded, variants).drop(*TILE)
 
 
 def close_pairs(vectors: DataFrame, threshold: float, keys: Sequence[str] = ("corpus",)) -> DataFrame:
@@ -60,9 +78,13 @@ def close_pairs(vectors: DataFrame, threshold: float, keys: Sequence[str] = ("co
         return close_matches(read_vectors(seed_rows), read_vectors(doc_rows), lowest)
 
     pairs = _match_in_tiles(as_seeds(vectors), vectors, keys, match, upper_half=True)
-    return pairs.where((F.col("seed_block") < F.col("doc_block")) | (F.col("seed_id") < F.col("doc_id"))).select(
-        *keys, F.least("seed_id", "doc_id").alias("first_id"), F.greatest("seed_id", "doc_id").alias("second_id"), "score"
-    )
+    once = pairs.where("seed_block < doc_block OR seed_id < doc_id")
+    return once.select(*keys, *ordered_pair("seed_id", "doc_id"), "score")
+
+
+def ordered_pair(one: str, other: str) -> list[Column]:
+    """Two ids as `first_id` and `second_id`, the smaller first."""
+    return [F.least(one, other).alias("first_id"), F.greatest(one, other).alias("second_id")]
 
 
 def _match_in_tiles(
@@ -71,30 +93,31 @@ def _match_in_tiles(
     keys: Sequence[str],
     match: Callable[[pa.Table, pa.Table, pa.Table], Matches],
     excluded: DataFrame | None = None,
+    variants: Sequence[str] = (),
     upper_half: bool = False,
 ) -> DataFrame:
-    """Run `match` on every tile's seeds, documents in id order, and excluded pairs."""
+    """Run `match` on every tile's seeds and documents, both in id order, and its excluded pairs."""
     vector = ["vec"] if "vec" in docs.columns else ["term_ids", "weights"]
-    labels = [*keys, *TILE]
-    rows = seeds.select(*keys, "seed_id", *vector)
+    labels = [*keys, *TILE, *variants, "seed_id"]
+    rows = seeds.select(*keys, *variants, "seed_id", *vector)
     rows = rows.unionByName(docs.select(*keys, "doc_id", *vector), allowMissingColumns=True)
     if excluded is not None:
         rows = rows.unionByName(excluded.select(*keys, "seed_id", "doc_id").dropna(), allowMissingColumns=True)
     tiles = assign_tiles(rows, keys, F.array_size(vector[0]))
     if upper_half:
-        tiles = tiles.where(F.col("seed_block") <= F.col("doc_block"))
+        tiles = tiles.where("seed_block <= doc_block")
 
     def run(tile: pa.Table) -> pa.Table:
-        seed_rows = tile.filter(pc.is_null(tile["doc_id"]))
+        seed_rows = tile.filter(pc.is_null(tile["doc_id"])).sort_by("seed_id")
         doc_rows = tile.filter(pc.is_null(tile["seed_id"])).sort_by("doc_id")
         seed_numbers, doc_numbers, scores = match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null())
-        found = seed_rows.select([*labels, "seed_id"]).take(seed_numbers)
+        found = seed_rows.select(labels).take(seed_numbers)
         return found.append_column("doc_id", doc_rows["doc_id"].take(doc_numbers)).append_column("score", [scores])
 
-    schema = tiles.select(*labels, "seed_id", "doc_id", F.lit(None).cast("double").alias("score")).schema
-    return tiles.groupBy(*labels).applyInArrow(run, schema)
+    schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
+    return tiles.groupBy(*keys, *TILE).applyInArrow(run, schema)
 
 
-def _positions(wanted: pa.ChunkedArray, present: pa.ChunkedArray) -> np.ndarray:
+def _positions(wanted: pa.Array | pa.ChunkedArray, present: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each wanted id stands among the present ones, or -1."""
     return np.asarray(pc.index_in(wanted, present).fill_null(-1))

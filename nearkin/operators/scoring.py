@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import denoised, dot, unit
+from nearkin.kernels.dense import to_matrix
+from nearkin.kernels.matching import best_columns
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.ranking import top_by
 from nearkin.operators.weighting import DOCUMENT
@@ -32,9 +36,9 @@ def l2_normalize(vectors: DataFrame, min_norm: float = 0.0) -> DataFrame:
     return vectors.withColumn("vec", unit("vec", min_norm))
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
+def unit_vectors(vectors: DataFrame, min_norm: float = NOISE) -> DataFrame:
     """The vectors that are long enough to have a direction, scaled to length 1 and materialized."""
-    return materialize(l2_normalize(vectors, NOISE)).where(F.col("vec").isNotNull())
+    return materialize(l2_normalize(vectors, min_norm)).where(F.col("vec").isNotNull())
 
 
 def sum_vectors(vectors: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -43,6 +47,24 @@ def sum_vectors(vectors: DataFrame, keys: Sequence[str], weight: Column | None =
     return vectors.groupBy(*keys).agg(vector_to_array(total).alias("vec"))
 
 
+def strongest_entries(vectors: DataFrame, n: int) -> DataFrame:
+    """(doc_id, component, entry), cut down to a superset of the `n` greatest and `n` least entries per component."""
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("doc_id")
+            entries = to_matrix(batch["vec"]).T
+            chosen = np.zeros(entries.shape, bool)
+            for sign in (1, -1):
+                np.put_along_axis(chosen, best_columns(sign * entries, n), True, axis=1)
+            components, rows = np.nonzero(chosen)
+            columns = [batch["doc_id"].take(rows), (components + 1).astype(np.int32), entries[chosen]]
+            yield pa.record_batch(columns, ["doc_id", "component", "entry"])
+
+    schema = vectors.select("doc_id", F.lit(0).alias("component"), F.lit(0.0).alias("entry")).schema
+    return vectors.select("doc_id", "vec").mapInArrow(shortlist, schema)
+
+
 def lookup_vector(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     """The vectors of the (corpus, doc_id) listed in `seeds`, each once, with their key renamed to `seed_id`."""
     found = vectors.join(seeds.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")

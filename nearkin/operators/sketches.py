@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.joins import lookup_join
+from nearkin.operators.weighting import gather_weights
 from nearkin.sources.workspace import materialize
 
 
@@ -23,14 +24,8 @@ def hash_vectors(cells: DataFrame, keys: Sequence[str], feature: str, width: int
     code = F.xxhash64(feature, "copy")
     slot = (F.col("copy") * section + F.pmod(code, F.lit(section))).cast("int")
     signed = F.when(code < 0, -F.col("weight")).otherwise(F.col("weight")) / math.sqrt(copies)
-    return (
-        cells.withColumn("copy", F.explode(F.lit(list(range(copies)))))
-        .groupBy(*keys, slot.alias("slot"))
-        .agg(F.sum(signed).alias("weight"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
-        .select(*keys, F.col("slots.slot").alias("term_ids"), F.col("slots.weight").alias("weights"))
-    )
+    copied = cells.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    return gather_weights(copied.groupBy(*keys, slot.alias("term_id")).agg(F.sum(signed).alias("weight")), keys)
 
 
 def widespread_terms(counts: DataFrame, sizes: DataFrame, at_least: int, error_share: float) -> DataFrame:

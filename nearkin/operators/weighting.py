@@ -6,6 +6,8 @@ gathered into one row only after the vocabulary cut has bounded its size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from nearkin.functions.vectors import unit
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.ranking import top_per_group
 from nearkin.settings import VOCABULARY_SIZE
+from nearkin.sources.workspace import materialize
 
 DOCUMENT = ["corpus", "doc_id"]
 TERM = ["corpus", "term"]
@@ -64,8 +67,18 @@ def restrict_to_vocabulary(counts: DataFrame, vocabulary: DataFrame, how: str =
 
 def tfidf(counts: DataFrame, vocabulary: DataFrame, lengths: DataFrame) -> DataFrame:
     """(corpus, doc_id, term, term_id, weight) with weight = tf * idf / doc_len. Zero weights stay."""
-    cells = lookup_join(restrict_to_vocabulary(counts, vocabulary), lengths, DOCUMENT)
-    return cells.select(*DOCUMENT, "term", "term_id", (F.col("tf") * F.col("idf") / F.col("doc_len")).alias("weight"))
+    return _weigh(restrict_to_vocabulary(counts, vocabulary), lengths).select(*DOCUMENT, "term", "term_id", "weight")
+
+
+def tfidf_of_all_terms(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(corpus, doc_id, term, weight): the weights of `tfidf` without any vocabulary cut."""
+    idfs = materialize(inverse_document_frequency(document_frequencies(counts), sizes).select(*TERM, "idf"))
+    lengths = materialize(document_lengths(counts))
+    return _weigh(lookup_join(counts, idfs, TERM), lengths).select(*DOCUMENT, "term", "weight")
+
+
+def _weigh(cells: DataFrame, lengths: DataFrame) -> DataFrame:
+    return lookup_join(cells, lengths, DOCUMENT).withColumn("weight", F.col("tf") * F.col("idf") / F.col("doc_len"))
 
 
 def tfidf_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -100,6 +113,15 @@ def unit_weights(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.exists("weights", lambda weight: weight != 0)).withColumn("weights", unit("weights"))
 
 
+def gather_weights(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(*keys, term_id, weight) -> (*keys, term_ids, weights). The range of the ids bounds the size of a group."""
+    return (
+        cells.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("cells"))
+        .select(*keys, F.col("cells.term_id").alias("term_ids"), F.col("cells.weight").alias("weights"))
+    )
+
+
 def scatter_weights(vectors: DataFrame) -> DataFrame:
     """One row with (term_id, weight) per entry of a sparse vector."""
     cells = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")

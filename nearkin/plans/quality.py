@@ -50,29 +50,23 @@ def validate_reviews(spark: SparkSession, data_dir: str, *, output: str | None =
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each request whether it can be served or why not, and how many documents its state has."""
     site = Site(spark, data_dir)
-    status = F.when(F.col("user_id").isNull(), "missing_argument").otherwise(F.col("status"))
-    return check_seeds(site.requests, site.reviews, site.businesses).select("request_id", status.alias("status"), "n_docs")
-
-
-def check_seeds(requests: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add `status`, which tells whether `business_id` is a document of `state`, and the state's `n_docs`."""
-    reviewed = _flagged(reviews, "business_id", "is_reviewed")
-    listings = businesses_in_state(businesses).join(reviewed, "business_id", "left")
+    reviewed = _flagged(site.reviews, "business_id", "is_reviewed")
+    listings = businesses_in_state(site.businesses).join(reviewed, "business_id", "left")
     listings = materialize(listings.fillna({"is_reviewed": False}))
     sizes = listings.groupBy("state").agg(F.count_if("is_reviewed").alias("n_docs"))
 
-    checked = lookup_join(requests, sizes, ["state"], "left").fillna({"n_docs": 0})
-    checked = lookup_join(checked, _flagged(businesses, "business_id", "is_listed"), ["business_id"], "left")
+    checked = lookup_join(site.requests, sizes, ["state"], "left").fillna({"n_docs": 0})
+    checked = lookup_join(checked, _flagged(site.businesses, "business_id", "is_listed"), ["business_id"], "left")
     checked = lookup_join(checked, listings, ["state", "business_id"], "left")
     status = (
-        F.when(F.col("state").isNull() | F.col("business_id").isNull(), "missing_argument")
+        F.when(F.col("user_id").isNull() | F.col("state").isNull() | F.col("business_id").isNull(), "missing_argument")
         .when(F.col("n_docs") == 0, "empty_corpus")
         .when(F.col("is_listed").isNull(), "unknown_business")
         .when(F.col("is_reviewed").isNull(), "other_state")
         .when(~F.col("is_reviewed"), "no_reviews")
         .otherwise("ok")
     )
-    return checked.select(*requests.columns, status.alias("status"), "n_docs")
+    return checked.select("request_id", status.alias("status"), "n_docs")
 
 
 def reconcile_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from nearkin.models.corpus import Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon
+from nearkin.operators.documents import reviews_of_businesses
 from nearkin.operators.merging import distinct_reviews, latest_lines, merge_businesses, merge_reviews
 from nearkin.session import run_concurrently
 from nearkin.settings import COMPONENTS, VOCABULARY_SIZE
 from nearkin.sources.json_lines import decode_lines
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, read_table, spread
+from nearkin.sources.versions import VersionStore
 from nearkin.sources.word_lists import parse_stems, parse_stopwords
 from nearkin.sources.workspace import materialize
 
@@ -60,6 +62,13 @@ class Site:
         """A freshly fitted latent model of one state."""
         return LatentModel.fit(self.corpus(state), k)
 
+    def stored_model(self, path: str, state: str, k: int = COMPONENTS) -> LatentModel:
+        """A state's model as stored at `path`, after fitting and publishing it if there is none yet."""
+        version = VersionStore(self.spark, path).latest() or self.model(state, k).publish(path, state=state)
+        if version.facts.get("state", state) != state:
+            raise ValueError(f"{path} holds a model of state {version.facts['state']!r}, not of {state!r}")
+        return LatentModel.of_version(version, state)
+
     def requested_seeds(self, state: str) -> DataFrame:
         """(corpus, doc_id) for the businesses asked about in one state, with repeats."""
         return self.table("rec_requests").where(F.col("state") == state).transform(as_documents)
@@ -93,6 +102,11 @@ class Site:
     def merged_reviews(self) -> DataFrame:
         return merge_reviews(distinct_reviews(self.reviews), self.delivered_reviews)
 
+    def merged_reviews_of(self, businesses: DataFrame) -> DataFrame:
+        """The merged reviews of a few businesses, without shuffling the stored reviews of all the others."""
+        stored = distinct_reviews(reviews_of_businesses(self.reviews, businesses))
+        return reviews_of_businesses(merge_reviews(stored, self.delivered_reviews).drop("change"), businesses)
+
     @property
     def merged_businesses(self) -> DataFrame:
         return merge_businesses(self.businesses.distinct(), self.delivered_businesses)
