@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token runs from the first to the last a-z between two of the five separating white-space characters.
-TOKEN = r"[a-z](?:[^ \t\n\r\f]*[a-z])?"
-# Letters of any script, up to U+FFFF.
-LETTERS = r"^[\p{L}&&[^\x{10000}-\x{10FFFF}]]+\z"
+TOKEN = r"[a-z]+(?:[^ \t\n\r\f]*[a-z])?"
+# Letters of any script, up to U+FFFF. The leading run of a-z settles most tokens without the Unicode tables.
+LETTERS = r"^[a-z]*+[\p{L}&&[^\x{10000}-\x{10FFFF}]]*+\z"
 
 
 def tokens(text: Column | str) -> Column:

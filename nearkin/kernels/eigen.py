@@ -27,7 +27,7 @@ def leading_eigenpairs(
 
     random = np.random.default_rng(0)
     basis, projected = np.empty((capacity, size)), np.zeros((capacity, capacity))
-    directions = np.linalg.qr(random.standard_normal((size, block)))[0]
+    directions = _orthonormal(random.standard_normal((size, block)))
     used, next_check = 0, 3 * count
     for _ in range(MAX_PRODUCTS):
         basis[used : used + block] = directions.T
@@ -63,9 +63,14 @@ def _descending_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _orthonormal_to(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    vectors = np.linalg.qr(vectors)[0]
-    vectors -= basis.T @ (basis @ vectors)
-    return vectors @ np.linalg.inv(np.linalg.cholesky(vectors.T @ vectors)).T
+    vectors = _orthonormal(vectors)
+    return _orthonormal(vectors - basis.T @ (basis @ vectors))
+
+
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns: by whitening, which is fast, unless they are close to dependent."""
+    scales, axes = np.linalg.eigh(vectors.T @ vectors)
+    return vectors @ (axes / np.sqrt(scales)) if scales[0] > 1e-8 * scales[-1] else np.linalg.qr(vectors)[0]
 
 
 def _may_hide_copies(values: np.ndarray, block: int) -> bool:

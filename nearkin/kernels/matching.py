@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,9 @@ from nearkin.settings import NOISE, RANK_DECIMALS
 
 SEEDS_PER_PATCH = 512
 DOCS_PER_PATCH = 1024
-# Below every cosine.
-EXCLUDED = -2.0
+FIRST_DOCS = 128
+# The score of a place in a list that nobody holds: below every cosine.
+VACANT = -2.0
 
 Vectors = np.ndarray | SparseRows
 # Parallel arrays of seed row numbers, document row numbers and scores.
@@ -34,13 +36,14 @@ def read_vectors(rows: pa.Table) -> Vectors:
     return to_matrix(rows["vec"]) if "vec" in rows.column_names else SparseRows.from_arrow(rows)
 
 
-def cosines(seeds: Vectors, docs: Vectors) -> np.ndarray:
-    """The cosines between two small blocks of unit vectors. Dense ones carry numerical noise, which is set to 0."""
-    if isinstance(seeds, np.ndarray):
-        products = seeds @ docs.T
-        products[np.abs(products) < NOISE] = 0.0
-        return products
-    return row_products(seeds, docs)
+def products(seeds: Vectors, docs: Vectors) -> np.ndarray:
+    """The dot products between two small blocks of vectors."""
+    return seeds @ docs.T if isinstance(seeds, np.ndarray) else row_products(seeds, docs)
+
+
+def without_noise(scores: np.ndarray) -> np.ndarray:
+    """Cosines of dense vectors, with magnitudes at the level of numerical noise set to 0."""
+    return np.where(np.abs(scores) < NOISE, 0.0, scores)
 
 
 def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
@@ -60,27 +63,28 @@ def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans) -> Matches:
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
     """
-    if len(docs) == 0:
-        return _joined([])
+    is_dense = isinstance(seeds, np.ndarray)
     found = []
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
         owners = bans.owners[rows]
-        banned_owners, banned_docs = _within(slice(owners[0], owners[-1] + 1), bans.banned_owners, bans.banned_docs)
-        winners, scores = [], []
-        for columns in _patches(len(docs), DOCS_PER_PATCH):
-            patch = cosines(seeds[rows], docs[columns])
-            if not isinstance(seeds, np.ndarray):
-                patch[patch <= 0] = EXCLUDED
-            is_banned = np.zeros(patch.shape, bool)
-            is_banned[_within(columns, banned_docs, banned_owners)[::-1]] = True
-            patch[is_banned[owners - owners[0]]] = EXCLUDED
-            best = best_columns(patch, n)
-            winners.append(best + columns.start)
-            scores.append(np.take_along_axis(patch, best, axis=1))
-        best = best_columns(np.hstack(scores), n)
-        winners, scores = (np.take_along_axis(np.hstack(parts), best, axis=1) for parts in (winners, scores))
-        allowed = scores > EXCLUDED
-        found.append((np.nonzero(allowed)[0] + rows.start, winners[allowed], scores[allowed]))
+        is_theirs = (bans.banned_owners >= owners[0]) & (bans.banned_owners <= owners[-1]) & (bans.banned_docs >= 0)
+        is_banned = np.zeros((len(owners), len(docs)), bool)
+        is_banned[bans.banned_owners[is_theirs] - owners[0], bans.banned_docs[is_theirs]] = True
+
+        winners, scores = np.zeros((len(owners), n), np.int64), np.full((len(owners), n), VACANT)
+        for columns in _widening_patches(len(docs)):
+            # A later document has to beat the weakest winner so far, which after the first few hardly any does.
+            to_beat = scores.min(axis=1).round(RANK_DECIMALS) + 0.4 * 10.0**-RANK_DECIMALS
+            patch = products(seeds[rows], docs[columns])
+            who, what = _true_cells(patch > (to_beat if is_dense else np.maximum(to_beat, 0.0))[:, None])
+            challengers = without_noise(patch[who, what]) if is_dense else patch[who, what]
+            what += columns.start
+            challengers[is_banned[owners[who] - owners[0], what]] = VACANT
+            winners, scores = _appended(winners, who, what, 0), _appended(scores, who, challengers, VACANT)
+            best = best_columns(scores, n)
+            winners, scores = np.take_along_axis(winners, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        is_filled = scores > VACANT
+        found.append((np.nonzero(is_filled)[0] + rows.start, winners[is_filled], scores[is_filled]))
     return _joined(found)
 
 
@@ -97,11 +101,10 @@ def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Matc
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
         for columns in _patches(len(docs), DOCS_PER_PATCH):
             partial = row_products(rare_seeds[rows], rare_docs[columns])
-            near = np.nonzero(partial >= threshold - slack)
-            left, right = near[0] + rows.start, near[1] + columns.start
-            scores = _paired_products(seeds.take(left), docs.take(right)) if slack else partial[near]
+            who, what = _true_cells(partial >= threshold - slack)
+            scores = _paired_products(seeds[rows], who, docs[columns], what) if slack else partial[who, what]
             close = scores >= threshold
-            found.append((left[close], right[close], scores[close]))
+            found.append((who[close] + rows.start, what[close] + columns.start, scores[close]))
     return _joined(found)
 
 
@@ -110,7 +113,7 @@ def neighbour_totals(matrix: SparseRows, seeds: np.ndarray, docs: np.ndarray, va
     totals = np.zeros((len(seeds), 3))
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
         for columns in _patches(len(docs), DOCS_PER_PATCH):
-            patch = cosines(matrix.take(seeds[rows]), matrix.take(docs[columns]))
+            patch = products(matrix.take(seeds[rows]), matrix.take(docs[columns]))
             patch[seeds[rows, None] == docs[columns]] = 0.0
             totals[rows] += np.column_stack([(patch > 0).sum(axis=1), patch.sum(axis=1), patch @ values[columns]])
     return totals
@@ -120,9 +123,24 @@ def _patches(size: int, step: int) -> list[slice]:
     return [slice(start, min(start + step, size)) for start in range(0, size, step)]
 
 
-def _within(patch: slice, positions: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = (positions >= patch.start) & (positions < patch.stop)
-    return positions[inside] - patch.start, partners[inside]
+def _widening_patches(size: int) -> Iterator[slice]:
+    start = 0
+    while start < size:
+        stop = min(start + min(max(3 * start, FIRST_DOCS), DOCS_PER_PATCH), size)
+        yield slice(start, stop)
+        start = stop
+
+
+def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def _appended(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, padding: float) -> np.ndarray:
+    """The matrix with each value added to the end of its row. The row numbers ascend."""
+    counts = np.bincount(rows, minlength=len(matrix))
+    extension = np.full((len(matrix), counts.max()), padding, matrix.dtype)
+    extension[np.arange(counts.max()) < counts[:, None]] = values
+    return np.hstack([matrix, extension])
 
 
 def _joined(found: list[Matches]) -> Matches:
@@ -137,10 +155,19 @@ def _without_common_columns(vectors: SparseRows, length: float) -> SparseRows:
     return vectors.keep(so_far > length**2 - NOISE)
 
 
-def _paired_products(left: SparseRows, right: SparseRows) -> np.ndarray:
-    """The dot product of row i of one matrix with row i of the other. Columns ascend within a row."""
-    width = max(left.width, right.width)
-    wanted, present = left.cell_rows * width + left.columns, right.cell_rows * width + right.columns
-    partners = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
-    terms = left.values * right.values[partners] * (present[partners] == wanted)
-    return np.bincount(left.cell_rows, terms, minlength=len(left))
+def _paired_products(left: SparseRows, left_rows: np.ndarray, right: SparseRows, right_rows: np.ndarray) -> np.ndarray:
+    """The dot products of the listed pairs of rows, each by looking the shorter row's cells up in the longer one."""
+    scores = np.empty(len(left_rows))
+    from_left = left.lengths[left_rows] <= right.lengths[right_rows]
+    scores[from_left] = _looked_up(left.take(left_rows[from_left]), right, right_rows[from_left])
+    scores[~from_left] = _looked_up(right.take(right_rows[~from_left]), left, left_rows[~from_left])
+    return scores
+
+
+def _looked_up(probes: SparseRows, table: SparseRows, partners: np.ndarray) -> np.ndarray:
+    width = max(probes.width, table.width)
+    wanted = np.repeat(partners, probes.lengths) * width + probes.columns
+    present = table.cell_rows * width + table.columns
+    cells = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
+    shared = probes.values * table.values[cells] * (present[cells] == wanted)
+    return np.bincount(probes.cell_rows, shared, minlength=len(probes))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A column that both rows hold in more than this share of row pairs is cheaper in a dense product.
-CROWDED_SHARE = 0.001
+CROWDED_SHARE = 0.002
 # Cells per padded batch: few enough that the dense rows they gather stay in the processor's cache.
 BATCH_CELLS = 2048
 
@@ -70,7 +70,7 @@ class SparseRows:
     def transposed(self, width: int) -> SparseRows:
         order = np.argsort(self.columns.astype(np.min_scalar_type(width)), kind="stable")
         lengths = np.bincount(self.columns, minlength=width)
-        return SparseRows.of_lengths(lengths, self.cell_rows[order], self.values[order])
+        return SparseRows.of_lengths(lengths, self.cell_rows[order].astype(np.int32), self.values[order])
 
     def dense(self, wanted: np.ndarray) -> np.ndarray:
         """The columns that the mask marks, as a dense matrix."""
@@ -113,5 +113,6 @@ def row_products(left: SparseRows, right: SparseRows) -> np.ndarray:
         probes = left.keep(rare[left.columns])
         hits = right.keep(rare[right.columns]).transposed(width).take(probes.columns)
         targets = np.repeat(probes.cell_rows * len(right), hits.lengths) + hits.columns
-        np.add.at(products.reshape(-1), targets, np.repeat(probes.values, hits.lengths) * hits.values)
+        shared = np.repeat(probes.values, hits.lengths) * hits.values
+        products += np.bincount(targets, shared, minlength=products.size).reshape(products.shape)
     return products

@@ -18,6 +18,7 @@ from nearkin.operators.weighting import (
     tfidf_vectors,
     unit_weights,
 )
+from nearkin.session import run_together
 from nearkin.settings import VOCABULARY_SIZE
 from nearkin.sources.workspace import materialize
 
@@ -41,7 +42,7 @@ class Corpus:
         vocab_size: int = VOCABULARY_SIZE,
     ):
         self.texts = texts.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-        self.members = None if members is None else Lookup(members.select("corpus", "doc_id"), ["doc_id"])
+        self.members = members
         self.lexicon = lexicon or Lexicon()
         self.vocab_size = vocab_size
 
@@ -56,18 +57,24 @@ class Corpus:
     ) -> Corpus:
         """One document per reviewed business, and one corpus per state or for the named state only."""
         members = businesses_in_state(businesses, state).toDF("doc_id", "corpus")
-        return cls(reviews.withColumnRenamed("business_id", "doc_id"), materialize(members), lexicon, vocab_size)
+        return cls(reviews.withColumnRenamed("business_id", "doc_id"), members, lexicon, vocab_size)
+
+    @cached_property
+    def _membership(self) -> Lookup | None:
+        return None if self.members is None else Lookup(materialize(self.members.select("corpus", "doc_id")), ["doc_id"])
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows whose `doc_id` belongs to some corpus, each once."""
-        return self.members.join(rows, "left_semi") if self.members else rows
+        return self._membership.join(rows, "left_semi") if self._membership else rows
 
     def per_corpus(self, rows: DataFrame) -> DataFrame:
         """Rows once for every corpus that their `doc_id` belongs to, with the column `corpus` added."""
-        return self.members.join(rows) if self.members else rows.withColumn("corpus", F.lit(EVERYTHING))
+        return self._membership.join(rows) if self._membership else rows.withColumn("corpus", F.lit(EVERYTHING))
 
     def count_terms(self) -> DataFrame:
         """(corpus, doc_id, term, tf) for a single use. A document in several corpora is still cleaned once."""
+        lookups = [lambda: self.lexicon.stem_lookup, lambda: self.lexicon.stop_lookup, lambda: self._membership]
+        run_together(self.texts.sparkSession, *lookups)
         counts = term_frequencies(preprocess_reviews(self.in_scope(self.texts), self.lexicon))
         return self.per_corpus(counts).select("corpus", "doc_id", "term", "tf")
 

@@ -18,11 +18,10 @@ from nearkin.operators.cleaning import Lexicon, preprocess_reviews
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.scoring import drop_undefined_scores, lookup_vector, score_against, top_similar, unit_vectors
-from nearkin.operators.svd import EXACT, Precision, project, truncated_svd
+from nearkin.operators.svd import EXACT, project, truncated_svd
 from nearkin.operators.weighting import term_frequencies, tfidf_vectors
 from nearkin.settings import COMPONENTS, LIST_LENGTH
 from nearkin.sources.versions import Version, VersionStore
-from nearkin.sources.workspace import materialize
 
 TABLES = ("vocabulary", "sizes", "spectrum", "term_factors", "vectors")
 WORD_LISTS = ("stopwords", "stems")
@@ -46,10 +45,10 @@ class LatentModel:
     parameters: Mapping[str, Any]
 
     @classmethod
-    def fit(cls, corpus: Corpus, k: int = COMPONENTS, precision: Precision = EXACT) -> LatentModel:
+    def fit(cls, corpus: Corpus, k: int = COMPONENTS, tolerance: float = EXACT) -> LatentModel:
         """Reduce the TF-IDF matrix of every corpus to at most `k` components."""
-        factors = truncated_svd(corpus.features, k, precision)
-        parameters = {"vocab_size": corpus.vocab_size, "k": k, "tolerance": precision.tolerance}
+        factors = truncated_svd(corpus.features, k, tolerance)
+        parameters = {"vocab_size": corpus.vocab_size, "k": k, "tolerance": tolerance}
         tables = (corpus.vocabulary, corpus.sizes, factors.spectrum, factors.term_factors, factors.vectors)
         return cls(*tables, corpus.lexicon, parameters)
 
@@ -96,13 +95,12 @@ class LatentModel:
 
     def similar_to(self, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True) -> DataFrame:
         """(corpus, seed_id, doc_id, score, rank) for one seed, a row of (corpus, doc_id), per corpus."""
-        scores = drop_undefined_scores(score_against(self.unit_vectors, lookup_vector(self.unit_vectors, seeds)))
+        scores = drop_undefined_scores(score_against(self.vectors, lookup_vector(self.vectors, seeds)))
         return top_similar(scores if include_seed else scores.where(F.col("doc_id") != F.col("seed_id")), n)
 
     def matches_for(self, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True) -> DataFrame:
         """Like `similar_to`, for any number of seeds. A seed that is listed repeatedly is answered once."""
-        wanted = materialize(lookup_vector(self.unit_vectors, seeds))
-        return nearest(wanted, self.unit_vectors, n, exclude_self=not include_seed)
+        return nearest(lookup_vector(self.unit_vectors, seeds), self.unit_vectors, n, exclude_self=not include_seed)
 
     def neighbours(self, n: int = LIST_LENGTH) -> DataFrame:
         """(corpus, seed_id, doc_id, score, rank): every document's `n` most similar others."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.text import is_alphabetic, tokens
 from nearkin.operators.joins import Lookup
+from nearkin.sources.workspace import materialize
 
 
 class Lexicon:
@@ -16,12 +19,20 @@ class Lexicon:
     def __init__(self, stopwords: DataFrame | None = None, stems: DataFrame | None = None):
         self.stopwords = stopwords
         self.stems = stems
-        term = F.col("word").alias("term")
-        self.stop_lookup = self.stem_lookup = None
-        if stopwords is not None:
-            self.stop_lookup = Lookup(stopwords.select(term, F.lit(True).alias("is_stop")), ["term"])
-        if stems is not None:
-            self.stem_lookup = Lookup(stems.select(term, "stem"), ["term"])
+
+    @cached_property
+    def stop_lookup(self) -> Lookup | None:
+        """(term, is_stop)."""
+        return self._by_term(self.stopwords, F.lit(True).alias("is_stop"))
+
+    @cached_property
+    def stem_lookup(self) -> Lookup | None:
+        """(term, stem)."""
+        return self._by_term(self.stems, F.col("stem"))
+
+    @staticmethod
+    def _by_term(words: DataFrame | None, value: Column) -> Lookup | None:
+        return None if words is None else Lookup(materialize(words.select(F.col("word").alias("term"), value)), ["term"])
 
 
 def english_stopwords(spark: SparkSession) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearkin.kernels.dense import to_matrix
-from nearkin.kernels.matching import cosines
+from nearkin.kernels.matching import without_noise
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.settings import RANK_DECIMALS
@@ -24,7 +24,7 @@ def diversify(shortlists: DataFrame, vectors: DataFrame, n: int, relevance: floa
     def pick(shortlist: pa.Table) -> pa.Table:
         shortlist = shortlist.sort_by("doc_id")
         matrix, appeal = to_matrix(shortlist["vec"]), relevance * np.asarray(shortlist["score"])
-        likeness = cosines(matrix, matrix)
+        likeness = without_noise(matrix @ matrix.T)
         picks: list[int] = []
         for _ in range(min(n, len(shortlist))):
             overlap = likeness[picks].max(axis=0) if picks else 0.0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.fields import city_name
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.ranking import running_offsets, top_per_group
+from nearkin.operators.ranking import running_offsets
 
 PIECE_SIZE = 1_000
 
@@ -40,7 +40,7 @@ def corpus_size(documents: DataFrame) -> DataFrame:
 
 def largest_documents(documents: DataFrame, size: str = "n_reviews") -> DataFrame:
     """(corpus, doc_id) of each corpus's largest document. Ties go to the smallest id."""
-    return top_per_group(documents, ["corpus"], [F.desc(size), "doc_id"], 1).select("corpus", "doc_id")
+    return documents.groupBy("corpus").agg(F.min_by("doc_id", F.struct(-F.col(size), "doc_id")).alias("doc_id"))
 
 
 def index_documents(documents: DataFrame) -> DataFrame:

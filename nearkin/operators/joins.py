@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +21,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-
-    @cached_property
-    def is_small(self) -> bool:
-        size = sum(_bytes(F.col(field.name), field.dataType) for field in self.table.schema)
-        return (self.table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES.of(self.table)
+        size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        self.is_small = (table.selectExpr(f"sum({size})").collect()[0][0] or 0) <= BROADCAST_BYTES.of(table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the table; `how` is inner, left, left_semi or left_anti."""
@@ -62,11 +58,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table, keys).join(rows, how)
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for the memory that a value takes. Arrays are taken to hold numbers."""
     if isinstance(data_type, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"coalesce(octet_length({value}), 0) + 16"
     if isinstance(data_type, ArrayType):
-        return F.coalesce(F.array_size(value), F.lit(0)) * 8 + 16
+        return f"coalesce(array_size({value}), 0) * 8 + 16"
     if isinstance(data_type, StructType):
-        return sum(_bytes(value[field.name], field.dataType) for field in data_type) + 16
-    return F.lit(8)
+        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    return "8"

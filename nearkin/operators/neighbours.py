@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nearkin.kernels.matching import Bans, Matches, best_matches, close_matches, read_vectors
 from nearkin.operators.scoring import top_similar
 from nearkin.operators.tiling import TILE, assign_tiles
+from nearkin.session import task_count
 from nearkin.settings import LIST_LENGTH, RANK_DECIMALS
 
 
@@ -115,7 +116,8 @@ def _match_in_tiles(
         return found.append_column("doc_id", doc_rows["doc_id"].take(doc_numbers)).append_column("score", [scores])
 
     schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
-    return tiles.groupBy(*keys, *TILE).applyInArrow(run, schema)
+    dealt = tiles.repartitionById(task_count(tiles.sparkSession), "task")
+    return dealt.groupBy("task", *keys, *TILE).applyInArrow(run, schema)
 
 
 def _positions(wanted: pa.Array | pa.ChunkedArray, present: pa.Array | pa.ChunkedArray) -> np.ndarray:

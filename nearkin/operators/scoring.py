@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.functions.planning import once
 from nearkin.functions.vectors import denoised, dot, unit
 from nearkin.kernels.dense import to_matrix
 from nearkin.kernels.matching import best_columns
@@ -66,15 +67,19 @@ def strongest_entries(vectors: DataFrame, n: int) -> DataFrame:
 
 
 def lookup_vector(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The vectors of the (corpus, doc_id) listed in `seeds`, each once, with their key renamed to `seed_id`."""
-    found = vectors.join(seeds.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
-    return found.withColumnRenamed("doc_id", "seed_id")
+    """The vectors of the (corpus, doc_id) listed in `seeds`, each once and materialized, keyed by `seed_id`."""
+    found = lookup_join(vectors, seeds.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+    return materialize(found.select(*vectors.columns).withColumnRenamed("doc_id", "seed_id"))
 
 
 def score_against(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(corpus, seed_id, doc_id, score): every vector's dot product with the one seed vector of its corpus."""
-    paired = lookup_join(vectors, seeds.select("corpus", "seed_id", F.col("vec").alias("seed_vec")), ["corpus"])
-    scores = paired.select("corpus", "seed_id", "doc_id", dot("vec", "seed_vec").alias("score"))
+    """(corpus, seed_id, doc_id, score): every vector's cosine with the one seed vector of its corpus.
+
+    The score is null if either vector is missing or too short to have a direction.
+    """
+    directions = seeds.select("corpus", "seed_id", unit("vec", NOISE).alias("seed_vec"))
+    cosine = dot(unit("vec", NOISE), "seed_vec")
+    scores = lookup_join(vectors, directions, ["corpus"]).select("corpus", "seed_id", "doc_id", once(cosine).alias("score"))
     return scores.withColumn("score", denoised(F.col("score")))
 
 
@@ -85,4 +90,4 @@ def drop_undefined_scores(scores: DataFrame) -> DataFrame:
 
 def top_similar(scores: DataFrame, n: int = LIST_LENGTH, keys: Sequence[str] = ("corpus",)) -> DataFrame:
     """The `n` best documents per seed, with their `rank` from 1. Ties go to the smallest id."""
-    return top_by(scores, [*keys, "seed_id"], "score", "doc_id", n)
+    return top_by(scores, ["seed_id", *keys], "score", "doc_id", n)

@@ -1,21 +1,19 @@
 """Truncated singular value decomposition of sparse document-term matrices, one per corpus.
 
-The right singular vectors of a matrix A are the eigenvectors of AᵀA, and the product of AᵀA with a block of
-vectors is a sum over A's rows. So A stays on the executors: each pass broadcasts a block of trial vectors, every
-task multiplies its own rows, and the partial products are added up. Only data of the model's size, vocabulary by
-components, ever leaves the executors. About twenty passes give 200 components to full precision.
+The right singular vectors of a matrix A are the eigenvectors of AᵀA, whose size is fixed by the vocabulary. The
+cluster computes AᵀA in one pass over the data, its leading eigenvectors are found, and a second pass projects
+every document on them. For a vocabulary too wide to hold AᵀA, the cluster multiplies with it instead, about
+twenty-five times. See `gram` for both.
 
-A corpus that is measured to be within `GROUP_SIZE` cells would occupy a single task in every pass. Such corpora
-run all their passes inside that task instead, side by side, however many there are.
+A corpus that is measured to be within `GROUP_SIZE` cells is far smaller than its AᵀA would be. Such corpora are
+factorized in one task each, side by side, however many there are.
 """
 
 from __future__ import annotations
 
-import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +25,16 @@ from nearkin.functions.vectors import norm
 from nearkin.kernels.dense import to_lists
 from nearkin.kernels.eigen import leading_eigenpairs
 from nearkin.kernels.sparse import SparseRows, times_dense
+from nearkin.operators.gram import gram_by_passes, gram_in_one_pass
 from nearkin.operators.scoring import scale_by_diagonal
-from nearkin.session import run_concurrently
-from nearkin.settings import COMPONENTS, GROUP_SIZE, NOISE
+from nearkin.session import run_together
+from nearkin.settings import COMPONENTS, GRAM_WIDTH, GROUP_SIZE, NOISE
 from nearkin.sources.workspace import materialize
 
-# Within one task a pass costs nothing extra, and a narrow block needs the least arithmetic.
-IN_TASK_BLOCK = 16
-# The most matrix cells that one task multiplies in a pass, in multiples of GROUP_SIZE.
-GROUPS_PER_TASK = 64
-# The most partial products that are added up in one place.
-FAN_IN = 16
-
-
-@dataclass(frozen=True)
-class Precision:
-    """How many trial vectors a pass multiplies, and the relative residual at which passes stop."""
-
-    block: int
-    tolerance: float
-
-
-EXACT = Precision(block=64, tolerance=1e-9)
-# Singular values within 5%, in about five passes.
-FEW_PASSES = Precision(block=200, tolerance=0.09)
+# The relative residual at which components count as converged: to full precision, or with values within 5%.
+EXACT, APPROXIMATE = 1e-9, 0.09
+# Vectors per product. A narrow block needs the least arithmetic, a wide one the fewest passes over the data.
+IN_TASK_BLOCK, GATHERED_BLOCK, PASS_BLOCK = 16, 32, 100
 
 
 @dataclass(frozen=True)
@@ -70,7 +54,7 @@ class Factors:
         return scale_by_diagonal(self.vectors, self.spectrum.withColumn("singular_value", 1 / F.col("singular_value")))
 
 
-def truncated_svd(features: DataFrame, k: int = COMPONENTS, precision: Precision = EXACT) -> Factors:
+def truncated_svd(features: DataFrame, k: int = COMPONENTS, tolerance: float = EXACT) -> Factors:
     """Factorize materialized rows of (corpus, doc_id, term_ids, weights), neither centred nor rescaled.
 
     Components whose singular value is numerical noise are left out, so a corpus may get fewer than `k`, and an
@@ -81,15 +65,22 @@ def truncated_svd(features: DataFrame, k: int = COMPONENTS, precision: Precision
     shapes = features.groupBy("corpus").agg(
         F.sum(F.size("term_ids") + 1).alias("cells"), (F.max(F.array_max("term_ids")) + 1).alias("width")
     )
-    large = shapes.where(F.col("cells") > GROUP_SIZE.of(features)).orderBy(F.desc("cells")).collect()
-
-    def factorize(shape: Row | None) -> Factors:
-        if shape is None:
-            return _factorize_small(features.where(~F.col("corpus").isin([row["corpus"] for row in large])), k)
-        return _factorize_large(features.where(F.col("corpus") == shape["corpus"]), shape, k, precision)
-
-    parts = run_concurrently(features.sparkSession, factorize, [None, *(row for row in large if row["width"])])
-    tables = zip(*((part.spectrum, part.term_factors, part.vectors) for part in parts))
+    limit = GROUP_SIZE.of(features)
+    notable = sorted(shapes.where(F.col("cells") > limit / 32).collect(), key=lambda shape: -shape["cells"])
+    large = [shape for shape in notable if shape["cells"] > limit]
+    heaviest_small = [shape["corpus"] for shape in notable[len(large) :]]
+    small = features.where(~F.col("corpus").isin([shape["corpus"] for shape in large]))
+
+    def factorize_large() -> list[Factors]:
+        return [
+            _factorize_large(features.where(F.col("corpus") == shape["corpus"]), shape, k, tolerance)
+            for shape in large
+            if shape["width"]
+        ]
+
+    factorize_small = partial(_factorize_small, small, heaviest_small, k)
+    small_part, large_parts = run_together(features.sparkSession, factorize_small, factorize_large)
+    tables = zip(*((part.spectrum, part.term_factors, part.vectors) for part in [small_part, *large_parts]))
     return Factors(*(reduce(DataFrame.unionByName, pieces) for pieces in tables))
 
 
@@ -106,23 +97,14 @@ def project(features: DataFrame, term_factors: Broadcast) -> DataFrame:
     return features.mapInArrow(multiply, others.withColumn("vec", F.lit(None).cast("array<double>")).schema)
 
 
-def _factorize_large(features: DataFrame, shape: Row, k: int, precision: Precision) -> Factors:
+def _factorize_large(features: DataFrame, shape: Row, k: int, tolerance: float) -> Factors:
     spark, width = features.sparkSession, shape["width"]
-    groups = math.ceil(shape["cells"] / GROUP_SIZE.of(features))
-    tasks = max(min(groups, spark.sparkContext.defaultParallelism), math.ceil(groups / GROUPS_PER_TASK))
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = SparseRows.from_arrow(batch)
-            yield pa.record_batch({"slice": [pickle.dumps((rows.padded(), rows.transposed(width).padded()))]})
-
-    slices = features.repartition(tasks, "doc_id").mapInArrow(prepare, "slice binary").persist()
-    try:
-        eigenvalues, directions = leading_eigenpairs(
-            lambda trial: _gram_product(slices, tasks, trial), width, k, precision.block, precision.tolerance
-        )
-    finally:
-        slices.unpersist()
+    if width <= GRAM_WIDTH.of(features):
+        multiply = gram_in_one_pass(features, width, shape["cells"])
+        eigenvalues, directions = leading_eigenpairs(multiply, width, k, GATHERED_BLOCK, tolerance)
+    else:
+        with gram_by_passes(features, width, shape["cells"]) as multiply:
+            eigenvalues, directions = leading_eigenpairs(multiply, width, k, PASS_BLOCK, tolerance)
 
     singular_values, directions = _significant(eigenvalues, directions)
     term_factors = _oriented(directions)
@@ -139,35 +121,9 @@ def _factorize_large(features: DataFrame, shape: Row, k: int, precision: Precisi
     )
 
 
-def _gram_product(slices: DataFrame, tasks: int, trial: np.ndarray) -> np.ndarray:
-    """AᵀA times the trial vectors, in one pass. Many partial products are first added up stripe by stripe."""
-    shared = slices.sparkSession.sparkContext.broadcast(trial)
-    stripes = min(math.ceil(tasks / FAN_IN), trial.size)
-    schema = "stripe bigint, entries binary"
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.shape)
-        for batch in batches:
-            for packed in batch["slice"]:
-                rows, columns = pickle.loads(packed.as_buffer())
-                total += times_dense(columns, times_dense(rows, shared.value))
-        parts = np.array_split(total.reshape(-1), stripes)
-        yield pa.record_batch({"stripe": range(stripes), "entries": [part.tobytes() for part in parts]})
-
-    def add_up(partials: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(entries.as_buffer()) for entries in partials["entries"])
-        return pa.table({"stripe": partials["stripe"][:1], "entries": [total.tobytes()]})
-
-    partials = slices.mapInArrow(multiply, schema)
-    if stripes == 1:
-        totals = add_up(partials.toArrow())
-    else:
-        totals = partials.groupBy("stripe").applyInArrow(add_up, schema).toArrow().sort_by("stripe")
-    shared.destroy()
-    return np.concatenate([np.frombuffer(entries.as_buffer()) for entries in totals["entries"]]).reshape(trial.shape)
-
+def _factorize_small(features: DataFrame, heaviest: list[str], k: int) -> Factors:
+    """The `heaviest` corpora are dealt out to the tasks in turn, since hashing might give them all to one."""
 
-def _factorize_small(features: DataFrame, k: int) -> Factors:
     def factorize(corpus: pa.Table) -> pa.Table:
         corpus = corpus.sort_by("doc_id")
         matrix = SparseRows.from_arrow(corpus)
@@ -183,7 +139,9 @@ def _factorize_small(features: DataFrame, k: int) -> Factors:
         f"doc_id {features.schema['doc_id'].dataType.simpleString()}, corpus string"
     )
     tasks = features.sparkSession.sparkContext.defaultParallelism
-    rows = materialize(features.repartition(tasks, "corpus").groupBy("corpus").applyInArrow(factorize, schema))
+    turn = F.array_position(F.lit(heaviest[:tasks]).cast("array<string>"), F.col("corpus")).cast("int")
+    dealt = features.withColumn("task", F.when(turn > 0, turn).otherwise(F.hash("corpus"))).repartitionById(tasks, "task")
+    rows = materialize(dealt.groupBy("task", "corpus").applyInArrow(factorize, schema))
 
     def part(key: str, *values: str) -> DataFrame:
         return rows.where(F.col(key).isNotNull()).select("corpus", key, *values)
@@ -201,7 +159,7 @@ def _solve_in_task(matrix: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         return times_dense(outer, times_dense(inner, trial))
 
     size = min(len(matrix), matrix.width)
-    singular_values, directions = _significant(*leading_eigenpairs(multiply, size, k, IN_TASK_BLOCK, EXACT.tolerance))
+    singular_values, directions = _significant(*leading_eigenpairs(multiply, size, k, IN_TASK_BLOCK, EXACT))
     return singular_values, _oriented(times_dense(columns, directions / singular_values) if is_wide else directions)
 
 

@@ -25,6 +25,7 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
     Both sides of a group are hashed into as many blocks as their `cells` call for, so a small group is a single
     tile and a huge one spreads over the cluster. A row with only a `seed_id` goes to every tile of its seed block,
     a row with only a `doc_id` to every tile of its document block, and a row with both to the tile where they meet.
+    A group's tiles get consecutive `task` numbers, which share them out more evenly than hashing would.
     """
     largest = TILE_CELLS.of(rows)
     blocks_to_fill_cores = math.ceil(math.sqrt(2 * rows.sparkSession.sparkContext.defaultParallelism))
@@ -39,9 +40,11 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
         return F.explode(F.when(F.col(side).isNull(), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
 
     grid = rows.groupBy(*keys).agg(block_count("seed_id").alias("_high"), block_count("doc_id").alias("_wide"))
+    tile_number = F.col("seed_block") * F.col("_wide") + F.col("doc_block")
     return (
         lookup_join(rows, materialize(grid.dropna()), keys)
         .withColumn("seed_block", blocks("seed_id", "_high"))
         .withColumn("doc_block", blocks("doc_id", "_wide"))
+        .withColumn("task", (F.hash(*keys) % 1_000_000 + tile_number % 1_000_000_000).cast("int"))
         .drop("_high", "_wide")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import unit
@@ -17,7 +17,8 @@ from nearkin.operators.ranking import top_per_group
 from nearkin.settings import VOCABULARY_SIZE
 from nearkin.sources.workspace import materialize
 
-DOCUMENT = ["corpus", "doc_id"]
+# The selective column leads, because Spark sorts fastest when the first key tells rows apart.
+DOCUMENT = ["doc_id", "corpus"]
 TERM = ["corpus", "term"]
 
 
@@ -50,14 +51,17 @@ def index_terms(ranked_terms: DataFrame) -> DataFrame:
 
 def inverse_document_frequency(frequencies: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add the unsmoothed `idf`, ln(n_docs / df). A term found in every document gets 0 and stays."""
-    idf = F.log(F.col("n_docs") / F.col("df"))
-    return lookup_join(frequencies, sizes, ["corpus"]).withColumn("idf", idf).drop("n_docs")
+    return lookup_join(frequencies, sizes, ["corpus"]).withColumn("idf", _idf()).drop("n_docs")
+
+
+def _idf() -> Column:
+    return F.log(F.col("n_docs") / F.col("df"))
 
 
 def build_vocabulary(counts: DataFrame, sizes: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> DataFrame:
     """(corpus, term, term_id, df, idf) for the most widespread terms of each corpus."""
     chosen = index_terms(top_vocabulary(document_frequencies(counts).drop("total_tf"), vocab_size))
-    return inverse_document_frequency(chosen, sizes).select(*TERM, "term_id", "df", "idf")
+    return chosen.join(sizes, "corpus").select(*TERM, "term_id", "df", _idf().alias("idf"))
 
 
 def restrict_to_vocabulary(counts: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
@@ -67,7 +71,9 @@ def restrict_to_vocabulary(counts: DataFrame, vocabulary: DataFrame, how: str =
 
 def tfidf(counts: DataFrame, vocabulary: DataFrame, lengths: DataFrame) -> DataFrame:
     """(corpus, doc_id, term, term_id, weight) with weight = tf * idf / doc_len. Zero weights stay."""
-    return _weigh(restrict_to_vocabulary(counts, vocabulary), lengths).select(*DOCUMENT, "term", "term_id", "weight")
+    return _weigh(restrict_to_vocabulary(counts, vocabulary), lengths).select(
+        "corpus", "doc_id", "term", "term_id", "weight"
+    )
 
 
 def tfidf_of_all_terms(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -101,7 +107,8 @@ def to_sparse_vectors(counts: DataFrame, vocabulary: DataFrame, documents: DataF
     widths = vocabulary.groupBy("corpus").agg(F.count("*").cast("int").alias("width"))
     rows = documents.select(*DOCUMENT).join(tfidf_vectors(counts, vocabulary), DOCUMENT, "left")
     return lookup_join(rows, widths, ["corpus"], "left").select(
-        *DOCUMENT,
+        "corpus",
+        "doc_id",
         F.coalesce("width", F.lit(0)).alias("width"),
         F.coalesce("term_ids", F.array()).alias("term_ids"),
         F.coalesce("weights", F.array()).alias("weights"),

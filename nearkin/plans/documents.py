@@ -79,7 +79,7 @@ def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the exact numbers of businesses, documents, empty documents, reviews and terms."""
     corpus = Site(spark, data_dir).corpus()
-    listed = corpus.members.table.groupBy("corpus").agg(F.count("*").alias("n_businesses"))
+    listed = corpus.members.groupBy("corpus").agg(F.count("*").alias("n_businesses"))
     documents = (
         corpus.documents.join(corpus.lengths, DOCUMENT, "left")
         .groupBy("corpus")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearkin.models.latent import LatentModel
 from nearkin.models.taste import recommend_by_taste, review_history
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import as_seeds, nearest
+from nearkin.operators.neighbours import nearest
 from nearkin.operators.scoring import lookup_vector, unit_vectors
 from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH
@@ -35,13 +35,12 @@ def rank_sweep(
     site = Site(spark, data_dir)
     corpus = site.corpus(state)
     model = LatentModel.fit(corpus, max(ranks))
-    seeds = materialize(lookup_vector(corpus.unit_features, site.requested_seeds(state)))
+    seeds = lookup_vector(corpus.unit_features, site.requested_seeds(state))
     plain = materialize(nearest(seeds, corpus.unit_features, n, exclude_self=True).select("seed_id", "doc_id"))
 
     each_rank = F.explode(F.lit(list(ranks)))
     truncated = unit_vectors(model.vectors.withColumn("k", each_rank).withColumn("vec", F.slice("vec", 1, F.col("k"))))
-    truncated_seeds = materialize(lookup_vector(truncated, site.requested_seeds(state)))
-    latent = nearest(truncated_seeds, truncated, n, keys=["k"], exclude_self=True)
+    latent = nearest(lookup_vector(truncated, site.requested_seeds(state)), truncated, n, keys=["k"], exclude_self=True)
     agreed = latent.join(plain, ["seed_id", "doc_id"]).groupBy("k").agg(F.count("*").alias("n_agreed"))
 
     energy = model.spectrum.withColumn("k", each_rank).where("component <= k").groupBy("k")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.functions.vectors import is_finite_vector, norm, rank_key, unit
+from nearkin.functions.vectors import is_finite_vector, norm, unit
 from nearkin.models.corpus import EVERYTHING, Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.ranking import top_by
 from nearkin.operators.scoring import scale_by_diagonal, strongest_entries, unit_vectors
-from nearkin.operators.svd import FEW_PASSES, truncated_svd
+from nearkin.operators.svd import APPROXIMATE, truncated_svd
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.plans.site import Site, as_businesses
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, NOISE, VOCABULARY_SIZE
@@ -43,7 +43,7 @@ def approx_latent_model(
     """Fit and publish one model over all states together, in a few passes and with singular values within 5%."""
     site = Site(spark, data_dir)
     everywhere = site.businesses.dropna(subset="state").withColumn("state", F.lit(EVERYTHING))
-    model = LatentModel.fit(Corpus.of_businesses(site.review_texts, everywhere, site.lexicon), k, FEW_PASSES)
+    model = LatentModel.fit(Corpus.of_businesses(site.review_texts, everywhere, site.lexicon), k, APPROXIMATE)
     return model.save(output_folder(spark, output, "global-model")).summary().drop("corpus", "energy_share")
 
 

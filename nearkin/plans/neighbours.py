@@ -107,7 +107,7 @@ def compact_vector_similarity(
     hashed = hashed.withColumn("weights", F.coalesce(unit("weights"), "weights"))
     vectors = write_table(hashed, output_folder(spark, output, "compact-vectors"))
 
-    seeds = materialize(lookup_vector(vectors, largest_documents(corpus.documents)))
+    seeds = lookup_vector(vectors, largest_documents(corpus.documents))
     seed_slots = scatter_weights(seeds).select("corpus", "term_id", F.col("weight").alias("seed_weight"))
     scores = (
         lookup_join(scatter_weights(vectors), seed_slots, ["corpus", "term_id"], "left")

@@ -180,7 +180,7 @@ def similar_reviewers(
     """The main job with users as documents: those who write most like a seed user, by default the most active."""
     site = Site(spark, data_dir)
     users = site.table("reviewers").select(F.col("user_id").alias("doc_id"), "name").distinct()
-    members = materialize(users.select(F.lit(EVERYTHING).alias("corpus"), "doc_id"))
+    members = users.select(F.lit(EVERYTHING).alias("corpus"), "doc_id")
     corpus = Corpus(site.review_texts.withColumnRenamed("user_id", "doc_id"), members, site.lexicon)
     ranked = rank_corpus(corpus, seed_id, k, n).join(users, "doc_id")
     return ranked.select("rank", F.col("doc_id").alias("user_id"), "name", "score")

@@ -12,7 +12,6 @@ from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon
 from nearkin.operators.documents import reviews_of_businesses
 from nearkin.operators.merging import distinct_reviews, latest_lines, merge_businesses, merge_reviews
-from nearkin.session import run_concurrently
 from nearkin.settings import COMPONENTS, VOCABULARY_SIZE
 from nearkin.sources.json_lines import decode_lines
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, read_table, spread
@@ -51,8 +50,7 @@ class Site:
 
     @cached_property
     def lexicon(self) -> Lexicon:
-        word_lists = [parse_stopwords(self.table("stop_lines")), parse_stems(self.table("stem_lines"))]
-        return Lexicon(*run_concurrently(self.spark, materialize, word_lists))
+        return Lexicon(parse_stopwords(self.table("stop_lines")), parse_stems(self.table("stem_lines")))
 
     def corpus(self, state: str | None = None, vocab_size: int = VOCABULARY_SIZE) -> Corpus:
         """The businesses of one state, or of every state, as documents."""
@@ -123,5 +121,6 @@ def as_documents(rows: DataFrame) -> DataFrame:
 
 
 def as_businesses(rows: DataFrame) -> DataFrame:
-    """Give `corpus` and `doc_id` the names that the site knows them by."""
-    return rows.withColumnsRenamed({"corpus": "state", "doc_id": "business_id"})
+    """Give `corpus` and `doc_id` the names that the site knows them by, with the state as the first column."""
+    state_first = sorted(rows.columns, key=lambda name: name != "corpus")
+    return rows.select(*state_first).withColumnsRenamed({"corpus": "state", "doc_id": "business_id"})

@@ -32,6 +32,8 @@ class Limit:
 # The largest measured table that is broadcast. Larger ones take a salted shuffle join.
 BROADCAST_BYTES = Limit("spark.nearkin.broadcastBytes", 64 << 20)
 # The most rows, matrix cells or graph links of one group that go to one task. Larger groups are split.
-GROUP_SIZE = Limit("spark.nearkin.groupSize", 500_000)
+GROUP_SIZE = Limit("spark.nearkin.groupSize", 1_000_000)
+# The widest matrix whose Gram matrix, of about 4 * width² bytes, is gathered on the application's machine.
+GRAM_WIDTH = Limit("spark.nearkin.gramWidth", 12_000)
 # The most vector entries on either side of a similarity tile.
 TILE_CELLS = Limit("spark.nearkin.tileCells", 8_000_000)

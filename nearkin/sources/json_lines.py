@@ -19,6 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin.functions.planning import once
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, spread
 
 # The closing quote is optional so that a cut-off line is scanned only once; it stays invalid.
@@ -46,8 +47,7 @@ def decode_lines(
     is_one_object = F.col("_parsed.error").isNull() & record.isNotNull() & F.get(items, 1)["end"].isNotNull()
     is_good = reduce(and_, (_is_scalar(record[f"={name}"]) for name in fields), is_one_object)
 
-    # Behind a generator the line is parsed once, however many later filters refer to its fields.
-    checked = lines.withColumn("_parsed", F.explode(F.array(parsed))).withColumn("is_good", is_good)
+    checked = lines.withColumn("_parsed", once(parsed)).withColumn("is_good", is_good)
     if strict:
         problem = F.concat_ws(" ", F.lit("bad JSON line:"), "line")
         checked = checked.where(F.assert_true(F.col("is_good"), problem).isNull())
