@@ -82,11 +82,17 @@ def trace_cleaning(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     return stem_terms(traced.withColumns({"token": F.col("term"), "term": survivor}), lexicon)
 
 
+def opens_text() -> Column:
+    """True for exactly one of the rows that `trace_cleaning` gives for a text."""
+    return F.coalesce("position", F.lit(0)) == 0
+
+
 def term_lists(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Replace the text of distinct rows by `terms`, the array of its terms in text order."""
     placed = F.when(F.col("term").isNotNull(), F.struct("position", "term"))
     return (
         trace_cleaning(rows, lexicon, text)
+        .where(F.col("term").isNotNull() | opens_text())
         .groupBy(*(name for name in rows.columns if name != text))
         .agg(F.sort_array(F.collect_list(placed))["term"].alias("terms"))
     )

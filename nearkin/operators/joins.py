@@ -16,11 +16,15 @@ MAX_HOT_KEYS = 10_000
 
 
 class Lookup:
-    """A table to join against. It is measured once, then broadcast if small and joined with salt if not."""
+    """A table to join against. It is measured once, then broadcast if small and joined by a shuffle if not.
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    The shuffle salts hot keys, unless `skewed` is False because the joined rows are known to have distinct keys.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], skewed: bool = True):
         self.table = table
         self.keys = list(keys)
+        self.skewed = skewed
         size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.is_small = (table.selectExpr(f"sum({size})").collect()[0][0] or 0) <= BROADCAST_BYTES.of(table)
 
@@ -28,7 +32,7 @@ class Lookup:
         """`rows` joined with the table; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming:
+        if rows.isStreaming or not self.skewed:
             return rows.join(self.table, self.keys, how)
         return self._salted_join(rows, how)
 

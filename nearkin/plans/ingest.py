@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.operators.cleaning import preprocess_reviews
-from nearkin.operators.joins import Lookup, lookup_join
+from nearkin.operators.joins import Lookup
 from nearkin.operators.merging import count_changes, distinct_reviews, merge_businesses, merge_reviews, rejected_lines
 from nearkin.operators.weighting import term_frequencies
 from nearkin.plans.site import Site
@@ -99,10 +99,10 @@ def incremental_term_counts(spark: SparkSession, data_dir: str, *, output: str |
 
     merged = merge_reviews(reviews, site.delivered_reviews)
     edited = materialize(merged.where(F.col("change") != "kept"))
-    replaced = lookup_join(reviews, edited.select("review_id"), ["review_id"], "left_semi")
+    replaced = Lookup(edited.select("review_id"), ["review_id"], skewed=False).join(reviews, "left_semi")
     shifts = materialize(count_changes(terms(replaced), terms(edited)))
 
-    shifted = Lookup(shifts.select(*keys), keys)
+    shifted = Lookup(shifts.select(*keys), keys, skewed=False)
     old_tf = F.coalesce("tf", F.lit(0))
     changes = shifts.join(shifted.join(counts, "left_semi"), keys, "left")
     changes = materialize(changes.select(*keys, old_tf.alias("old_tf"), (old_tf + F.col("shift")).alias("new_tf")))

@@ -11,7 +11,7 @@ from nearkin.functions.fields import calendar_day, utc_day
 from nearkin.functions.vectors import denoised, dot
 from nearkin.models.corpus import Corpus
 from nearkin.models.latent import LatentModel
-from nearkin.operators.cleaning import preprocess_reviews, trace_cleaning
+from nearkin.operators.cleaning import opens_text, preprocess_reviews, trace_cleaning
 from nearkin.operators.joins import Lookup
 from nearkin.operators.merging import rejected_lines
 from nearkin.operators.ranking import top_by
@@ -81,11 +81,10 @@ def watch_coverage(lines: DataFrame, corpus: Corpus, folder: str) -> StreamJob:
     is_late = F.datediff(day, calendar_day()) > LATE_AFTER_DAYS
     texts = _good_reviews(lines).select("doc_id", "text", day.alias("received_day"), is_late.alias("is_late"))
     traced = restrict_to_vocabulary(trace_cleaning(corpus.per_corpus(texts), corpus.lexicon), corpus.vocabulary, "left")
-    opens_line = F.coalesce("position", F.lit(0)) == 0
     keys = ["corpus", "received_day"]
     counts = traced.groupBy(*keys).agg(
-        F.count_if(opens_line).alias("n_lines"),
-        F.count_if(opens_line & F.col("is_late")).alias("n_late"),
+        F.count_if(opens_text()).alias("n_lines"),
+        F.count_if(opens_text() & F.col("is_late")).alias("n_late"),
         F.count("term").alias("n_terms"),
         F.count("term_id").alias("n_known"),
     )

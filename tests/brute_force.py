@@ -20,7 +20,7 @@ def tokenize(text: str | None) -> list[str]:
 
 
 def clean(text: str | None, stopwords: Collection[str] = (), stems: Mapping[str, str] | None = None) -> list[str]:
-    kept = (token for token in tokenize(text) if token not in stopwords and token.isalpha() and max(token) <= "￿")
+    kept = (token for token in tokenize(text) if token not in stopwords and token.isalpha() and max(token) <= "\uffff")
     return [(stems or {}).get(token, token) for token in kept]
 
 
@@ -35,6 +35,14 @@ def ranked(scores: Iterable[tuple[Hashable, float]], n: int = 10) -> list[tuple]
     return [(rank, key, score) for rank, (key, score) in enumerate(best, 1)]
 
 
+def sparse_matrix(height: int, width: int, seed: int = 0) -> np.ndarray:
+    """Random unit rows whose columns run from very common to very rare, like term weights."""
+    chance = np.random.default_rng(seed)
+    matrix = chance.random((height, width)) * (chance.random((height, width)) < 1 / (2 + np.arange(width)))
+    matrix[np.arange(height), chance.integers(width, size=height)] = 1.0
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 class Space:
     """Keyed vectors, scaled to length 1."""
 

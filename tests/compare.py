@@ -24,10 +24,6 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    return database(folder).sql(sql).fetchall()
-
-
 def site_rows(folder: str, select: str) -> list[dict]:
     """The rows of a SELECT over the site's common table expressions, as dictionaries."""
     result = database(folder).sql(f"{WITH_SITE} {select}")

@@ -32,7 +32,7 @@ def test_similar_businesses(spark, site, tables, k):
     assert_rows(recommend.similar_businesses(spark, site, k=k), seed_list(tables, "QV", k), CLOSE)
 
 
-@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 4_000], ids=["in one task", "across tasks"])
+@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 10_000], ids=["in one task", "across tasks"])
 def test_similar_businesses_with_a_cut_vocabulary_and_200_components(spark, small_site, set_limit, group_size):
     set_limit(GROUP_SIZE, group_size)
     assert_rows(recommend.similar_businesses(spark, small_site), seed_list(tables_of(small_site), "QV", 200), CLOSE)
