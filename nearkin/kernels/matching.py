@@ -41,9 +41,9 @@ def products(seeds: Vectors, docs: Vectors) -> np.ndarray:
     return seeds @ docs.T if isinstance(seeds, np.ndarray) else row_products(seeds, docs)
 
 
-def without_noise(scores: np.ndarray) -> np.ndarray:
+def without_noise(scores: np.ndarray, noise: float = NOISE) -> np.ndarray:
     """Cosines of dense vectors, with magnitudes at the level of numerical noise set to 0."""
-    return np.where(np.abs(scores) < NOISE, 0.0, scores)
+    return np.where(np.abs(scores) < noise, 0.0, scores)
 
 
 def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
@@ -58,7 +58,7 @@ def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
     return np.sort(-keys[:, cut:].astype(np.int64) % width, axis=1)
 
 
-def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans) -> Matches:
+def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans, noise: float = NOISE) -> Matches:
     """Each seed's `n` greatest cosines, apart from the banned pairs. Ties go to the earlier document.
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
@@ -77,7 +77,7 @@ def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans) -> Matches:
             to_beat = scores.min(axis=1).round(RANK_DECIMALS) + 0.4 * 10.0**-RANK_DECIMALS
             patch = products(seeds[rows], docs[columns])
             who, what = _true_cells(patch > (to_beat if is_dense else np.maximum(to_beat, 0.0))[:, None])
-            challengers = without_noise(patch[who, what]) if is_dense else patch[who, what]
+            challengers = without_noise(patch[who, what], noise) if is_dense else patch[who, what]
             what += columns.start
             challengers[is_banned[owners[who] - owners[0], what]] = VACANT
             winners, scores = _appended(winners, who, what, 0), _appended(scores, who, challengers, VACANT)

@@ -1,23 +1,26 @@
-"""Ratings as an overall mean, a user and a business offset, and a product of factors (Koren et al., 2009)."""
+"""Ratings as an overall mean, a user and a business offset, and a product of factors (Koren et al., 2009).
+
+The fit alternates least squares between the two sides. MLlib's version has no offsets and gathers all ratings of
+a business in one task; here the normal equations are plain sums, which Spark adds up before the shuffle.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import dot
+from nearkin.kernels.dense import to_lists, to_matrix
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.ranking import running_offsets
 from nearkin.sources.versions import VersionStore
 from nearkin.sources.workspace import materialize
 
-SIDES = ("business", "user")
-# An offset is the mean deviation once this many ratings without any deviation are added.
-SHRINKAGE = 3.0
-OFFSET_PASSES = 2
+# Ridge penalties. An offset is the mean deviation once this many ratings without any deviation are added.
+OFFSET_PENALTY, FACTOR_PENALTY = 3.0, 15.0
 
 
 @dataclass(frozen=True)
@@ -31,33 +34,18 @@ class RatingModel:
     """(user_id, user_offset, user_factors)."""
 
     @classmethod
-    def fit(cls, ratings: DataFrame, rank: int = 8, penalty: float = 0.5, steps: int = 5) -> RatingModel:
-        """Fit the offsets to (user_id, business_id, actual) in turns, then factorize what they leave unexplained."""
+    def fit(cls, ratings: DataFrame, rank: int = 4, steps: int = 3) -> RatingModel:
+        """Learn from (user_id, business_id, actual). A user's repeated ratings of a business count as their mean."""
         mean = ratings.agg(F.avg("actual")).first()[0]
-        pairs = ratings.groupBy("user_id", "business_id").agg((F.avg("actual") - F.lit(mean)).alias("deviation"))
-        pairs = materialize(pairs)
-
-        offsets: dict[str, DataFrame] = {}
-        for side, other in [SIDES, SIDES[::-1]] * OFFSET_PASSES:
-            rest = _without_offset(pairs, offsets[other], other) if other in offsets else pairs
-            offset = F.sum("deviation") / (F.count("*") + SHRINKAGE)
-            offsets[side] = materialize(rest.groupBy(f"{side}_id").agg(offset.alias(f"{side}_offset")))
-        if mean is None:
-            nothing = F.lit(None).cast("array<double>")
-            return cls(mean, *(offsets[side].withColumn(f"{side}_factors", nothing) for side in SIDES))
-
-        for side in SIDES:
-            offsets[side] = _numbered(offsets[side], side)
-            pairs = _without_offset(pairs, offsets[side], side)
-        blocks = ratings.sparkSession.sparkContext.defaultParallelism
-        als = ALS(userCol="user_no", itemCol="business_no", ratingCol="deviation", seed=0)
-        fitted = als.setParams(rank=rank, regParam=penalty, maxIter=steps).setNumBlocks(blocks).fit(materialize(pairs))
-
-        def with_factors(side: str, factors: DataFrame) -> DataFrame:
-            named = factors.select("id", F.col("features").cast("array<double>")).toDF(f"{side}_no", f"{side}_factors")
-            return offsets[side].join(named, f"{side}_no").drop(f"{side}_no")
-
-        return cls(mean, with_factors("business", fitted.itemFactors), with_factors("user", fitted.userFactors))
+        deviation = (F.avg("actual") - F.lit(mean)).alias("deviation")
+        pairs = materialize(ratings.groupBy("user_id", "business_id").agg(deviation))
+
+        arbitrary = F.array(*(F.hash("user_id", F.lit(i)) / 2.0**32 for i in range(rank)))
+        users = pairs.select("user_id").distinct().withColumns({"user_offset": F.lit(0.0), "user_factors": arbitrary})
+        for _ in range(steps):
+            businesses = _best_fit("business", pairs, "user", users, rank)
+            users = _best_fit("user", pairs, "business", businesses, rank)
+        return cls(mean, businesses, users)
 
     def save(self, path: str) -> RatingModel:
         """Publish the model and return it as read back."""
@@ -67,19 +55,33 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `prediction` and `is_cold` to rows with a user_id and business_id. An unknown side counts as average."""
-        known = lookup_join(lookup_join(pairs, self.users, ["user_id"], "left"), self.businesses, ["business_id"], "left")
+        known = lookup_join(pairs, self.users, ["user_id"], "left")
+        known = lookup_join(known, self.businesses, ["business_id"], "left")
         parts = [F.col("user_offset"), F.col("business_offset"), dot("user_factors", "business_factors")]
         prediction = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(self.mean))
         is_cold = F.col("user_offset").isNull() | F.col("business_offset").isNull()
         return known.select(*pairs.columns, is_cold.alias("is_cold"), prediction.alias("prediction"))
 
 
-def _without_offset(pairs: DataFrame, offsets: DataFrame, side: str) -> DataFrame:
-    joined = lookup_join(pairs, offsets, [f"{side}_id"])
-    return joined.withColumn("deviation", F.col("deviation") - F.col(f"{side}_offset"))
-
-
-def _numbered(offsets: DataFrame, side: str) -> DataFrame:
-    """Add the consecutive integer ids that the factorization needs."""
-    numbered = running_offsets(offsets.withColumn("side", F.lit(side)), "side", f"{side}_id", F.lit(1), f"{side}_no")
-    return materialize(numbered.drop("side"))
+def _best_fit(side: str, pairs: DataFrame, other: str, fixed: DataFrame, rank: int) -> DataFrame:
+    """The offsets and factors of one side that best explain the deviations, given those of the other side."""
+    penalties = np.diag([OFFSET_PENALTY] + [FACTOR_PENALTY] * rank)
+
+    @F.arrow_udf("array<double>")
+    def solve(moments: pa.Array, targets: pa.Array) -> pa.Array:
+        systems = to_matrix(moments).reshape(-1, *penalties.shape) + penalties
+        return to_lists(np.linalg.solve(systems, to_matrix(targets)[:, :, None])[:, :, 0])
+
+    inputs = [F.lit(1.0), *(F.col(f"{other}_factors")[i] for i in range(rank))]
+    unexplained = F.col("deviation") - F.col(f"{other}_offset")
+    return materialize(
+        lookup_join(pairs, fixed, [f"{other}_id"])
+        .groupBy(f"{side}_id")
+        .agg(
+            F.array(*(F.sum(x * y) for x in inputs for y in inputs)).alias("moments"),
+            F.array(*(F.sum(x * unexplained) for x in inputs)).alias("targets"),
+        )
+        .withColumn("solution", solve("moments", "targets"))
+        .select(f"{side}_id", F.col("solution")[0], F.slice("solution", 2, rank))
+        .toDF(f"{side}_id", f"{side}_offset", f"{side}_factors")
+    )

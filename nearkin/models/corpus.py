@@ -61,7 +61,9 @@ class Corpus:
 
     @cached_property
     def _membership(self) -> Lookup | None:
-        return None if self.members is None else Lookup(materialize(self.members.select("corpus", "doc_id")), ["doc_id"])
+        if self.members is None:
+            return None
+        return Lookup(materialize(self.members.select("corpus", "doc_id")), ["doc_id"])
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows whose `doc_id` belongs to some corpus, each once."""

@@ -32,7 +32,9 @@ class Lexicon:
 
     @staticmethod
     def _by_term(words: DataFrame | None, value: Column) -> Lookup | None:
-        return None if words is None else Lookup(materialize(words.select(F.col("word").alias("term"), value)), ["term"])
+        if words is None:
+            return None
+        return Lookup(materialize(words.select(F.col("word").alias("term"), value)), ["term"])
 
 
 def english_stopwords(spark: SparkSession) -> DataFrame:

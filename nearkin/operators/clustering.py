@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearkin.kernels.dense import to_lists, to_matrix
 from nearkin.kernels.matching import SEEDS_PER_PATCH
-from nearkin.operators.neighbours import as_seeds, nearest, tile_winners
+from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.scoring import top_similar
 from nearkin.settings import LIST_LENGTH
 from nearkin.sources.workspace import materialize
@@ -71,7 +71,7 @@ def approximate_neighbours(vectors: DataFrame, n: int = LIST_LENGTH, recall: flo
 
     routed = materialize(with_closest_centres(as_seeds(vectors), centres, math.ceil(visits_needed)))
     visits = routed.withColumn("cell", F.explode("closest"))
-    found = tile_winners(visits, filed, n, keys=["corpus", "cell"], exclude_self=True).drop("cell")
+    found = nearest(visits, filed, n, keys=["corpus", "cell"], exclude_self=True).drop("cell")
     found = materialize(top_similar(found, n))
     served = found.where(F.col("rank") == min(n, size - 1)).select("seed_id")
     if served.count() == size:

@@ -55,10 +55,17 @@ def gram_in_one_pass(features: DataFrame, width: int, cells: int) -> Multiply:
             for part, *pair in zip(batch["part"], batch["left"], batch["right"])
         )
 
-    pairs = features.select("term_ids", "weights").mapInArrow(split, "part int, left binary, right binary")
-    if len(tiles) > 1:
+    def paired_bands(rows: DataFrame) -> DataFrame:
+        return rows.select("term_ids", "weights").mapInArrow(split, "part int, left binary, right binary")
+
+    if len(tiles) == 1:
+        pairs = paired_bands(features)
+    elif n_shards >= features.sparkSession.sparkContext.defaultParallelism:
+        # Enough shards to occupy every core: each computes all tiles for its own rows, and no rows are shuffled.
+        pairs = paired_bands(features.coalesce(n_shards))
+    else:
         task = F.pmod(F.spark_partition_id(), F.lit(n_shards)) * len(tiles) + F.col("part")
-        pairs = pairs.withColumn("task", task).repartitionById(n_shards * len(tiles), "task")
+        pairs = paired_bands(features).withColumn("task", task).repartitionById(n_shards * len(tiles), "task")
     totals = _gathered(pairs.mapInArrow(multiply_bands, PARTS), add_up_first=n_shards > 1 or len(tiles) == 1)
 
     def multiply(trial: np.ndarray) -> np.ndarray:

@@ -55,7 +55,8 @@ def _stored_step(rows: DataFrame) -> DataFrame:
 def _merge_with_a_neighbour(links: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     """(*keys, node, merged): each node joins the one, among itself and its neighbours, with the lowest hash."""
     first, second = (
-        F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("id")) for end in ("first_id", "second_id")
+        F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("id"))
+        for end in ("first_id", "second_id")
     )
     return (
         links.withColumn("node", F.explode(F.array("first_id", "second_id")))

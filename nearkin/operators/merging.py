@@ -37,7 +37,8 @@ def merge_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 def merge_businesses(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Distinct stored listings with the `latest_lines` applied: inserted, absent, moved, updated or kept."""
-    return _merge(stored, latest, BUSINESS_FIELDS, {"moved": ["state"], "updated": BUSINESS_FIELDS}, undelivered="absent")
+    changes = {"moved": ["state"], "updated": BUSINESS_FIELDS}
+    return _merge(stored, latest, BUSINESS_FIELDS, changes, undelivered="absent")
 
 
 def _merge(
@@ -53,11 +54,12 @@ def _merge(
     untouched = delivered.join(stored, "left_anti").select(*fields, F.lit(undelivered).alias("change"))
 
     # A key's stored rows all equal the delivered row exactly if their least and greatest do.
-    extremes = [F.array(F.min(F.struct(*names)), F.max(F.struct(*names))).alias(mark) for mark, names in changes.items()]
+    watched = {mark: F.struct(*names) for mark, names in changes.items()}
+    extremes = [F.array(F.min(values), F.max(values)).alias(mark) for mark, values in watched.items()]
     before = delivered.join(stored, "left_semi").groupBy(key).agg(F.count("*").alias("n_stored"), *extremes)
 
     def differs(mark: str) -> Column:
-        return F.exists(mark, lambda old: ~old.eqNullSafe(F.struct(*changes[mark])))
+        return F.exists(mark, lambda old: ~old.eqNullSafe(watched[mark]))
 
     change = F.when(F.col("n_stored").isNull(), "inserted")
     for mark in changes:

@@ -19,7 +19,7 @@ from nearkin.kernels.matching import Bans, Matches, best_matches, close_matches,
 from nearkin.operators.scoring import top_similar
 from nearkin.operators.tiling import TILE, assign_tiles
 from nearkin.session import task_count
-from nearkin.settings import LIST_LENGTH, RANK_DECIMALS
+from nearkin.settings import LIST_LENGTH, NOISE, RANK_DECIMALS
 
 
 def as_seeds(vectors: DataFrame) -> DataFrame:
@@ -36,26 +36,16 @@ def nearest(
     exclude_self: bool = False,
     excluded: DataFrame | None = None,
     variants: Sequence[str] = (),
+    noise: float = NOISE,
 ) -> DataFrame:
     """(*keys, seed_id, doc_id, score, rank): each seed's `n` best documents by cosine, among those with its keys.
 
-    Sparse vectors match only with a positive score. `excluded` lists distinct (*keys, seed_id, doc_id) that must
-    not be matched; they are removed before the cut to `n`. Seeds may share a seed_id, and with it their
-    exclusions, if the columns named as `variants` tell them apart.
+    Dense scores smaller than `noise` count as 0, and sparse vectors match only with a positive score. `excluded`
+    lists distinct (*keys, seed_id, doc_id) that must not be matched; they are removed before the cut to `n`.
+    Seeds may share a seed_id, and with it their exclusions, if the columns named as `variants` tell them apart.
     """
-    return top_similar(tile_winners(seeds, docs, n, keys, exclude_self, excluded, variants), n, [*keys, *variants])
-
-
-def tile_winners(
-    seeds: DataFrame,
-    docs: DataFrame,
-    n: int,
-    keys: Sequence[str],
-    exclude_self: bool = False,
-    excluded: DataFrame | None = None,
-    variants: Sequence[str] = (),
-) -> DataFrame:
-    """The first half of `nearest`: the `n` best documents of each seed in each tile, not yet ranked."""
+    if n < 1:
+        raise ValueError("the length of the lists must be positive")
 
     def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Matches:
         owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
@@ -64,9 +54,10 @@ def tile_winners(
         if exclude_self:
             who, what = np.r_[who, np.arange(len(seed_ids))], np.r_[what, _positions(seed_ids, doc_ids)]
         bans = Bans(np.asarray(owners.indices), who, what)
-        return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), n, bans)
+        return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), n, bans, noise)
 
-    return _match_in_tiles(seeds, docs, keys, match, excluded, variants).drop(*TILE)
+    winners = _match_in_tiles(seeds, docs, keys, match, excluded, variants)
+    return top_similar(winners.drop(*TILE), n, [*keys, *variants])
 
 
 def close_pairs(vectors: DataFrame, threshold: float, keys: Sequence[str] = ("corpus",)) -> DataFrame:

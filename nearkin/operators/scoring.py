@@ -79,7 +79,8 @@ def score_against(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     directions = seeds.select("corpus", "seed_id", unit("vec", NOISE).alias("seed_vec"))
     cosine = dot(unit("vec", NOISE), "seed_vec")
-    scores = lookup_join(vectors, directions, ["corpus"]).select("corpus", "seed_id", "doc_id", once(cosine).alias("score"))
+    paired = lookup_join(vectors, directions, ["corpus"])
+    scores = paired.select("corpus", "seed_id", "doc_id", once(cosine).alias("score"))
     return scores.withColumn("score", denoised(F.col("score")))
 
 

@@ -36,3 +36,24 @@ def session_slots(slotted: DataFrame, gap_seconds: int) -> DataFrame:
         F.col("first.request_id").alias("first_request_id"),
         "n_requests",
     )
+
+
+def sessions_touching(slots: DataFrame, requests: DataFrame) -> DataFrame:
+    """The `session_slots` of the sessions that hold one of the requests, each describing its whole session."""
+    session = Window.partitionBy(*SESSION)
+    described = slots.join(requests.groupBy(*SLOT).count(), SLOT, "left").select(
+        *SLOT,
+        "first_slot",
+        F.max("slot").over(session).alias("last_slot"),
+        F.min_by("first_request_id", "slot").over(session).alias("first_request_id"),
+        F.sum("n_requests").over(session).alias("n_requests"),
+        F.count("count").over(session).alias("n_touched"),
+    )
+    return described.where("n_touched > 0").drop("n_touched")
+
+
+def outermost_sessions(versions: DataFrame) -> DataFrame:
+    """Sessions only ever grow, so a version that lies within another of the same user is out of date."""
+    widest_first = Window.partitionBy("user_id").orderBy("first_slot", F.desc("n_requests"))
+    covered = F.max("last_slot").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return versions.withColumn("covered", covered).where("covered IS NULL OR covered < first_slot").drop("covered")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,10 @@ from nearkin.kernels.eigen import leading_eigenpairs
 from nearkin.kernels.sparse import SparseRows, times_dense
 from nearkin.operators.gram import gram_by_passes, gram_in_one_pass
 from nearkin.operators.scoring import scale_by_diagonal
-from nearkin.session import run_together
+from nearkin.session import run_concurrently, run_together
 from nearkin.settings import COMPONENTS, GRAM_WIDTH, GROUP_SIZE, NOISE
-from nearkin.sources.workspace import materialize
+from nearkin.sources.sinks import read_stored, write_table
+from nearkin.sources.workspace import materialize, output_folder
 
 # The relative residual at which components count as converged: to full precision, or with values within 5%.
 EXACT, APPROXIMATE = 1e-9, 0.09
@@ -62,24 +63,21 @@ def truncated_svd(features: DataFrame, k: int = COMPONENTS, tolerance: float = E
     """
     if k < 1:
         raise ValueError("the number of components must be positive")
+    limit = GROUP_SIZE.of(features)
     shapes = features.groupBy("corpus").agg(
-        F.sum(F.size("term_ids") + 1).alias("cells"), (F.max(F.array_max("term_ids")) + 1).alias("width")
+        F.sum(F.size("term_ids") + 1).alias("cells"),
+        (F.max(F.array_max("term_ids")) + 1).alias("width"),
+        F.sum(norm("weights") ** 2).alias("energy"),
     )
-    limit = GROUP_SIZE.of(features)
     notable = sorted(shapes.where(F.col("cells") > limit / 32).collect(), key=lambda shape: -shape["cells"])
     large = [shape for shape in notable if shape["cells"] > limit]
-    heaviest_small = [shape["corpus"] for shape in notable[len(large) :]]
-    small = features.where(~F.col("corpus").isin([shape["corpus"] for shape in large]))
-
-    def factorize_large() -> list[Factors]:
-        return [
-            _factorize_large(features.where(F.col("corpus") == shape["corpus"]), shape, k, tolerance)
-            for shape in large
-            if shape["width"]
-        ]
-
-    factorize_small = partial(_factorize_small, small, heaviest_small, k)
-    small_part, large_parts = run_together(features.sparkSession, factorize_small, factorize_large)
+    is_large = F.col("corpus").isin([shape["corpus"] for shape in large])
+
+    small_part, large_parts = run_together(
+        features.sparkSession,
+        lambda: _factorize_small(features.where(~is_large), [shape["corpus"] for shape in notable[len(large) :]], k),
+        lambda: [_factorize_large(*corpus, k, tolerance) for corpus in _separated(features.where(is_large), large)],
+    )
     tables = zip(*((part.spectrum, part.term_factors, part.vectors) for part in [small_part, *large_parts]))
     return Factors(*(reduce(DataFrame.unionByName, pieces) for pieces in tables))
 
@@ -97,6 +95,17 @@ def project(features: DataFrame, term_factors: Broadcast) -> DataFrame:
     return features.mapInArrow(multiply, others.withColumn("vec", F.lit(None).cast("array<double>")).schema)
 
 
+def _separated(features: DataFrame, shapes: list[Row]) -> list[tuple[DataFrame, Row]]:
+    """The rows of each nonzero corpus. Several are first stored apart, so that none has to scan all the others."""
+    nonzero = [shape for shape in shapes if shape["energy"] > 0]
+    if len(nonzero) <= 2:
+        return [(features.where(F.col("corpus") == shape["corpus"]), shape) for shape in nonzero]
+    spark = features.sparkSession
+    folder = output_folder(spark, None, "features")
+    write_table(features, folder, split_by="corpus")
+    return [(read_stored(spark, folder, features.schema, only=shape["corpus"]), shape) for shape in nonzero]
+
+
 def _factorize_large(features: DataFrame, shape: Row, k: int, tolerance: float) -> Factors:
     spark, width = features.sparkSession, shape["width"]
     if width <= GRAM_WIDTH.of(features):
@@ -108,17 +117,16 @@ def _factorize_large(features: DataFrame, shape: Row, k: int, tolerance: float)
 
     singular_values, directions = _significant(eigenvalues, directions)
     term_factors = _oriented(directions)
-    energy = features.agg(F.sum(norm("weights") ** 2)).first()[0]
 
     def table(content: pa.Table) -> DataFrame:
         return spark.createDataFrame(content).select(F.lit(shape["corpus"]).alias("corpus"), "*")
 
-    has_components = F.size("vec") > 0
-    return Factors(
-        materialize(table(_spectrum_table(singular_values, energy))),
-        materialize(table(_term_table(term_factors)).where(has_components)),
-        materialize(project(features, spark.sparkContext.broadcast(term_factors)).where(has_components)),
-    )
+    tables = [
+        table(_spectrum_table(singular_values, shape["energy"])),
+        table(_term_table(term_factors)),
+        project(features, spark.sparkContext.broadcast(term_factors)),
+    ]
+    return Factors(*run_concurrently(spark, materialize, tables))
 
 
 def _factorize_small(features: DataFrame, heaviest: list[str], k: int) -> Factors:
@@ -140,7 +148,8 @@ def _factorize_small(features: DataFrame, heaviest: list[str], k: int) -> Factor
     )
     tasks = features.sparkSession.sparkContext.defaultParallelism
     turn = F.array_position(F.lit(heaviest[:tasks]).cast("array<string>"), F.col("corpus")).cast("int")
-    dealt = features.withColumn("task", F.when(turn > 0, turn).otherwise(F.hash("corpus"))).repartitionById(tasks, "task")
+    task = F.when(turn > 0, turn).otherwise(F.hash("corpus"))
+    dealt = features.withColumn("task", task).repartitionById(tasks, "task")
     rows = materialize(dealt.groupBy("task", "corpus").applyInArrow(factorize, schema))
 
     def part(key: str, *values: str) -> DataFrame:

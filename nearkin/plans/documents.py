@@ -39,7 +39,8 @@ def reviews_by_state(
 def business_documents(spark: SparkSession, data_dir: str, *, piece_size: int = PIECE_SIZE) -> DataFrame:
     """Each listed business's review texts in review_id order, cut into pieces that fit a row."""
     site = Site(spark, data_dir)
-    return group_reviews(reviews_of_businesses(site.reviews, businesses_in_state(site.businesses)), piece_size=piece_size)
+    listed = reviews_of_businesses(site.reviews, businesses_in_state(site.businesses))
+    return group_reviews(listed, piece_size=piece_size)
 
 
 def business_term_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

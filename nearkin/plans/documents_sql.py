@@ -14,14 +14,17 @@ GROUP BY ALL
 """
 
 
-REVIEWS_BY_STATE = f"{WITH_SITE} SELECT state, business_id, review_id, text FROM listed JOIN reviews USING (business_id)"
+REVIEWS_BY_STATE = f"""{WITH_SITE}
+SELECT state, business_id, review_id, text FROM listed JOIN reviews USING (business_id)
+"""
 
 BUSINESS_DOCUMENTS = WITH_SITE + pieces_of("reviews SEMI JOIN listed USING (business_id)")
 
 BUSINESS_TERM_COUNTS = f"{WITH_SITE} SELECT * FROM counts"
 
 DOCUMENT_INDEX = f"""{WITH_SITE}
-SELECT state, row_number() OVER (PARTITION BY state ORDER BY business_id) - 1 AS doc_idx, business_id, n_reviews FROM docs
+SELECT state, row_number() OVER (PARTITION BY state ORDER BY business_id) - 1 AS doc_idx, business_id, n_reviews
+FROM docs
 """
 
 DOCUMENT_LENGTHS = f"""{WITH_SITE}

@@ -117,7 +117,8 @@ def recommendation_exposure(
     site = Site(spark, data_dir)
     corpus = site.corpus(state)
     lists = LatentModel.fit(corpus, k).matches_for(site.requested_seeds(state), n).where("seed_id != doc_id")
-    asked = site.requests.where(F.col("state") == state).groupBy(F.col("business_id").alias("seed_id"), "user_id").count()
+    requests = site.requests.where(F.col("state") == state)
+    asked = requests.groupBy(F.col("business_id").alias("seed_id"), "user_id").count()
     exposure = lookup_join(asked, materialize(lists), ["seed_id"]).groupBy("doc_id").agg(
         F.sum("count").alias("n_shown"),
         F.count_distinct("seed_id").alias("n_seeds"),

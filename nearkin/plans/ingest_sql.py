@@ -7,7 +7,8 @@ INGEST_REVIEWS = f"{WITH_SITE} SELECT line_id, is_good, {REVIEW_COLUMNS} FROM de
 INGEST_BUSINESSES = f"{WITH_SITE} SELECT line_id, is_good, {BUSINESS_COLUMNS} FROM decoded_businesses"
 
 UPSERT_REVIEWS = f"""{WITH_SITE}
-SELECT m.*, CASE WHEN s.review_id IS NULL THEN 'inserted' WHEN m IS DISTINCT FROM s THEN 'updated' ELSE 'kept' END AS change
+SELECT m.*,
+       CASE WHEN s.review_id IS NULL THEN 'inserted' WHEN m IS DISTINCT FROM s THEN 'updated' ELSE 'kept' END AS change
 FROM merged_reviews m LEFT JOIN (SELECT DISTINCT * FROM reviews) s ON m.review_id = s.review_id
 """
 

@@ -8,7 +8,7 @@ local_pairs AS (
     JOIN places b ON b.state = c.state AND b.city = a.city AND b.business_id = other_id),
 rivals AS (
     SELECT state, city, business_id,
-           (row_number() OVER (PARTITION BY state, city, business_id ORDER BY round(score, 9) DESC, other_id))::INT AS rank,
+           row_number() OVER (PARTITION BY state, city, business_id ORDER BY round(-score, 9), other_id)::INT AS rank,
            other_id AS rival_id, score
     FROM local_pairs QUALIFY rank <= 5)
 """
@@ -28,7 +28,8 @@ WHERE own.rating <= 3 AND theirs.rating >= 4 QUALIFY rank <= 3
 
 COMPETITOR_GROUPS = f"""{WITH_RIVALS},
 links AS (
-    SELECT state, city, business_id, rival_id FROM rivals INTERSECT SELECT state, city, rival_id, business_id FROM rivals),
+    SELECT state, city, business_id, rival_id FROM rivals
+    INTERSECT SELECT state, city, rival_id, business_id FROM rivals),
 reached AS (
     SELECT state, city, business_id AS origin, business_id FROM places SEMI JOIN docs USING (state, business_id)
     UNION SELECT state, city, origin, rival_id FROM reached JOIN links USING (state, city, business_id))

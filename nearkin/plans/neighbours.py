@@ -93,13 +93,14 @@ def approx_term_pairs(
     considered = corpus.vocabulary.where((F.col("df") >= min_df) & (F.col("idf") > 0))
     cells = tfidf(corpus.term_counts, considered, corpus.lengths)
     columns = hash_vectors(cells, ["corpus", "term"], "doc_id", width, copies=4).withColumnRenamed("term", "doc_id")
-    return close_pairs(materialize(unit_weights(columns)), threshold).toDF("state", "first_term", "second_term", "score")
+    pairs = close_pairs(materialize(unit_weights(columns)), threshold)
+    return pairs.toDF("state", "first_term", "second_term", "score")
 
 
 def compact_vector_similarity(
     spark: SparkSession, data_dir: str, *, output: str | None = None, width: int = 4_096
 ) -> DataFrame:
-    """Store vectors of `width` slots, hashed from all terms, and estimate each business's cosine with its state's seed."""
+    """Store vectors of `width` slots, hashed from all terms, and estimate each one's cosine with its state's seed."""
     corpus = Site(spark, data_dir).corpus()
     weights = tfidf_of_all_terms(corpus.term_counts, corpus.sizes).where(F.col("weight") > 0)
     hashed = hash_vectors(weights, DOCUMENT, "term", width, copies=2)
@@ -126,4 +127,4 @@ def embedding_top_similar(
     vectors = usable.select(F.lit(EVERYTHING), "vec_id", "label", F.col("embedding").cast("array<double>"))
     vectors = unit_vectors(vectors.toDF("corpus", "doc_id", "label", "vec"), min_norm=0.0)
     seeds = materialize(as_seeds(top_per_group(vectors.dropna(subset="label"), ["label"], ["doc_id"], 1)))
-    return nearest(seeds, vectors, n).select("seed_id", "rank", F.col("doc_id").alias("vec_id"), "score")
+    return nearest(seeds, vectors, n, noise=0.0).select("seed_id", "rank", F.col("doc_id").alias("vec_id"), "score")

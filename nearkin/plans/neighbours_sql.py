@@ -17,6 +17,7 @@ scores AS (
     SELECT a.vec_id AS seed_id, b.vec_id, sum(a.x * b.x) / sqrt(sum(a.x ** 2) * sum(b.x ** 2)) AS score
     FROM entries a JOIN entries b USING (i)
     WHERE a.vec_id IN (SELECT min(vec_id) FROM usable WHERE label IS NOT NULL GROUP BY label) GROUP BY ALL)
-SELECT seed_id, (row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, vec_id))::INT AS rank, vec_id, score
+SELECT seed_id, row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 9) DESC, vec_id)::INT AS rank,
+       vec_id, score
 FROM scores QUALIFY rank <= 10
 """

@@ -67,7 +67,8 @@ def business_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between each year of a business's reviews and its previous year with any telling terms."""
     site = Site(spark, data_dir)
     corpus = site.corpus()
-    dated = as_documents(site.review_texts).select("doc_id", F.year(calendar_day()).alias("review_year"), "text").dropna()
+    review_year = F.year(calendar_day()).alias("review_year")
+    dated = as_documents(site.review_texts).select("doc_id", review_year, "text").dropna()
     earlier = Window.partitionBy(*DOCUMENT, "term_id").orderBy("review_year")
     overlaps = (
         _part_weights(corpus, dated)
@@ -75,8 +76,10 @@ def business_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*DOCUMENT, "review_year", "last_seen")
         .agg(F.sum(F.col("mass") ** 2).alias("squares"), F.sum(F.col("mass") * F.col("last_mass")).alias("product"))
     )
-    by_year = F.map_from_entries(F.collect_list(F.when(F.col("last_seen").isNotNull(), F.struct("last_seen", "product"))))
-    years = overlaps.groupBy(*DOCUMENT, "review_year").agg(F.sqrt(F.sum("squares")).alias("norm"), by_year.alias("products"))
+    carried_over = F.when(F.col("last_seen").isNotNull(), F.struct("last_seen", "product"))
+    years = overlaps.groupBy(*DOCUMENT, "review_year").agg(
+        F.sqrt(F.sum("squares")).alias("norm"), F.map_from_entries(F.collect_list(carried_over)).alias("products")
+    )
 
     history = Window.partitionBy(*DOCUMENT).orderBy("review_year")
     steps = years.withColumns(
@@ -88,7 +91,7 @@ def business_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _part_weights(corpus: Corpus, texts: DataFrame) -> DataFrame:
-    """The positive tf * idf, `mass`, of each vocabulary term in parts of documents, told apart by their other columns."""
+    """Each vocabulary term's positive tf * idf, `mass`, in the parts of documents that the other columns name."""
     counts = corpus.per_corpus(term_frequencies(preprocess_reviews(texts, corpus.lexicon)))
     telling = restrict_to_vocabulary(counts, corpus.vocabulary.where("idf > 0"))
     return telling.withColumn("mass", F.col("tf") * F.col("idf")).drop("term", "tf", "idf")

@@ -110,7 +110,8 @@ def recommend_from_files(
 
     def records(kind: str, path: str, fields: tuple[str, ...], needed: list[str]) -> DataFrame:
         decoded = read_json_lines(spark, path, fields, strict=quarantine_path is None)
-        decoded = materialize(decoded.select(*needed, "is_good", F.when(~F.col("is_good"), F.col("line")).alias("line")))
+        bad_line = F.when(~F.col("is_good"), F.col("line")).alias("line")
+        decoded = materialize(decoded.select(*needed, "is_good", bad_line))
         if quarantine_path is not None:
             write_table(decoded.where(~F.col("is_good")).select("line"), f"{quarantine_path}/{kind}")
         return decoded.where("is_good").select(*needed)

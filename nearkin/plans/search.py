@@ -34,7 +34,7 @@ def latent_search(
 ) -> DataFrame:
     """For each search in a state, the businesses closest to it in meaning, whether or not they share its words."""
     site = Site(spark, data_dir)
-    searches = site.table("searches").where(F.col("state") == state).select("search_id", F.col("phrase").alias("seed_id"))
+    searches = site.table("searches").where(F.col("state") == state).withColumnRenamed("phrase", "seed_id")
     phrases = searches.select(F.col("seed_id").alias("doc_id")).distinct().withColumn("text", F.col("doc_id"))
     lists = materialize(site.model(state, k).match_texts(phrases, n))
     return as_businesses(lookup_join(searches, lists, ["seed_id"])).select("search_id", "rank", "business_id", "score")

@@ -18,7 +18,7 @@ def tokens_of(text: str) -> str:
 def traced(rows: str, text: str = "text") -> str:
     """One row per token of a relation's texts, with `token`, `is_stop`, and `term` unless cleaning drops it."""
     return f"""(
-    SELECT t.*, CASE WHEN NOT is_stop AND NOT regexp_matches(token, '{NON_LETTER}') THEN coalesce(stem, token) END AS term
+    SELECT t.*, if(is_stop OR regexp_matches(token, '{NON_LETTER}'), NULL, coalesce(stem, token)) AS term
     FROM (SELECT *, token IN (SELECT line FROM stop_lines) AS is_stop
           FROM (SELECT * EXCLUDE (list), unnest(list) AS token, generate_subscripts(list, 1) AS position
                 FROM (SELECT * EXCLUDE ({text}), {tokens_of(text)} AS list FROM {rows}))) t
@@ -48,7 +48,8 @@ def _corpus(prefix: str, reviews: str, businesses: str) -> str:
     return f"""
 {prefix}listed AS (SELECT DISTINCT state, business_id FROM {businesses} WHERE state IS NOT NULL),
 {prefix}docs AS (
-    SELECT state, business_id, count(*) AS n_reviews FROM {prefix}listed JOIN {reviews} USING (business_id) GROUP BY ALL),
+    SELECT state, business_id, count(*) AS n_reviews
+    FROM {prefix}listed JOIN {reviews} USING (business_id) GROUP BY ALL),
 {prefix}sizes AS (SELECT state, count(*) AS n_docs FROM {prefix}docs GROUP BY ALL),
 {prefix}counts AS (
     SELECT state, business_id, term, count(*) AS tf,
@@ -70,7 +71,8 @@ stems AS (
     FROM (SELECT line_no, {tokens_of("line")} AS entry FROM stem_lines) WHERE len(entry) > 1 GROUP BY ALL),
 {_corpus("", "reviews", "businesses")},
 weights AS (
-    SELECT state, business_id, term, term_id, tf * idf / doc_len AS weight FROM counts JOIN vocabulary USING (state, term)),
+    SELECT state, business_id, term, term_id, tf * idf / doc_len AS weight
+    FROM counts JOIN vocabulary USING (state, term)),
 units AS (
     SELECT state, business_id, term, weight / sqrt(sum(weight ** 2) OVER (PARTITION BY state, business_id)) AS weight
     FROM weights WHERE weight > 0),

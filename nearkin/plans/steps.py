@@ -190,4 +190,6 @@ def recommend_similar(
     """(rank, business_id, score): all the steps in one call."""
     site = Site(spark, data_dir)
     word_lists = {"stopwords": site.lexicon.stopwords, "stems": site.lexicon.stems}
-    return recommend.recommend_similar(site.review_texts, site.businesses, state, include_seed=include_seed, **word_lists)
+    return recommend.recommend_similar(
+        site.review_texts, site.businesses, state, include_seed=include_seed, **word_lists
+    )

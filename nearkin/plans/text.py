@@ -9,7 +9,7 @@ from nearkin.functions.text import tokens
 from nearkin.operators.cleaning import keep_alphabetic, remove_stopwords, term_lists, tokenize, trace_cleaning
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.merging import distinct_reviews
-from nearkin.operators.weighting import document_frequencies, term_frequencies
+from nearkin.operators.weighting import document_frequencies
 from nearkin.plans.site import Site, as_businesses
 
 
@@ -66,19 +66,24 @@ def stop_word_candidates(
     )
 
 
+def word_usage(words: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Add `n_hits` to the entries of a word list: how many of the occurrences have the `word` as their `term`."""
+    hits = occurrences.groupBy(F.col("term").alias("word")).agg(F.count("*").alias("n_hits"))
+    return words.join(hits, "word", "left").fillna({"n_hits": 0})
+
+
 def stem_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stem, the words that it merges, how often they occur, and whether it is a stop word or stemmed again."""
     site = Site(spark, data_dir)
     lexicon = site.lexicon
-    token_counts = term_frequencies(tokenize(site.review_texts.select("text")))
-    hits = keep_alphabetic(remove_stopwords(token_counts, lexicon)).withColumnRenamed("term", "word")
+    surviving = keep_alphabetic(remove_stopwords(tokenize(site.review_texts.select("text")), lexicon))
     usage = (
-        lexicon.stems.join(hits, "word", "left")
+        word_usage(lexicon.stems, surviving)
         .groupBy("stem")
         .agg(
             F.sort_array(F.collect_list("word")).alias("words"),
-            F.count("tf").alias("n_words_used"),
-            F.coalesce(F.sum("tf"), F.lit(0)).alias("n_hits"),
+            F.count_if(F.col("n_hits") > 0).alias("n_words_used"),
+            F.sum("n_hits").alias("n_hits"),
         )
     )
     suspects = {"is_stop_word": lexicon.stopwords, "is_chained": lexicon.stems.where(F.col("word") != F.col("stem"))}

@@ -96,7 +96,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str, *, vocab_size: int = VO
     old = site.corpus(vocab_size=vocab_size)
     merged_texts = materialize(site.merged_reviews.select("business_id", "text"))
     new = Corpus.of_businesses(merged_texts, site.merged_businesses, site.lexicon, vocab_size=vocab_size)
-    before, after = run_concurrently(spark, lambda corpus: corpus.vocabulary.select("corpus", "term", "idf"), [old, new])
+    before, after = run_concurrently(spark, lambda corpus: corpus.vocabulary.drop("term_id", "df"), [old, new])
 
     shift = F.abs(F.col("new_idf") - F.col("old_idf"))
     terms = (

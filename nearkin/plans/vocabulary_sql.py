@@ -13,7 +13,8 @@ widths AS (SELECT state, count(*)::INT AS n_terms FROM vocabulary GROUP BY ALL),
 vectors AS (
     SELECT state, business_id, list(term_id ORDER BY term_id) AS ids, list(weight ORDER BY term_id) AS entries
     FROM weights GROUP BY ALL)
-SELECT state, business_id, coalesce(n_terms, 0) AS width, coalesce(ids, []) AS term_ids, coalesce(entries, []) AS weights
+SELECT state, business_id, coalesce(n_terms, 0) AS width,
+       coalesce(ids, []) AS term_ids, coalesce(entries, []) AS weights
 FROM docs LEFT JOIN widths USING (state) LEFT JOIN vectors USING (state, business_id)
 """
 

@@ -27,15 +27,18 @@ class StreamTables:
         self.folds = folds
         self.compact_every = compact_every
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table as of the last complete batch, or None before the first."""
+    def read(self, name: str) -> DataFrame:
+        """The table as of the last complete batch."""
+        rows = self.read_unfolded(name)
+        return self.folds[name](rows) if name in self.folds else rows
+
+    def read_unfolded(self, name: str) -> DataFrame:
+        """The stored rows of a table, outdated ones included. Filters on them reach the files."""
         latest = self.store.latest()
         if latest is None:
-            return None
-        if name not in self.folds:
-            return self.store.read_all(name, latest.schemas[name])
-        numbers = range(latest.facts["last_whole"], latest.number + 1)
-        return self.folds[name](self.store.read_all(name, latest.schemas[name], numbers))
+            raise FileNotFoundError(f"no batch has been published at {self.store.path}")
+        numbers = range(latest.facts["last_whole"], latest.number + 1) if name in self.folds else None
+        return self.store.read_all(name, latest.schemas[name], numbers)
 
     def commit(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         """Publish the rows of a batch in all tables at once."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.models.latent import LatentModel
@@ -10,7 +10,7 @@ from nearkin.models.taste import blend, review_history
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import nearest
 from nearkin.operators.scoring import top_similar
-from nearkin.operators.sessions import SESSION, SLOT, session_slots, with_slot
+from nearkin.operators.sessions import SLOT, outermost_sessions, session_slots, sessions_touching, with_slot
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH
@@ -81,43 +81,34 @@ def suggest_per_session(
 ) -> StreamJob:
     """Maintain `sessions`, each with the one further business that best fits all that were asked about in it.
 
-    A batch cuts the stored requests of its users into sessions again, so a late request can extend a session or
-    join two, and scores only the sessions that it falls into.
+    A batch cuts its users' recent requests into sessions again, so a late request can extend a session or join
+    two, and scores only the sessions that it falls into.
     """
     vectors = model.unit_vectors
 
     def handle(batch: DataFrame, tables: StreamTables) -> dict[str, DataFrame]:
-        known = arrived = materialize(batch)
-        if (earlier := tables.read("requests")) is not None:
-            known = known.unionByName(lookup_join(earlier, arrived.select("user_id").distinct(), ["user_id"], "left_semi"))
-        known = materialize(known.distinct())
-        slots = session_slots(known, gap_seconds).join(arrived.groupBy(*SLOT).count(), SLOT, "left")
-        session = Window.partitionBy(*SESSION)
-        described = slots.select(
-            *SLOT,
-            "first_slot",
-            F.max("slot").over(session).alias("last_slot"),
-            F.min_by("first_request_id", "slot").over(session).alias("seed_id"),
-            F.sum("n_requests").over(session).alias("n_requests"),
-            F.count("count").over(session).alias("n_touched"),
-        )
-        touched = materialize(described.where("n_touched > 0").drop("n_touched"))
-
-        asked = known.select(*SLOT, *DOCUMENT).distinct().join(touched, SLOT).select("seed_id", *DOCUMENT)
-        asked = materialize(asked.distinct())
-        best = nearest(blend(asked, vectors), vectors, 1, excluded=asked).select("seed_id", "doc_id", "score")
-        sessions = touched.where("slot = first_slot").drop("slot").join(best, "seed_id", "left")
-        return {"requests": arrived, "sessions": as_businesses(sessions).withColumnRenamed("seed_id", "first_request_id")}
+        arrived = materialize(batch)
+        known = materialize(_with_earlier_requests(arrived, tables).distinct())
+        touched = materialize(sessions_touching(session_slots(known, gap_seconds), arrived))
+        asked = known.select(*SLOT, *DOCUMENT).distinct().join(touched, SLOT)
+        asked = materialize(asked.select(F.col("first_request_id").alias("seed_id"), *DOCUMENT).distinct())
+        best = nearest(blend(asked, vectors), vectors, 1, excluded=asked)
+        best = best.select("seed_id", "doc_id", "score").toDF("first_request_id", "business_id", "score")
+        sessions = touched.where("slot = first_slot").drop("slot").join(best, "first_request_id", "left")
+        return {"requests": arrived, "sessions": sessions}
 
     stream = with_slot(as_documents(requests).dropna(subset="user_id"), gap_seconds)
-    return StreamJob(stream, folder, handle, {"sessions": _outermost_sessions})
+    return StreamJob(stream, folder, handle, {"sessions": outermost_sessions})
 
 
-def _outermost_sessions(versions: DataFrame) -> DataFrame:
-    """Sessions only ever grow, so a version that lies within another of the same user is out of date."""
-    widest_first = Window.partitionBy("user_id").orderBy("first_slot", F.desc("n_requests"))
-    covered = F.max("last_slot").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    return versions.withColumn("covered", covered).where("covered IS NULL OR covered < first_slot").drop("covered")
+def _with_earlier_requests(arrived: DataFrame, tables: StreamTables) -> DataFrame:
+    """A batch and its users' stored requests, as far back as the earliest session that it could extend."""
+    earliest = arrived.agg(F.min("slot")).first()[0]
+    if earliest is None or not tables.store.numbers():
+        return arrived
+    within_reach = tables.read_unfolded("sessions").where(F.col("last_slot") >= earliest - 1)
+    recent = tables.read("requests").where(F.col("slot") >= F.lit(within_reach.agg(F.min("first_slot")).first()[0]))
+    return arrived.unionByName(lookup_join(recent, arrived.select("user_id").distinct(), ["user_id"], "left_semi"))
 
 
 def stream_session_recommendations(

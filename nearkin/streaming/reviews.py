@@ -34,7 +34,8 @@ def keep_current_reviews(lines: DataFrame, folder: str) -> StreamJob:
     version = ["received_at", "line_id", *REVIEW_FIELDS[1:]]
 
     def current(versions: DataFrame) -> DataFrame:
-        merged = versions.groupBy("review_id").agg(F.max(F.struct(*version)).alias("last"), F.sum("n_lines").alias("n_lines"))
+        last = F.max(F.struct(*version)).alias("last")
+        merged = versions.groupBy("review_id").agg(last, F.sum("n_lines").alias("n_lines"))
         return merged.select("review_id", "last.*", "n_lines")
 
     def handle(batch: DataFrame, _: StreamTables) -> dict[str, DataFrame]:
@@ -113,7 +114,8 @@ def top_terms_per_window(daily: DataFrame, vocabulary: DataFrame, n: int, days:
     """The `n` terms with the greatest tf * idf in every window of `days` days, one of which starts each day."""
     windows = daily.withColumn("window_start", F.explode(F.array(*(F.date_sub("day", back) for back in range(days)))))
     counts = windows.groupBy(*TERM, "window_start").agg(F.sum("tf").alias("tf"))
-    weighted = restrict_to_vocabulary(counts, vocabulary.where("idf > 0")).withColumn("weight", F.col("tf") * F.col("idf"))
+    telling = restrict_to_vocabulary(counts, vocabulary.where("idf > 0"))
+    weighted = telling.withColumn("weight", F.col("tf") * F.col("idf"))
     return top_by(weighted, ["corpus", "window_start"], "weight", "term", n, decimals=6)
 
 
@@ -129,7 +131,9 @@ def stream_weekly_top_terms(
     return top.select("state", "window_start", "rank", "term", "tf", "weight")
 
 
-def score_review_fit(lines: DataFrame, model: LatentModel, folder: str, threshold: float = OFF_TOPIC_BELOW) -> StreamJob:
+def score_review_fit(
+    lines: DataFrame, model: LatentModel, folder: str, threshold: float = OFF_TOPIC_BELOW
+) -> StreamJob:
     """Maintain `scores`: each line's cosine with the stored vector of its business, and whether that is off topic."""
     businesses = Lookup(model.unit_vectors.select("doc_id", F.col("vec").alias("business_vec")), ["doc_id"])
     known = Lookup(model.unit_vectors.select("doc_id"), ["doc_id"])

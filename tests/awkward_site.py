@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 NOON = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
 
 
-def _review(review_id: str, user_id: str | None, business_id: str | None, text: str | None, **fields: str | None) -> dict:
+def _review(review_id: str, user_id: str | None, business_id: str | None, text: str | None, **fields) -> dict:
     row = {"review_id": review_id, "user_id": user_id, "business_id": business_id, "text": text}
     return {"stars": "5", "date": "2020-05-05", **row, **fields}
 

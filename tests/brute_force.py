@@ -79,7 +79,7 @@ class Model(Space):
         self.terms = sorted(self.df, key=lambda term: (-self.df[term], term))[:vocab_size]
         self.columns = {term: column for column, term in enumerate(self.terms)}
         self.ids = sorted(documents)
-        self.weights = np.array([self.weigh(documents[key]) for key in self.ids]).reshape(len(self.ids), len(self.terms))
+        self.weights = np.reshape([self.weigh(documents[key]) for key in self.ids], (len(self.ids), len(self.terms)))
         self.singular_values, self.factors = decompose(self.weights, k, self.terms)
         self.energy_shares = np.cumsum(self.singular_values**2) / (np.sum(self.weights**2) or 1.0)
         self.vectors = self.weights @ self.factors
@@ -102,6 +102,9 @@ def decompose(matrix: np.ndarray, k: int, names: list) -> tuple[np.ndarray, np.n
     """The leading singular values and right singular vectors, each with its strongest entry positive."""
     if k == 0 or not matrix.any():
         return np.empty(0), np.empty((matrix.shape[1], 0))
+    if len(matrix) > 2_000:
+        # A full decomposition would take minutes; the leading left directions hold all that is asked for.
+        matrix = np.linalg.eigh(matrix @ matrix.T)[1][:, -2 * k :].T @ matrix
     _, values, rows = np.linalg.svd(matrix, full_matrices=False)
     rank = min(k, np.sum(values > NOISE * values[0]))
     peaks = [min(zip(-np.abs(row).round(9), names, row))[2] for row in rows[:rank]]

@@ -46,7 +46,8 @@ def test_approx_vocabulary(spark, small_site, vocab_size, error_share):
     true_df, found = defaultdict(dict), defaultdict(list)
     for row in site_rows(small_site, "SELECT * FROM frequencies"):
         true_df[row["state"]][row["term"]] = row["df"]
-    for row in vocabulary.approx_vocabulary(spark, small_site, vocab_size=vocab_size, error_share=error_share).collect():
+    estimates = vocabulary.approx_vocabulary(spark, small_site, vocab_size=vocab_size, error_share=error_share)
+    for row in estimates.collect():
         found[row["state"]].append(row)
 
     for state, n_docs in (row.values() for row in site_rows(small_site, "SELECT * FROM sizes")):

@@ -40,7 +40,7 @@ def test_tokens_and_letters(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("abZ ß\t\n\x0b'-1éİK 😺"), min_size=30, max_size=30))
+@given(st.lists(st.text("abZ ß\t\n\x0b'-1éİK\u2028😺"), min_size=30, max_size=30))
 def test_tokens_agree_with_splitting_and_stripping(spark, texts):
     found = spark.createDataFrame([(texts,)], "texts array<string>").selectExpr("explode(texts) AS text")
     assert [row[0] for row in found.select(tokens("text")).collect()] == [tokenize(text) for text in texts]
@@ -92,7 +92,11 @@ def test_the_last_stem_wins_when_a_file_is_read_in_many_splits(spark, tmp_path):
         (fields.review_stars, {"1": 1, "5": 5}, ["0", "3.5", "5\n", " 5", "n/a", "٣"]),
         (fields.listing_stars, {"4": 4.0, "5.9": 5.9}, ["0.5", "4.", "4.55", "NaN"]),
         (fields.declared_count, {"007": 7, "999999999": 999_999_999}, ["-1", "1000000000", "1e3"]),
-        (fields.calendar_day, {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2020-2-9", "0000-01-01", "2020-02-29 "]),
+        (
+            fields.calendar_day,
+            {"2020-02-29": date(2020, 2, 29)},
+            ["2021-02-29", "2020-2-9", "0000-01-01", "2020-02-29 "],
+        ),
         (fields.city_name, {" New TOWN ": "new town", "\tTab": "\ttab"}, ["  "]),
     ],
 )

@@ -147,7 +147,7 @@ def test_diversified_recommendations(spark, site, tables, model, k):
         scores, picks = {key: score for _, key, score in model.like(seed, 50, {seed})}, []
         while scores and len(picks) < 10:
             overlaps = {key: max((model.units[key] @ model.units[pick] for pick in picks), default=0) for key in scores}
-            gains = [(key, 0.7 * scores[key] - 0.3 * overlap * (abs(overlap) >= NOISE)) for key, overlap in overlaps.items()]
+            gains = [(key, 0.7 * scores[key] - 0.3 * most * (abs(most) >= NOISE)) for key, most in overlaps.items()]
             picks.append(ranked(gains, 1)[0][1])
             expected.append((seed, len(picks), picks[-1], scores.pop(picks[-1])))
     assert_rows(serving.diversified_recommendations(spark, site, k=k), expected, CLOSE)
@@ -157,7 +157,8 @@ def test_refresh_recommendations_survives_a_stop(spark, site, tables, k, tmp_pat
     members = {row["business_id"] for row in site_rows(site, "SELECT * FROM merged_businesses WHERE state = 'QV'")}
     refitted = Model(tables.documents(members, reviews=site_rows(site, "SELECT * FROM merged_reviews")), k)
     seed = tables.most_reviewed(tables.listed("QV"))
-    old, new = ({key: (rank, score) for rank, key, score in fit.like(seed)} for fit in (tables.model("QV", k), refitted))
+    fits = (tables.model("QV", k), refitted)
+    old, new = ({key: (rank, score) for rank, key, score in fit.like(seed)} for fit in fits)
     expected = [(key, *old.get(key, (None, None)), *new.get(key, (None, None))) for key in old | new]
 
     store = VersionStore(spark, str(tmp_path))
@@ -295,7 +296,8 @@ def test_stream_session_recommendations(spark, site, tables, model, k):
     sessions = []
     for row in sorted(asked, key=lambda row: (row["user_id"], row["requested_at"], row["request_id"])):
         last = sessions[-1][-1] if sessions else None
-        if not last or last["user_id"] != row["user_id"] or row["requested_at"] - last["requested_at"] > timedelta(minutes=30):
+        same_user = last and last["user_id"] == row["user_id"]
+        if not same_user or row["requested_at"] - last["requested_at"] > timedelta(minutes=30):
             sessions.append([])
         sessions[-1].append(row)
     expected = []

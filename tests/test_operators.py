@@ -32,7 +32,8 @@ def sparse_vectors(spark, **matrices):
         for corpus, matrix in matrices.items()
         for number, row in enumerate(matrix)
     ]
-    return materialize(spark.createDataFrame(rows, "corpus string, doc_id int, term_ids array<int>, weights array<double>"))
+    schema = "corpus string, doc_id int, term_ids array<int>, weights array<double>"
+    return materialize(spark.createDataFrame(rows, schema))
 
 
 def dense_vectors(spark, space):
@@ -80,15 +81,27 @@ def test_running_offsets_carry_over_between_ranges(spark):
 
 def test_copies_of_a_review_can_span_pieces(spark):
     rows = [("r3", "b", "last"), *[("r2", "b", "copy")] * 5, ("R9", "b", None), ("r4", "c", "alone")]
-    pieces = group_reviews(spark.createDataFrame(rows, "review_id string, business_id string, text string"), piece_size=3)
-    expected = [("b", 0, ["", "copy", "copy"], 7), ("b", 1, ["copy"] * 3, 7), ("b", 2, ["last"], 7), ("c", 0, ["alone"], 1)]
+    reviews = spark.createDataFrame(rows, "review_id string, business_id string, text string")
+    pieces = group_reviews(reviews, piece_size=3)
+    expected = [
+        ("b", 0, ["", "copy", "copy"], 7),
+        ("b", 1, ["copy", "copy", "copy"], 7),
+        ("b", 2, ["last"], 7),
+        ("c", 0, ["alone"], 1),
+    ]
     assert_rows(pieces, expected)
 
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {GROUP_SIZE: 1_000}, {GROUP_SIZE: 40}, {GROUP_SIZE: 1_000, GRAM_WIDTH: 0}, {GROUP_SIZE: 8, GRAM_WIDTH: 0}],
-    ids=["in tasks", "one pass", "one pass in shards", "many passes", "many passes added up on executors"],
+    [
+        pytest.param({}, id="in tasks"),
+        pytest.param({GROUP_SIZE: 1_000}, id="one pass"),
+        pytest.param({GROUP_SIZE: 80}, id="one pass in two shards"),
+        pytest.param({GROUP_SIZE: 1}, id="one pass in many shards"),
+        pytest.param({GROUP_SIZE: 1_000, GRAM_WIDTH: 0}, id="many passes"),
+        pytest.param({GROUP_SIZE: 8, GRAM_WIDTH: 0}, id="many passes added up on executors"),
+    ],
 )
 def test_every_way_to_factorize_gives_the_dense_answer(spark, set_limit, limits):
     for limit, value in limits.items():
@@ -100,7 +113,8 @@ def test_every_way_to_factorize_gives_the_dense_answer(spark, set_limit, limits)
     for corpus, matrix in matrices.items():
         left, values, _ = np.linalg.svd(matrix, full_matrices=False)
         rank = min(10, np.linalg.matrix_rank(matrix))
-        expected, found = left[:, :rank] * values[:rank], np.array([row["vec"] for row in vectors if row["corpus"] == corpus])
+        expected = left[:, :rank] * values[:rank]
+        found = np.array([row["vec"] for row in vectors if row["corpus"] == corpus])
         assert np.allclose([row["singular_value"] for row in spectrum if row["corpus"] == corpus], values[:rank])
         assert np.allclose(found @ found.T, expected @ expected.T)
 
@@ -112,7 +126,8 @@ def test_nearest_over_many_tiles_with_a_flood_of_copies(spark, set_limit):
     space = Space(enumerate(matrix))
     banned = {0: set(range(148)), 1: {2, 999}}
     excluded = [("c", seed, doc) for seed, docs in banned.items() for doc in docs] + [("c", 999, 1), ("c", 2, None)]
-    vectors, excluded = dense_vectors(spark, space), spark.createDataFrame(excluded, "corpus string, seed_id int, doc_id int")
+    excluded = spark.createDataFrame(excluded, "corpus string, seed_id int, doc_id int")
+    vectors = dense_vectors(spark, space)
     found = nearest(as_seeds(vectors), vectors, 5, exclude_self=True, excluded=excluded)
     expected = [(key, *entry) for key in space.keys for entry in space.like(key, 5, {key} | banned.get(key, set()))]
     assert_rows(found.select("seed_id", "rank", "doc_id", "score"), expected)
@@ -166,9 +181,11 @@ def test_connected_groups_follow_long_chains(spark, set_limit, group_size):
     set_limit(GROUP_SIZE, group_size)
     order = random.Random(0).sample(range(300), 300)
     chains = [("big", order[:250]), ("big", order[250:299]), ("big", order[299:]), ("small", [order[0], order[299]])]
-    nodes = spark.createDataFrame([(place, node) for place, chain in chains for node in chain], "place string, doc_id int")
+    nodes = [(place, node) for place, chain in chains for node in chain]
+    nodes = spark.createDataFrame(nodes, "place string, doc_id int")
     links = [(place, *link) for place, chain in chains for link in zip(chain, chain[1:])]
-    found = connected_groups(nodes, spark.createDataFrame(links, "place string, first_id int, second_id int"), ["place"])
+    links = spark.createDataFrame(links, "place string, first_id int, second_id int")
+    found = connected_groups(nodes, links, ["place"])
     assert_rows(found, [(place, node, min(chain), len(chain)) for place, chain in chains for node in chain])
 
 

@@ -61,7 +61,7 @@ def test_bad_lines_are_quarantined_unchanged_or_fail_a_strict_ingest(spark, site
     assert VersionStore(spark, str(tmp_path)).latest() is None
 
     ingest.ingest_reviews(spark, site, output=str(tmp_path))
-    bad = site_rows(site, "SELECT line_id, line FROM review_lines JOIN decoded_reviews USING (line_id) WHERE NOT is_good")
+    bad = site_rows(site, "SELECT line_id, line FROM review_lines NATURAL JOIN decoded_reviews WHERE NOT is_good")
     quarantine = VersionStore(spark, str(tmp_path)).latest().table("quarantine")
     assert_rows(quarantine.drop("reason"), [row.values() for row in bad])
 
@@ -86,7 +86,8 @@ def test_a_stopped_merge_can_be_rerun_and_repeated(spark, site, tmp_path, stop_b
 def test_updated_term_counts_equal_a_recount_however_often_a_delivery_is_applied(spark, site, tmp_path):
     ingest.incremental_term_counts(spark, site, output=str(tmp_path))
     assert ingest.incremental_term_counts(spark, site, output=str(tmp_path)).isEmpty()
-    recount = f"SELECT business_id, term, count(*) FROM {terms_of('merged_reviews')} WHERE business_id NOTNULL GROUP BY ALL"
+    terms = terms_of("merged_reviews")
+    recount = f"SELECT business_id, term, count(*) FROM {terms} WHERE business_id IS NOT NULL GROUP BY ALL"
     stored = VersionStore(spark, str(tmp_path)).latest().table("counts")
     assert_rows(stored, [row.values() for row in site_rows(site, recount)])
 
