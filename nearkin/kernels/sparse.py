@@ -34,6 +34,16 @@ class SparseRows:
         lengths = np.asarray(pc.list_value_length(rows["term_ids"]))
         return cls.of_lengths(lengths, *(np.asarray(pc.list_flatten(rows[name])) for name in ("term_ids", "weights")))
 
+    @classmethod
+    def from_dense(cls, matrix: np.ndarray) -> SparseRows:
+        filled = matrix != 0
+        return cls.of_lengths(filled.sum(axis=1), np.flatnonzero(filled) % matrix.shape[1], matrix[filled])
+
+    def to_arrow(self) -> dict[str, pa.ListArray]:
+        """The columns that `from_arrow` reads."""
+        cells = {"term_ids": self.columns.astype(np.int32), "weights": self.values}
+        return {name: pa.ListArray.from_arrays(self.starts.astype(np.int32), flat) for name, flat in cells.items()}
+
     def __len__(self) -> int:
         return len(self.starts) - 1
 

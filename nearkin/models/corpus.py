@@ -65,6 +65,10 @@ class Corpus:
             return None
         return Lookup(materialize(self.members.select("corpus", "doc_id")), ["doc_id"])
 
+    def _prepare_lookups(self) -> None:
+        lookups = [lambda: self.lexicon.stem_lookup, lambda: self.lexicon.stop_lookup, lambda: self._membership]
+        run_together(self.texts.sparkSession, *lookups)
+
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows whose `doc_id` belongs to some corpus, each once."""
         return self._membership.join(rows, "left_semi") if self._membership else rows
@@ -75,8 +79,7 @@ class Corpus:
 
     def count_terms(self) -> DataFrame:
         """(corpus, doc_id, term, tf) for a single use. A document in several corpora is still cleaned once."""
-        lookups = [lambda: self.lexicon.stem_lookup, lambda: self.lexicon.stop_lookup, lambda: self._membership]
-        run_together(self.texts.sparkSession, *lookups)
+        self._prepare_lookups()
         counts = term_frequencies(preprocess_reviews(self.in_scope(self.texts), self.lexicon))
         return self.per_corpus(counts).select("corpus", "doc_id", "term", "tf")
 
@@ -103,7 +106,9 @@ class Corpus:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """(corpus, term, term_id, df, idf)."""
-        return materialize(build_vocabulary(self.term_counts, self.sizes, self.vocab_size))
+        self._prepare_lookups()
+        counts, sizes = run_together(self.texts.sparkSession, lambda: self.term_counts, lambda: self.sizes)
+        return materialize(build_vocabulary(counts, sizes, self.vocab_size))
 
     @cached_property
     def weights(self) -> DataFrame:

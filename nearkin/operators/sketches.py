@@ -5,31 +5,57 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.kernels.sparse import SparseRows
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.weighting import gather_weights
 from nearkin.sources.workspace import materialize
 
+ROWS_AT_ONCE = 256
 
-def hash_vectors(cells: DataFrame, keys: Sequence[str], feature: str, width: int, copies: int = 1) -> DataFrame:
+
+def hash_vectors(cells: DataFrame, keys: Sequence[str], feature: str, width: int) -> DataFrame:
     """(*keys, feature, weight) -> (*keys, term_ids, weights): vectors of `width` slots with nearly the same cosines.
 
-    Each feature is added, with a pseudo-random sign, to one slot in each of `copies` sections (Kane and Nelson,
-    2014). Cosines err by about 1 / sqrt(width), and a collision of two dominant features by 1 / copies.
+    Each feature is added to one slot with a pseudo-random sign (Weinberger et al., 2009). Cosines err by about
+    1 / sqrt(width) on average, but by much more for the rare pair whose dominant features collide.
+    """
+    code = F.xxhash64(feature)
+    slot = F.pmod(code, F.lit(width)).cast("int").alias("term_id")
+    signed = F.when(code < 0, -F.col("weight")).otherwise(F.col("weight"))
+    return gather_weights(cells.groupBy(*keys, slot).agg(F.sum(signed).alias("weight")), keys)
+
+
+def narrow_vectors(vectors: DataFrame, old_width: int, width: int, copies: int = 4) -> DataFrame:
+    """Shrink sparse vectors to `width` slots in such a way that no single collision can move a cosine far.
+
+    Each entry goes, with a random sign, to one slot in each of `copies` sections (Kane and Nelson, 2014).
     """
     section = width // copies
-    code = F.xxhash64(feature, "copy")
-    slot = (F.col("copy") * section + F.pmod(code, F.lit(section))).cast("int")
-    signed = F.when(code < 0, -F.col("weight")).otherwise(F.col("weight")) / math.sqrt(copies)
-    copied = cells.withColumn("copy", F.explode(F.lit(list(range(copies)))))
-    return gather_weights(copied.groupBy(*keys, slot.alias("term_id")).agg(F.sum(signed).alias("weight")), keys)
+    others = vectors.drop("term_ids", "weights").columns
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws = np.random.default_rng(0).integers(2 * section, size=(old_width, copies), dtype=np.int32)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                rows = SparseRows.from_arrow(part)
+                slots, flips = np.divmod(draws[rows.columns], 2)
+                targets = rows.cell_rows[:, None] * width + np.arange(copies) * section + slots
+                signed = rows.values[:, None] * (1 - 2 * flips) / math.sqrt(copies)
+                dense = np.bincount(targets.ravel(), signed.ravel(), minlength=len(rows) * width).reshape(-1, width)
+                yield pa.record_batch({name: part[name] for name in others} | SparseRows.from_dense(dense).to_arrow())
+
+    return vectors.mapInArrow(narrow, vectors.select(*others, "term_ids", "weights").schema)
 
 
 def widespread_terms(counts: DataFrame, sizes: DataFrame, at_least: int, error_share: float) -> DataFrame:
-    """(corpus, term, df) for `at_least` terms per corpus, if it has them, where df is low by at most a share of n_docs.
+    """(corpus, term, df) for `at_least` terms per corpus, or all; each df is low by at most `error_share` * n_docs.
 
     Every task keeps a Misra-Gries summary of bounded capacity per corpus, and the summaries are added up (Agarwal
     et al., 2012). A term loses at most cells / capacity, which fixes the capacity. Rare terms are forgotten as

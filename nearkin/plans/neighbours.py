@@ -14,7 +14,7 @@ from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, close_pairs, nearest
 from nearkin.operators.ranking import top_per_group
 from nearkin.operators.scoring import lookup_vector, unit_vectors
-from nearkin.operators.sketches import hash_vectors
+from nearkin.operators.sketches import hash_vectors, narrow_vectors
 from nearkin.operators.weighting import DOCUMENT, scatter_weights, tfidf, tfidf_of_all_terms, unit_weights
 from nearkin.plans.latent import EMBEDDING_SIZE
 from nearkin.plans.site import Site, as_businesses, as_documents
@@ -23,6 +23,9 @@ from nearkin.sources.sinks import write_table
 from nearkin.sources.tables import read_table, spread
 from nearkin.sources.workspace import materialize, output_folder
 
+# Bounds the length of a term's column, however many businesses use the term.
+COLUMN_SLOTS = 1 << 19
+
 
 def all_business_neighbours(
     spark: SparkSession,
@@ -92,8 +95,8 @@ def approx_term_pairs(
     corpus = Site(spark, data_dir).corpus()
     considered = corpus.vocabulary.where((F.col("df") >= min_df) & (F.col("idf") > 0))
     cells = tfidf(corpus.term_counts, considered, corpus.lengths)
-    columns = hash_vectors(cells, ["corpus", "term"], "doc_id", width, copies=4).withColumnRenamed("term", "doc_id")
-    pairs = close_pairs(materialize(unit_weights(columns)), threshold)
+    columns = hash_vectors(cells, ["term", "corpus"], "doc_id", COLUMN_SLOTS).withColumnRenamed("term", "doc_id")
+    pairs = close_pairs(materialize(unit_weights(narrow_vectors(columns, COLUMN_SLOTS, width))), threshold)
     return pairs.toDF("state", "first_term", "second_term", "score")
 
 
@@ -103,8 +106,8 @@ def compact_vector_similarity(
     """Store vectors of `width` slots, hashed from all terms, and estimate each one's cosine with its state's seed."""
     corpus = Site(spark, data_dir).corpus()
     weights = tfidf_of_all_terms(corpus.term_counts, corpus.sizes).where(F.col("weight") > 0)
-    hashed = hash_vectors(weights, DOCUMENT, "term", width, copies=2)
-    # Two terms can cancel in every slot; such a vector stays, and scores 0.
+    hashed = hash_vectors(weights, DOCUMENT, "term", width)
+    # Two terms can cancel each other; such a vector stays, and scores 0.
     hashed = hashed.withColumn("weights", F.coalesce(unit("weights"), "weights"))
     vectors = write_table(hashed, output_folder(spark, output, "compact-vectors"))
 

@@ -11,21 +11,16 @@ from nearkin.kernels.sparse import SparseRows, row_products, times_dense
 from tests.brute_force import ranked, sparse_matrix
 
 
-def as_sparse(matrix):
-    rows, columns = np.nonzero(matrix)
-    return SparseRows.of_lengths(np.count_nonzero(matrix, axis=1), columns, matrix[rows, columns])
-
-
 def test_sparse_products():
     matrix = sparse_matrix(300, 3_000)
     matrix[7], matrix[8] = 0.0, 1.0
-    rows, dense = as_sparse(matrix), np.random.default_rng(0).random((3_000, 5))
+    rows, dense = SparseRows.from_dense(matrix), np.random.default_rng(0).random((3_000, 5))
     assert np.allclose(times_dense(rows.padded(), dense), matrix @ dense)
     assert np.allclose(times_dense(rows.transposed(3_000).padded(), dense[:300]), matrix.T @ dense[:300])
     assert np.allclose(row_products(rows[0:100], rows.take(np.arange(300)[::-1])), matrix[:100] @ matrix[::-1].T)
 
 
-@pytest.mark.parametrize("read", [np.asarray, as_sparse])
+@pytest.mark.parametrize("read", [np.asarray, SparseRows.from_dense])
 def test_best_matches_with_many_ties_and_bans(read):
     chance = np.random.default_rng(1)
     docs = sparse_matrix(400, 300)[chance.integers(400, size=2_500)]
@@ -45,7 +40,7 @@ def test_best_matches_with_many_ties_and_bans(read):
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 0.999])
 def test_prefix_filtering_loses_no_pair(threshold):
     matrix = sparse_matrix(1_500, 60)
-    who, what, scores = close_matches(as_sparse(matrix), as_sparse(matrix), threshold)
+    who, what, scores = close_matches(SparseRows.from_dense(matrix), SparseRows.from_dense(matrix), threshold)
     cosines = matrix @ matrix.T
     assert set(zip(who, what)) == set(zip(*np.nonzero(cosines >= threshold)))
     assert np.allclose(scores, cosines[who, what])
