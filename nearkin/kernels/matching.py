@@ -15,6 +15,8 @@ from nearkin.settings import NOISE, RANK_DECIMALS
 SEEDS_PER_PATCH = 512
 DOCS_PER_PATCH = 1024
 FIRST_DOCS = 128
+# Up to this share of a patch's pairs, computing them one by one is cheaper than the whole product.
+FEW_PAIRS = 0.01
 # The score of a place in a list that nobody holds: below every cosine.
 VACANT = -2.0
 
@@ -58,13 +60,12 @@ def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
     return np.sort(-keys[:, cut:].astype(np.int64) % width, axis=1)
 
 
-def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans, noise: float = NOISE) -> Matches:
+def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans, noise: float = NOISE) -> Iterator[Matches]:
     """Each seed's `n` greatest cosines, apart from the banned pairs. Ties go to the earlier document.
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
     """
     is_dense = isinstance(seeds, np.ndarray)
-    found = []
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
         owners = bans.owners[rows]
         is_theirs = (bans.banned_owners >= owners[0]) & (bans.banned_owners <= owners[-1]) & (bans.banned_docs >= 0)
@@ -84,11 +85,10 @@ def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans, noise: float
             best = best_columns(scores, n)
             winners, scores = np.take_along_axis(winners, best, axis=1), np.take_along_axis(scores, best, axis=1)
         is_filled = scores > VACANT
-        found.append((np.nonzero(is_filled)[0] + rows.start, winners[is_filled], scores[is_filled]))
-    return _joined(found)
+        yield np.nonzero(is_filled)[0] + rows.start, winners[is_filled], scores[is_filled]
 
 
-def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Matches:
+def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Iterator[Matches]:
     """All pairs of unit vectors whose dot product reaches a positive threshold.
 
     This is prefix filtering (Bayardo, Ma and Srikant, 2007). A vector's most common columns are set aside up to
@@ -97,15 +97,13 @@ def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Matc
     """
     slack = max(0.0, 2 * threshold - 1)
     rare_seeds, rare_docs = _without_common_columns(seeds, slack), _without_common_columns(docs, slack)
-    found = []
     for rows in _patches(len(seeds), SEEDS_PER_PATCH):
         for columns in _patches(len(docs), DOCS_PER_PATCH):
             partial = row_products(rare_seeds[rows], rare_docs[columns])
             who, what = _true_cells(partial >= threshold - slack)
             scores = _paired_products(seeds[rows], who, docs[columns], what) if slack else partial[who, what]
             close = scores >= threshold
-            found.append((who[close] + rows.start, what[close] + columns.start, scores[close]))
-    return _joined(found)
+            yield who[close] + rows.start, what[close] + columns.start, scores[close]
 
 
 def neighbour_totals(matrix: SparseRows, seeds: np.ndarray, docs: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -143,11 +141,6 @@ def _appended(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, padding:
     return np.hstack([matrix, extension])
 
 
-def _joined(found: list[Matches]) -> Matches:
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    return tuple(np.concatenate(parts) for parts in zip(nothing, *found))
-
-
 def _without_common_columns(vectors: SparseRows, length: float) -> SparseRows:
     """Drop each row's leading cells up to a Euclidean length. Term ids ascend from common to rare."""
     running = np.concatenate([[0.0], np.cumsum(vectors.values**2)])
@@ -156,7 +149,9 @@ def _without_common_columns(vectors: SparseRows, length: float) -> SparseRows:
 
 
 def _paired_products(left: SparseRows, left_rows: np.ndarray, right: SparseRows, right_rows: np.ndarray) -> np.ndarray:
-    """The dot products of the listed pairs of rows, each by looking the shorter row's cells up in the longer one."""
+    """The dot products of the listed pairs of rows. If they are few, the shorter row is looked up in the longer."""
+    if len(left_rows) > FEW_PAIRS * len(left) * len(right):
+        return row_products(left, right)[left_rows, right_rows]
     scores = np.empty(len(left_rows))
     from_left = left.lengths[left_rows] <= right.lengths[right_rows]
     scores[from_left] = _looked_up(left.take(left_rows[from_left]), right, right_rows[from_left])

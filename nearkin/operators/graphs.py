@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import ordered_pair
 from nearkin.settings import GROUP_SIZE
-from nearkin.sources.sinks import write_table
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, materialize_as_table
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,24 +33,20 @@ def connected_groups(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) ->
         merged = lookup_join(rows, merges.withColumnRenamed("node", column), [*keys, column], "left")
         return merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
+    # A checkpoint would keep Spark's size estimates, which explode over repeated self-joins; a table resets them.
     for step in itertools.count():
         if links.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
             break
-        merges = _stored_step(_merge_with_a_neighbour(links, keys, step))
-        labelled = _stored_step(relabel(labelled, "label", merges))
+        merges = materialize_as_table(_merge_with_a_neighbour(links, keys, step))
+        labelled = materialize_as_table(relabel(labelled, "label", merges))
         links = relabel(relabel(links, "first_id", merges), "second_id", merges).where("first_id != second_id")
-        links = _stored_step(links.select(*keys, *ordered_pair("first_id", "second_id")).distinct())
+        links = materialize_as_table(links.select(*keys, *ordered_pair("first_id", "second_id")).distinct())
 
     labelled = materialize(relabel(labelled, "label", materialize(_merge_in_tasks(links, keys))))
     groups = labelled.groupBy(*keys, "label").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(labelled, groups, [*keys, "label"]).drop("label")
 
 
-def _stored_step(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a table: a checkpoint would keep size estimates, which explode over repeated self-joins."""
-    return write_table(rows, output_folder(rows.sparkSession, None, "contraction"))
-
-
 def _merge_with_a_neighbour(links: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     """(*keys, node, merged): each node joins the one, among itself and its neighbours, with the lowest hash."""
     first, second = (

@@ -7,7 +7,7 @@ Inputs are read twice, so they should be cheap or materialized.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ def nearest(
     if n < 1:
         raise ValueError("the length of the lists must be positive")
 
-    def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Matches:
+    def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Iterator[Matches]:
         owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
         seed_ids, doc_ids = owners.dictionary, doc_rows["doc_id"]
         who, what = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
@@ -66,7 +66,7 @@ def close_pairs(vectors: DataFrame, threshold: float, keys: Sequence[str] = ("co
         raise ValueError("the threshold must be positive")
     lowest = threshold - 0.5 * 10.0**-RANK_DECIMALS
 
-    def match(seed_rows: pa.Table, doc_rows: pa.Table, _: pa.Table) -> Matches:
+    def match(seed_rows: pa.Table, doc_rows: pa.Table, _: pa.Table) -> Iterator[Matches]:
         return close_matches(read_vectors(seed_rows), read_vectors(doc_rows), lowest)
 
     pairs = _match_in_tiles(as_seeds(vectors), vectors, keys, match, upper_half=True)
@@ -83,7 +83,7 @@ def _match_in_tiles(
     seeds: DataFrame,
     docs: DataFrame,
     keys: Sequence[str],
-    match: Callable[[pa.Table, pa.Table, pa.Table], Matches],
+    match: Callable[[pa.Table, pa.Table, pa.Table], Iterator[Matches]],
     excluded: DataFrame | None = None,
     variants: Sequence[str] = (),
     upper_half: bool = False,
@@ -99,12 +99,14 @@ def _match_in_tiles(
     if upper_half:
         tiles = tiles.where("seed_block <= doc_block")
 
-    def run(tile: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
         seed_rows = tile.filter(pc.is_null(tile["doc_id"])).sort_by("seed_id")
         doc_rows = tile.filter(pc.is_null(tile["seed_id"])).sort_by("doc_id")
-        seed_numbers, doc_numbers, scores = match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null())
-        found = seed_rows.select(labels).take(seed_numbers)
-        return found.append_column("doc_id", doc_rows["doc_id"].take(doc_numbers)).append_column("score", [scores])
+        for who, what, scores in match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null()):
+            if len(scores):
+                found = seed_rows.select(labels).take(who).append_column("doc_id", doc_rows["doc_id"].take(what))
+                yield from found.append_column("score", [scores]).to_batches()
 
     schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
     dealt = tiles.repartitionById(task_count(tiles.sparkSession), "task")

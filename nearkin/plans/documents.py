@@ -19,7 +19,7 @@ from nearkin.operators.joins import lookup_join
 from nearkin.operators.weighting import DOCUMENT, restrict_to_vocabulary
 from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.sources.sinks import replace_part, write_table
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, output_folder, output_path
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -32,7 +32,7 @@ def reviews_by_state(
     site = Site(spark, data_dir)
     rows = lookup_join(site.reviews, businesses_in_state(site.businesses, state), ["business_id"])
     rows = rows.select("state", "business_id", "review_id", "text")
-    folder = output_folder(spark, output, "reviews-by-state")
+    folder = output_path(spark, output, "reviews-by-state")
     return write_table(rows, folder, split_by="state") if state is None else replace_part(rows, folder, state)
 
 
@@ -57,7 +57,7 @@ def document_index(spark: SparkSession, data_dir: str, *, output: str | None = N
     site = Site(spark, data_dir)
     numbered = index_documents(Corpus.of_businesses(site.reviews, site.businesses).documents)
     index = as_businesses(numbered).select("state", "doc_idx", "business_id")
-    stored = write_table(index, output_folder(spark, output, "document-index"), split_by="state")
+    stored = write_table(index, output_path(spark, output, "document-index"), split_by="state")
     resolved = resolve_doc_ids(numbered.drop("doc_id"), as_documents(stored))
     return as_businesses(resolved).select("state", "doc_idx", "business_id", "n_reviews")
 

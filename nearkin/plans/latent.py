@@ -18,7 +18,7 @@ from nearkin.plans.site import Site, as_businesses
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, NOISE, VOCABULARY_SIZE
 from nearkin.sources.sinks import write_table
 from nearkin.sources.tables import read_table
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, output_folder, output_path
 
 EMBEDDING_SIZE = 64
 
@@ -57,7 +57,7 @@ def latent_business_vectors(
     kept_share = F.least(F.try_divide("norm", "full_norm") ** 2, F.when(F.col("norm").isNotNull(), 1.0))
     rows = as_businesses(corpus.documents.join(described, DOCUMENT, "left"))
     rows = rows.select("business_id", "norm", kept_share.alias("kept_share"), "unit_vector")
-    return write_table(rows, output_folder(spark, output, "business-vectors"))
+    return write_table(rows, output_path(spark, output, "business-vectors"))
 
 
 def reduce_embeddings(spark: SparkSession, data_dir: str, *, k: int = 16, size: int = EMBEDDING_SIZE) -> DataFrame:

@@ -21,7 +21,7 @@ from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH
 from nearkin.sources.sinks import write_table
 from nearkin.sources.tables import read_table, spread
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, output_path
 
 # Bounds the length of a term's column, however many businesses use the term.
 COLUMN_SLOTS = 1 << 19
@@ -38,7 +38,7 @@ def all_business_neighbours(
 ) -> DataFrame:
     """Store the exact `n` most similar businesses for every business in a state."""
     lists = _neighbour_lists(Site(spark, data_dir).model(state, k).neighbours(n))
-    return write_table(lists, output_folder(spark, output, "neighbours"))
+    return write_table(lists, output_path(spark, output, "neighbours"))
 
 
 def approx_business_neighbours(
@@ -109,7 +109,7 @@ def compact_vector_similarity(
     hashed = hash_vectors(weights, DOCUMENT, "term", width)
     # Two terms can cancel each other; such a vector stays, and scores 0.
     hashed = hashed.withColumn("weights", F.coalesce(unit("weights"), "weights"))
-    vectors = write_table(hashed, output_folder(spark, output, "compact-vectors"))
+    vectors = write_table(hashed, output_path(spark, output, "compact-vectors"))
 
     seeds = lookup_vector(vectors, largest_documents(corpus.documents))
     seed_slots = scatter_weights(seeds).select("corpus", "term_id", F.col("weight").alias("seed_weight"))

@@ -11,7 +11,7 @@ from nearkin.operators.documents import businesses_in_state
 from nearkin.operators.joins import lookup_join
 from nearkin.plans.site import Site
 from nearkin.sources.sinks import write_table
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, output_path
 
 
 def validate_reviews(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def validate_reviews(spark: SparkSession, data_dir: str, *, output: str | None =
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     failing = facts.select("review_id", "n_rows", found.alias("problems")).where(F.size("problems") > 0)
-    report = write_table(failing, output_folder(spark, output, "review-problems"))
+    report = write_table(failing, output_path(spark, output, "review-problems"))
 
     def tally(name: str) -> Column:
         has_it = F.array_contains("problems", name)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import posixpath
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +108,9 @@ def recommend_from_files(
     """
     if None in (user_id, state, review_path, business_path, output_path):
         raise ValueError("the user id, state, review path, business path and output path are all required")
+    for path in filter(None, (review_path, business_path, stopword_path, stem_path, quarantine_path)):
+        if PurePosixPath(posixpath.abspath(path)).is_relative_to(posixpath.abspath(output_path)):
+            raise ValueError(f"{path} lies in the output folder, whose contents would be replaced")
     log.info("recommending in %r for user %r from %s and %s", state, user_id, review_path, business_path)
 
     def records(kind: str, path: str, fields: tuple[str, ...], needed: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 4
 
 Item = TypeVar("Item")
@@ -31,7 +32,7 @@ def build_session(app_name: str = "nearkin", config: Mapping[str, str] | None =
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread compute-heavy work over, when its size in bytes says little about its cost."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

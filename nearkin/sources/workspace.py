@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.sources.sinks import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +30,17 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or f"{shared_folder(spark)}/nearkin-{job}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, chosen: str | None, name: str) -> str:
+    """Where a job with a single result keeps it: under its own name, so that a rerun replaces nothing else."""
+    return f"{output_folder(spark, chosen, name)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: much smaller for many short rows, and Spark learns their true size."""
+    return write_table(rows, output_folder(rows.sparkSession, None, "step"))

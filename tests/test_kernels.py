@@ -11,6 +11,10 @@ from nearkin.kernels.sparse import SparseRows, row_products, times_dense
 from tests.brute_force import ranked, sparse_matrix
 
 
+def joined(patches):
+    return map(np.concatenate, zip(*patches))
+
+
 def test_sparse_products():
     matrix = sparse_matrix(300, 3_000)
     matrix[7], matrix[8] = 0.0, 1.0
@@ -32,7 +36,7 @@ def test_best_matches_with_many_ties_and_bans(read):
     for seed, scores in enumerate((seeds @ docs.T).tolist()):
         allowed = (entry for entry in enumerate(scores) if (seed // 3, entry[0]) not in banned)
         expected |= {(seed, doc) for _, doc, score in ranked(allowed, 7) if read is np.asarray or score > 0}
-    who, what, scores = best_matches(read(seeds), read(docs), 7, bans)
+    who, what, scores = joined(best_matches(read(seeds), read(docs), 7, bans))
     assert set(zip(who, what)) == expected
     assert np.allclose(scores, (seeds[who] * docs[what]).sum(axis=1))
 
@@ -40,7 +44,7 @@ def test_best_matches_with_many_ties_and_bans(read):
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 0.999])
 def test_prefix_filtering_loses_no_pair(threshold):
     matrix = sparse_matrix(1_500, 60)
-    who, what, scores = close_matches(SparseRows.from_dense(matrix), SparseRows.from_dense(matrix), threshold)
+    who, what, scores = joined(close_matches(SparseRows.from_dense(matrix), SparseRows.from_dense(matrix), threshold))
     cosines = matrix @ matrix.T
     assert set(zip(who, what)) == set(zip(*np.nonzero(cosines >= threshold)))
     assert np.allclose(scores, cosines[who, what])

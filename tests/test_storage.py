@@ -27,14 +27,15 @@ def test_split_tables_keep_awkward_values_apart(spark, tmp_path):
 
 def test_one_state_is_read_and_rewritten_without_touching_the_others(spark, site, tmp_path):
     stored = documents.reviews_by_state(spark, site, output=str(tmp_path))
-    everything = stored.collect()
-    others = [file for file in tmp_path.glob("part=*/*.parquet") if not file.parent.name.startswith("part=ZK_")]
+    everything, table = stored.collect(), tmp_path / "reviews-by-state"
+    others = [file for file in table.glob("part=*/*.parquet") if not file.parent.name.startswith("part=ZK_")]
     assert_rows(documents.reviews_by_state(spark, site, output=str(tmp_path), state="ZK"), everything)
+    assert others
     for file in others:
         assert file.exists()
         # Deliberately corrupted for the test: a scan that opened it would fail.
         file.write_text("not Parquet")
-    only_one = read_stored(spark, str(tmp_path), stored.schema, only="ZK")
+    only_one = read_stored(spark, str(table), stored.schema, only="ZK")
     assert_rows(only_one, [row for row in everything if row["state"] == "ZK"])
 
 
