@@ -3,7 +3,7 @@
 The right singular vectors of a matrix A are the eigenvectors of AᵀA, whose size is fixed by the vocabulary. The
 cluster computes AᵀA in one pass over the data, its leading eigenvectors are found, and a second pass projects
 every document on them. For a vocabulary too wide to hold AᵀA, the cluster multiplies with it instead, about
-twenty-five times. See `gram` for both.
+twenty times. See `gram` for both.
 
 A corpus that is measured to be within `GROUP_SIZE` cells is far smaller than its AᵀA would be. Such corpora are
 factorized in one task each, side by side, however many there are.

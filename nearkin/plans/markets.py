@@ -1,4 +1,4 @@
-"""Competition within a city, judged by the plain cosine of the businesses' term weights."""
+"""Competition within a city, measured by the plain cosine of the businesses' term weights."""
 
 from __future__ import annotations
 

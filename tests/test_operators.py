@@ -119,6 +119,17 @@ def test_every_way_to_factorize_gives_the_dense_answer(spark, set_limit, limits)
         assert np.allclose(found @ found.T, expected @ expected.T)
 
 
+def test_several_large_corpora_are_factorized_apart(spark, set_limit):
+    set_limit(GROUP_SIZE, 50)
+    matrices = {name: sparse_matrix(60, 12, seed) for seed, name in enumerate(["QV", "qv", ""])}
+    expected = [
+        (name, component, value)
+        for name, matrix in matrices.items()
+        for component, value in enumerate(np.linalg.svd(matrix, compute_uv=False)[:3], 1)
+    ]
+    assert_rows(truncated_svd(sparse_vectors(spark, **matrices), k=3).spectrum.drop("energy_share"), expected)
+
+
 def test_nearest_over_many_tiles_with_a_flood_of_copies(spark, set_limit):
     set_limit(TILE_CELLS, 2_000)
     matrix = np.random.default_rng(0).standard_normal((150, 4))
