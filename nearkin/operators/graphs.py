@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -21,30 +20,40 @@ from nearkin.sources.workspace import materialize, materialize_as_table
 def connected_groups(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `group_id`, the smallest id that a node is connected to, and `group_size` to rows of (*keys, doc_id).
 
-    `links` has (*keys, first_id, second_id), and each value of the keys is a graph of its own. Graphs too large
-    for a task are shrunk by randomized contraction (Bögeholz, Brand and Todor, 2020), which takes logarithmically
-    many steps however long the chains are. Each is then finished in one task.
+    `links` has (*keys, first_id, second_id), and each value of the keys is a graph of its own.
     """
-    limit = GROUP_SIZE.of(links)
     labelled = nodes.withColumn("label", F.col("doc_id"))
-    links = materialize(links)
+    labelled = materialize(_relabel(labelled, "label", component_labels(links, keys), keys))
+    groups = labelled.groupBy(*keys, "label").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup_join(labelled, groups, [*keys, "label"]).drop("label")
 
-    def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-        merged = lookup_join(rows, merges.withColumnRenamed("node", column), [*keys, column], "left")
-        return merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
+def component_labels(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(*keys, node, merged) for every end of the links (*keys, first_id, second_id): connected nodes share `merged`.
+
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020), run until no link is left. It takes
+    logarithmically many steps however long the chains are, and each step works on what the last one left over.
+    """
+    steps = []
     # A checkpoint would keep Spark's size estimates, which explode over repeated self-joins; a table resets them.
-    for step in itertools.count():
-        if links.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-            break
-        merges = materialize_as_table(_merge_with_a_neighbour(links, keys, step))
-        labelled = materialize_as_table(relabel(labelled, "label", merges))
-        links = relabel(relabel(links, "first_id", merges), "second_id", merges).where("first_id != second_id")
-        links = materialize_as_table(links.select(*keys, *ordered_pair("first_id", "second_id")).distinct())
+    links = materialize_as_table(links)
+    while not links.isEmpty():
+        merges = materialize_as_table(_merge_with_a_neighbour(links, keys, len(steps)))
+        steps.append(merges)
+        links = _relabel(_relabel(links, "first_id", merges, keys), "second_id", merges, keys)
+        links = links.where("first_id != second_id").select(*keys, *ordered_pair("first_id", "second_id"))
+        links = materialize_as_table(links.distinct())
 
-    labelled = materialize(relabel(labelled, "label", materialize(_merge_in_tasks(links, keys))))
-    groups = labelled.groupBy(*keys, "label").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(labelled, groups, [*keys, "label"]).drop("label")
+    labels = steps.pop() if steps else links.select(*keys, "first_id", "second_id").toDF(*keys, "node", "merged")
+    while steps:
+        labels = _relabel(steps.pop(), "merged", labels, keys)
+    return labels
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the nodes in a column by those they merged into. Spark's skew join splits the rows of a hub."""
+    renamed = merges.select(*keys, F.col("node").alias(column), F.col("merged").alias("_merged"))
+    return rows.join(renamed, [*keys, column], "left").withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 def _merge_with_a_neighbour(links: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
@@ -60,24 +69,6 @@ def _merge_with_a_neighbour(links: DataFrame, keys: Sequence[str], step: int) ->
     )
 
 
-def _merge_in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(*keys, node, merged), where connected nodes share `merged`."""
-
-    def merge(graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*graph["first_id"].chunks, *graph["second_id"].chunks]).dictionary_encode()
-        first, second = np.split(np.asarray(ends.indices), 2)
-        root = np.arange(len(ends.dictionary))
-        while np.any(root[first] != root[second]):
-            np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-            while np.any(root != root[root]):
-                root = root[root]
-        place = graph.select(keys).take(np.zeros(len(root), np.int64))
-        return place.append_column("node", ends.dictionary).append_column("merged", ends.dictionary.take(root))
-
-    schema = links.select(*keys, "first_id", "second_id").toDF(*keys, "node", "merged").schema
-    return links.groupBy(*keys).applyInArrow(merge, schema)
-
-
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """(doc_id, centrality): the long-run share of visits of a random walk with jumps (Page et al., 1999).
 
