@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,12 @@ VACANT = -2.0
 Vectors = np.ndarray | SparseRows
 # Parallel arrays of seed row numbers, document row numbers and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Seed row numbers, and the row numbers of the documents that each of them is to be compared with.
+Visit = tuple[np.ndarray, np.ndarray]
 
 
 class Bans(NamedTuple):
-    """Pairs that must not match. Seed rows have ascending `owners`, and each ban names an owner and a document row."""
+    """Pairs that must not match. Seed rows have `owners`, and each ban names an owner and a document row."""
 
     owners: np.ndarray
     banned_owners: np.ndarray
@@ -38,6 +40,16 @@ def read_vectors(rows: pa.Table) -> Vectors:
     return to_matrix(rows["vec"]) if "vec" in rows.column_names else SparseRows.from_arrow(rows)
 
 
+def take(vectors: Vectors, rows: np.ndarray) -> Vectors:
+    """The given rows, in the given order."""
+    return vectors[rows] if isinstance(vectors, np.ndarray) else vectors.take(rows)
+
+
+def patches(size: int, step: int = SEEDS_PER_PATCH) -> list[slice]:
+    """The row numbers up to `size`, a few at a time."""
+    return [slice(start, min(start + step, size)) for start in range(0, size, step)]
+
+
 def products(seeds: Vectors, docs: Vectors) -> np.ndarray:
     """The dot products between two small blocks of vectors."""
     return seeds @ docs.T if isinstance(seeds, np.ndarray) else row_products(seeds, docs)
@@ -60,32 +72,38 @@ def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
     return np.sort(-keys[:, cut:].astype(np.int64) % width, axis=1)
 
 
-def best_matches(seeds: Vectors, docs: Vectors, n: int, bans: Bans, noise: float = NOISE) -> Iterator[Matches]:
-    """Each seed's `n` greatest cosines, apart from the banned pairs. Ties go to the earlier document.
+def best_matches(
+    seeds: Vectors, docs: Vectors, visits: Iterable[Visit], n: int, bans: Bans, noise: float = NOISE
+) -> Iterator[Matches]:
+    """Each seed's `n` greatest cosines on its visits, apart from the banned pairs. Ties go to the earlier document.
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
     """
     is_dense = isinstance(seeds, np.ndarray)
-    for rows in _patches(len(seeds), SEEDS_PER_PATCH):
-        owners = bans.owners[rows]
-        is_theirs = (bans.banned_owners >= owners[0]) & (bans.banned_owners <= owners[-1]) & (bans.banned_docs >= 0)
-        is_banned = np.zeros((len(owners), len(docs)), bool)
-        is_banned[bans.banned_owners[is_theirs] - owners[0], bans.banned_docs[is_theirs]] = True
-
-        winners, scores = np.zeros((len(owners), n), np.int64), np.full((len(owners), n), VACANT)
-        for columns in _widening_patches(len(docs)):
-            # A later document has to beat the weakest winner so far, which after the first few hardly any does.
-            to_beat = scores.min(axis=1).round(RANK_DECIMALS) + 0.4 * 10.0**-RANK_DECIMALS
-            patch = products(seeds[rows], docs[columns])
-            who, what = _true_cells(patch > (to_beat if is_dense else np.maximum(to_beat, 0.0))[:, None])
-            challengers = without_noise(patch[who, what], noise) if is_dense else patch[who, what]
-            what += columns.start
-            challengers[is_banned[owners[who] - owners[0], what]] = VACANT
-            winners, scores = _appended(winners, who, what, 0), _appended(scores, who, challengers, VACANT)
-            best = best_columns(scores, n)
-            winners, scores = np.take_along_axis(winners, best, axis=1), np.take_along_axis(scores, best, axis=1)
-        is_filled = scores > VACANT
-        yield np.nonzero(is_filled)[0] + rows.start, winners[is_filled], scores[is_filled]
+    banned = np.sort((bans.banned_owners.astype(np.int64) * len(docs) + bans.banned_docs)[bans.banned_docs >= 0])
+    winners, scores = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), VACANT)
+
+    def challenge(rows: np.ndarray, columns: np.ndarray, patch: np.ndarray) -> None:
+        # A document has to reach the weakest winner so far, which after the first few hardly any does.
+        to_reach = scores[rows].min(axis=1) - noise - 10.0**-RANK_DECIMALS
+        who, what = _true_cells(patch > (to_reach if is_dense else np.maximum(to_reach, 0.0))[:, None])
+        challengers = without_noise(patch[who, what], noise) if is_dense else patch[who, what]
+        pairs = bans.owners[rows[who]].astype(np.int64) * len(docs) + columns[what]
+        challengers[np.searchsorted(banned, pairs, "right") > np.searchsorted(banned, pairs)] = VACANT
+        names = _appended(winners[rows], who, columns[what], 0)
+        values = _appended(scores[rows], who, challengers, VACANT)
+        shortfalls = names - np.rint(values * 10.0**RANK_DECIMALS).astype(np.int64) * len(docs)
+        best = np.argpartition(shortfalls, n - 1, axis=1)[:, :n]
+        winners[rows], scores[rows] = np.take_along_axis(names, best, axis=1), np.take_along_axis(values, best, axis=1)
+
+    for visitors, members in visits:
+        for columns in _widening_patches(len(members)):
+            candidates = take(docs, members[columns])
+            for rows in patches(len(visitors)):
+                challenge(visitors[rows], members[columns], products(take(seeds, visitors[rows]), candidates))
+    for rows in patches(len(seeds)):
+        is_filled = scores[rows] > VACANT
+        yield np.nonzero(is_filled)[0] + rows.start, winners[rows][is_filled], scores[rows][is_filled]
 
 
 def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Iterator[Matches]:
@@ -97,8 +115,8 @@ def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Iter
     """
     slack = max(0.0, 2 * threshold - 1)
     rare_seeds, rare_docs = _without_common_columns(seeds, slack), _without_common_columns(docs, slack)
-    for rows in _patches(len(seeds), SEEDS_PER_PATCH):
-        for columns in _patches(len(docs), DOCS_PER_PATCH):
+    for rows in patches(len(seeds)):
+        for columns in patches(len(docs), DOCS_PER_PATCH):
             partial = row_products(rare_seeds[rows], rare_docs[columns])
             who, what = _true_cells(partial >= threshold - slack)
             scores = _paired_products(seeds[rows], who, docs[columns], what) if slack else partial[who, what]
@@ -109,18 +127,14 @@ def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Iter
 def neighbour_totals(matrix: SparseRows, seeds: np.ndarray, docs: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per seed row: how many other listed rows it overlaps, its cosines' sum, and their sum weighted by `values`."""
     totals = np.zeros((len(seeds), 3))
-    for rows in _patches(len(seeds), SEEDS_PER_PATCH):
-        for columns in _patches(len(docs), DOCS_PER_PATCH):
+    for rows in patches(len(seeds)):
+        for columns in patches(len(docs), DOCS_PER_PATCH):
             patch = products(matrix.take(seeds[rows]), matrix.take(docs[columns]))
             patch[seeds[rows, None] == docs[columns]] = 0.0
             totals[rows] += np.column_stack([(patch > 0).sum(axis=1), patch.sum(axis=1), patch @ values[columns]])
     return totals
 
 
-def _patches(size: int, step: int) -> list[slice]:
-    return [slice(start, min(start + step, size)) for start in range(0, size, step)]
-
-
 def _widening_patches(size: int) -> Iterator[slice]:
     start = 0
     while start < size:

@@ -17,6 +17,7 @@ from nearkin.operators.weighting import (
     tfidf,
     tfidf_vectors,
     unit_weights,
+    with_empty_rows,
 )
 from nearkin.session import run_together
 from nearkin.settings import VOCABULARY_SIZE
@@ -117,8 +118,9 @@ class Corpus:
 
     @cached_property
     def features(self) -> DataFrame:
-        """(corpus, doc_id, term_ids, weights) for the documents that have terms."""
-        return materialize(tfidf_vectors(self.term_counts, self.vocabulary))
+        """(corpus, doc_id, term_ids, weights) for every document; the arrays are empty if it has no terms."""
+        vocabulary = self.vocabulary
+        return materialize(with_empty_rows(tfidf_vectors(self.term_counts, vocabulary), self.documents))
 
     @cached_property
     def unit_features(self) -> DataFrame:

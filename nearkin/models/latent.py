@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from nearkin.kernels.dense import to_matrix
 from nearkin.models.corpus import Corpus
+from nearkin.operators.cells import CellIndex
 from nearkin.operators.cleaning import Lexicon, preprocess_reviews
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, nearest
-from nearkin.operators.scoring import drop_undefined_scores, lookup_vector, score_against, top_similar, unit_vectors
-from nearkin.operators.svd import EXACT, project, truncated_svd
+from nearkin.operators.scoring import lookup_vector, rank_against_seed, unit_vectors
+from nearkin.operators.svd import project, truncated_svd
 from nearkin.operators.weighting import term_frequencies, tfidf_vectors
 from nearkin.settings import COMPONENTS, LIST_LENGTH
 from nearkin.sources.versions import Version, VersionStore
@@ -45,19 +46,22 @@ class LatentModel:
     parameters: Mapping[str, Any]
 
     @classmethod
-    def fit(cls, corpus: Corpus, k: int = COMPONENTS, tolerance: float = EXACT) -> LatentModel:
-        """Reduce the TF-IDF matrix of every corpus to at most `k` components."""
-        factors = truncated_svd(corpus.features, k, tolerance)
-        parameters = {"vocab_size": corpus.vocab_size, "k": k, "tolerance": tolerance}
+    def fit(cls, corpus: Corpus, k: int = COMPONENTS, passes: int | None = None) -> LatentModel:
+        """Reduce the TF-IDF matrix of every corpus to at most `k` components; approximately, given `passes`."""
+        factors = truncated_svd(corpus.features, k, passes)
+        parameters = {"vocab_size": corpus.vocab_size, "k": k, "passes": passes}
         tables = (corpus.vocabulary, corpus.sizes, factors.spectrum, factors.term_factors, factors.vectors)
         return cls(*tables, corpus.lexicon, parameters)
 
-    def publish(self, path: str, extra_tables: Mapping[str, DataFrame] | None = None, **facts: Any) -> Version:
-        """Store the model, its word lists and any further tables as the next version at `path`."""
-        tables = {name: getattr(self, name) for name in TABLES}
-        tables |= {name: rows for name in WORD_LISTS if (rows := getattr(self.lexicon, name)) is not None}
+    def tables(self) -> dict[str, DataFrame]:
+        """What a version must hold, split by corpus, for `of_version`: the model and its word lists."""
+        word_lists = {name: rows for name in WORD_LISTS if (rows := getattr(self.lexicon, name)) is not None}
+        return {name: getattr(self, name) for name in TABLES} | word_lists
+
+    def publish(self, path: str, **facts: Any) -> Version:
+        """Store the model with its parameters and any further facts as the next version at `path`."""
         store = VersionStore(self.vectors.sparkSession, path)
-        return store.publish({**tables, **(extra_tables or {})}, {**self.parameters, **facts}, split_by="corpus")
+        return store.publish(self.tables(), {**self.parameters, **facts}, split_by="corpus")
 
     def save(self, path: str, **facts: Any) -> LatentModel:
         """Publish the model and return it as read back."""
@@ -82,6 +86,11 @@ class LatentModel:
         """The `vectors` scaled to length 1, without those too short to have a direction."""
         return unit_vectors(self.vectors)
 
+    @cached_property
+    def index(self) -> CellIndex:
+        """The `unit_vectors`, filed for searching."""
+        return CellIndex(self.unit_vectors)
+
     @cached_property
     def term_vectors(self) -> DataFrame:
         """The `term_factors` as (corpus, doc_id, vec), with each term in the role of a document."""
@@ -95,20 +104,19 @@ class LatentModel:
 
     def similar_to(self, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True) -> DataFrame:
         """(corpus, seed_id, doc_id, score, rank) for one seed, a row of (corpus, doc_id), per corpus."""
-        scores = drop_undefined_scores(score_against(self.vectors, lookup_vector(self.vectors, seeds)))
-        return top_similar(scores if include_seed else scores.where(F.col("doc_id") != F.col("seed_id")), n)
+        return rank_against_seed(self.vectors, seeds, n, include_seed)
 
     def matches_for(self, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True) -> DataFrame:
         """Like `similar_to`, for any number of seeds. A seed that is listed repeatedly is answered once."""
-        return nearest(lookup_vector(self.unit_vectors, seeds), self.unit_vectors, n, exclude_self=not include_seed)
+        return nearest(lookup_vector(self.unit_vectors, seeds), self.index, n, exclude_self=not include_seed)
 
     def neighbours(self, n: int = LIST_LENGTH) -> DataFrame:
         """(corpus, seed_id, doc_id, score, rank): every document's `n` most similar others."""
-        return nearest(as_seeds(self.unit_vectors), self.unit_vectors, n, exclude_self=True)
+        return nearest(as_seeds(self.unit_vectors), self.index, n, exclude_self=True)
 
     def match_texts(self, texts: DataFrame, n: int = LIST_LENGTH, exclude_self: bool = False) -> DataFrame:
         """The best documents for each new document in `texts`, whose key becomes the `seed_id`."""
-        return nearest(as_seeds(unit_vectors(self.embed(texts))), self.unit_vectors, n, exclude_self=exclude_self)
+        return nearest(as_seeds(unit_vectors(self.embed(texts))), self.index, n, exclude_self=exclude_self)
 
     def embed(self, texts: DataFrame) -> DataFrame:
         """Fold new (doc_id, text) rows into a one-corpus model: (corpus, doc_id, vec), like `vectors`."""

@@ -1,8 +1,7 @@
-"""Clustering dense vectors, and approximate neighbour search through the clusters."""
+"""Clustering dense vectors."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,27 +11,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.dense import to_lists, to_matrix
+from nearkin.kernels.dense import to_matrix
 from nearkin.kernels.matching import SEEDS_PER_PATCH
-from nearkin.operators.neighbours import as_seeds, nearest
-from nearkin.operators.scoring import top_similar
-from nearkin.settings import LIST_LENGTH
-from nearkin.sources.workspace import materialize
 
-# Bounds the centres that are broadcast.
-MAX_CELLS = 16_384
-# Seeds whose exact neighbours show how many cells a search has to visit.
-CALIBRATION_SEEDS = 400
 
-
-def fit_centres(vectors: DataFrame, count: int, max_steps: int = 50, seeding: str = "k-means||") -> np.ndarray:
+def fit_centres(vectors: DataFrame, count: int, max_steps: int = 50) -> np.ndarray:
     """Up to `count` k-means centres of the non-empty column `vec`, one per row."""
     points = vectors.select(array_to_vector(F.col("vec")).alias("features"))
-    return np.array(KMeans(k=count, maxIter=max_steps, initMode=seeding, seed=0).fit(points).clusterCenters())
+    return np.array(KMeans(k=count, maxIter=max_steps, seed=0).fit(points).clusterCenters())
 
 
-def with_closest_centres(vectors: DataFrame, centres: np.ndarray, count: int = 1) -> DataFrame:
-    """Add `closest`, the numbers of the `count` centres nearest to `vec`, nearest first."""
+def with_closest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add `cluster_id`, the number of the centre that is nearest to `vec`."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,41 +30,7 @@ def with_closest_centres(vectors: DataFrame, centres: np.ndarray, count: int = 1
         for batch in batches:
             for start in range(0, len(batch), SEEDS_PER_PATCH):
                 patch = batch.slice(start, SEEDS_PER_PATCH)
-                order = np.argsort(squares - 2 * to_matrix(patch["vec"]) @ shared.value.T, axis=1, kind="stable")
-                yield patch.append_column("closest", to_lists(order[:, :count].astype(np.int32)))
-
-    return vectors.mapInArrow(locate, vectors.withColumn("closest", F.lit(None).cast("array<int>")).schema)
-
-
-def approximate_neighbours(vectors: DataFrame, n: int = LIST_LENGTH, recall: float = 0.96) -> DataFrame:
-    """(corpus, seed_id, doc_id, score, rank): nearly the `n` best others for each unit vector of one corpus.
-
-    Vectors are filed under their nearest centre, and a seed is compared only with those in its few nearest cells
-    (Jégou, Douze and Schmid, 2011). How many cells give the wanted `recall` is measured on the data. Scores are
-    exact, and a seed whose cells hold too few vectors gets the exact search, so every list is complete.
-    """
-    size = vectors.count()
-    n_cells = min(math.isqrt(size) // 4, MAX_CELLS)
-    if n_cells < 2:
-        return nearest(as_seeds(vectors), vectors, n, exclude_self=True)
-    centres = fit_centres(vectors, n_cells, max_steps=8, seeding="random")
-    filed = materialize(with_closest_centres(vectors, centres).withColumn("cell", F.get("closest", 0)).drop("closest"))
-
-    trial_seeds = materialize(as_seeds(vectors).orderBy(F.xxhash64("seed_id"), "seed_id").limit(CALIBRATION_SEEDS))
-    visits_needed = (
-        nearest(trial_seeds, vectors, n, exclude_self=True)
-        .join(filed.select("doc_id", "cell"), "doc_id")
-        .join(with_closest_centres(trial_seeds, centres, n_cells).select("seed_id", "closest"), "seed_id")
-        .agg(F.percentile(F.array_position("closest", F.col("cell")), recall))
-        .first()[0]
-    )
+                closest = np.argmin(squares - 2 * to_matrix(patch["vec"]) @ shared.value.T, axis=1)
+                yield patch.append_column("cluster_id", pa.array(closest, pa.int32()))
 
-    routed = materialize(with_closest_centres(as_seeds(vectors), centres, math.ceil(visits_needed)))
-    visits = routed.withColumn("cell", F.explode("closest"))
-    found = nearest(visits, filed, n, keys=["corpus", "cell"], exclude_self=True).drop("cell")
-    found = materialize(top_similar(found, n))
-    served = found.where(F.col("rank") == min(n, size - 1)).select("seed_id")
-    if served.count() == size:
-        return found
-    left_out = materialize(as_seeds(vectors).join(served, "seed_id", "left_anti"))
-    return found.join(served, "seed_id", "left_semi").unionByName(nearest(left_out, vectors, n, exclude_self=True))
+    return vectors.mapInArrow(locate, vectors.withColumn("cluster_id", F.lit(0)).schema)

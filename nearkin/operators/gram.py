@@ -1,8 +1,7 @@
-"""The Gram matrix AᵀA of a sparse matrix A with any number of rows.
+"""Multiplying a block of vectors with AᵀA, for a sparse matrix A with any number of rows.
 
-AᵀA is a sum over the rows of A, and its size depends on the number of columns alone. So A stays on the executors,
-which add up their own rows' shares, and nothing that grows with the data is ever gathered. Both functions here
-take rows of (doc_id, term_ids, weights) and provide a function that multiplies AᵀA with a block of vectors.
+AᵀA is never formed. The product is a sum over the rows of A, and its size depends on the number of columns alone.
+So A stays on the executors, which add up their own rows' shares, and nothing that grows with the data is gathered.
 """
 
 from __future__ import annotations
@@ -11,102 +10,50 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nearkin.kernels.sparse import SparseRows, row_products, times_dense
-from nearkin.settings import GROUP_SIZE
+from nearkin.kernels.sparse import SparseRows, times_dense
 
 Multiply = Callable[[np.ndarray], np.ndarray]
 
-# Columns per band. The tile where two bands meet takes about 13 MB.
-BAND_WIDTH = 1_280
-# The most matrix cells whose shares one task adds up, in multiples of GROUP_SIZE.
-GROUPS_PER_TASK = 32
-# The most partial sums that are gathered without being added up on the executors first.
-FAN_IN = 16
-PARTS = "part int, entries binary"
-
-
-def gram_in_one_pass(features: DataFrame, width: int, cells: int) -> Multiply:
-    """Compute the upper half of AᵀA, 4 * width² bytes, tile by tile in one pass over the data, and gather it."""
-    n_bands = math.ceil(width / BAND_WIDTH)
-    # Interleaved bands get even shares of the common and the rare terms.
-    bands = [slice(first, width, n_bands) for first in range(n_bands)]
-    tiles = list(combinations_with_replacement(range(n_bands), 2))
-    n_shards = math.ceil(cells / (GROUPS_PER_TASK * GROUP_SIZE.of(features)))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = SparseRows.from_arrow(batch).transposed(width)
-            packed = [pickle.dumps(vars(columns.take(np.arange(width)[band]))) for band in bands]
-            for part, (left, right) in enumerate(tiles):
-                yield pa.record_batch({"part": np.int32([part]), "left": [packed[left]], "right": [packed[right]]})
-
-    def multiply_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(
-            (part.as_py(), row_products(*(SparseRows(**pickle.loads(band.as_buffer())) for band in pair)))
-            for batch in batches
-            for part, *pair in zip(batch["part"], batch["left"], batch["right"])
-        )
-
-    def paired_bands(rows: DataFrame) -> DataFrame:
-        return rows.select("term_ids", "weights").mapInArrow(split, "part int, left binary, right binary")
-
-    if len(tiles) == 1:
-        pairs = paired_bands(features)
-    elif n_shards >= features.sparkSession.sparkContext.defaultParallelism:
-        # Enough shards to occupy every core: each computes all tiles for its own rows, and no rows are shuffled.
-        pairs = paired_bands(features.coalesce(n_shards))
-    else:
-        task = F.pmod(F.spark_partition_id(), F.lit(n_shards)) * len(tiles) + F.col("part")
-        pairs = paired_bands(features).withColumn("task", task).repartitionById(n_shards * len(tiles), "task")
-    totals = _gathered(pairs.mapInArrow(multiply_bands, PARTS), add_up_first=n_shards > 1 or len(tiles) == 1)
-
-    def multiply(trial: np.ndarray) -> np.ndarray:
-        product = np.zeros(trial.shape)
-        pieces = [np.ascontiguousarray(trial[band]) for band in bands]
-        for entries, (left, right) in zip(totals, tiles):
-            tile = entries.reshape(len(pieces[left]), len(pieces[right]))
-            product[bands[left]] += tile @ pieces[right]
-            if left != right:
-                product[bands[right]] += tile.T @ pieces[left]
-        return product
-
-    return multiply
+# The fewest matrix cells that are worth a task while cores are idle, and the most that one task adds up.
+MIN_TASK_CELLS, MAX_TASK_CELLS = 100_000, 32_000_000
+BANDS = "band int, entries binary"
 
 
 @contextmanager
-def gram_by_passes(features: DataFrame, width: int, cells: int) -> Iterator[Multiply]:
-    """Never form AᵀA, which suits any width: each product broadcasts its vectors and is one pass over cached rows."""
+def gram_products(features: DataFrame, width: int, cells: int) -> Iterator[Multiply]:
+    """A function that multiplies in one pass over the cached rows (doc_id, term_ids, weights) of A.
+
+    Each task's sum is cut into bands of columns, and each band is totalled by another task.
+    """
     context = features.sparkSession.sparkContext
-    groups = math.ceil(cells / GROUP_SIZE.of(features))
-    tasks = max(min(2 * groups, context.defaultParallelism), math.ceil(groups / GROUPS_PER_TASK))
-    n_parts = math.ceil(tasks / FAN_IN)
+    tasks = max(2, min(cells // MIN_TASK_CELLS, context.defaultParallelism), math.ceil(cells / MAX_TASK_CELLS))
+    n_bands = min(width, 2 * math.isqrt(tasks))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = SparseRows.from_arrow(batch)
             yield pa.record_batch({"slice": [pickle.dumps((rows.padded(), rows.transposed(width).padded()))]})
 
-    def multiply(trial: np.ndarray) -> np.ndarray:
-        shared = context.broadcast(trial)
+    def multiply(block: np.ndarray) -> np.ndarray:
+        shared = context.broadcast(block)
 
         def share_of(packed: pa.Scalar) -> list[np.ndarray]:
             rows, columns = pickle.loads(packed.as_buffer())
-            return np.array_split(times_dense(columns, times_dense(rows, shared.value)), n_parts)
+            return np.array_split(times_dense(columns, times_dense(rows, shared.value)), n_bands)
 
         def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(part for batch in batches for rows in batch["slice"] for part in enumerate(share_of(rows)))
+            return _summed(band for batch in batches for rows in batch["slice"] for band in enumerate(share_of(rows)))
 
-        totals = _gathered(slices.mapInArrow(add_shares, PARTS), add_up_first=n_parts > 1)
+        partial = slices.mapInArrow(add_shares, BANDS).repartitionById(n_bands, "band")
+        totals = partial.mapInArrow(lambda batches: _summed(_unpacked(batches)), BANDS).toArrow()
         shared.destroy()
-        return np.concatenate(totals).reshape(trial.shape)
+        bands = dict(_unpacked(totals.to_batches()))
+        return np.concatenate([bands[band] for band in range(n_bands)]).reshape(block.shape)
 
     slices = features.repartition(tasks, "doc_id").mapInArrow(prepare, "slice binary").persist()
     try:
@@ -115,28 +62,15 @@ def gram_by_passes(features: DataFrame, width: int, cells: int) -> Iterator[Mult
         slices.unpersist()
 
 
-def _totals(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _summed(bands: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
-    for part, entries in parts:
-        totals[part] = totals[part] + entries if part in totals else entries
-    return totals
-
-
-def _summed(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for part, entries in _totals(parts).items():
-        yield pa.record_batch({"part": np.int32([part]), "entries": [entries.tobytes()]})
+    for band, entries in bands:
+        totals[band] = totals[band] + entries if band in totals else entries
+    for band, entries in totals.items():
+        yield pa.record_batch({"band": np.int32([band]), "entries": [entries.tobytes()]})
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["entries"])) // 8
-        entries = np.frombuffer(batch["entries"].buffers()[-1], count=ends.max(initial=0))
-        yield from zip(batch["part"].to_pylist(), np.split(entries, ends))
-
-
-def _gathered(partial_sums: DataFrame, add_up_first: bool) -> list[np.ndarray]:
-    """The total of each numbered part, in order."""
-    if add_up_first:
-        partial_sums = partial_sums.repartition("part").mapInArrow(lambda batches: _summed(_unpacked(batches)), PARTS)
-    totals = _totals(_unpacked(partial_sums.toArrow().to_batches()))
-    return [totals[part] for part in sorted(totals)]
+        for band, entries in zip(batch["band"], batch["entries"]):
+            yield band.as_py(), np.frombuffer(entries.as_buffer())

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import ordered_pair
-from nearkin.settings import GROUP_SIZE
 from nearkin.sources.workspace import materialize, materialize_as_table
 
+STEPS_PER_RUN = 10
+
 
 def connected_groups(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `group_id`, the smallest id that a node is connected to, and `group_size` to rows of (*keys, doc_id).
@@ -69,46 +66,28 @@ def _merge_with_a_neighbour(links: DataFrame, keys: Sequence[str], step: int) ->
     )
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """(doc_id, centrality): the long-run share of visits of a random walk with jumps (Page et al., 1999).
 
     `links` has (seed_id, doc_id, score), with a bounded number of positive links out of each node. The shares are
-    proportional to the solution of visits = 1 + damping * inflow. Nodes are hashed into blocks of bounded size;
-    each step settles the links inside every block within its task, and only the flow between blocks is shuffled.
+    proportional to the solution of visits = 1 + damping * inflow. A step is one join and one sum, which is added up
+    before its shuffle, so a node with very many inbound links is no problem. Only after a run of steps is the state
+    stored and tested for convergence.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     share = damping * F.col("score") / F.sum("score").over(Window.partitionBy("seed_id"))
-    links = materialize(links.select("seed_id", "doc_id", share.alias("share")))
-    n_nodes = nodes.count()
-    n_blocks = max(1, math.ceil((n_nodes + links.count()) / GROUP_SIZE.of(links)))
-    source_block, block = (F.pmod(F.xxhash64(end), F.lit(n_blocks)) for end in ("seed_id", "doc_id"))
-    inner = links.where(source_block == block).withColumn("block", block).toDF("source", "target", "share", "block")
-    crossing = links.where(source_block != block)
-    max_steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-
-    def settle(members: pa.Table, inside: pa.Table) -> pa.Table:
-        sources, targets = (np.asarray(pc.index_in(inside[end], members["doc_id"])) for end in ("source", "target"))
-        shares, supply = np.asarray(inside["share"]), 1 + np.asarray(members["inflow"])
-        visits = before = np.asarray(members["visits"])
-        for _ in range(2 * max_steps):
-            visits, previous = supply + np.bincount(targets, shares * visits[sources], minlength=len(supply)), visits
-            if np.abs(visits - previous).max() < tolerance:
-                break
-        return pa.table({"doc_id": members["doc_id"], "visits": visits, "change": np.abs(visits - before)})
-
-    state = nodes.select("doc_id", F.lit(1 / (1 - damping)).alias("visits"), F.lit(0.0).alias("change"))
-    for _ in range(max_steps):
-        sent = crossing.join(state.select(F.col("doc_id").alias("seed_id"), "visits"), "seed_id")
-        received = sent.select("doc_id", F.lit(0.0).alias("visits"), (F.col("share") * F.col("visits")).alias("inflow"))
-        members = (
-            received.union(state.select("doc_id", "visits", F.lit(0.0)))
-            .groupBy("doc_id")
-            .agg(F.sum("visits").alias("visits"), F.sum("inflow").alias("inflow"))
-            .withColumn("block", block)
-        )
-        state = materialize(members.groupBy("block").cogroup(inner.groupBy("block")).applyInArrow(settle, state.schema))
-        total, change = state.agg(F.sum("visits"), F.sum("change")).first()
-        if n_blocks == 1 or change <= tolerance * total:
-            break
-    return state.select("doc_id", (F.col("visits") / F.lit(total)).alias("centrality"))
+    links = materialize_as_table(links.select("seed_id", "doc_id", share).toDF("doc_id", "target", "share"))
+    state = materialize_as_table(nodes.select("doc_id", F.lit(1 / (1 - damping)).alias("visits")))
+    jumps = state.select("doc_id", F.lit(1.0).alias("visits"))
+    # Every run of steps shrinks the error at least by this factor, so the last change bounds what is left of it.
+    shrinkage = damping**STEPS_PER_RUN
+    while True:
+        before = state.select("doc_id", F.col("visits").alias("before"))
+        for _ in range(STEPS_PER_RUN):
+            inflow = state.join(links, "doc_id").select("target", F.col("share") * F.col("visits"))
+            state = jumps.union(inflow).groupBy("doc_id").agg(F.sum("visits").alias("visits"))
+        state = materialize_as_table(state.join(before, "doc_id"))
+        total, change = state.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
+        if total is None or change * shrinkage / (1 - shrinkage) <= tolerance * total:
+            return state.select("doc_id", (F.col("visits") / F.lit(total)).alias("centrality"))

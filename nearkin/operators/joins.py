@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from nearkin.settings import BROADCAST_BYTES, GROUP_SIZE
-from nearkin.sources.workspace import materialize
+from nearkin.settings import BROADCAST_BYTES, JOIN_SALTS
 
-# Bounds the broadcast list of salted keys. A key beyond it holds under 0.01% of the rows and joins unsalted.
-MAX_HOT_KEYS = 10_000
+SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 class Lookup:
     """A table to join against. It is measured once, then broadcast if small and joined by a shuffle if not.
 
-    The shuffle salts hot keys, unless `skewed` is False because the joined rows are known to have distinct keys.
+    In the shuffle, Spark's adaptive skew join splits the rows of hot keys. Streams lack that, so there, and where
+    it is turned off, the join is salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], skewed: bool = True):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        self.skewed = skewed
         size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.is_small = (table.selectExpr(f"sum({size})").collect()[0][0] or 0) <= BROADCAST_BYTES.of(table)
 
@@ -32,28 +30,16 @@ class Lookup:
         """`rows` joined with the table; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming or not self.skewed:
+        if not rows.isStreaming and all(rows.sparkSession.conf.get(key) == "true" for key in SKEW_JOIN_SETTINGS):
             return rows.join(self.table, self.keys, how)
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Spread each hot key, null included, over as many tasks as its rows need; only its entry is copied."""
-        hot = materialize(
-            rows.groupBy(F.xxhash64(*self.keys).alias("_key"))
-            .agg(F.ceil(F.count("*") / GROUP_SIZE.of(rows)).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), "_key")
-            .limit(MAX_HOT_KEYS)
-        )
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(hot), "_key", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
-
-        salts = F.coalesce("_salts", F.lit(1))
+        """Spread every key's rows over several tasks by a hash of the whole row, and copy the table to match."""
+        salts = JOIN_SALTS.of(rows)
         # The source partition separates even identical rows, and a retried task salts them the same way.
-        scattered = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        scattered = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), F.lit(salts)))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return scattered.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 

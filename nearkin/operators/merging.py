@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.operators.joins import Lookup
+from nearkin.operators.joins import lookup_join
 from nearkin.operators.ranking import top_per_group
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS
+from nearkin.sources.workspace import materialize
 
 
 def rejected_lines(decoded: DataFrame, key: str | None = None) -> DataFrame:
@@ -30,41 +31,54 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
+def review_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest_lines` of reviews, each with its `change` to the stored ones: inserted, updated or kept."""
+    return _marked(stored, latest, REVIEW_FIELDS, {"updated": REVIEW_FIELDS})
+
+
+def business_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest_lines` of listings, each with its `change` to the stored ones: inserted, moved, updated or kept."""
+    return _marked(stored, latest, BUSINESS_FIELDS, {"moved": ["state"], "updated": BUSINESS_FIELDS})
+
+
 def merge_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct stored reviews with the `latest_lines` applied, each marked as inserted, updated or kept."""
-    return _merge(stored, latest, REVIEW_FIELDS, {"updated": REVIEW_FIELDS}, undelivered="kept")
+    """Distinct stored reviews with the `review_changes` applied. Those that were not delivered are `kept`."""
+    return _with_changes(stored, materialize(review_changes(stored, latest)), "review_id", undelivered="kept")
 
 
 def merge_businesses(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct stored listings with the `latest_lines` applied: inserted, absent, moved, updated or kept."""
-    changes = {"moved": ["state"], "updated": BUSINESS_FIELDS}
-    return _merge(stored, latest, BUSINESS_FIELDS, changes, undelivered="absent")
+    """Distinct stored listings with the `business_changes` applied. Those that were not delivered are `absent`."""
+    return _with_changes(stored, materialize(business_changes(stored, latest)), "business_id", undelivered="absent")
 
 
-def _merge(
-    stored: DataFrame, latest: DataFrame, fields: Sequence[str], changes: dict[str, Sequence[str]], undelivered: str
-) -> DataFrame:
-    """A delivered row replaces all stored rows of its key, the first field.
+def _with_changes(stored: DataFrame, changes: DataFrame, key: str, undelivered: str) -> DataFrame:
+    """A delivered row replaces all stored rows of its key. While the keys fit a broadcast, nothing is shuffled."""
+    untouched = lookup_join(stored, changes.select(key), [key], "left_anti")
+    return untouched.withColumn("change", F.lit(undelivered)).select(*changes.columns).union(changes)
 
-    Its `change` is the first of `changes` whose fields differ from one of those rows. Only they are shuffled to
-    meet the delivery: while the delivered keys fit a broadcast, the rest of the table streams straight through.
-    """
-    key = fields[0]
-    delivered = Lookup(latest.select(key), [key])
-    untouched = delivered.join(stored, "left_anti").select(*fields, F.lit(undelivered).alias("change"))
 
+def _marked(stored: DataFrame, latest: DataFrame, fields: Sequence[str], marks: dict[str, Sequence[str]]) -> DataFrame:
+    """A row's `change` is the first of the marks whose fields differ from a stored row of its key, the first field."""
+    key = fields[0]
     # A key's stored rows all equal the delivered row exactly if their least and greatest do.
-    watched = {mark: F.struct(*names) for mark, names in changes.items()}
+    watched = {mark: F.struct(*names) for mark, names in marks.items()}
     extremes = [F.array(F.min(values), F.max(values)).alias(mark) for mark, values in watched.items()]
-    before = delivered.join(stored, "left_semi").groupBy(key).agg(F.count("*").alias("n_stored"), *extremes)
+    replaced = lookup_join(stored, latest.select(key), [key], "left_semi")
+    before = replaced.groupBy(key).agg(F.count("*").alias("n_stored"), *extremes)
 
     def differs(mark: str) -> Column:
         return F.exists(mark, lambda old: ~old.eqNullSafe(watched[mark]))
 
     change = F.when(F.col("n_stored").isNull(), "inserted")
-    for mark in changes:
+    for mark in marks:
         change = change.when(differs(mark), mark)
-    return untouched.union(latest.join(before, key, "left").select(*fields, change.otherwise("kept")))
+    return latest.join(before, key, "left").select(*fields, change.otherwise("kept").alias("change"))
+
+
+def fingerprint(lines: DataFrame) -> str:
+    """A short text that tells one delivery of raw lines from another, whatever the order of its rows."""
+    total = F.sum(F.xxhash64("line_id", "received_at", "line").cast("decimal(20, 0)"))
+    return "{}:{}".format(*lines.agg(F.count("*"), total).first())
 
 
 def count_changes(removed_terms: DataFrame, added_terms: DataFrame) -> DataFrame:

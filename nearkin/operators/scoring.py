@@ -26,7 +26,7 @@ def scale_by_diagonal(vectors: DataFrame, spectrum: DataFrame) -> DataFrame:
     """Multiply entry i of every `vec` by the i-th singular value of its corpus."""
     diagonal = F.sort_array(F.collect_list(F.struct("component", "singular_value")))["singular_value"]
     return (
-        lookup_join(vectors, spectrum.groupBy("corpus").agg(diagonal.alias("diagonal")), ["corpus"])
+        vectors.join(_per_fitted_corpus(spectrum.groupBy("corpus").agg(diagonal.alias("diagonal"))), "corpus")
         .withColumn("vec", F.zip_with("vec", "diagonal", lambda entry, factor: entry * factor))
         .drop("diagonal")
     )
@@ -79,7 +79,7 @@ def score_against(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     directions = seeds.select("corpus", "seed_id", unit("vec", NOISE).alias("seed_vec"))
     cosine = dot(unit("vec", NOISE), "seed_vec")
-    paired = lookup_join(vectors, directions, ["corpus"])
+    paired = vectors.join(_per_fitted_corpus(directions), "corpus")
     scores = paired.select("corpus", "seed_id", "doc_id", once(cosine).alias("score"))
     return scores.withColumn("score", denoised(F.col("score")))
 
@@ -92,3 +92,17 @@ def drop_undefined_scores(scores: DataFrame) -> DataFrame:
 def top_similar(scores: DataFrame, n: int = LIST_LENGTH, keys: Sequence[str] = ("corpus",)) -> DataFrame:
     """The `n` best documents per seed, with their `rank` from 1. Ties go to the smallest id."""
     return top_by(scores, ["seed_id", *keys], "score", "doc_id", n)
+
+
+def rank_against_seed(
+    vectors: DataFrame, seeds: DataFrame, n: int = LIST_LENGTH, include_seed: bool = True
+) -> DataFrame:
+    """(corpus, seed_id, doc_id, score, rank), in one plan, for one seed, a row of (corpus, doc_id), per corpus."""
+    found = vectors.join(_per_fitted_corpus(seeds.select(*DOCUMENT)), DOCUMENT, "left_semi")
+    scores = drop_undefined_scores(score_against(vectors, found.withColumnRenamed("doc_id", "seed_id")))
+    return top_similar(scores if include_seed else scores.where(F.col("doc_id") != F.col("seed_id")), n)
+
+
+def _per_fitted_corpus(rows: DataFrame) -> DataFrame:
+    """Broadcast one vector per corpus. That needs no measuring: fitting a corpus broadcasts a vector per term."""
+    return F.broadcast(rows)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from nearkin.kernels.sparse import SparseRows
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.weighting import gather_weights
-from nearkin.sources.workspace import materialize
+from nearkin.operators.ranking import top_per_group
+from nearkin.operators.weighting import TERM, gather_weights
 
 ROWS_AT_ONCE = 256
 
@@ -54,35 +54,34 @@ def narrow_vectors(vectors: DataFrame, old_width: int, width: int, copies: int =
     return vectors.mapInArrow(narrow, vectors.select(*others, "term_ids", "weights").schema)
 
 
-def widespread_terms(counts: DataFrame, sizes: DataFrame, at_least: int, error_share: float) -> DataFrame:
-    """(corpus, term, df) for `at_least` terms per corpus, or all; each df is low by at most `error_share` * n_docs.
+def frequent_terms(occurrences: DataFrame, capacities: DataFrame) -> DataFrame:
+    """(corpus, term): candidates among which is every term with over 2 / capacity of its corpus's occurrences.
 
-    Every task keeps a Misra-Gries summary of bounded capacity per corpus, and the summaries are added up (Agarwal
-    et al., 2012). A term loses at most cells / capacity, which fixes the capacity. Rare terms are forgotten as
-    the scan goes, and never shuffled.
+    `capacities` has materialized (corpus, capacity), and a corpus gets at least so many candidates, or all its
+    terms. Every task keeps a Misra-Gries summary of that size per corpus, and the summaries are added up (Agarwal
+    et al., 2012). Rare terms are forgotten as the scan goes, and never shuffled.
     """
-    cells = counts.groupBy("corpus").agg(F.count("*").alias("cells")).join(sizes, "corpus")
-    capacity = F.greatest(F.ceil(F.col("cells") / (F.col("n_docs") * error_share)), F.lit(at_least))
-    capacities = materialize(cells.select("corpus", capacity.alias("capacity")))
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
-            held.append(batch.assign(df=1, credit=1))
+            held.append(batch.assign(seen=1, credit=1))
             if sum(map(len, held[1:])) > 2 * len(held[0]):
                 held = [_trimmed(held)]
         if held:
-            yield _trimmed(held)[["corpus", "term", "df"]]
+            yield _trimmed(held)[[*TERM, "seen"]]
 
-    occurrences = lookup_join(counts.select("corpus", "term"), capacities, ["corpus"])
-    summaries = occurrences.mapInPandas(summarize, "corpus string, term string, df bigint")
-    return summaries.groupBy("corpus", "term").agg(F.sum("df").alias("df"))
+    sized = lookup_join(occurrences.select(*TERM), capacities, ["corpus"])
+    summaries = sized.mapInPandas(summarize, "corpus string, term string, seen bigint")
+    totals = summaries.groupBy(*TERM).agg(F.sum("seen").alias("seen"))
+    most = capacities.agg(F.max("capacity")).first()[0] or 1
+    return top_per_group(totals, ["corpus"], [F.desc("seen"), "term"], most).select(*TERM)
 
 
 def _trimmed(parts: list[pd.DataFrame]) -> pd.DataFrame:
     """Merge counters and cut them to capacity. The survivors pay the credit of the best term that had to go."""
     counters = pd.concat(parts).groupby(["corpus", "capacity", "term"], as_index=False, sort=False).sum()
-    counters = counters.sort_values(["credit", "df"], ascending=False)
+    counters = counters.sort_values(["credit", "seen"], ascending=False)
     evicted = counters.groupby("corpus").cumcount() >= counters["capacity"]
     counters["credit"] -= counters["credit"].where(evicted, 0).groupby(counters["corpus"]).transform("max")
     return counters[~evicted]

@@ -1,19 +1,18 @@
 """Truncated singular value decomposition of sparse document-term matrices, one per corpus.
 
-The right singular vectors of a matrix A are the eigenvectors of AᵀA, whose size is fixed by the vocabulary. The
-cluster computes AᵀA in one pass over the data, its leading eigenvectors are found, and a second pass projects
-every document on them. For a vocabulary too wide to hold AᵀA, the cluster multiplies with it instead, about
-twenty times. See `gram` for both.
-
-A corpus that is measured to be within `GROUP_SIZE` cells is far smaller than its AᵀA would be. Such corpora are
-factorized in one task each, side by side, however many there are.
+Every matrix A, whatever its size, is factorized by randomized subspace iteration (Halko, Martinsson and Tropp,
+2011): the cluster multiplies a block of random directions with AᵀA, pass after pass, and the block turns towards
+the leading right singular vectors. The rows of A never leave the executors. Only the block is gathered, whose size
+is fixed by the vocabulary and the number of components: 32 MB for 10,000 terms and 200 components.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +22,22 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import norm
 from nearkin.kernels.dense import to_lists
-from nearkin.kernels.eigen import leading_eigenpairs
 from nearkin.kernels.sparse import SparseRows, times_dense
-from nearkin.operators.gram import gram_by_passes, gram_in_one_pass
-from nearkin.operators.scoring import scale_by_diagonal
-from nearkin.session import run_concurrently, run_together
-from nearkin.settings import COMPONENTS, GRAM_WIDTH, GROUP_SIZE, NOISE
-from nearkin.sources.sinks import read_stored, write_table
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.operators.gram import Multiply, gram_products
+from nearkin.session import run_concurrently
+from nearkin.settings import COMPONENTS, NOISE
+from nearkin.sources.workspace import materialize, stored_apart
 
-# The relative residual at which components count as converged: to full precision, or with values within 5%.
-EXACT, APPROXIMATE = 1e-9, 0.09
-# Vectors per product. A narrow block needs the least arithmetic, a wide one the fewest passes over the data.
-IN_TASK_BLOCK, GATHERED_BLOCK, PASS_BLOCK = 16, 32, 100
+# A component has converged once its residual is this small beside its own squared singular value or the largest.
+TOLERANCE, PRECISION = 1e-8, 1e-13
+# The block has twice as many directions as components are wanted, and at least this many more.
+SPARE_DIRECTIONS = 32
+# After so many passes, the spectrum is too flat for the block, which is then doubled.
+PATIENCE = 40
+GOLDEN_ANGLE = math.pi * (math.sqrt(5) - 1) / 2
 
 
-@dataclass(frozen=True)
-class Factors:
+class Factors(NamedTuple):
     """A ≈ U S Vᵀ for every corpus. Each component is signed so that its largest entry in V is positive."""
 
     spectrum: DataFrame
@@ -48,147 +46,110 @@ class Factors:
     """(corpus, term_id, vec): the rows of V."""
     vectors: DataFrame
     """(corpus, doc_id, vec): the rows of U S, which equal those of A V."""
-
-    @property
-    def left_vectors(self) -> DataFrame:
-        """(corpus, doc_id, vec): the rows of U."""
-        return scale_by_diagonal(self.vectors, self.spectrum.withColumn("singular_value", 1 / F.col("singular_value")))
+    left_vectors: DataFrame
+    """(corpus, doc_id, vec): the rows of U."""
 
 
-def truncated_svd(features: DataFrame, k: int = COMPONENTS, tolerance: float = EXACT) -> Factors:
+def truncated_svd(features: DataFrame, k: int = COMPONENTS, passes: int | None = None) -> Factors:
     """Factorize materialized rows of (corpus, doc_id, term_ids, weights), neither centred nor rescaled.
 
+    The iteration runs until it has converged or, for an approximate fit, for exactly the given number of `passes`.
     Components whose singular value is numerical noise are left out, so a corpus may get fewer than `k`, and an
-    all-zero one gets no rows at all.
+    all-zero one gets none. Every row gets a vector; that of a zero row is zero. Corpora are fitted side by side.
     """
-    if k < 1:
-        raise ValueError("the number of components must be positive")
-    limit = GROUP_SIZE.of(features)
+    if k < 1 or (passes is not None and passes < 2):
+        raise ValueError("a factorization needs at least one component and two passes")
+    features = features.select("corpus", "doc_id", "term_ids", "weights")
     shapes = features.groupBy("corpus").agg(
-        F.sum(F.size("term_ids") + 1).alias("cells"),
+        F.count("*").alias("height"),
         (F.max(F.array_max("term_ids")) + 1).alias("width"),
+        F.sum(F.size("term_ids")).alias("cells"),
         F.sum(norm("weights") ** 2).alias("energy"),
     )
-    notable = sorted(shapes.where(F.col("cells") > limit / 32).collect(), key=lambda shape: -shape["cells"])
-    large = [shape for shape in notable if shape["cells"] > limit]
-    is_large = F.col("corpus").isin([shape["corpus"] for shape in large])
-
-    small_part, large_parts = run_together(
-        features.sparkSession,
-        lambda: _factorize_small(features.where(~is_large), [shape["corpus"] for shape in notable[len(large) :]], k),
-        lambda: [_factorize_large(*corpus, k, tolerance) for corpus in _separated(features.where(is_large), large)],
+    shapes = sorted(shapes.collect(), key=lambda shape: -shape["cells"]) or [Row(corpus="", width=0, energy=0.0)]
+    if len(shapes) == 1:
+        return _factorize(features, shapes[0], k, passes)
+    rows_of = stored_apart(features, "corpus")
+    parts = run_concurrently(
+        features.sparkSession, lambda shape: _factorize(rows_of(shape["corpus"]), shape, k, passes), shapes
     )
-    tables = zip(*((part.spectrum, part.term_factors, part.vectors) for part in [small_part, *large_parts]))
-    return Factors(*(reduce(DataFrame.unionByName, pieces) for pieces in tables))
+    return Factors(*(reduce(DataFrame.union, tables) for tables in zip(*parts)))
 
 
-def project(features: DataFrame, term_factors: Broadcast) -> DataFrame:
-    """Replace sparse vectors by `vec`, their product with a matrix that has one row per vocabulary term."""
+def project(features: DataFrame, term_factors: Broadcast, scale: np.ndarray | float = 1.0) -> DataFrame:
+    """Replace sparse vectors by `vec`, their product with a matrix that has one row per term, times `scale`."""
     others = features.drop("term_ids", "weights")
     names = others.columns
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             product = times_dense(SparseRows.from_arrow(batch).padded(), term_factors.value)
-            yield batch.select(names).append_column("vec", to_lists(product))
+            yield batch.select(names).append_column("vec", to_lists(product * scale))
 
     return features.mapInArrow(multiply, others.withColumn("vec", F.lit(None).cast("array<double>")).schema)
 
 
-def _separated(features: DataFrame, shapes: list[Row]) -> list[tuple[DataFrame, Row]]:
-    """The rows of each nonzero corpus. Several are first stored apart, so that none has to scan all the others."""
-    nonzero = [shape for shape in shapes if shape["energy"] > 0]
-    if len(nonzero) <= 2:
-        return [(features.where(F.col("corpus") == shape["corpus"]), shape) for shape in nonzero]
-    spark = features.sparkSession
-    folder = output_folder(spark, None, "features")
-    write_table(features, folder, split_by="corpus")
-    return [(read_stored(spark, folder, features.schema, only=shape["corpus"]), shape) for shape in nonzero]
-
-
-def _factorize_large(features: DataFrame, shape: Row, k: int, tolerance: float) -> Factors:
-    spark, width = features.sparkSession, shape["width"]
-    if width <= GRAM_WIDTH.of(features):
-        multiply = gram_in_one_pass(features, width, shape["cells"])
-        eigenvalues, directions = leading_eigenpairs(multiply, width, k, GATHERED_BLOCK, tolerance)
-    else:
-        with gram_by_passes(features, width, shape["cells"]) as multiply:
-            eigenvalues, directions = leading_eigenpairs(multiply, width, k, PASS_BLOCK, tolerance)
-
-    singular_values, directions = _significant(eigenvalues, directions)
-    term_factors = _oriented(directions)
-
-    def table(content: pa.Table) -> DataFrame:
-        return spark.createDataFrame(content).select(F.lit(shape["corpus"]).alias("corpus"), "*")
-
-    tables = [
-        table(_spectrum_table(singular_values, shape["energy"])),
-        table(_term_table(term_factors)),
-        project(features, spark.sparkContext.broadcast(term_factors)),
-    ]
-    return Factors(*run_concurrently(spark, materialize, tables))
-
-
-def _factorize_small(features: DataFrame, heaviest: list[str], k: int) -> Factors:
-    """The `heaviest` corpora are dealt out to the tasks in turn, since hashing might give them all to one."""
-
-    def factorize(corpus: pa.Table) -> pa.Table:
-        corpus = corpus.sort_by("doc_id")
-        matrix = SparseRows.from_arrow(corpus)
-        singular_values, term_factors = _solve_in_task(matrix, k)
-        vectors = pa.table({"doc_id": corpus["doc_id"], "vec": to_lists(times_dense(matrix.padded(), term_factors))})
-        parts = [_spectrum_table(singular_values, matrix.values @ matrix.values), _term_table(term_factors), vectors]
-        rows = pa.concat_tables(parts, promote_options="default")
-        rows = rows.append_column("corpus", pa.repeat(corpus["corpus"][0], len(rows)))
-        return rows if len(singular_values) else rows.slice(0, 0)
-
-    schema = (
-        "component int, singular_value double, energy_share double, term_id int, vec array<double>, "
-        f"doc_id {features.schema['doc_id'].dataType.simpleString()}, corpus string"
+def _factorize(features: DataFrame, shape: Row, k: int, passes: int | None) -> Factors:
+    spark, width = features.sparkSession, shape["width"] or 0
+    singular_values, directions = np.zeros(0), np.zeros((width, 0))
+    if shape["energy"] > 0:
+        with gram_products(features, width, shape["cells"]) as multiply:
+            found = leading_directions(multiply, (shape["height"], width), k, passes)
+        singular_values, directions = _significant(*found)
+
+    shared, corpus = spark.sparkContext.broadcast(directions), F.lit(shape["corpus"]).alias("corpus")
+    term_id = F.col("id").cast("int")
+    terms = spark.range(width if directions.size else 0, numPartitions=1)
+    terms = terms.select(corpus, term_id, F.array(term_id), F.array(F.lit(1.0)))
+    return Factors(
+        spark.createDataFrame(_spectrum_table(singular_values, shape["energy"])).select(corpus, "*").coalesce(1),
+        project(terms.toDF("corpus", "term_id", "term_ids", "weights"), shared),
+        materialize(project(features, shared)),
+        project(features, shared, 1 / singular_values),
     )
-    tasks = features.sparkSession.sparkContext.defaultParallelism
-    turn = F.array_position(F.lit(heaviest[:tasks]).cast("array<string>"), F.col("corpus")).cast("int")
-    task = F.when(turn > 0, turn).otherwise(F.hash("corpus"))
-    dealt = features.withColumn("task", task).repartitionById(tasks, "task")
-    rows = materialize(dealt.groupBy("task", "corpus").applyInArrow(factorize, schema))
-
-    def part(key: str, *values: str) -> DataFrame:
-        return rows.where(F.col(key).isNotNull()).select("corpus", key, *values)
-
-    return Factors(part("component", "singular_value", "energy_share"), part("term_id", "vec"), part("doc_id", "vec"))
-
-
-def _solve_in_task(matrix: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values and V of a small matrix, through the Gram matrix of its shorter side."""
-    rows, columns = matrix.padded(), matrix.transposed(matrix.width).padded()
-    is_wide = len(matrix) < matrix.width
-    outer, inner = (rows, columns) if is_wide else (columns, rows)
 
-    def multiply(trial: np.ndarray) -> np.ndarray:
-        return times_dense(outer, times_dense(inner, trial))
 
-    size = min(len(matrix), matrix.width)
-    singular_values, directions = _significant(*leading_eigenpairs(multiply, size, k, IN_TASK_BLOCK, EXACT))
-    return singular_values, _oriented(times_dense(columns, directions / singular_values) if is_wide else directions)
-
-
-def _significant(eigenvalues: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kept = eigenvalues > NOISE**2 * eigenvalues.max(initial=0.0)
-    return np.sqrt(eigenvalues[kept]), directions[:, kept]
-
-
-def _oriented(directions: np.ndarray) -> np.ndarray:
-    if directions.size == 0:
-        return directions
+def leading_directions(
+    multiply: Multiply, shape: tuple[int, int], k: int, passes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` largest squared singular values of a matrix of that shape, and its right singular vectors as columns."""
+    random, width = np.random.default_rng(0), shape[1]
+    basis = _orthonormal(random.standard_normal((width, min(k + max(k, SPARE_DIRECTIONS), *shape))))
+    for number in itertools.count(1):
+        image = multiply(basis)
+        squares, rotation = np.linalg.eigh(-basis.T @ image)
+        squares, basis, image = -squares, basis @ rotation, image @ rotation
+        residuals = np.linalg.norm(image[:, :k] - basis[:, :k] * squares[:k], axis=0)
+        if number == passes or (not passes and np.all(residuals <= TOLERANCE * squares[:k] + PRECISION * squares[0])):
+            return squares[:k], basis[:, :k]
+        # Shifts that are spread over the unwanted values as Chebyshev's nodes are cut the passes to a third.
+        unwanted = max(0.0, min(squares[-1], 0.9 * squares[:k][-1]))
+        image -= (unwanted * math.sin((number - 1) * GOLDEN_ANGLE) ** 2) * basis
+        if not passes and number % PATIENCE == 0:
+            image = np.hstack([image, random.standard_normal(image.shape)])[:, :width]
+        basis = _orthonormal(image)
+
+
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns: by whitening, which is fast, unless they are close to dependent."""
+    products = vectors.T @ vectors
+    lengths = np.sqrt(np.maximum(np.diag(products), np.finfo(float).tiny))
+    scales, axes = np.linalg.eigh(products / lengths / lengths[:, None])
+    if scales[0] < 1e-3 * scales[-1]:
+        return np.linalg.qr(vectors)[0]
+    return vectors @ (axes / np.sqrt(scales) / lengths[:, None])
+
+
+def _significant(squares: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values above the noise, and their directions with the largest entry positive."""
+    kept = squares > NOISE**2 * squares[0]
+    directions = directions[:, kept]
     peaks = np.abs(directions).round(12).argmax(axis=0)
-    return np.ascontiguousarray(directions * np.sign(directions[peaks, np.arange(directions.shape[1])]))
+    signs = np.sign(directions[peaks, np.arange(len(peaks))])
+    return np.sqrt(squares[kept]), np.ascontiguousarray(directions * signs)
 
 
 def _spectrum_table(singular_values: np.ndarray, energy: float) -> pa.Table:
     components = np.arange(1, len(singular_values) + 1, dtype=np.int32)
     shares = np.minimum(np.cumsum(singular_values**2) / energy, 1.0)
     return pa.table({"component": components, "singular_value": singular_values, "energy_share": shares})
-
-
-def _term_table(term_factors: np.ndarray) -> pa.Table:
-    return pa.table({"term_id": np.arange(len(term_factors), dtype=np.int32), "vec": to_lists(term_factors)})

@@ -19,6 +19,20 @@ ROW_CELLS = 64
 FINEST_SHARE = 1 / 32
 
 
+def vector_columns(vectors: DataFrame) -> list[str]:
+    """The columns that hold a table's dense or sparse vectors."""
+    return ["vec"] if "vec" in vectors.columns else ["term_ids", "weights"]
+
+
+def block_count(rows: DataFrame, cells: Column) -> Column:
+    """An aggregate: how many blocks it takes to hold a group's rows of so many `cells` each; null for no rows."""
+    largest = TILE_CELLS.of(rows)
+    blocks_to_fill_cores = math.ceil(math.sqrt(2 * rows.sparkSession.sparkContext.defaultParallelism))
+    load = F.sum(cells + ROW_CELLS)
+    finest = F.least(F.ceil(load / (largest * FINEST_SHARE)), F.lit(blocks_to_fill_cores))
+    return F.when(load > 0, F.greatest(F.ceil(load / largest), finest))
+
+
 def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFrame:
     """Copy each row to the tiles of its group that need it, adding `seed_block` and `doc_block`.
 
@@ -27,19 +41,13 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
     a row with only a `doc_id` to every tile of its document block, and a row with both to the tile where they meet.
     A group's tiles get consecutive `task` numbers, which share them out more evenly than hashing would.
     """
-    largest = TILE_CELLS.of(rows)
-    blocks_to_fill_cores = math.ceil(math.sqrt(2 * rows.sparkSession.sparkContext.defaultParallelism))
-
-    def block_count(side: str) -> Column:
-        load = F.sum(F.when(F.col(side).isNotNull(), cells + ROW_CELLS))
-        finest = F.least(F.ceil(load / (largest * FINEST_SHARE)), F.lit(blocks_to_fill_cores))
-        return F.when(load > 0, F.greatest(F.ceil(load / largest), finest))
 
     def blocks(side: str, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64(side), F.col(count)))
         return F.explode(F.when(F.col(side).isNull(), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
 
-    grid = rows.groupBy(*keys).agg(block_count("seed_id").alias("_high"), block_count("doc_id").alias("_wide"))
+    high, wide = (block_count(rows, F.when(F.col(side).isNotNull(), cells)) for side in ("seed_id", "doc_id"))
+    grid = rows.groupBy(*keys).agg(high.alias("_high"), wide.alias("_wide"))
     tile_number = F.col("seed_block") * F.col("_wide") + F.col("doc_block")
     return (
         lookup_join(rows, materialize(grid.dropna()), keys)

@@ -102,17 +102,17 @@ def tfidf_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def with_empty_rows(vectors: DataFrame, documents: DataFrame) -> DataFrame:
+    """One sparse vector for every document, with empty arrays for those that `vectors` lacks."""
+    rows = documents.select(*DOCUMENT).join(vectors, DOCUMENT, "left")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("term_ids", "weights")})
+
+
 def to_sparse_vectors(counts: DataFrame, vocabulary: DataFrame, documents: DataFrame) -> DataFrame:
     """`tfidf_vectors` with the vocabulary's `width`, and with empty arrays for the documents without terms."""
     widths = vocabulary.groupBy("corpus").agg(F.count("*").cast("int").alias("width"))
-    rows = documents.select(*DOCUMENT).join(tfidf_vectors(counts, vocabulary), DOCUMENT, "left")
-    return lookup_join(rows, widths, ["corpus"], "left").select(
-        "corpus",
-        "doc_id",
-        F.coalesce("width", F.lit(0)).alias("width"),
-        F.coalesce("term_ids", F.array()).alias("term_ids"),
-        F.coalesce("weights", F.array()).alias("weights"),
-    )
+    rows = lookup_join(with_empty_rows(tfidf_vectors(counts, vocabulary), documents), widths, ["corpus"], "left")
+    return rows.select("corpus", "doc_id", F.coalesce("width", F.lit(0)).alias("width"), "term_ids", "weights")
 
 
 def unit_weights(vectors: DataFrame) -> DataFrame:

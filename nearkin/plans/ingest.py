@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.operators.cleaning import preprocess_reviews
-from nearkin.operators.joins import Lookup
-from nearkin.operators.merging import count_changes, distinct_reviews, merge_businesses, merge_reviews, rejected_lines
+from nearkin.operators.joins import lookup_join
+from nearkin.operators.merging import business_changes, count_changes, distinct_reviews, rejected_lines, review_changes
 from nearkin.operators.weighting import term_frequencies
 from nearkin.plans.site import Site
-from nearkin.sources.json_lines import decode_lines
+from nearkin.sources.increments import REMOVED, IncrementalStore
+from nearkin.sources.json_lines import GOOD, OUTCOMES, decode_lines, judge_lines, read_lines
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, read_table, spread
 from nearkin.sources.versions import VersionStore
 from nearkin.sources.word_lists import read_stem_dictionary, read_stopwords
 from nearkin.sources.workspace import materialize, output_folder
 
+# The tables that are stored as changes, with their keys.
+KEYS = {"reviews": ["review_id"], "businesses": ["business_id"], "counts": ["business_id", "term"]}
+
 
 def ingest_lines(lines: DataFrame, fields: Sequence[str], output: str, strict: bool = False) -> DataFrame:
     """Publish the good lines as `records` and the bad ones as `quarantine`; return every line's outcome."""
@@ -44,6 +50,26 @@ def ingest_businesses(
     return ingest_lines(lines, BUSINESS_FIELDS, output_folder(spark, output, "ingested-businesses"), strict)
 
 
+def report_bad_lines(
+    spark: SparkSession, inputs: Mapping[str, tuple[str, Sequence[str]]], quarantine_path: str
+) -> DataFrame:
+    """(source, outcome, n_lines): what became of every line of JSON Lines inputs, given by source as (path, fields).
+
+    Every outcome is listed for every source. The lines that are not good are published at `quarantine_path` as the
+    table `lines`, in a version that takes the place of the last one.
+    """
+    judged = [
+        judge_lines(read_lines(spark, path), fields).withColumn("source", F.lit(source))
+        for source, (path, fields) in inputs.items()
+    ]
+    is_bad = F.col("outcome") != GOOD
+    lines = materialize(reduce(DataFrame.union, judged).withColumn("line", F.when(is_bad, F.col("line"))))
+    VersionStore(spark, quarantine_path).publish({"lines": lines.where(is_bad)})
+    listed = spark.createDataFrame(list(product(inputs, OUTCOMES)), "source string, outcome string")
+    counts = lines.groupBy(*listed.columns).agg(F.count("*").alias("n_lines"))
+    return listed.join(counts, listed.columns, "left").fillna({"n_lines": 0})
+
+
 def list_words(spark: SparkSession, stopword_path: str, stem_path: str) -> DataFrame:
     """(kind, word, stem, n_lines): the entries that a stop-list file and a stem file amount to."""
     stems = read_stem_dictionary(spark, stem_path).select(F.lit("stem").alias("kind"), "word", "stem", "n_lines")
@@ -51,61 +77,85 @@ def list_words(spark: SparkSession, stopword_path: str, stem_path: str) -> DataF
     return stems.unionByName(stopwords, allowMissingColumns=True)
 
 
-def upsert_reviews(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def merged_tables(spark: SparkSession, folder: str, *names: str) -> IncrementalStore:
+    """The store at `folder` that keeps the named tables, each version holding only what its delivery changed."""
+    return IncrementalStore(VersionStore(spark, folder), {name: KEYS[name] for name in names})
+
+
+def edits(changes: DataFrame) -> DataFrame:
+    """The delivered rows that differ from the stored ones."""
+    return changes.where(F.col("change") != "kept").drop("change")
+
+
+def upsert_reviews(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, review_lines: str = "review_lines"
+) -> DataFrame:
     """Merge the delivered reviews into the review table at `output`, which starts as the site's stored reviews."""
-    site = Site(spark, data_dir)
-    store = VersionStore(spark, output_folder(spark, output, "reviews"))
-    rejected = rejected_lines(site.review_delivery, "review_id")
-    return _upsert(store, distinct_reviews(site.reviews), site.delivered_reviews, rejected, merge_reviews)
+    site = Site(spark, data_dir, review_lines)
+    return _upsert(
+        merged_tables(spark, output_folder(spark, output, "reviews"), "reviews"),
+        distinct_reviews(site.reviews),
+        lambda stored: review_changes(stored, site.delivered_reviews),
+        rejected_lines(site.review_delivery, "review_id"),
+        undelivered="kept",
+    )
 
 
 def upsert_businesses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the delivered listings into the business table at `output`, marking those that moved to another state."""
     site = Site(spark, data_dir)
-    store = VersionStore(spark, output_folder(spark, output, "businesses"))
-    rejected = rejected_lines(site.business_delivery, "business_id")
-    return _upsert(store, site.businesses.distinct(), site.delivered_businesses, rejected, merge_businesses)
+    return _upsert(
+        merged_tables(spark, output_folder(spark, output, "businesses"), "businesses"),
+        site.businesses.distinct(),
+        lambda stored: business_changes(stored, site.delivered_businesses),
+        rejected_lines(site.business_delivery, "business_id"),
+        undelivered="absent",
+    )
 
 
 def _upsert(
-    store: VersionStore,
+    tables: IncrementalStore,
     initial: DataFrame,
-    latest: DataFrame,
+    changes_to: Callable[[DataFrame], DataFrame],
     rejected: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    undelivered: str,
 ) -> DataFrame:
-    current = store.latest() or store.publish({"records": initial})
-    return store.publish({"records": merge(current.table("records"), latest), "quarantine": rejected}).table("records")
+    """Publish a delivery's edits to the store's one table, and return that as read back, with every row's `change`."""
+    [(name, [key])] = tables.keys.items()
+    current = tables.store.latest() or tables.publish({name: initial})
+    changes = materialize(changes_to(tables.read(current, name)))
+    merged = tables.publish({name: edits(changes), "changes": changes.select(key, "change"), "quarantine": rejected})
+    marked = lookup_join(tables.read(merged, name), merged.table("changes"), [key], "left")
+    return marked.fillna({"change": undelivered})
 
 
-def incremental_term_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def incremental_term_counts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, review_lines: str = "review_lines"
+) -> DataFrame:
     """Bring stored term counts up to date by cleaning only new and edited reviews; return the counts that changed.
 
-    The counts are published together with the reviews that they count, so a delivery that was already applied
+    Only those reviews and counts are written. They are published together, so a delivery that was already applied
     shows no edits and changes nothing.
     """
-    site = Site(spark, data_dir)
-    store = VersionStore(spark, output_folder(spark, output, "running-term-counts"))
-    keys = ["business_id", "term"]
+    site = Site(spark, data_dir, review_lines)
+    tables = merged_tables(spark, output_folder(spark, output, "running-term-counts"), "reviews", "counts")
+    keys = KEYS["counts"]
 
     def terms(reviews: DataFrame) -> DataFrame:
         return preprocess_reviews(reviews.select("business_id", "text").dropna(), site.lexicon)
 
-    current = store.latest()
+    current = tables.store.latest()
     if current is None:
         reviews = materialize(distinct_reviews(site.reviews))
-        current = store.publish({"reviews": reviews, "counts": term_frequencies(terms(reviews))})
-    reviews, counts = current.table("reviews"), current.table("counts")
+        current = tables.publish({"reviews": reviews, "counts": term_frequencies(terms(reviews))})
+    reviews, counts = tables.read(current, "reviews"), tables.read(current, "counts")
 
-    merged = merge_reviews(reviews, site.delivered_reviews)
-    edited = materialize(merged.where(F.col("change") != "kept"))
-    replaced = Lookup(edited.select("review_id"), ["review_id"], skewed=False).join(reviews, "left_semi")
+    edited = materialize(edits(review_changes(reviews, site.delivered_reviews)))
+    replaced = lookup_join(reviews, edited.select("review_id"), ["review_id"], "left_semi")
     shifts = materialize(count_changes(terms(replaced), terms(edited)))
 
-    shifted = Lookup(shifts.select(*keys), keys, skewed=False)
     old_tf = F.coalesce("tf", F.lit(0))
-    changes = shifts.join(shifted.join(counts, "left_semi"), keys, "left")
+    changes = shifts.join(lookup_join(counts, shifts.select(*keys), keys, "left_semi"), keys, "left")
     changes = materialize(changes.select(*keys, old_tf.alias("old_tf"), (old_tf + F.col("shift")).alias("new_tf")))
-    recounted = changes.where(F.col("new_tf") > 0).select(*keys, F.col("new_tf").alias("tf"))
-    counts = shifted.join(counts, "left_anti").unionByName(recounted)
-    return store.publish({"reviews": merged.drop("change"), "counts": counts, "changes": changes}).table("changes")
+    recounted = changes.select(*keys, F.col("new_tf").alias("tf"), (F.col("new_tf") == 0).alias(REMOVED))
+    return tables.publish({"reviews": edited, "counts": recounted, "changes": changes}).table("changes")

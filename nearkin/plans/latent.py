@@ -12,7 +12,7 @@ from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.ranking import top_by
 from nearkin.operators.scoring import scale_by_diagonal, strongest_entries, unit_vectors
-from nearkin.operators.svd import APPROXIMATE, truncated_svd
+from nearkin.operators.svd import truncated_svd
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.plans.site import Site, as_businesses
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, NOISE, VOCABULARY_SIZE
@@ -38,12 +38,15 @@ def fit_latent_model(
 
 
 def approx_latent_model(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = COMPONENTS
+    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = COMPONENTS, passes: int = 4
 ) -> DataFrame:
-    """Fit and publish one model over all states together, in a few passes and with singular values within 5%."""
+    """Fit and publish one model over all states together, by a randomized range finder of so many `passes`.
+
+    Four passes bring the singular values within a percent or two, where the exact fit takes some twenty.
+    """
     site = Site(spark, data_dir)
     everywhere = site.businesses.dropna(subset="state").withColumn("state", F.lit(EVERYTHING))
-    model = LatentModel.fit(Corpus.of_businesses(site.review_texts, everywhere, site.lexicon), k, APPROXIMATE)
+    model = LatentModel.fit(Corpus.of_businesses(site.review_texts, everywhere, site.lexicon), k, passes)
     return model.save(output_folder(spark, output, "global-model")).summary().drop("corpus", "energy_share")
 
 
@@ -60,6 +63,30 @@ def latent_business_vectors(
     return write_table(rows, output_path(spark, output, "business-vectors"))
 
 
+def left_singular_vectors(
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, k: int = COMPONENTS
+) -> DataFrame:
+    """Every document's row of the left singular vectors, with the reason if the business cannot be scored.
+
+    `status` is `no_terms` if cleaning left nothing, `zero_weights` if no term carries weight, `not_captured` if the
+    components miss the document, and otherwise `ok`.
+    """
+    corpus = Site(spark, data_dir).corpus(state)
+    factors = truncated_svd(corpus.features, k)
+    status = (
+        F.when(F.col("doc_len").isNull(), "no_terms")
+        .when(F.col("full_norm") == 0, "zero_weights")
+        .when(F.col("norm") < NOISE, "not_captured")
+        .otherwise("ok")
+    )
+    rows = (
+        factors.left_vectors.join(corpus.lengths, DOCUMENT, "left")
+        .join(corpus.features.select(*DOCUMENT, norm("weights").alias("full_norm")), DOCUMENT)
+        .join(factors.vectors.select(*DOCUMENT, norm("vec").alias("norm")), DOCUMENT)
+    )
+    return as_businesses(rows).select("business_id", status.alias("status"), F.col("vec").alias("factors"))
+
+
 def reduce_embeddings(spark: SparkSession, data_dir: str, *, k: int = 16, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Reduce dense vectors to their `k` strongest directions. Malformed vectors take no part and get nulls."""
     embeddings = read_table(spark, data_dir, "embeddings").withColumnRenamed("vec_id", "doc_id")

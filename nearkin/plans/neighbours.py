@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import is_finite_vector, unit
 from nearkin.models.corpus import EVERYTHING
-from nearkin.operators.clustering import approximate_neighbours
+from nearkin.operators.cells import CellIndex
 from nearkin.operators.documents import businesses_in_state, largest_documents, reviews_of_businesses
 from nearkin.operators.graphs import page_rank
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import as_seeds, close_pairs, nearest
+from nearkin.operators.neighbours import BANDS, PROBES, as_seeds, close_pairs, likely_close_pairs, nearest
 from nearkin.operators.ranking import top_per_group
 from nearkin.operators.scoring import lookup_vector, unit_vectors
 from nearkin.operators.sketches import hash_vectors, narrow_vectors
@@ -42,10 +42,23 @@ def all_business_neighbours(
 
 
 def approx_business_neighbours(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, k: int = COMPONENTS, n: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    k: int = COMPONENTS,
+    n: int = LIST_LENGTH,
+    n_cells: int | None = None,
+    probes: int = PROBES,
 ) -> DataFrame:
-    """Nearly the lists of `all_business_neighbours`, for states too large to compare every business with all."""
-    return _neighbour_lists(approximate_neighbours(Site(spark, data_dir).model(state, k).unit_vectors, n))
+    """Nearly the lists of `all_business_neighbours`, for states too large to compare every business with all.
+
+    The businesses are filed in `n_cells` cells, by default half the square root of their number, and each is
+    compared with those in its `probes` nearest cells. More probes find more of the true neighbours.
+    """
+    vectors = Site(spark, data_dir).model(state, k).unit_vectors
+    index = CellIndex(vectors, n_cells=n_cells)
+    return _neighbour_lists(nearest(as_seeds(vectors), index, n, exclude_self=True, probes=probes))
 
 
 def _neighbour_lists(ranked: DataFrame) -> DataFrame:
@@ -84,6 +97,13 @@ def twin_listings(spark: SparkSession, data_dir: str, *, threshold: float = 0.8)
     return as_businesses(close_pairs(Site(spark, data_dir).corpus().unit_features, threshold))
 
 
+def approx_twin_listings(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, bands: int = BANDS
+) -> DataFrame:
+    """Nearly all `twin_listings`, with their true scores, for very large states. More `bands` miss fewer pairs."""
+    return as_businesses(likely_close_pairs(Site(spark, data_dir).corpus().unit_features, threshold, bands=bands))
+
+
 def approx_term_pairs(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.5, min_df: int = 5, width: int = 2_048
 ) -> DataFrame:

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import logging
-import posixpath
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from nearkin.functions.fields import folder_key
 from nearkin.models.corpus import EVERYTHING, Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon, english_stopwords
 from nearkin.operators.documents import largest_documents
+from nearkin.operators.scoring import rank_against_seed
+from nearkin.operators.svd import truncated_svd
 from nearkin.plans.site import Site, as_businesses
+from nearkin.session import run_concurrently
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, VOCABULARY_SIZE
-from nearkin.sources.json_lines import read_json_lines
-from nearkin.sources.sinks import format_ranking, write_recommendations, write_table
-from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, read_table, spread
+from nearkin.sources.files import lies_in
+from nearkin.sources.json_lines import read_businesses, read_reviews
+from nearkin.sources.sinks import format_ranking, write_recommendations
+from nearkin.sources.tables import read_table, spread
 from nearkin.sources.versions import VersionStore
 from nearkin.sources.word_lists import read_stem_dictionary, read_stopwords
-from nearkin.sources.workspace import materialize, output_folder
+from nearkin.sources.workspace import materialize, output_folder, stored_apart
 
 log = logging.getLogger(__name__)
 
@@ -109,55 +111,45 @@ def recommend_from_files(
     if None in (user_id, state, review_path, business_path, output_path):
         raise ValueError("the user id, state, review path, business path and output path are all required")
     for path in filter(None, (review_path, business_path, stopword_path, stem_path, quarantine_path)):
-        if PurePosixPath(posixpath.abspath(path)).is_relative_to(posixpath.abspath(output_path)):
+        if lies_in(spark, path, output_path):
             raise ValueError(f"{path} lies in the output folder, whose contents would be replaced")
     log.info("recommending in %r for user %r from %s and %s", state, user_id, review_path, business_path)
 
-    def records(kind: str, path: str, fields: tuple[str, ...], needed: list[str]) -> DataFrame:
-        decoded = read_json_lines(spark, path, fields, strict=quarantine_path is None)
-        bad_line = F.when(~F.col("is_good"), F.col("line")).alias("line")
-        decoded = materialize(decoded.select(*needed, "is_good", bad_line))
-        if quarantine_path is not None:
-            write_table(decoded.where(~F.col("is_good")).select("line"), f"{quarantine_path}/{kind}")
-        return decoded.where("is_good").select(*needed)
-
-    reviews = records("reviews", review_path, REVIEW_FIELDS, ["business_id", "text"])
-    businesses = records("businesses", business_path, BUSINESS_FIELDS, ["business_id", "state"])
+    reviews = read_reviews(spark, review_path, quarantine_path=quarantine_path).select("business_id", "text")
+    businesses = read_businesses(spark, business_path, quarantine_path=quarantine_path)
     stopwords = read_stopwords(spark, stopword_path) if stopword_path else None
     stems = read_stem_dictionary(spark, stem_path) if stem_path else None
-    ranked = recommend_similar(reviews, businesses, state, seed_id, stopwords, stems, vocab_size, k, n)
+    ranked = recommend_similar(materialize(reviews), businesses, state, seed_id, stopwords, stems, vocab_size, k, n)
     written = write_recommendations(ranked, output_path, output_format, mode="overwrite")
     print(format_ranking(written, "business_id"))
     return written
 
 
 def similar_businesses_every_state(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    states_per_step: int = 64,
-    k: int = COMPONENTS,
-    n: int = LIST_LENGTH,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = COMPONENTS, n: int = LIST_LENGTH
 ) -> DataFrame:
     """`similar_businesses` for every state, each stored in a folder of its own; a rerun resumes where one stopped.
 
-    A step fits many states in one plan, then publishes their lists together with the record that they are done.
+    The reviews of all unfinished states are weighted in one plan. Each state is then fitted, ranked and published
+    on its own, which also records that it is done. Lists that were made with other parameters are an error.
     """
     site = Site(spark, data_dir)
-    store = VersionStore(spark, output_folder(spark, output, "state-lists"))
-    states = site.businesses.select("state").dropna().distinct()
-
-    def next_states() -> list[str]:
-        done = store.read_all("finished", states.schema)
-        return [row["state"] for row in states.join(done, "state", "left_anti").orderBy("state").take(states_per_step)]
-
-    while pending := next_states():
-        is_pending = F.col("state").isin(pending)
-        corpus = Corpus.of_businesses(site.review_texts, site.businesses.where(is_pending), site.lexicon)
-        lists = as_businesses(rank_corpus(corpus, None, k, n))
-        store.publish({"lists": lists, "finished": states.where(is_pending)}, split_by="state")
-    return store.read_all("lists", StructType.fromDDL(STATE_LISTS))
+    folder = output_folder(spark, output, "state-lists")
+    states = site.businesses.select("state", folder_key("state")).dropna().distinct().collect()
+    stores = {state: VersionStore(spark, f"{folder}/{name}") for state, name in states}
+    finished = {state for state, store in stores.items() if (last := store.latest()) and last.require(k=k, n=n)}
+
+    if pending := sorted(stores.keys() - finished):
+        listings = site.businesses.where(F.col("state").isin(pending))
+        corpus = Corpus.of_businesses(site.review_texts, listings, site.lexicon)
+        features_of, seeds = stored_apart(corpus.features, "corpus"), materialize(choose_seed(corpus))
+
+        def finish(state: str) -> None:
+            ranked = rank_against_seed(truncated_svd(features_of(state), k).vectors, seeds, n)
+            stores[state].publish({"list": as_businesses(ranked)}, {"state": state, "k": k, "n": n})
+
+        run_concurrently(spark, finish, pending)
+    return spark.read.schema(STATE_LISTS).parquet(*(f"{store.latest().path}/list" for store in stores.values()))
 
 
 def similar_documents(

@@ -21,11 +21,12 @@ from nearkin.sources.workspace import materialize
 
 
 class Site:
-    """The stored tables in `data_dir`, and the newer deliveries of raw lines beside them."""
+    """The stored tables in `data_dir`, and beside them the newer `review_lines` and `business_lines` to take in."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, review_lines: str = "review_lines"):
         self.spark = spark
         self.data_dir = data_dir
+        self.review_lines = review_lines
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -61,11 +62,9 @@ class Site:
         return LatentModel.fit(self.corpus(state), k)
 
     def stored_model(self, path: str, state: str, k: int = COMPONENTS) -> LatentModel:
-        """A state's model as stored at `path`, after fitting and publishing it if there is none yet."""
+        """A state's model as stored at `path`, or else newly fitted. One with other parameters is an error."""
         version = VersionStore(self.spark, path).latest() or self.model(state, k).publish(path, state=state)
-        if version.facts.get("state", state) != state:
-            raise ValueError(f"{path} holds a model of state {version.facts['state']!r}, not of {state!r}")
-        return LatentModel.of_version(version, state)
+        return LatentModel.of_version(version.require(state=state, k=k), state)
 
     def requested_seeds(self, state: str) -> DataFrame:
         """(corpus, doc_id) for the businesses asked about in one state, with repeats."""
@@ -74,7 +73,7 @@ class Site:
     @cached_property
     def review_delivery(self) -> DataFrame:
         """Every raw review line with its decoded fields."""
-        return decode_lines(spread(self.table("review_lines")), REVIEW_FIELDS)
+        return decode_lines(spread(self.table(self.review_lines)), REVIEW_FIELDS)
 
     @cached_property
     def business_delivery(self) -> DataFrame:

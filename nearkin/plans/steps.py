@@ -137,13 +137,13 @@ def truncated_svd(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_ST
 def scale_by_diagonal(
     spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, k: int = COMPONENTS
 ) -> DataFrame:
-    """(state, business_id, vec): the left singular vectors' rows times the singular values."""
+    """(state, business_id, vec): every document's row of the left singular vectors times the singular values."""
     factors = svd.truncated_svd(Site(spark, data_dir).corpus(state).features, k)
     return as_businesses(scoring.scale_by_diagonal(factors.left_vectors, factors.spectrum))
 
 
 def l2_normalize(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, k: int = COMPONENTS) -> DataFrame:
-    """(state, business_id, vec): latent vectors of length 1, or null for those without a direction."""
+    """(state, business_id, vec): every document's latent vector at length 1, or null if it has no direction."""
     return as_businesses(_directions_and_seed(spark, data_dir, state, k)[0])
 
 

@@ -10,6 +10,8 @@ DEFAULT_STATE = "QV"
 VOCABULARY_SIZE = 10_000
 COMPONENTS = 200
 LIST_LENGTH = 10
+# Tables that are stored as changes are written out whole after this many versions.
+COMPACT_EVERY = 16
 
 # Vector lengths, scores and relative singular values below this are numerical noise.
 NOISE = 1e-6
@@ -29,11 +31,9 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.key, str(self.default)))
 
 
-# The largest measured table that is broadcast. Larger ones take a salted shuffle join.
+# The largest measured table that is broadcast. Larger ones take a shuffle join.
 BROADCAST_BYTES = Limit("spark.nearkin.broadcastBytes", 64 << 20)
-# The most rows, matrix cells or graph links of one group that go to one task. Larger groups are split.
-GROUP_SIZE = Limit("spark.nearkin.groupSize", 1_000_000)
-# The widest matrix whose Gram matrix, of about 4 * width² bytes, is gathered on the application's machine.
-GRAM_WIDTH = Limit("spark.nearkin.gramWidth", 12_000)
+# How many tasks share a key's rows in a shuffle join that Spark cannot split by itself, as in a stream.
+JOIN_SALTS = Limit("spark.nearkin.joinSalts", 16)
 # The most vector entries on either side of a similarity tile.
 TILE_CELLS = Limit("spark.nearkin.tileCells", 8_000_000)

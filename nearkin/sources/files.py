@@ -13,6 +13,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return files, files.makeQualified(location)
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path, or any file that it matches as a pattern, is a folder or lies in it, however both are written."""
+    files, pattern = locate(spark, path)
+    matches = [pattern, *(found.getPath() for found in files.globStatus(pattern) or [])]
+    start = locate(spark, folder)[1].toString().rstrip("/") + "/"
+    return any(f"{match.toString()}/".startswith(start) for match in matches)
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     files, location = locate(spark, path)

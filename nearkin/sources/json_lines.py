@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.planning import once
+from nearkin.sources.files import lies_in
+from nearkin.sources.sinks import write_table
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, spread
+from nearkin.sources.workspace import materialize
 
 # The closing quote is optional so that a cut-off line is scanned only once; it stays invalid.
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 JSON_LITERAL = r"(true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,\]}])"
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+OUTCOMES = BLANK, MALFORMED, NESTED_FIELD, GOOD = "blank", "malformed", "nested_field", "good"
 
 
 def decode_lines(
@@ -37,20 +41,11 @@ def decode_lines(
     A bad line gets nulls, or fails the job if `strict`. `labels` are further fields that never make a line
     bad and read as null unless they hold a non-empty string.
     """
-    record_type = ", ".join(f"`={name}`: string" for name in (*fields, *labels))
-    tagged = F.regexp_replace("line", f"(?s){JSON_STRING}|{JSON_LITERAL}", '"$2=$1"')
-    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
-    parsed = F.from_json(framed, f"items array<struct<{record_type}, end: boolean>>, error string", PARSER_OPTIONS)
-
-    items = F.col("_parsed.items")
-    record = F.get(items, 0)
-    is_one_object = F.col("_parsed.error").isNull() & record.isNotNull() & F.get(items, 1)["end"].isNotNull()
-    is_good = reduce(and_, (_is_scalar(record[f"={name}"]) for name in fields), is_one_object)
-
-    checked = lines.withColumn("_parsed", once(parsed)).withColumn("is_good", is_good)
+    checked = _parsed(lines, fields, labels).withColumn("is_good", F.col("outcome") == GOOD)
     if strict:
         problem = F.concat_ws(" ", F.lit("bad JSON line:"), "line")
         checked = checked.where(F.assert_true(F.col("is_good"), problem).isNull())
+    record = F.col("_record")
     return checked.select(
         *lines.columns,
         "is_good",
@@ -59,6 +54,30 @@ def decode_lines(
     )
 
 
+def judge_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add each line's `outcome`: `good` as in `decode_lines`, or else `blank`, `malformed` or `nested_field`."""
+    return _parsed(lines, fields).select(*lines.columns, "outcome")
+
+
+def _parsed(lines: DataFrame, fields: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    """Add `_record`, a struct of the tagged values, and the `outcome`."""
+    record_type = ", ".join(f"`={name}`: string" for name in (*fields, *labels))
+    tagged = F.regexp_replace("line", f"(?s){JSON_STRING}|{JSON_LITERAL}", '"$2=$1"')
+    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
+    parsed = F.from_json(framed, f"items array<struct<{record_type}, end: boolean>>, error string", PARSER_OPTIONS)
+
+    items = F.col("_parsed.items")
+    record = F.get(items, 0)
+    is_one_object = F.col("_parsed.error").isNull() & record.isNotNull() & F.get(items, 1)["end"].isNotNull()
+    is_flat = reduce(and_, (_is_scalar(record[f"={name}"]) for name in fields))
+    outcome = (
+        F.when(is_one_object, F.when(is_flat, GOOD).otherwise(NESTED_FIELD))
+        .when(F.col("line").rlike(r"[^ \t]"), MALFORMED)
+        .otherwise(BLANK)
+    )
+    return lines.withColumn("_parsed", once(parsed)).withColumn("outcome", once(outcome)).withColumn("_record", record)
+
+
 def _is_scalar(value: Column) -> Column:
     return value.isNull() | ~(value.startswith("{") | value.startswith("["))
 
@@ -71,16 +90,31 @@ def _label(value: Column) -> Column:
     return F.when(value.startswith("=") & (value != "="), F.substr(value, F.lit(2)))
 
 
-def read_json_lines(spark: SparkSession, path: str, fields: Sequence[str], *, strict: bool = True) -> DataFrame:
-    """Every line of the files at `path`, decoded as by `decode_lines`."""
-    return decode_lines(spread(spark.read.text(path).toDF("line")), fields, strict=strict)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` of the text files at `path`."""
+    return spread(spark.read.text(path).toDF("line"))
+
+
+def read_records(spark: SparkSession, path: str, fields: Sequence[str], quarantine: str | None = None) -> DataFrame:
+    """The records of JSON Lines files as string columns. No line is ever skipped without a trace.
+
+    A bad line fails the job, unless a `quarantine` is given: the bad lines are then stored there as a table.
+    """
+    if quarantine is None:
+        return decode_lines(read_lines(spark, path), fields, strict=True).select(*fields)
+    if lies_in(spark, path, quarantine):
+        raise ValueError(f"{path} lies in the quarantine table, whose contents would be replaced")
+    decoded = decode_lines(read_lines(spark, path), fields)
+    decoded = materialize(decoded.withColumn("line", F.when(~F.col("is_good"), F.col("line"))))
+    write_table(decoded.where("NOT is_good").select("line"), quarantine)
+    return decoded.where("is_good").select(*fields)
 
 
-def read_reviews(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
-    """Reviews from JSON Lines files, as nine string columns. Unless `strict`, bad lines are skipped."""
-    return read_json_lines(spark, path, REVIEW_FIELDS, strict=strict).where("is_good").select(*REVIEW_FIELDS)
+def read_reviews(spark: SparkSession, path: str, *, quarantine_path: str | None = None) -> DataFrame:
+    """Reviews as nine string columns. Bad lines fail the job, or go to the table `reviews` in `quarantine_path`."""
+    return read_records(spark, path, REVIEW_FIELDS, quarantine_path and f"{quarantine_path}/reviews")
 
 
-def read_businesses(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
-    """Businesses from JSON Lines files, as five string columns. Unless `strict`, bad lines are skipped."""
-    return read_json_lines(spark, path, BUSINESS_FIELDS, strict=strict).where("is_good").select(*BUSINESS_FIELDS)
+def read_businesses(spark: SparkSession, path: str, *, quarantine_path: str | None = None) -> DataFrame:
+    """Listings as five string columns. Bad lines fail the job, or go to the table `businesses` in `quarantine_path`."""
+    return read_records(spark, path, BUSINESS_FIELDS, quarantine_path and f"{quarantine_path}/businesses")

@@ -19,6 +19,7 @@ SCHEMAS = {
     "businesses": _strings(BUSINESS_FIELDS),
     "reviewers": _strings(USER_FIELDS),
     "review_lines": "line_id bigint, received_at timestamp, line string",
+    "later_review_lines": "line_id bigint, received_at timestamp, line string",
     "business_lines": "line_id bigint, received_at timestamp, line string",
     "rec_requests": "request_id bigint, requested_at timestamp, user_id string, state string, business_id string",
     "searches": "search_id bigint, searched_at timestamp, user_id string, state string, phrase string",

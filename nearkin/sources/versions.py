@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearkin.session import run_concurrently
+from nearkin.sources.files import locate, read_file, write_file
 from nearkin.sources.sinks import read_stored, write_table
 
 MANIFEST = "manifest.json"
@@ -35,6 +36,13 @@ class Version:
         """Scan one of the tables, or only one value's part of a split one."""
         return read_stored(self.spark, f"{self.path}/{name}", self.schemas[name], only=only)
 
+    def require(self, **parameters: Any) -> Version:
+        """This version, if it was made with the given parameters. Reusing it otherwise would give stale results."""
+        for name, value in parameters.items():
+            if self.facts.get(name, value) != value:
+                raise ValueError(f"{self.path} was made with {name}={self.facts[name]!r}, not {value!r}")
+        return self
+
 
 class VersionStore:
     """The versions in one folder, on any file system that Spark can reach."""
@@ -42,16 +50,14 @@ class VersionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def numbers(self) -> list[int]:
         """The numbers of the complete versions, oldest first."""
-        manifests = self._files.globStatus(self._hadoop_path(f"{self.path}/v*/{MANIFEST}")) or []
-        return sorted(int(manifest.getPath().getParent().getName()[1:]) for manifest in manifests)
+        files, pattern = locate(self.spark, f"{self.path}/v*/{MANIFEST}")
+        return sorted(int(manifest.getPath().getParent().getName()[1:]) for manifest in files.globStatus(pattern) or [])
 
     def latest(self) -> Version | None:
         """The version in use, if there is one."""
@@ -59,11 +65,7 @@ class VersionStore:
         return self.open(numbers[-1]) if numbers else None
 
     def open(self, number: int) -> Version:
-        stream = self._files.open(self._hadoop_path(f"{self.folder(number)}/{MANIFEST}"))
-        try:
-            manifest = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        manifest = json.loads(read_file(self.spark, f"{self.folder(number)}/{MANIFEST}"))
         schemas = {name: StructType.fromJson(schema) for name, schema in manifest["schemas"].items()}
         return Version(self.spark, number, self.folder(number), schemas, manifest["facts"])
 
@@ -95,11 +97,6 @@ class VersionStore:
         return self.open(number)
 
     def _write_manifest(self, folder: str, content: str) -> None:
-        draft = self._hadoop_path(f"{folder}/_{MANIFEST}")
-        stream = self._files.create(draft, True)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._hadoop_path(f"{folder}/{MANIFEST}")):
+        files, draft = locate(self.spark, write_file(self.spark, f"{folder}/_{MANIFEST}", content.encode()))
+        if not files.rename(draft, locate(self.spark, f"{folder}/{MANIFEST}")[1]):
             raise OSError(f"could not publish {folder}")

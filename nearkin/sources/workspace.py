@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearkin.sources.sinks import write_table
+from nearkin.sources.sinks import read_stored, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
@@ -41,3 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, as Parquet: much smaller for many short rows, and Spark learns their true size."""
     return write_table(rows, output_folder(rows.sparkSession, None, "step"))
+
+
+def stored_apart(rows: DataFrame, column: str) -> Callable[[str], DataFrame]:
+    """Materialize rows with a folder for each value of a column. The result scans one value's rows and no others."""
+    folder = output_folder(rows.sparkSession, None, "parts")
+    write_table(rows, folder, split_by=column)
+    return lambda value: read_stored(rows.sparkSession, folder, rows.schema, only=value)

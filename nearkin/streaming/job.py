@@ -7,13 +7,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nearkin.session import SHUFFLE_PARTITIONS
+from nearkin.settings import COMPACT_EVERY
 from nearkin.sources.versions import VersionStore
 
 Fold = Callable[[DataFrame], DataFrame]
 
 BATCHES = 3
-COMPACT_EVERY = 16
 
 
 class StreamTables:
@@ -66,26 +65,17 @@ class StreamJob:
         self.handle = handle
         self.tables = StreamTables(VersionStore(stream.sparkSession, f"{folder}/tables"), folds or {})
 
-    def start(self, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+    def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the saved progress, with a Spark trigger such as `processingTime="1 minute"`.
 
-        `partitions` overrides the session's number of shuffle partitions for this stream. Spark fixes that number
-        at the first start and, unlike in batch jobs, never merges small partitions of a stream with state.
+        A stream with state keeps the number of shuffle partitions that the session had at its first start.
         """
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
-        config = self.stream.sparkSession.conf
-        configured = config.get(SHUFFLE_PARTITIONS)
-        config.set(SHUFFLE_PARTITIONS, partitions or configured)
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._write).start()
-        finally:
-            config.set(SHUFFLE_PARTITIONS, configured)
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._write).start()
 
     def catch_up(self) -> StreamTables:
-        """Process everything that has arrived so far, with at most one partition per core, then stop."""
-        spark = self.stream.sparkSession
-        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        self.start(partitions, availableNow=True).awaitTermination()
+        """Process everything that has arrived so far, then stop."""
+        self.start(availableNow=True).awaitTermination()
         return self.tables
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

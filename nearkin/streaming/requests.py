@@ -21,7 +21,7 @@ SESSION_GAP_SECONDS = 30 * 60
 QUESTIONS_PER_BUNDLE = 1_000
 
 
-def answer_unseen(requests: DataFrame, vectors: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def answer_unseen(requests: DataFrame, model: LatentModel, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """(request_id, rank, doc_id, score): the best matches for each request that its user has not reviewed.
 
     A user's questions travel in bundles that share one copy of the user's history, so an active user's questions
@@ -37,10 +37,10 @@ def answer_unseen(requests: DataFrame, vectors: DataFrame, history: DataFrame, n
         numbered = lookup_join(rows, askers, ["asker"]).withColumn("bundle", bundle)
         return numbered.withColumn("seed_id", F.concat_ws("/", "bundle", "asker"))
 
-    seeds = bundled(lookup_join(questions, vectors, DOCUMENT), F.pmod(F.xxhash64("doc_id"), "n_bundles"))
+    seeds = bundled(lookup_join(questions, model.unit_vectors, DOCUMENT), F.pmod(F.xxhash64("doc_id"), "n_bundles"))
     seen = bundled(history.withColumn("asker", asker), F.explode(F.sequence(F.lit(0), F.col("n_bundles") - 1)))
     question = ["asker", "asked_id"]
-    found = nearest(seeds.withColumnRenamed("doc_id", "asked_id"), vectors, n + 1, excluded=seen, variants=question)
+    found = nearest(seeds.withColumnRenamed("doc_id", "asked_id"), model.index, n + 1, excluded=seen, variants=question)
     lists = materialize(top_similar(found.where("doc_id != asked_id"), n, ["corpus", *question]))
     answers = lookup_join(requests.withColumnRenamed("doc_id", "asked_id"), lists, ["corpus", *question])
     return answers.select("request_id", "rank", "doc_id", "score")
@@ -53,7 +53,7 @@ def serve_requests(
     history = review_history(as_documents(reviews), model.unit_vectors)
 
     def handle(batch: DataFrame, _: StreamTables) -> dict[str, DataFrame]:
-        return {"answers": as_businesses(answer_unseen(materialize(batch), model.unit_vectors, history, n))}
+        return {"answers": as_businesses(answer_unseen(materialize(batch), model, history, n))}
 
     return StreamJob(as_documents(requests).dropDuplicates(["request_id"]), folder, handle)
 
@@ -84,7 +84,7 @@ def suggest_per_session(
     A batch cuts its users' recent requests into sessions again, so a late request can extend a session or join
     two, and scores only the sessions that it falls into.
     """
-    vectors = model.unit_vectors
+    vectors, index = model.unit_vectors, model.index
 
     def handle(batch: DataFrame, tables: StreamTables) -> dict[str, DataFrame]:
         arrived = materialize(batch)
@@ -92,7 +92,7 @@ def suggest_per_session(
         touched = materialize(sessions_touching(session_slots(known, gap_seconds), arrived))
         asked = known.select(*SLOT, *DOCUMENT).distinct().join(touched, SLOT)
         asked = materialize(asked.select(F.col("first_request_id").alias("seed_id"), *DOCUMENT).distinct())
-        best = nearest(blend(asked, vectors), vectors, 1, excluded=asked)
+        best = nearest(blend(asked, vectors), index, 1, excluded=asked)
         best = best.select("seed_id", "doc_id", "score").toDF("first_request_id", "business_id", "score")
         sessions = touched.where("slot = first_slot").drop("slot").join(best, "first_request_id", "left")
         return {"requests": arrived, "sessions": sessions}

@@ -1,4 +1,8 @@
-"""Jobs on the stream of raw review lines: (line_id, received_at, line)."""
+"""Jobs on the stream of raw review lines: (line_id, received_at, line).
+
+Lines are tokenized where they are read, before any join by business. Their rows keep the `line_id` through those
+joins, so that where one is salted, the lines of a much reviewed business spread over several tasks.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from nearkin.operators.joins import Lookup
 from nearkin.operators.merging import rejected_lines
 from nearkin.operators.ranking import top_by
 from nearkin.operators.scoring import l2_normalize
-from nearkin.operators.weighting import DOCUMENT, TERM, inverse_document_frequency, restrict_to_vocabulary
+from nearkin.operators.weighting import TERM, inverse_document_frequency, restrict_to_vocabulary
 from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, NOISE
 from nearkin.sources.json_lines import decode_lines
@@ -24,6 +28,7 @@ from nearkin.sources.tables import REVIEW_FIELDS
 from nearkin.sources.workspace import materialize, output_folder
 from nearkin.streaming.job import BATCHES, StreamJob, StreamTables, replay
 
+LINE = ["line_id", "doc_id", "text"]
 LATE_AFTER_DAYS = 7
 WINDOW_DAYS = 7
 OFF_TOPIC_BELOW = 0.05
@@ -60,8 +65,9 @@ def count_documents(lines: DataFrame, corpus: Corpus, folder: str) -> StreamJob:
 
     The corpus lends its word lists and its assignment of businesses to states; its own texts play no part.
     """
-    texts = corpus.per_corpus(_good_reviews(lines).select("doc_id", "text"))
-    seen = preprocess_reviews(texts, corpus.lexicon).unionByName(texts.select(*DOCUMENT), allowMissingColumns=True)
+    traced = trace_cleaning(_good_reviews(lines).select(*LINE), corpus.lexicon)
+    mentioned = F.concat(F.array_compact(F.array("term")), F.array_repeat(F.lit(None), opens_text().cast("int")))
+    seen = corpus.per_corpus(traced.select("line_id", "doc_id", F.explode(mentioned).alias("term"))).drop("line_id")
     return _keep_counts(seen.dropDuplicates().groupBy(*TERM).agg(F.count("*").alias("df")), TERM, folder)
 
 
@@ -80,8 +86,8 @@ def watch_coverage(lines: DataFrame, corpus: Corpus, folder: str) -> StreamJob:
     """Maintain `counts`: per corpus and day, the lines, late lines, terms, and terms in the stored vocabulary."""
     day = utc_day("received_at")
     is_late = F.datediff(day, calendar_day()) > LATE_AFTER_DAYS
-    texts = _good_reviews(lines).select("doc_id", "text", day.alias("received_day"), is_late.alias("is_late"))
-    traced = restrict_to_vocabulary(trace_cleaning(corpus.per_corpus(texts), corpus.lexicon), corpus.vocabulary, "left")
+    texts = _good_reviews(lines).select(*LINE, day.alias("received_day"), is_late.alias("is_late"))
+    traced = restrict_to_vocabulary(corpus.per_corpus(trace_cleaning(texts, corpus.lexicon)), corpus.vocabulary, "left")
     keys = ["corpus", "received_day"]
     counts = traced.groupBy(*keys).agg(
         F.count_if(opens_text()).alias("n_lines"),
@@ -104,8 +110,8 @@ def stream_vocabulary_coverage(
 
 def count_daily_terms(lines: DataFrame, corpus: Corpus, folder: str) -> StreamJob:
     """Maintain `counts`: (corpus, day, term, tf) for vocabulary terms. Days take a seventh of the state of weeks."""
-    texts = corpus.per_corpus(_good_reviews(lines).select("doc_id", "text", utc_day("received_at").alias("day")))
-    terms = restrict_to_vocabulary(preprocess_reviews(texts, corpus.lexicon), corpus.vocabulary)
+    texts = _good_reviews(lines).select(*LINE, utc_day("received_at").alias("day"))
+    terms = restrict_to_vocabulary(corpus.per_corpus(preprocess_reviews(texts, corpus.lexicon)), corpus.vocabulary)
     keys = [*TERM, "day"]
     return _keep_counts(terms.groupBy(*keys).agg(F.count("*").alias("tf")), keys, folder)
 
@@ -146,7 +152,7 @@ def score_review_fit(
         scored = as_businesses(scored).withColumn("score", denoised(F.col("score")))
         return {"scores": scored.withColumn("off_topic", F.coalesce(F.col("score") < threshold, F.lit(False)))}
 
-    return StreamJob(known.join(_good_reviews(lines).select("line_id", "doc_id", "text"), "left_semi"), folder, handle)
+    return StreamJob(known.join(_good_reviews(lines).select(*LINE), "left_semi"), folder, handle)
 
 
 def stream_review_fit(

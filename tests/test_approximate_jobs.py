@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 
 from nearkin import LatentModel
-from nearkin.plans import documents, latent, neighbours, vocabulary
-from nearkin.settings import GROUP_SIZE
-from tests.brute_force import NOISE, Model, tables_of
+from nearkin.plans import documents, latent, neighbours, personal, vocabulary
+from tests.brute_force import NOISE, Model, tables_of, unit
 from tests.compare import site_rows
 
 
@@ -27,8 +26,34 @@ def test_approx_business_neighbours(spark, small_site):
     assert np.mean([score >= last_score[key] - NOISE for key, _, _, score in found]) >= 0.93
 
 
-def test_approx_latent_model(spark, small_site, set_limit, tmp_path):
-    set_limit(GROUP_SIZE, 20_000)
+def test_approx_user_recommendations(spark, small_site):
+    tables = tables_of(small_site)
+    model, reviewed, found = tables.model("QV", 200), tables.reviewed_by_user(), defaultdict(list)
+    for user, *entry in sorted(personal.approx_user_recommendations(spark, small_site).collect()):
+        found[user].append(entry)
+
+    as_good = []
+    for user, likes in tables.reviewed_by_user({"4", "5"}).items():
+        exact, entries = model.best(model.blend(likes), without=reviewed[user]), found.pop(user, [])
+        assert [entry[0] for entry in entries] == [entry[0] for entry in exact]
+        assert len({key for _, key, _ in entries} - reviewed[user]) == len(exact)
+        assert all(abs(unit(model.blend(likes)) @ model.units[key] - score) < 1e-5 for _, key, score in entries)
+        as_good += [score >= exact[-1][2] - NOISE for _, _, score in entries]
+    assert not found and np.mean(as_good) >= 0.93
+
+
+def test_approx_twin_listings(spark, small_site):
+    tables, exact = tables_of(small_site), {}
+    for state in tables.states():
+        space = tables.model(state, 0).plain()
+        cosines = np.triu(space.matrix @ space.matrix.T, 1) if space.keys else np.zeros((0, 0))
+        exact |= {(state, space.keys[i], space.keys[j]): cosines[i, j] for i, j in zip(*np.nonzero(cosines >= 0.8))}
+    found = neighbours.approx_twin_listings(spark, small_site).collect()
+    assert all(exact[row[:3]] == pytest.approx(row["score"]) for row in found)
+    assert len(found) == len({row[:3] for row in found}) >= 0.95 * len(exact) > 0
+
+
+def test_approx_latent_model(spark, small_site, tmp_path):
     tables = tables_of(small_site)
     exact = Model(tables.documents(set().union(*map(tables.listed, tables.states()))), 200)
     found = latent.approx_latent_model(spark, small_site, output=str(tmp_path)).orderBy("component").collect()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from nearkin.kernels.eigen import leading_eigenpairs
 from nearkin.kernels.matching import Bans, best_matches, close_matches
 from nearkin.kernels.sparse import SparseRows, row_products, times_dense
 from tests.brute_force import ranked, sparse_matrix
@@ -36,7 +35,8 @@ def test_best_matches_with_many_ties_and_bans(read):
     for seed, scores in enumerate((seeds @ docs.T).tolist()):
         allowed = (entry for entry in enumerate(scores) if (seed // 3, entry[0]) not in banned)
         expected |= {(seed, doc) for _, doc, score in ranked(allowed, 7) if read is np.asarray or score > 0}
-    who, what, scores = joined(best_matches(read(seeds), read(docs), 7, bans))
+    visits = [(np.arange(600), cell) for cell in np.split(chance.permutation(2_500), [3, 2_000])]
+    who, what, scores = joined(best_matches(read(seeds), read(docs), visits, 7, bans))
     assert set(zip(who, what)) == expected
     assert np.allclose(scores, (seeds[who] * docs[what]).sum(axis=1))
 
@@ -48,23 +48,3 @@ def test_prefix_filtering_loses_no_pair(threshold):
     cosines = matrix @ matrix.T
     assert set(zip(who, what)) == set(zip(*np.nonzero(cosines >= threshold)))
     assert np.allclose(scores, cosines[who, what])
-
-
-SPECTRA = {
-    "flat": np.linspace(1, 2, 600),
-    "steep": 0.5 ** np.arange(600),
-    "low rank": np.r_[np.linspace(1, 2, 10), np.zeros(590)],
-    "more copies than a block holds": np.r_[np.full(25, 5.0), np.linspace(0, 1, 575)],
-    "all equal": np.ones(600),
-    "zero": np.zeros(600),
-}
-
-
-@pytest.mark.parametrize("name", SPECTRA)
-def test_leading_eigenpairs(name):
-    rotation = np.linalg.qr(np.random.default_rng(2).standard_normal((600, 600)))[0]
-    matrix = rotation * SPECTRA[name] @ rotation.T
-    values, vectors = leading_eigenpairs(lambda trial: matrix @ trial, 600, 30, 8, 1e-9)
-    assert np.allclose(values, np.sort(SPECTRA[name])[::-1][:30], rtol=0, atol=1e-12)
-    assert np.allclose(vectors.T @ vectors, np.eye(30), rtol=0, atol=1e-12)
-    assert np.allclose(matrix @ vectors, vectors * values, rtol=0, atol=1e-8)

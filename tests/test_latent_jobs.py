@@ -10,7 +10,7 @@ import pytest
 
 from nearkin import LatentModel
 from nearkin.plans import evaluation, latent, neighbours, personal, recommend, search, serving, steps
-from nearkin.settings import BROADCAST_BYTES, GROUP_SIZE, TILE_CELLS
+from nearkin.settings import BROADCAST_BYTES, TILE_CELLS
 from nearkin.sources.versions import VersionStore
 from nearkin.streaming import requests, reviews
 from tests.brute_force import NOISE, Model, Space, clean, decompose, ranked, tables_of, unit
@@ -32,9 +32,7 @@ def test_similar_businesses(spark, site, tables, k):
     assert_rows(recommend.similar_businesses(spark, site, k=k), seed_list(tables, "QV", k), CLOSE)
 
 
-@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 10_000], ids=["in one task", "across tasks"])
-def test_similar_businesses_with_a_cut_vocabulary_and_200_components(spark, small_site, set_limit, group_size):
-    set_limit(GROUP_SIZE, group_size)
+def test_similar_businesses_with_a_cut_vocabulary_and_200_components(spark, small_site):
     assert_rows(recommend.similar_businesses(spark, small_site), seed_list(tables_of(small_site), "QV", 200), CLOSE)
 
 
@@ -105,9 +103,7 @@ def test_related_terms(spark, site, model, k):
     assert len({(term, other) for term, _, other, _ in found if term != other}) == len(found)
 
 
-@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 2_000], ids=["in one task", "across tasks"])
-def test_reduce_embeddings(spark, site, tables, set_limit, group_size):
-    set_limit(GROUP_SIZE, group_size)
+def test_reduce_embeddings(spark, site, tables):
     rows = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in tables.rows("embeddings")}
     usable = {key: vector for key, vector in rows.items() if len(vector) == 64 and np.isfinite(vector).all()}
     _, factors = decompose(np.array(list(usable.values())), 16, list(range(64)))
@@ -281,7 +277,9 @@ def test_stream_answer_requests(spark, site, tables, model, k, tmp_path, stop_be
     assert_rows(requests.stream_answer_requests(spark, site, k=k, output=str(tmp_path)), expected, CLOSE)
 
 
-def test_stream_review_fit(spark, site, tables, model, k):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0], ids=["default limits", "no broadcast"])
+def test_stream_review_fit(spark, site, tables, model, k, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     expected = []
     for row in site_rows(site, "SELECT line_id, business_id, text FROM decoded_reviews"):
         if row["business_id"] in model.units:
@@ -312,16 +310,35 @@ def test_factorization_steps(spark, site, model, k):
     spectrum = zip(model.singular_values, model.energy_shares)
     assert_rows(steps.truncated_svd(spark, site, k=k), [("QV", i, *entry) for i, entry in enumerate(spectrum, 1)])
     scaled = {row["business_id"]: row["vec"] for row in steps.scale_by_diagonal(spark, site, k=k).collect()}
-    found = np.array([scaled.get(key, np.zeros(len(model.singular_values))) for key in model.ids])
+    found = np.array([scaled[key] for key in model.ids])
     assert np.allclose(found @ found.T, model.vectors @ model.vectors.T)
 
 
 def test_vector_steps(spark, site, tables, model, k):
-    assert {row["business_id"] for row in steps.l2_normalize(spark, site, k=k).dropna().collect()} == set(model.keys)
+    directions = {row["business_id"]: row["vec"] for row in steps.l2_normalize(spark, site, k=k).collect()}
+    units = np.array([directions.pop(key) for key in model.keys])
+    assert np.allclose(units @ units.T, model.matrix @ model.matrix.T, rtol=0, atol=CLOSE)
+    assert directions == dict.fromkeys(set(model.ids) - set(model.keys))
     seeds = tables.requested("QV") & set(model.keys)
     assert_rows(steps.lookup_vector(spark, site, k=k).select("seed_id"), [(seed,) for seed in seeds])
 
 
+def test_every_document_gets_a_score_or_a_null(spark, site, tables, model, k):
+    seed = tables.most_reviewed(tables.listed("QV"))
+    scores = {key: score for _, key, score in model.like(seed, len(model.ids))}
+    assert_rows(steps.score_against(spark, site, k=k), [("QV", seed, key, scores.get(key)) for key in model.ids], CLOSE)
+
+
+def test_left_singular_vectors(spark, site, tables, model, k):
+    keys, statuses, factors = zip(*sorted(latent.left_singular_vectors(spark, site, k=k).collect()))
+    documents, left = tables.documents(tables.listed("QV")), model.vectors / model.singular_values
+    assert list(keys) == model.ids and np.allclose(np.abs(factors), np.abs(left), rtol=0, atol=CLOSE)
+    assert np.allclose(np.transpose(factors) @ factors, np.eye(left.shape[1]))
+    for key, status, weights in zip(keys, statuses, model.weights):
+        faults = {"no_terms": not documents[key], "zero_weights": not weights.any(), "not_captured": key not in model.units}
+        assert status == next(filter(faults.get, faults), "ok")
+
+
 def test_the_steps_add_up_to_the_main_job(spark, site, tables):
     expected = seed_list(tables, "QV", 200)
     assert_rows(steps.write_recommendations(spark, site).select("rank", "business_id", "score"), expected, CLOSE)

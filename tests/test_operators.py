@@ -10,21 +10,45 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearkin import close_pairs, nearest
-from nearkin.operators.clustering import approximate_neighbours
 from nearkin.operators.documents import group_reviews
 from nearkin.operators.graphs import connected_groups, page_rank
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds
 from nearkin.operators.ranking import running_offsets, top_per_group
+from nearkin.operators.scoring import drop_undefined_scores, l2_normalize, scale_by_diagonal, score_against
 from nearkin.operators.search import best_for_keywords
-from nearkin.operators.sketches import widespread_terms
-from nearkin.operators.svd import truncated_svd
+from nearkin.operators.sketches import frequent_terms
+from nearkin.operators.svd import leading_directions, truncated_svd
 from nearkin.operators.weighting import scatter_weights
-from nearkin.settings import BROADCAST_BYTES, GRAM_WIDTH, GROUP_SIZE, TILE_CELLS
+from nearkin.settings import BROADCAST_BYTES, TILE_CELLS
 from nearkin.sources.workspace import materialize
 from tests.brute_force import Space, ranked, sparse_matrix
 from tests.compare import assert_rows
 
+SPECTRA = {
+    "flat": np.linspace(1, 2, 600),
+    "almost level": np.linspace(0.999, 1, 600),
+    "steep": 0.5 ** np.arange(600),
+    "low rank": np.r_[np.linspace(1, 2, 10), np.zeros(590)],
+    "more copies than a block holds": np.r_[np.full(100, 5.0), np.linspace(0, 1, 500)],
+    "all equal": np.ones(600),
+    "zero": np.zeros(600),
+}
+
+
+def without_broadcasts(spark, is_adaptive):
+    session = spark.newSession()
+    settings = {
+        BROADCAST_BYTES.key: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": is_adaptive,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100b",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 def sparse_vectors(spark, **matrices):
     rows = [
@@ -42,20 +66,17 @@ def dense_vectors(spark, space):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, set_limit, how):
-    set_limit(BROADCAST_BYTES, 0)
-    set_limit(GROUP_SIZE, 10)
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    spark = without_broadcasts(spark, is_adaptive=False)
     keys = ["hot"] * 200 + [None] * 50 + ["hot and unknown"] * 50 + ["cold", "unknown"]
     rows = materialize(spark.createDataFrame([(key, i // 100) for i, key in enumerate(keys)], "key string, x int"))
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, y int")
     assert_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
-def test_a_salted_join_spreads_identical_rows(spark):
-    session = spark.newSession()
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    for key, value in {**settings, BROADCAST_BYTES.key: 0, GROUP_SIZE.key: 100}.items():
-        session.conf.set(key, value)
+@pytest.mark.parametrize("is_adaptive", [True, False], ids=["split by Spark", "salted"])
+def test_a_shuffle_join_spreads_identical_rows(spark, is_adaptive):
+    session = without_broadcasts(spark, is_adaptive)
     copies = materialize(session.range(0, 6_400, 1, 64).select(F.lit(0).cast("bigint").alias("id")))
     per_task = lookup_join(copies, session.range(5), ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 6_400 and max(row["count"] for row in per_task) < 2_400
@@ -92,35 +113,66 @@ def test_copies_of_a_review_can_span_pieces(spark):
     assert_rows(pieces, expected)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [
-        pytest.param({}, id="in tasks"),
-        pytest.param({GROUP_SIZE: 1_000}, id="one pass"),
-        pytest.param({GROUP_SIZE: 80}, id="one pass in two shards"),
-        pytest.param({GROUP_SIZE: 1}, id="one pass in many shards"),
-        pytest.param({GROUP_SIZE: 1_000, GRAM_WIDTH: 0}, id="many passes"),
-        pytest.param({GROUP_SIZE: 8, GRAM_WIDTH: 0}, id="many passes added up on executors"),
-    ],
-)
-def test_every_way_to_factorize_gives_the_dense_answer(spark, set_limit, limits):
-    for limit, value in limits.items():
-        set_limit(limit, value)
+@pytest.mark.parametrize("name", SPECTRA)
+def test_the_iteration_converges_on_any_spectrum(name):
+    rotation = np.linalg.qr(np.random.default_rng(2).standard_normal((600, 600)))[0]
+    matrix = rotation * SPECTRA[name] @ rotation.T
+    values, vectors = leading_directions(lambda block: matrix @ block, (600, 600), 30)
+    assert np.allclose(values, np.sort(SPECTRA[name])[::-1][:30], rtol=0, atol=1e-12)
+    assert np.allclose(vectors.T @ vectors, np.eye(30), rtol=0, atol=1e-12)
+    assert np.allclose(matrix @ vectors, vectors * values, rtol=0, atol=1e-8)
+
+
+def test_all_three_factors_equal_the_dense_ones(spark):
     matrices = {"wide": sparse_matrix(500, 1_500), "narrow": np.tile(sparse_matrix(3, 9, 1), (200, 1))}
+    matrices["wide"][7] = 0.0
     factors = truncated_svd(sparse_vectors(spark, blank=np.zeros((20, 4)), **matrices), k=10)
-    spectrum, vectors = sorted(factors.spectrum.collect()), sorted(factors.vectors.collect())
-    assert {row["corpus"] for row in spectrum + vectors} == set(matrices)
+    spectrum, *tables = (sorted(table.collect()) for table in factors)
+    assert {row["corpus"] for row in spectrum} == set(matrices)
+    assert [row["vec"] for row in tables[1] if row["corpus"] == "blank"] == [[]] * 20
     for corpus, matrix in matrices.items():
-        left, values, _ = np.linalg.svd(matrix, full_matrices=False)
+        left, values, right = np.linalg.svd(matrix, full_matrices=False)
         rank = min(10, np.linalg.matrix_rank(matrix))
-        expected = left[:, :rank] * values[:rank]
-        found = np.array([row["vec"] for row in vectors if row["corpus"] == corpus])
+        signs = np.sign(right[np.arange(rank), np.abs(right[:rank]).argmax(axis=1)])
+        v, us, u = (np.array([row["vec"] for row in rows if row["corpus"] == corpus]) for rows in tables)
         assert np.allclose([row["singular_value"] for row in spectrum if row["corpus"] == corpus], values[:rank])
-        assert np.allclose(found @ found.T, expected @ expected.T)
+        assert np.allclose(v, right[:rank, : len(v)].T * signs) and np.allclose(u, left[:, :rank] * signs)
+        assert np.allclose(us, u * values[:rank]) and np.allclose(u.T @ u, np.eye(rank))
+
+
+def test_an_approximate_fit_takes_exactly_its_passes():
+    matrix, blocks = sparse_matrix(500, 1_500), []
+
+    def multiply(block):
+        blocks.append(block)
+        return matrix.T @ (matrix @ block)
+
+    values, _ = leading_directions(multiply, matrix.shape, 40, passes=4)
+    assert len(blocks) == 4
+    assert np.allclose(np.sqrt(values), np.linalg.svd(matrix, compute_uv=False)[:40], rtol=0.05)
+
 
+def test_vector_steps_worked_out_by_hand(spark):
+    entries = {"seed": [1.5, 4.0], "opposite": [-2.0, -3.0], "across": [-2.0, 3.0], "zero": [0.0, 0.0]}
+    entries |= {"nan": [1.0, float("nan")], "missing": None}
+    schema = "corpus string, doc_id string, vec array<double>"
+    rows = spark.createDataFrame([("c", *entry) for entry in entries.items()], schema)
+    spectrum = spark.createDataFrame([("c", 2, 1.0), ("c", 1, 2.0)], "corpus string, component int, singular_value double")
 
-def test_several_large_corpora_are_factorized_apart(spark, set_limit):
-    set_limit(GROUP_SIZE, 50)
+    scaled = scale_by_diagonal(rows, spectrum)
+    comparable = scaled.where("doc_id != 'nan'").drop("corpus")
+    expected = [("seed", [3.0, 4.0]), ("opposite", [-4.0, -3.0]), ("across", [-4.0, 3.0])]
+    assert_rows(comparable, [*expected, ("zero", [0.0, 0.0]), ("missing", None)])
+    expected = [("seed", [0.6, 0.8]), ("opposite", [-0.8, -0.6]), ("across", [-0.8, 0.6])]
+    assert_rows(l2_normalize(comparable), [*expected, ("zero", None), ("missing", None)])
+
+    scores = score_against(scaled, as_seeds(scaled.where("doc_id = 'seed'"))).select("doc_id", "score")
+    found = dict(scores.collect())
+    assert found.keys() == entries.keys() and found["zero"] is found["missing"] is None and np.isnan(found["nan"])
+    assert_rows(drop_undefined_scores(scores), [("seed", 1.0), ("opposite", -0.96), ("across", 0.0)])
+
+
+def test_several_corpora_are_factorized_apart(spark):
     matrices = {name: sparse_matrix(60, 12, seed) for seed, name in enumerate(["QV", "qv", ""])}
     expected = [
         (name, component, value)
@@ -153,11 +205,53 @@ def test_close_pairs_lists_each_pair_once_over_many_tiles(spark, set_limit):
     assert_rows(close_pairs(sparse_vectors(spark, c=matrix), 0.8), expected)
 
 
+def clustered(size):
+    """Unit rows in √size / 2 clusters, each with columns of its own beside the first, which all share."""
+    chance, n_clusters = np.random.default_rng(size), int(size**0.5) // 2
+    own = np.arange(3 * n_clusters) // 3 == (np.arange(size) % n_clusters)[:, None]
+    matrix = np.hstack([np.full((size, 1), 0.5), own * chance.uniform(0.5, 1.5, own.shape)])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_exact_lists_on_clustered_data_take_far_fewer_comparisons_than_all_pairs(spark):
+    compared = {size: spark.sparkContext.accumulator(0) for size in (256, 4_096)}
+    for size, counter in compared.items():
+        space = Space(enumerate(clustered(size)))
+        vectors = dense_vectors(spark, space)
+        found = nearest(as_seeds(vectors), vectors, 3, exclude_self=True, compared=counter)
+        assert_rows(found.select("seed_id", "rank", "doc_id", "score"), space.neighbours(3))
+    assert compared[4_096].value < 16**1.65 * compared[256].value and compared[4_096].value < 4_096**2 / 10
+
+
+def test_close_pairs_on_clustered_data_take_far_fewer_comparisons_than_all_pairs(spark, set_limit):
+    set_limit(TILE_CELLS, 2_500)
+    compared = {size: spark.sparkContext.accumulator(0) for size in (100, 1_600)}
+    for size, counter in compared.items():
+        matrix = clustered(size)
+        cosines = np.triu(matrix @ matrix.T, 1)
+        expected = [("c", i, j, cosines[i, j]) for i, j in zip(*np.nonzero(cosines >= 0.93))]
+        assert_rows(close_pairs(sparse_vectors(spark, c=matrix), 0.93, compared=counter), expected)
+    assert compared[1_600].value < 16**1.65 * compared[100].value and compared[1_600].value < 1_600**2 / 10
+
+
+def test_approximate_lists_take_fewer_comparisons_than_exact_ones_where_no_bound_helps(spark):
+    chance = np.random.default_rng(0)
+    matrix = np.repeat(chance.standard_normal((30, 40)), 120, axis=0) + chance.standard_normal((3_600, 40))
+    vectors = dense_vectors(spark, Space(enumerate(matrix)))
+    counters = {probes: spark.sparkContext.accumulator(0) for probes in (None, 3)}
+    exact, approximate = (
+        set(nearest(as_seeds(vectors), vectors, probes=probes, compared=counter).select("seed_id", "doc_id").collect())
+        for probes, counter in counters.items()
+    )
+    assert len(exact & approximate) > 0.95 * len(exact) and counters[3].value < counters[None].value / 4
+
+
 def test_approximate_lists_are_complete_even_for_seeds_in_small_cells(spark):
     chance = np.random.default_rng(0)
     centres = np.repeat(np.eye(8)[:3], [200, 200, 3], axis=0) - 0.3
     space = Space(enumerate(centres + chance.normal(0, 0.01, centres.shape)))
-    found = approximate_neighbours(dense_vectors(spark, space), 150, recall=0.1).select("seed_id", "rank")
+    vectors = dense_vectors(spark, space)
+    found = nearest(as_seeds(vectors), vectors, 150, exclude_self=True, probes=1).select("seed_id", "rank")
     assert_rows(found, [(key, rank) for key in space.keys for rank in range(1, 151)])
 
 
@@ -176,20 +270,18 @@ def test_keyword_pruning_keeps_every_winner(spark):
     assert_rows(found.select("query", "rank", "doc_id", "score", "n_matched"), expected)
 
 
-def test_summaries_forget_rare_terms_but_bound_the_loss(spark):
+def test_summaries_forget_rare_terms_but_no_frequent_one(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     terms = [f"t{column}" for column in np.nonzero(sparse_matrix(1_000, 5_000))[1]]
-    counts = session.createDataFrame([("c", term) for term in terms], "corpus string, term string").coalesce(2)
-    sizes = session.createDataFrame([("c", 1_000)], "corpus string, n_docs bigint")
-    found = Counter({row["term"]: row["df"] for row in widespread_terms(counts, sizes, 50, 0.05).collect()})
-    assert 50 <= len(found) < len(set(terms)) / 4
-    assert all(0 <= df - found[term] <= 50 for term, df in Counter(terms).items())
+    occurrences = session.createDataFrame([("c", term) for term in terms], "corpus string, term string").coalesce(2)
+    capacities = session.createDataFrame([("c", 200)], "corpus string, capacity bigint")
+    found = {row["term"] for row in frequent_terms(occurrences, capacities).collect()}
+    assert len(found) == 200 < len(set(terms)) / 8
+    assert found > {term for term, count in Counter(terms).items() if count > 2 * len(terms) / 200} != set()
 
 
-@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 40], ids=["in one task", "contracted first"])
-def test_connected_groups_follow_long_chains(spark, set_limit, group_size):
-    set_limit(GROUP_SIZE, group_size)
+def test_connected_groups_follow_long_chains(spark):
     order = random.Random(0).sample(range(300), 300)
     chains = [("big", order[:250]), ("big", order[250:299]), ("big", order[299:]), ("small", [order[0], order[299]])]
     nodes = [(place, node) for place, chain in chains for node in chain]
@@ -200,9 +292,7 @@ def test_connected_groups_follow_long_chains(spark, set_limit, group_size):
     assert_rows(found, [(place, node, min(chain), len(chain)) for place, chain in chains for node in chain])
 
 
-@pytest.mark.parametrize("group_size", [GROUP_SIZE.default, 100], ids=["one block", "several blocks"])
-def test_page_rank_converges(spark, set_limit, group_size):
-    set_limit(GROUP_SIZE, group_size)
+def test_page_rank_converges(spark):
     weights = sparse_matrix(50, 50)
     weights[-5:] = 0.0
     moves = np.array([row / row.sum() if row.any() else np.full(50, 1 / 50) for row in weights])

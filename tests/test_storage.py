@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import shutil
+from hashlib import sha256
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from nearkin import LatentModel, write_recommendations
-from nearkin.plans import documents, ingest, ingest_sql, latent, recommend
+from nearkin.plans import documents, ingest, ingest_sql, latent, recommend, serving
+from nearkin.plans.site import Site
 from nearkin.plans.site_sql import terms_of
+from nearkin.sources.increments import REMOVED, IncrementalStore
 from nearkin.sources.sinks import read_stored, replace_part, write_table
 from nearkin.sources.versions import VersionStore
 from nearkin.sources.workspace import output_folder, shared_folder
+from tests.awkward_site import NOON
+from tests.brute_force import Model
 from tests.compare import assert_matches_sql, assert_rows, site_rows
 
 
@@ -49,11 +57,23 @@ def test_recommendations_are_replaced_only_on_request(spark, tmp_path, format):
     assert_rows(write_recommendations(ranked.where("rank = 1"), path, format, "overwrite"), rows[:1])
 
 
-def test_results_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(spark):
+def test_results_go_to_the_checkpoint_folder_or_else_the_warehouse(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert [shared_folder(cluster)] == chosen == ["hdfs:///warehouse/nearkin-checkpoints"]
+
+
+def test_a_table_of_changes_reads_as_the_whole_before_and_after_compaction(spark, tmp_path):
+    tables, expected = IncrementalStore(VersionStore(spark, str(tmp_path)), {"t": ["key"]}, compact_every=3), {1: "a"}
+    tables.publish({"t": spark.createDataFrame(expected.items(), "key int, value string")})
+    for changes in [{2: "b", 3: "c"}, {1: None, 2: "B"}, {1: "again", 3: None}, {2: None, 9: None}]:
+        rows = spark.createDataFrame(changes.items(), "key int, value string")
+        version = tables.publish({"t": rows.withColumn(REMOVED, rows["value"].isNull())})
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert_rows(tables.read(version, "t"), expected.items())
+    assert version.facts["last_whole"] == 4 and version.table("t").count() == 2
 
 
 def test_bad_lines_are_quarantined_unchanged_or_fail_a_strict_ingest(spark, site, tmp_path):
@@ -68,19 +88,24 @@ def test_bad_lines_are_quarantined_unchanged_or_fail_a_strict_ingest(spark, site
 
 
 @pytest.mark.parametrize(
-    ("upsert", "sql"),
-    [(ingest.upsert_reviews, ingest_sql.UPSERT_REVIEWS), (ingest.upsert_businesses, ingest_sql.UPSERT_BUSINESSES)],
+    ("name", "upsert", "sql"),
+    [
+        ("reviews", ingest.upsert_reviews, ingest_sql.UPSERT_REVIEWS),
+        ("businesses", ingest.upsert_businesses, ingest_sql.UPSERT_BUSINESSES),
+    ],
     ids=["reviews", "businesses"],
 )
-def test_a_stopped_merge_can_be_rerun_and_repeated(spark, site, tmp_path, stop_before_publishing, upsert, sql):
+def test_a_stopped_merge_can_be_rerun_and_repeated(spark, site, tmp_path, stop_before_publishing, name, upsert, sql):
     store = VersionStore(spark, str(tmp_path))
     with stop_before_publishing(store.folder(2)):
         upsert(spark, site, output=store.path)
-    assert store.numbers() == [1] and not store.latest().table("records").isEmpty()
+    assert store.numbers() == [1] and not store.latest().table(name).isEmpty()
 
     merged = upsert(spark, site, output=store.path)
     assert_matches_sql(merged, site, sql)
+    assert store.latest().table(name).count() == merged.where("change NOT IN ('kept', 'absent')").count()
     again = upsert(spark, site, output=store.path)
+    assert store.latest().table(name).isEmpty()
     assert_rows(again.where("change IN ('kept', 'absent')").drop("change"), merged.drop("change").collect())
 
 
@@ -89,7 +114,8 @@ def test_updated_term_counts_equal_a_recount_however_often_a_delivery_is_applied
     assert ingest.incremental_term_counts(spark, site, output=str(tmp_path)).isEmpty()
     terms = terms_of("merged_reviews")
     recount = f"SELECT business_id, term, count(*) FROM {terms} WHERE business_id IS NOT NULL GROUP BY ALL"
-    stored = VersionStore(spark, str(tmp_path)).latest().table("counts")
+    tables = ingest.merged_tables(spark, str(tmp_path), "counts")
+    stored = tables.read(tables.store.latest(), "counts")
     assert_rows(stored, [row.values() for row in site_rows(site, recount)])
 
 
@@ -100,20 +126,54 @@ def test_a_stopped_fit_is_not_a_model(spark, site, k, tmp_path, stop_before_publ
         LatentModel.load(spark, str(tmp_path))
 
 
-def test_a_resumed_run_redoes_only_unfinished_states(spark, site, tables, k, tmp_path, stop_before_publishing):
-    options = {"k": k, "output": str(tmp_path)}
-    with stop_before_publishing(f"{tmp_path}/v000002"):
-        recommend.similar_businesses_every_state(spark, site, states_per_step=6, **options)
-    finished = set(tmp_path.glob("v000001/**/*.parquet"))
+def test_a_model_with_other_parameters_is_not_reused(spark, site, tmp_path):
+    VersionStore(spark, str(tmp_path)).publish({}, {"state": "QV", "k": 5})
+    with pytest.raises(ValueError, match="k=5, not 6"):
+        Site(spark, site).stored_model(str(tmp_path), "QV", k=6)
+
+
+def test_a_resumed_run_redoes_only_unfinished_states(spark, site, tables, tmp_path, stop_before_publishing):
+    with stop_before_publishing(f"{tmp_path}/ZK_x{sha256(b'ZK').hexdigest()[:24]}/v000001"):
+        recommend.similar_businesses_every_state(spark, site, output=str(tmp_path))
+    finished = {file for manifest in tmp_path.rglob("manifest.json") for file in manifest.parent.rglob("*")}
+    assert len(list(tmp_path.rglob("manifest.json"))) == len(tables.states()) - 1
 
-    found = recommend.similar_businesses_every_state(spark, site, **options)
     expected = [
         (state, rank, seed, business, score)
         for state in tables.states()
         for seed in [tables.most_reviewed(tables.listed(state))]
-        for rank, business, score in tables.model(state, k).like(seed)
+        for rank, business, score in tables.model(state, 200).like(seed)
     ]
-    assert_rows(found, expected, 1e-7)
-    assert finished == set(tmp_path.glob("v000001/**/*.parquet"))
-    record = VersionStore(spark, str(tmp_path)).read_all("finished", found.select("state").schema)
-    assert_rows(record, [(state,) for state in tables.states()])
+    assert_rows(recommend.similar_businesses_every_state(spark, site, output=str(tmp_path)), expected, 1e-7)
+    assert finished <= set(tmp_path.rglob("*"))
+    recorded = [json.loads(manifest.read_text())["facts"]["state"] for manifest in tmp_path.rglob("manifest.json")]
+    assert sorted(recorded) == sorted(tables.states())
+    with pytest.raises(ValueError, match="n=10, not 3"):
+        recommend.similar_businesses_every_state(spark, site, output=str(tmp_path), n=3)
+
+
+def test_a_second_refresh_keeps_the_first_delivery_and_a_repeated_one_changes_nothing(spark, site, tables, k, tmp_path):
+    folder, seed = shutil.copytree(site, tmp_path / "site"), tables.most_reviewed(tables.listed("QV"))
+    # A second delivery, made up for the test.
+    review = {"review_id": "second-delivery", "business_id": seed, "text": "sushi pasta " * 200}
+    lines = [{"line_id": 1, "received_at": NOON, "line": json.dumps(review)}]
+    first = pq.read_table(folder / "review_lines.parquet")
+    pq.write_table(first.from_pylist(lines, first.schema), folder / "more_lines.parquet")
+
+    def refresh(delivery):
+        options = {"k": k, "output": f"{tmp_path}/releases", "review_lines": delivery}
+        return serving.refresh_recommendations(spark, str(folder), **options).collect()
+
+    once, twice = refresh("review_lines"), refresh("more_lines")
+    assert_rows([row[:3] for row in twice if row["old_rank"]], [(row[0], *row[3:]) for row in once if row["new_rank"]])
+    members = {row["business_id"] for row in site_rows(site, "SELECT * FROM merged_businesses WHERE state = 'QV'")}
+    reviews = [*site_rows(site, "SELECT * FROM merged_reviews"), review]
+    expected = [(key, rank, score) for rank, key, score in Model(tables.documents(members, reviews=reviews), k).like(seed)]
+    assert_rows([(row[0], *row[3:]) for row in twice if row["new_rank"]], expected, 1e-7)
+
+    assert_rows(refresh("review_lines"), once, 0.0)
+    assert_rows(refresh("more_lines"), twice, 0.0)
+    releases = ingest.merged_tables(spark, f"{tmp_path}/releases", "reviews")
+    assert releases.store.numbers() == [1, 2, 3]
+    stored = releases.read(releases.store.latest(), "reviews").select("review_id")
+    assert_rows(stored, [(row["review_id"],) for row in reviews])

@@ -6,12 +6,15 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearkin import Corpus, LatentModel
 from nearkin.sources.tables import SCHEMAS
+from nearkin.streaming.job import StreamJob
 from nearkin.streaming.requests import suggest_per_session
 from nearkin.streaming.reviews import count_documents, keep_current_reviews
 from tests.compare import assert_rows
+from tests.test_operators import without_broadcasts
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -76,6 +79,19 @@ def test_a_batch_that_was_published_just_before_a_stop_is_not_counted_twice(spar
     assert_rows(job.catch_up().read("counts"), [("QV", None, 2), ("QV", "pizza", 1), ("QV", "pasta", 1)])
 
 
+def test_the_lines_of_a_hot_business_spread_over_the_configured_tasks_when_nothing_is_broadcast(spark, tmp_path):
+    session = without_broadcasts(spark, is_adaptive=False)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    lines = Inbox(session, tmp_path / "inbox", "review_lines")
+    lines.receive(*((number, 0, "hot") for number in range(800)))
+    members = session.createDataFrame([("QV", "hot", "")], "corpus string, doc_id string, text string")
+    joined = Corpus(members, members).per_corpus(lines.stream.select("line_id", F.col("line").alias("doc_id")))
+    loads = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    job = StreamJob(loads, f"{tmp_path}/job", lambda batch, _: {"loads": batch})
+    found = dict(job.catch_up().read("loads").collect())
+    assert sum(found.values()) == 800 and max(found.values()) < 200 and max(found) >= 20
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     texts = [("pizza", "pizza"), ("sushi", "sushi"), ("both", "pizza sushi"), ("pizzeria", "pizza"), ("bar", "sushi")]
     documents = spark.createDataFrame([("QV", *row) for row in texts], "corpus string, doc_id string, text string")
