@@ -24,7 +24,7 @@ from nearkin.llm.workers import PerWorker, map_texts, slices
 from nearkin.sources.workspace import materialize_as_table
 
 UNDETERMINED = "und"
-LONGEST_NGRAM = 3
+LONGEST_NGRAM = 4
 FEATURE_BITS = 17
 N_FEATURES = 1 << FEATURE_BITS
 # Two large odd numbers: one chains an n-gram's characters, the other spreads the result over the features.
@@ -43,10 +43,10 @@ class Training:
 
     examples_per_language: int = 3_000
     epochs: int = 3
-    learning_rate: float = 2.0
-    smoothing: float = 0.1
-    l1: float = 0.005
-    l2: float = 0.005
+    learning_rate: float = 0.3
+    smoothing: float = 0.05
+    l1: float = 0.02
+    l2: float = 0.5
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The regularised leader, given each weight's adjusted sum of gradients and the sum of their squares."""
