@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from nearkin.llm.workers import Memo, PerWorker, map_texts, read_vocabulary
 
 # The characters with Unicode's White_Space property. No pre-token continues into white space from anything else.
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
