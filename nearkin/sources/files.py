@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,12 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     return any(f"{match.toString()}/".startswith(start) for match in matches)
 
 
+def file_size(spark: SparkSession, address: str) -> int:
+    """The number of bytes of a file, given by its URI."""
+    files, location = locate(spark, unquote(address))
+    return files.getFileStatus(location).getLen()
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     files, location = locate(spark, path)

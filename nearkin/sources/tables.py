@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.sources.files import file_size
+
+# By default, Spark does not cut files into pieces of fewer bytes than this.
+SMALLEST_SPLIT = 4 << 20
 # The fields of the site's records. All are kept as text, exactly as delivered.
 REVIEW_FIELDS = ("review_id", "user_id", "business_id", "stars", "date", "text", "useful", "funny", "cool")
 BUSINESS_FIELDS = ("business_id", "stars", "city", "state", "review_count")
@@ -35,6 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Give every core a share of a scan whose files are too few and small for that. Any other is left as it is."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SMALLEST_SPLIT
+    return scan.repartition(cores) if is_narrow else scan
