@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: st
 
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows no language.
     A tie goes to the first language in order. Only the text is read, and every row is judged on its own, so repeats
-    stay; columns with the added names are replaced.
+    stay and an empty table stays empty. Columns with the added names are replaced.
     """
     models = model.on_workers(docs)
     result_type = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})

@@ -45,8 +45,9 @@ def assign_copies(
     source then ends within half a document of its target.
 
     Null is a source like any other. A source's weights add up, and without a positive sum it is left out. A document
-    without words gets just the whole copies that it is due. Rows with the same id, source and text, null or not,
-    count separately but share one draw. Columns with the added names are replaced.
+    without words or without a text gets just the whole copies that it is due, and a long one is never split. Rows
+    with the same id, source and text, null or not, count separately but are drawn as one document. An empty table
+    stays empty, and columns with the added names are replaced.
     """
     if volume < 0 or max_copies <= 0:
         raise ValueError("the volume must not be negative, and max_copies must be positive")

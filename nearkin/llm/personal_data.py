@@ -83,8 +83,9 @@ def find_personal_data(
     Positions count code points from 0, and ends are exclusive. Matches of one format do not overlap, but those of
     different formats may. What the patterns discover has the kind `identifier` and overlaps nothing.
 
-    A null or empty text has no spans. Ids may be null or repeated; they only keep copies of a text apart in the
-    shuffle, and copies lend a pattern no further support. A column named `spans` is replaced.
+    A null or empty text has no spans, and a long one is searched whole. Ids may be null or repeated; they only keep
+    copies of a text apart in the shuffle. Copies get the same spans and lend a pattern no further support. An empty
+    table stays empty, and a column named `spans` is replaced.
     """
     key = digest(id_column, text_column)
     mentions = materialize_as_table(_mentions(docs.select(key, text_column).toDF("key", "text")))

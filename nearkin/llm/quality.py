@@ -34,9 +34,10 @@ def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Their sort order must keep equal keys together."""
 
     def with_an_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def recurs(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, recurs)
 
     return let(F.sort_array(items), with_an_equal_neighbour)
 
@@ -97,8 +98,9 @@ RULES = (
     share_above("many_symbols", "n_symbols", "n_words", 10),
     share_above("repeated_lines", "n_dup_lines", "n_lines", 50),
     share_above("shouting", "n_capitals", "word_chars", 40),
-    Rule("few_letters", lambda measure: 2 * measure("n_letters") < measure("word_chars")),
-    Rule("odd_word_length", lambda measure: ~measure("word_chars").between(2 * measure("n_words"), 20 * measure("n_words"))),
+    share_above("few_letters", "word_chars", "n_letters", 200),
+    share_above("short_words", "n_words", "word_chars", 50),
+    share_above("long_words", "word_chars", "n_words", 2_000),
 )
 
 
@@ -129,7 +131,8 @@ def apply_rules(
     rules would reject a document, the one that is named depends on the measured order.
 
     A null text is judged as an empty one, and a rule that gives null does not reject. A long text costs n log n.
-    Every row is judged on its own, so repeats stay; columns with the added names are replaced.
+    Every row is judged on its own, so repeats stay and an empty table stays empty. Columns with the added names
+    are replaced.
     """
     cascade = [estimate.rule for estimate in order_rules(docs, rules, text_column=text_column, sample_size=sample_size)]
     text = or_empty(text_column)
@@ -157,7 +160,8 @@ def order_rules(
 
     Rules that tie, such as those that reject nothing, go cheapest first. With no documents the order stays as given.
     """
-    sample = docs.select(or_empty(text_column).alias("text")).sample(min(1.0, sample_size / (docs.count() or 1)), seed=0)
+    share = min(1.0, sample_size / (docs.count() or 1))
+    sample = docs.select(or_empty(text_column).alias("text")).sample(share, seed=0)
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
     def time_rules(doc: Column) -> Column:

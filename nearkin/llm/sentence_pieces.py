@@ -49,7 +49,8 @@ def encode_texts(
     them. `round_trip` also adds `decoded`, as `decode_ids` would, without a second pass.
 
     A null or empty text gets the markers alone, and no text is cut short. Every row is encoded on its own, so
-    repeats and nulls in other columns stay as they are; columns with the added names are replaced.
+    repeats and nulls in other columns stay as they are, and an empty table stays empty. Columns with the added
+    names are replaced.
     """
     encoders = PerWorker(docs.sparkSession, PieceEncoder, read_vocabulary(docs.sparkSession, model_path))
 

@@ -45,8 +45,8 @@ def assign_shards(
     """Add `shard` and `slot`, the place within the shard. Both count from 0, and shards differ by at most one row.
 
     The order is decided by the seed and the ids and texts, null or not. Rows that agree in both are scattered
-    independently, by their place in the input. With fewer rows than shards, some shards are empty. A text that is
-    larger than a bucket stays whole. Columns named `shard` or `slot` are replaced.
+    independently, by their place in the input. With fewer rows than shards, or none, some or all shards are empty.
+    A text that is larger than a bucket stays whole. Columns named `shard` or `slot` are replaced.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("the number of shards and the size of a bucket must be positive")

@@ -48,9 +48,10 @@ def simhash_groups(
 ) -> DataFrame:
     """(id, fingerprint, component_id) for every row: the smallest id that a chain of close fingerprints reaches.
 
-    Texts without words, null ones too, have fingerprint 0 and link like any other. Repeated rows each get their
-    result. A row with a null id links as usual; `component_id` is null only if its whole group has no id.
-    Other columns are ignored, and an empty table gives no rows.
+    Every shingle of a text counts, however long it is, and a tied bit is 0. Texts without words, null ones too, have
+    fingerprint 0 and link like any other. Repeated rows each get their result. A row with a null id links as usual;
+    `component_id` is null only if its whole group has no id. Other columns are ignored, and an empty table gives
+    no rows.
     """
     members, keepers = _grouped(docs, id_column, text_column, shingle_words, max_distance)
     components = keepers.select("node", F.col("least.id").alias("component_id"))

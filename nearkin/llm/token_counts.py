@@ -24,8 +24,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "te
     """Add `n_tokens`, the number of ids that the tokenizer in a `tokenizers` JSON file gives for the whole text.
 
     Nothing is added, padded or cut off, and the string of a special token counts as that one token. A null or empty
-    text has 0 tokens. Every row is counted on its own, so repeats and nulls in other columns stay as they are; a
-    column named `n_tokens` is replaced.
+    text has 0 tokens. Every row is counted on its own, so repeats and nulls in other columns stay as they are, and
+    an empty table stays empty. A column named `n_tokens` is replaced.
     """
     definition = read_vocabulary(docs.sparkSession, tokenizer_path).decode()
     tokenizer = Tokenizer.from_str(definition)

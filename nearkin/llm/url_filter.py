@@ -83,7 +83,8 @@ def filter_urls(pages: DataFrame, index: UrlIndex, *, url_column: str = "url", d
     rules, the one with the longer host wins.
 
     A URL that is null or has no `://` gets an empty host and path, and no rule. A long URL costs no more probes
-    than a short one. Every row is judged on its own, so repeats stay; columns with the added names are replaced.
+    than a short one. Every row is judged on its own, so repeats stay and an empty table stays empty. Columns with
+    the added names are replaced.
     """
 
     @F.arrow_udf("host string, path string, rule string, verdict string")

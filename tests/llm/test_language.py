@@ -53,7 +53,8 @@ def test_the_end_of_a_long_text_counts(fitted):
 
 def test_scores_match_the_share_of_right_answers_when_labels_are_noisy(spark):
     chance = random.Random(0)
-    noisy = [(text, lang if chance.random() < 0.6 else chance.choice(LANGUAGES)) for text, lang in labelled(range(4_000))]
+    rows = labelled(range(4_000))
+    noisy = [(text, lang if chance.random() < 0.6 else chance.choice(LANGUAGES)) for text, lang in rows]
     model = fit_language_model(spark.createDataFrame(noisy[:3_000], SCHEMA))
     guesses, scores = zip(*(model.predict(text) for text, _ in noisy[3_000:]))
     accuracy = np.mean([guess == lang for guess, (_, lang) in zip(guesses, noisy[3_000:])])

@@ -31,7 +31,8 @@ def test_each_rule_rejects_its_kind_of_junk_and_clean_prose_stays(spark):
         "repeated_lines": prose(4) + "\nmenu" * 12,
         "shouting": prose(5).upper(),
         "few_letters": " ".join(str(number**3) for number in range(100, 200)),
-        "odd_word_length": prose(6, 600).replace(" ", ""),
+        "short_words": " ".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=80)),
+        "long_words": prose(6, 600).replace(" ", ""),
     }
     assert junk.keys() == {rule.name for rule in RULES}
     texts = [*junk.values(), None, prose(7, 50), prose(8, language="cc")]

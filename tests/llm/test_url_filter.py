@@ -52,7 +52,8 @@ def test_many_rules_in_several_segments(spark):
     def address():
         return ".".join(chance.choices("abc", k=chance.randint(2, 5))), "/" + "".join(chance.choices("xé/", k=3))
 
-    rules = {(host, path[: chance.randint(2, 4)]): chance.choice("AB") for host, path in (address() for _ in range(400))}
+    listed = [address() for _ in range(400)]
+    rules = {(host, path[: chance.randint(2, 4)]): chance.choice("AB") for host, path in listed}
     urls, expected = [address() for _ in range(1_000)], []
     for host, path in urls:
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
