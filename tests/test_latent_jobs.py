@@ -335,8 +335,8 @@ def test_left_singular_vectors(spark, site, tables, model, k):
     assert list(keys) == model.ids and np.allclose(np.abs(factors), np.abs(left), rtol=0, atol=CLOSE)
     assert np.allclose(np.transpose(factors) @ factors, np.eye(left.shape[1]))
     for key, status, weights in zip(keys, statuses, model.weights):
-        faults = {"no_terms": not documents[key], "zero_weights": not weights.any(), "not_captured": key not in model.units}
-        assert status == next(filter(faults.get, faults), "ok")
+        needs = {"no_terms": documents[key], "zero_weights": weights.any(), "not_captured": key in model.units}
+        assert status == next((fault for fault, is_met in needs.items() if not is_met), "ok")
 
 
 def test_the_steps_add_up_to_the_main_job(spark, site, tables):

@@ -157,7 +157,7 @@ def test_vector_steps_worked_out_by_hand(spark):
     entries |= {"nan": [1.0, float("nan")], "missing": None}
     schema = "corpus string, doc_id string, vec array<double>"
     rows = spark.createDataFrame([("c", *entry) for entry in entries.items()], schema)
-    spectrum = spark.createDataFrame([("c", 2, 1.0), ("c", 1, 2.0)], "corpus string, component int, singular_value double")
+    spectrum = spark.createDataFrame([("c", 2, 1.0), ("c", 1, 2.0)], ["corpus", "component", "singular_value"])
 
     scaled = scale_by_diagonal(rows, spectrum)
     comparable = scaled.where("doc_id != 'nan'").drop("corpus")

@@ -168,7 +168,8 @@ def test_a_second_refresh_keeps_the_first_delivery_and_a_repeated_one_changes_no
     assert_rows([row[:3] for row in twice if row["old_rank"]], [(row[0], *row[3:]) for row in once if row["new_rank"]])
     members = {row["business_id"] for row in site_rows(site, "SELECT * FROM merged_businesses WHERE state = 'QV'")}
     reviews = [*site_rows(site, "SELECT * FROM merged_reviews"), review]
-    expected = [(key, rank, score) for rank, key, score in Model(tables.documents(members, reviews=reviews), k).like(seed)]
+    refitted = Model(tables.documents(members, reviews=reviews), k)
+    expected = [(key, rank, score) for rank, key, score in refitted.like(seed)]
     assert_rows([(row[0], *row[3:]) for row in twice if row["new_rank"]], expected, 1e-7)
 
     assert_rows(refresh("review_lines"), once, 0.0)
