@@ -17,7 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder or, where none is set, a folder in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    folder = folder or f"{spark.conf.get(WAREHOUSE_SETTING)}/nearkin-checkpoints"
+    if not folder:
+        folder = f"{spark.conf.get(WAREHOUSE_SETTING)}/nearkin-checkpoints"
+        if folder.startswith("file:") and not context.master.startswith("local"):
+            raise RuntimeError(f"the warehouse is local; set {CHECKPOINT_SETTING} to a folder that all executors reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import os
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nearkin import build_session
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, Limit
@@ -82,6 +84,25 @@ def model(tables: Tables, k: int) -> Model:
     return tables.model(DEFAULT_STATE, k)
 
 
+@pytest.fixture
+def all_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], str]:
+    """The physical plan of a result, after those of everything that the test has stored or fetched on the way."""
+    frames, seen, one_at_a_time = type(spark.range(0)), io.StringIO(), threading.Lock()
+
+    def explain(rows: DataFrame) -> DataFrame:
+        with one_at_a_time, redirect_stdout(seen):
+            rows.explain("formatted")
+        return rows
+
+    def explained(action: Callable) -> Callable:
+        return lambda rows, *arguments: action(explain(rows), *arguments)
+
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frames, name, explained(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(explained(frames.write.fget)))
+    return explained(lambda _: seen.getvalue())
+
+
 @pytest.fixture
 def stop_before_publishing() -> Callable[[str], AbstractContextManager[None]]:
     """Expect a job to be cut off after it has written the tables of a version's folder, but not the manifest."""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from nearkin.plans import documents, markets, recommend, steps, vocabulary
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(all_plans, capsys):
+    """A result's own plan, once no step of its job is found to pair all rows or to call Python row by row."""
+
     def explain(rows):
+        assert not re.findall("CartesianProduct|NestedLoop|EvalPython", all_plans(rows))
         rows.explain("formatted")
-        plan = capsys.readouterr().out
-        assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "EvalPython" not in plan
-        return plan
+        return capsys.readouterr().out
 
     return explain
 
@@ -42,3 +45,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, site, plan_of, job):
 def test_numbering_works_range_by_range(spark, site, plan_of, job):
     plan = plan_of(job(spark, site))
     assert "_range" in plan and "SinglePartition" not in plan
+
+
+def test_the_main_job_never_hands_a_group_to_one_python_task(spark, site, all_plans):
+    plans = all_plans(recommend.similar_businesses(spark, site))
+    assert "MapInArrow" in plans and "GroupsIn" not in plans

@@ -57,12 +57,15 @@ def test_recommendations_are_replaced_only_on_request(spark, tmp_path, format):
     assert_rows(write_recommendations(ranked.where("rank = 1"), path, format, "overwrite"), rows[:1])
 
 
-def test_results_go_to_the_checkpoint_folder_or_else_the_warehouse(spark):
+def test_results_go_to_the_checkpoint_folder_or_the_warehouse_and_never_to_a_local_one_on_a_cluster(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     chosen = []
-    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
     assert [shared_folder(cluster)] == chosen == ["hdfs:///warehouse/nearkin-checkpoints"]
+    cluster.conf["spark.sql.warehouse.dir"] = "file:/home/spark-warehouse"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
 
 
 def test_a_table_of_changes_reads_as_the_whole_before_and_after_compaction(spark, tmp_path):
