@@ -20,7 +20,9 @@ from nearkin.kernels.sparse import SparseRows, times_dense
 Multiply = Callable[[np.ndarray], np.ndarray]
 
 # The fewest matrix cells that are worth a task while cores are idle, and the most that one task adds up.
-MIN_TASK_CELLS, MAX_TASK_CELLS = 100_000, 32_000_000
+MIN_TASK_CELLS, MAX_TASK_CELLS = 50_000, 32_000_000
+# Beyond this, the tasks' sums are added up on the executors before they are gathered.
+GATHERED_BYTES = 48 << 20
 BANDS = "band int, entries binary"
 
 
@@ -28,7 +30,7 @@ BANDS = "band int, entries binary"
 def gram_products(features: DataFrame, width: int, cells: int) -> Iterator[Multiply]:
     """A function that multiplies in one pass over the cached rows (doc_id, term_ids, weights) of A.
 
-    Each task's sum is cut into bands of columns, and each band is totalled by another task.
+    Each task's sum is cut into bands of columns, so that several tasks can share the work of totalling them.
     """
     context = features.sparkSession.sparkContext
     tasks = max(2, min(cells // MIN_TASK_CELLS, context.defaultParallelism), math.ceil(cells / MAX_TASK_CELLS))
@@ -49,10 +51,11 @@ def gram_products(features: DataFrame, width: int, cells: int) -> Iterator[Multi
         def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(band for batch in batches for rows in batch["slice"] for band in enumerate(share_of(rows)))
 
-        partial = slices.mapInArrow(add_shares, BANDS).repartitionById(n_bands, "band")
-        totals = partial.mapInArrow(lambda batches: _summed(_unpacked(batches)), BANDS).toArrow()
+        sums = slices.mapInArrow(add_shares, BANDS)
+        if tasks * block.nbytes > GATHERED_BYTES:
+            sums = sums.repartitionById(n_bands, "band").mapInArrow(lambda batches: _summed(_unpacked(batches)), BANDS)
+        bands = _totals(_unpacked(sums.toArrow().to_batches()))
         shared.destroy()
-        bands = dict(_unpacked(totals.to_batches()))
         return np.concatenate([bands[band] for band in range(n_bands)]).reshape(block.shape)
 
     slices = features.repartition(tasks, "doc_id").mapInArrow(prepare, "slice binary").persist()
@@ -62,11 +65,15 @@ def gram_products(features: DataFrame, width: int, cells: int) -> Iterator[Multi
         slices.unpersist()
 
 
-def _summed(bands: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _totals(bands: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for band, entries in bands:
         totals[band] = totals[band] + entries if band in totals else entries
-    for band, entries in totals.items():
+    return totals
+
+
+def _summed(bands: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for band, entries in _totals(bands).items():
         yield pa.record_batch({"band": np.int32([band]), "entries": [entries.tobytes()]})
 
 

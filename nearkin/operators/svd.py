@@ -4,26 +4,31 @@ Every matrix A, whatever its size, is factorized by randomized subspace iteratio
 2011): the cluster multiplies a block of random directions with AᵀA, pass after pass, and the block turns towards
 the leading right singular vectors. The rows of A never leave the executors. Only the block is gathered, whose size
 is fixed by the vocabulary and the number of components: 32 MB for 10,000 terms and 200 components.
+
+A matrix and its transpose converge to the same factors, so an exact fit takes whichever gives the smaller block.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import threading
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import norm
-from nearkin.kernels.dense import to_lists
+from nearkin.kernels.dense import to_lists, to_matrix
 from nearkin.kernels.sparse import SparseRows, times_dense
 from nearkin.operators.gram import Multiply, gram_products
+from nearkin.operators.weighting import gather_weights, scatter_weights
 from nearkin.session import run_concurrently
 from nearkin.settings import COMPONENTS, NOISE
 from nearkin.sources.workspace import materialize, stored_apart
@@ -35,6 +40,10 @@ SPARE_DIRECTIONS = 32
 # After so many passes, the spectrum is too flat for the block, which is then doubled.
 PATIENCE = 40
 GOLDEN_ANGLE = math.pi * (math.sqrt(5) - 1) / 2
+# Whitening that stretches no unit column more than this costs at most a few digits.
+MAX_STRETCH = 30
+# NumPy uses every core for each call, so fits that run side by side take turns at it.
+DENSE_ALGEBRA = threading.Lock()
 
 
 class Factors(NamedTuple):
@@ -93,9 +102,7 @@ def _factorize(features: DataFrame, shape: Row, k: int, passes: int | None) -> F
     spark, width = features.sparkSession, shape["width"] or 0
     singular_values, directions = np.zeros(0), np.zeros((width, 0))
     if shape["energy"] > 0:
-        with gram_products(features, width, shape["cells"]) as multiply:
-            found = leading_directions(multiply, (shape["height"], width), k, passes)
-        singular_values, directions = _significant(*found)
+        singular_values, directions = _right_vectors(features, shape, k, passes)
 
     shared, corpus = spark.sparkContext.broadcast(directions), F.lit(shape["corpus"]).alias("corpus")
     term_id = F.col("id").cast("int")
@@ -109,44 +116,66 @@ def _factorize(features: DataFrame, shape: Row, k: int, passes: int | None) -> F
     )
 
 
+def _right_vectors(features: DataFrame, shape: Row, k: int, passes: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values above the noise, and V with the largest entry of each column positive."""
+
+    def iterate(rows: DataFrame, height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        with gram_products(rows, width, shape["cells"]) as multiply:
+            squares, directions = leading_directions(multiply, (height, width), k, passes)
+        kept = squares > NOISE**2 * squares[0]
+        return np.sqrt(squares[kept]), np.ascontiguousarray(directions[:, kept])
+
+    if passes or shape["height"] >= shape["width"]:
+        values, right = iterate(features, shape["height"], shape["width"])
+    else:
+        columns = materialize(_transposed(features))
+        values, left = iterate(columns, shape["width"], shape["height"])
+        found = project(columns, features.sparkSession.sparkContext.broadcast(left), 1 / values).toArrow()
+        right = np.zeros((shape["width"], len(values)))
+        right[np.asarray(found["doc_id"])] = to_matrix(found["vec"])
+    peaks = np.abs(right).round(12).argmax(axis=0)
+    return values, right * np.sign(right[peaks, np.arange(len(values))])
+
+
+def _transposed(features: DataFrame) -> DataFrame:
+    """The columns as rows of (doc_id, term_ids, weights), for a matrix with fewer rows than its bounded width."""
+    place = F.row_number().over(Window.partitionBy("corpus").orderBy("doc_id")) - 1
+    placed = scatter_weights(features.join(F.broadcast(features.select("doc_id", place.alias("place"))), "doc_id"))
+    return gather_weights(placed.select("term_id", "place", "weight").toDF("doc_id", "term_id", "weight"), ["doc_id"])
+
+
 def leading_directions(
     multiply: Multiply, shape: tuple[int, int], k: int, passes: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `k` largest squared singular values of a matrix of that shape, and its right singular vectors as columns."""
     random, width = np.random.default_rng(0), shape[1]
-    basis = _orthonormal(random.standard_normal((width, min(k + max(k, SPARE_DIRECTIONS), *shape))))
+    with DENSE_ALGEBRA:
+        basis = _orthonormal(random.standard_normal((width, min(k + max(k, SPARE_DIRECTIONS), *shape))))
     for number in itertools.count(1):
         image = multiply(basis)
-        squares, rotation = np.linalg.eigh(-basis.T @ image)
-        squares, basis, image = -squares, basis @ rotation, image @ rotation
-        residuals = np.linalg.norm(image[:, :k] - basis[:, :k] * squares[:k], axis=0)
-        if number == passes or (not passes and np.all(residuals <= TOLERANCE * squares[:k] + PRECISION * squares[0])):
-            return squares[:k], basis[:, :k]
-        # Shifts that are spread over the unwanted values as Chebyshev's nodes are cut the passes to a third.
-        unwanted = max(0.0, min(squares[-1], 0.9 * squares[:k][-1]))
-        image -= (unwanted * math.sin((number - 1) * GOLDEN_ANGLE) ** 2) * basis
-        if not passes and number % PATIENCE == 0:
-            image = np.hstack([image, random.standard_normal(image.shape)])[:, :width]
-        basis = _orthonormal(image)
+        with DENSE_ALGEBRA:
+            squares, rotation = np.linalg.eigh(-(basis.T @ image))
+            squares, basis, image = -squares, basis @ rotation, image @ rotation
+            residuals = np.linalg.norm(image[:, :k] - basis[:, :k] * squares[:k], axis=0)
+            has_converged = np.all(residuals <= TOLERANCE * squares[:k] + PRECISION * squares[0])
+            if number == passes or (has_converged and not passes):
+                return squares[:k], basis[:, :k]
+            # Shifts that are spread over the unwanted values like Chebyshev's nodes save about half the passes.
+            unwanted = max(0.0, min(squares[-1], 0.9 * squares[:k][-1]))
+            image -= (unwanted * math.sin((number - 1) * GOLDEN_ANGLE) ** 2) * basis
+            if not passes and number % PATIENCE == 0:
+                image = np.hstack([image, random.standard_normal(image.shape)])[:, :width]
+            basis = _orthonormal(image)
 
 
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns: by whitening, which is fast, unless they are close to dependent."""
+    """An orthonormal basis of the columns: through a Cholesky factor, which is fast, unless they are near dependent."""
     products = vectors.T @ vectors
-    lengths = np.sqrt(np.maximum(np.diag(products), np.finfo(float).tiny))
-    scales, axes = np.linalg.eigh(products / lengths / lengths[:, None])
-    if scales[0] < 1e-3 * scales[-1]:
-        return np.linalg.qr(vectors)[0]
-    return vectors @ (axes / np.sqrt(scales) / lengths[:, None])
-
-
-def _significant(squares: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values above the noise, and their directions with the largest entry positive."""
-    kept = squares > NOISE**2 * squares[0]
-    directions = directions[:, kept]
-    peaks = np.abs(directions).round(12).argmax(axis=0)
-    signs = np.sign(directions[peaks, np.arange(len(peaks))])
-    return np.sqrt(squares[kept]), np.ascontiguousarray(directions * signs)
+    with suppress(np.linalg.LinAlgError):
+        whitening = np.linalg.inv(np.linalg.cholesky(products))
+        if np.abs(whitening * np.sqrt(np.diag(products))).max() < MAX_STRETCH:
+            return vectors @ whitening.T
+    return np.linalg.qr(vectors)[0]
 
 
 def _spectrum_table(singular_values: np.ndarray, energy: float) -> pa.Table:

@@ -126,6 +126,7 @@ def test_the_iteration_converges_on_any_spectrum(name):
 def test_all_three_factors_equal_the_dense_ones(spark):
     matrices = {"wide": sparse_matrix(500, 1_500), "narrow": np.tile(sparse_matrix(3, 9, 1), (200, 1))}
     matrices["wide"][7] = 0.0
+    matrices["tall"] = sparse_matrix(1_500, 300)
     factors = truncated_svd(sparse_vectors(spark, blank=np.zeros((20, 4)), **matrices), k=10)
     spectrum, *tables = (sorted(table.collect()) for table in factors)
     assert {row["corpus"] for row in spectrum} == set(matrices)
