@@ -29,7 +29,9 @@ def utf8_size(text: Column | str) -> Column:
 def digest(*values: Column | str) -> Column:
     """A 128-bit stand-in for the values in joins and groupings. It is never null, and tells nulls from values."""
     missing = [F.isnull(value) for value in values]
-    return F.struct(*(F.xxhash64(F.lit(half), *missing, *values).alias(half) for half in ("high", "low")))
+    halves = F.struct(*(F.xxhash64(F.lit(half), *missing, *values) for half in ("high", "low")))
+    # The nullable type that a stored digest has. Otherwise a join with one would cast the key and shuffle again.
+    return halves.cast("struct<high: bigint, low: bigint>")
 
 
 def uniform(*values: Column) -> Column:
