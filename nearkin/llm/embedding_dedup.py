@@ -26,9 +26,9 @@ from nearkin.operators.ranking import running_offsets
 from nearkin.sources.workspace import materialize_as_table
 
 SIGNATURE_BITS = 63
-WINDOW = 128
+WINDOW = 256
 MIN_PASSES = 16
-WINDOWS_PER_BLOCK = 16
+WINDOWS_PER_BLOCK = 8
 
 
 def embedding_groups(
