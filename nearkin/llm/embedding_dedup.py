@@ -6,11 +6,16 @@ that follow it. The pairs that pass the exact cosine test are united over all pa
 
 Exact copies are counted first and searched once. A sorted order is cut into blocks that overlap by a window, so a
 label or a cloud of near copies of any size is spread over many tasks, at a cost in proportion to its size.
+
+The passes move signatures, not vectors. The share of bits in which two signatures differ estimates the angle, so
+neighbours are compared by that first. Each pair that remains is verified once, in the first block that found it,
+and a vector is sent only to the blocks that have such a pair for it.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +25,15 @@ from pyspark.sql import functions as F
 
 from nearkin.kernels.dense import to_lists, to_matrix
 from nearkin.llm.columns import digest, quotient
-from nearkin.llm.frames import salted_join
+from nearkin.llm.frames import salted_join, stored_in_order
 from nearkin.llm.groups import least_reachable
-from nearkin.operators.ranking import running_offsets
 from nearkin.sources.workspace import materialize_as_table
 
-SIGNATURE_BITS = 63
+# A signature is held in two non-negative 64-bit integers.
+HALF_BITS = 63
+SIGNATURE_BITS = 2 * HALF_BITS
+# The least chance that neighbours which are just close enough to link get past the comparison of their signatures.
+SCREEN_RECALL = 0.999
 WINDOW = 256
 MIN_PASSES = 16
 WINDOWS_PER_BLOCK = 8
@@ -69,7 +77,8 @@ def embedding_groups(
 
     largest = classes.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
     orders = _sorted_orders(classes, passes_needed(largest, min_cosine, window, recall), seed)
-    links = materialize_as_table(_links_in_windows(orders, classes, min_cosine, window).distinct())
+    candidates = materialize_as_table(_candidates_in_windows(orders, window, differing_bits_allowed(min_cosine)))
+    links = materialize_as_table(_verified(candidates, classes, min_cosine))
 
     ends = links.toDF("node", "other").union(links.select("second_id", "first_id"))
     sized = ends.join(classes.select(F.col("node").alias("other"), "n_rows"), "other")
@@ -94,56 +103,87 @@ def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float)
     A pass finds the pair if their signatures agree in so many leading bits that half a window of others is left.
     """
     bits = max(1.0, math.log2(2 * n_vectors / window))
-    chance = min((1 - math.acos(min_cosine) / math.pi) ** bits, recall)
+    chance = min(SCREEN_RECALL * (1 - math.acos(min_cosine) / math.pi) ** bits, recall)
     return max(MIN_PASSES, math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
 
+def differing_bits_allowed(min_cosine: float) -> int:
+    """The number of differing signature bits that a pair at `min_cosine` stays within, with `SCREEN_RECALL`."""
+    n, flip = SIGNATURE_BITS, math.acos(min_cosine) / math.pi
+    chances = accumulate(math.comb(n, bits) * flip**bits * (1 - flip) ** (n - bits) for bits in range(n + 1))
+    return next(bits for bits, chance in enumerate(chances) if chance >= SCREEN_RECALL)
+
+
 def _sorted_orders(classes: DataFrame, n_passes: int, seed: int) -> DataFrame:
-    """(order, node, rank): every vector's place among those of its scope, in each pass."""
-    signed = classes.select("scope", "key", "node", _signatures(F.col("vec"), n_passes, seed).alias("signatures"))
-    entries = materialize_as_table(signed).select("*", F.posexplode("signatures").alias("pass", "signature"))
+    """(scope, pass, high, low, node, rank): each scope's order in each pass, laid end to end and numbered through."""
+    signed = classes.select("scope", "key", "node", _signatures(F.col("vec"), n_passes, seed).alias("halves"))
+    high, low = (F.col("halves")[2 * F.col("pass") + half] for half in range(2))
     # Equal signatures are ordered differently in each pass, so that their windows do not repeat.
-    place = F.struct("signature", F.xxhash64("key", "pass").alias("draw"), "node")
-    keyed = entries.select(digest("scope", "pass").alias("order"), place.alias("place"))
-    return running_offsets(keyed, "order", "place", F.lit(1), "rank").select("order", "place.node", "rank")
+    entries = signed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(n_passes - 1)))).select(
+        "scope", "pass", high.alias("high"), low.alias("low"), F.hash("key", "pass").alias("draw"), "node"
+    )
+    return stored_in_order(entries, entries.columns, keep=["scope", "pass", "high", "low", "node"])
 
 
 def _signatures(vector: Column, n_passes: int, seed: int) -> Column:
-    """One number per pass, whose bits from the highest down are the signs of the vector's projections."""
+    """Two numbers per pass, whose bits from the highest down are the signs of the vector's projections."""
 
     @F.arrow_udf("array<bigint>")
     def sign(vectors: pa.Array) -> pa.Array:
-        bit_values = 1 << np.arange(SIGNATURE_BITS)[::-1]
+        bit_values = 1 << np.arange(HALF_BITS)[::-1]
         lengths = np.asarray(pc.list_value_length(vectors))
-        signatures = np.empty((len(vectors), n_passes), np.int64)
+        halves = np.empty((len(vectors), 2 * n_passes), np.int64)
         for length in np.unique(lengths):
             units = _units(vectors.filter(lengths == length))
             for number in range(n_passes):
-                directions = np.random.default_rng([seed, number]).standard_normal((length, SIGNATURE_BITS))
-                signatures[lengths == length, number] = (units @ directions > 0) @ bit_values
-        return to_lists(signatures)
+                planes = np.random.default_rng([seed, number]).standard_normal((2, length, HALF_BITS))
+                for half, directions in enumerate(planes):
+                    halves[lengths == length, 2 * number + half] = (units @ directions > 0) @ bit_values
+        return to_lists(halves)
 
     return sign(vector)
 
 
-def _links_in_windows(orders: DataFrame, classes: DataFrame, min_cosine: float, window: int) -> DataFrame:
-    """(first_id, second_id) for the close nodes that are at most a window apart in an order, once for each order."""
+def _candidates_in_windows(orders: DataFrame, window: int, max_bits: int) -> DataFrame:
+    """(first_id, second_id, run) for the nodes that are at most a window and `max_bits` apart in some order.
+
+    A run is the part of one order that lies in one block, and is named by its first rank. A pair gets its first run.
+    """
     block_size = window * WINDOWS_PER_BLOCK
 
-    def compare(block: pa.Table) -> pa.Table:
+    def screen(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        nodes, units = np.asarray(block["node"]), _units(block["vec"])
+        high, low, nodes, ranks = (np.asarray(block[name]) for name in ("high", "low", "node", "rank"))
+        order = np.column_stack(block.select(["scope", "pass"]).flatten().columns)
+        runs = np.maximum.accumulate(ranks * np.r_[True, (order[1:] != order[:-1]).any(axis=1)])
         pairs = []
-        for start in range(0, min(len(block), block_size), window):
-            cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            pairs.append(start + np.argwhere(np.tril(np.triu(cosines >= min_cosine, 1), window)))
-        linked = nodes[np.concatenate(pairs)]
-        return pa.table({"first_id": linked.min(axis=1), "second_id": linked.max(axis=1)})
+        for gap in range(1, window + 1):
+            differing = np.bitwise_count(high[:-gap] ^ high[gap:]) + np.bitwise_count(low[:-gap] ^ low[gap:])
+            firsts = np.flatnonzero(((differing <= max_bits) & (runs[:-gap] == runs[gap:]))[:block_size])
+            pairs.append([firsts, firsts + gap])
+        places = np.hstack(pairs)
+        ends = nodes[places]
+        return pa.table({"first_id": ends.min(axis=0), "second_id": ends.max(axis=0), "run": runs[places[0]]})
 
     rank = F.col("rank")
     blocks = F.sequence(quotient(F.greatest(rank - window, F.lit(0)), block_size), quotient(rank, block_size))
-    placed = orders.join(classes.select("node", "vec"), "node").withColumn("block", F.explode(blocks))
-    return placed.groupBy("order", "block").applyInArrow(compare, "first_id bigint, second_id bigint")
+    placed = orders.withColumn("block", F.explode(blocks)).groupBy("block")
+    found = placed.applyInArrow(screen, "first_id bigint, second_id bigint, run bigint")
+    return found.groupBy("first_id", "second_id").agg(F.min("run").alias("run"))
+
+
+def _verified(candidates: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
+    """(first_id, second_id) for the candidates whose vectors have at least `min_cosine`."""
+
+    def verify(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+        vectors = vectors.sort_by("node")
+        units = _units(vectors["vec"])
+        first, second = (np.searchsorted(vectors["node"], pairs[end]) for end in ("first_id", "second_id"))
+        return pairs.drop_columns("run").filter((units @ units.T)[first, second] >= min_cosine)
+
+    needed = candidates.select("run", F.explode(F.array("first_id", "second_id"))).toDF("sent_to", "node").distinct()
+    sent = needed.join(classes.select("node", "vec"), "node").groupBy("sent_to")
+    return candidates.groupBy("run").cogroup(sent).applyInArrow(verify, "first_id bigint, second_id bigint")
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

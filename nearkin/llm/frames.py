@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.planning import once
 from nearkin.session import task_count
+from nearkin.sources.workspace import materialize_as_table
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -43,3 +46,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession))))
     entries = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(entries, [key, "_salt"], how).drop("_salt")
+
+
+def stored_in_order(rows: DataFrame, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns to `keep` and `rank`, each row's place from 0 in an `order` that has no ties, with one shuffle.
+
+    Every task numbers its own sorted range. One row per range is then broadcast, to close the gaps between them.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize_as_table(
+        ordered.select(*keep, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_number"))
+    )
+    ranges = stored.groupBy("_range").agg(F.count("*").alias("size"), F.min("_number").alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
+    shifted = stored.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.select(*keep, (F.col("_number") + F.col("_shift")).alias("rank"))
