@@ -8,8 +8,8 @@ Exact copies are counted first and searched once. A sorted order is cut into blo
 label or a cloud of near copies of any size is spread over many tasks, at a cost in proportion to its size.
 
 The passes move signatures, not vectors. The share of bits in which two signatures differ estimates the angle, so
-neighbours are compared by that first. Each pair that remains is verified once, in the first block that found it,
-and a vector is sent only to the blocks that have such a pair for it.
+neighbours are compared by that first. Each pair that remains is verified once, where it was first found, and a
+vector is sent only to the places that have such a pair for it.
 """
 
 from __future__ import annotations
@@ -147,7 +147,8 @@ def _signatures(vector: Column, n_passes: int, seed: int) -> Column:
 def _candidates_in_windows(orders: DataFrame, window: int, max_bits: int) -> DataFrame:
     """(first_id, second_id, run) for the nodes that are at most a window and `max_bits` apart in some order.
 
-    A run is the part of one order that lies in one block, and is named by its first rank. A pair gets its first run.
+    A run is a stretch of one order, at most a window long and named by its first rank. A pair belongs to the first
+    run that it starts in, so a run has at most window² pairs, among two windows of nodes.
     """
     block_size = window * WINDOWS_PER_BLOCK
 
@@ -155,14 +156,14 @@ def _candidates_in_windows(orders: DataFrame, window: int, max_bits: int) -> Dat
         block = block.sort_by("rank")
         high, low, nodes, ranks = (np.asarray(block[name]) for name in ("high", "low", "node", "rank"))
         order = np.column_stack(block.select(["scope", "pass"]).flatten().columns)
-        runs = np.maximum.accumulate(ranks * np.r_[True, (order[1:] != order[:-1]).any(axis=1)])
+        starts = np.maximum.accumulate(ranks * np.r_[True, (order[1:] != order[:-1]).any(axis=1)])
         pairs = []
         for gap in range(1, window + 1):
             differing = np.bitwise_count(high[:-gap] ^ high[gap:]) + np.bitwise_count(low[:-gap] ^ low[gap:])
-            firsts = np.flatnonzero(((differing <= max_bits) & (runs[:-gap] == runs[gap:]))[:block_size])
+            firsts = np.flatnonzero(((differing <= max_bits) & (starts[:-gap] == starts[gap:]))[:block_size])
             pairs.append([firsts, firsts + gap])
         places = np.hstack(pairs)
-        ends = nodes[places]
+        ends, runs = nodes[places], np.maximum(starts, ranks - ranks % window)
         return pa.table({"first_id": ends.min(axis=0), "second_id": ends.max(axis=0), "run": runs[places[0]]})
 
     rank = F.col("rank")
