@@ -50,7 +50,7 @@ def encode_texts(
 
     A null or empty text gets the markers alone, and no text is cut short. Every row is encoded on its own, so
     repeats and nulls in other columns stay as they are, and an empty table stays empty. Columns with the added
-    names are replaced.
+    names are replaced. What a worker remembers of earlier texts is bounded in bytes, however long their words are.
     """
     encoders = PerWorker(docs.sparkSession, PieceEncoder, read_vocabulary(docs.sparkSession, model_path))
 
@@ -73,7 +73,8 @@ def decode_ids(docs: DataFrame, model_path: str, *, ids_column: str = "token_ids
     """Add `decoded`, the text that an `array<int>` of ids stands for.
 
     Begin, end and null ids stand for nothing, a null list decodes to null, and an id that the vocabulary lacks
-    fails the job.
+    fails the job. Lists of any length are decoded whole and each on its own, so repeats stay and an empty table stays
+    empty. A column named `decoded` is replaced.
     """
     libraries = PerWorker(docs.sparkSession, _load, read_vocabulary(docs.sparkSession, model_path))
 

@@ -25,11 +25,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "te
 
     Nothing is added, padded or cut off, and the string of a special token counts as that one token. A null or empty
     text has 0 tokens. Every row is counted on its own, so repeats and nulls in other columns stay as they are, and
-    an empty table stays empty. A column named `n_tokens` is replaced.
+    an empty table stays empty. A column named `n_tokens` is replaced. What a worker remembers of earlier texts is
+    bounded in bytes, however long their words are.
     """
     definition = read_vocabulary(docs.sparkSession, tokenizer_path).decode()
     tokenizer = Tokenizer.from_str(definition)
-    _require_byte_level(tokenizer)
+    require_byte_level(tokenizer)
     counters = PerWorker(docs.sparkSession, TokenCounter, definition, whole_tokens(tokenizer))
 
     def count(texts: list[str]) -> pa.Array:
@@ -65,7 +66,8 @@ class TokenCounter:
         return sum(1 if part in self._whole else len(self._merge(part)) for part, _ in self._pre_tokenize(word))
 
 
-def _require_byte_level(tokenizer: Tokenizer) -> None:
+def require_byte_level(tokenizer: Tokenizer) -> None:
+    """Refuse any tokenizer whose result for a text cannot be put together from those for its words."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     is_supported = (

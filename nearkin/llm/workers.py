@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
@@ -20,8 +21,10 @@ from nearkin.sources.files import read_file
 SLICE_BYTES = 2 << 20
 # The largest vocabulary file that is sent to the workers.
 MAX_VOCABULARY_BYTES = 64 << 20
-# The most words whose result a worker remembers, at about 150 bytes each.
-MEMO_ENTRIES = 600_000
+# The memory in which a worker remembers results by word, and what an entry takes beside its word and result.
+MEMO_BYTES, ENTRY_BYTES = 80 << 20, 48
+# Longer runs of characters, such as whole texts in a script without spaces, hardly ever come again.
+LONGEST_REMEMBERED = 64
 
 Tool = TypeVar("Tool")
 
@@ -67,16 +70,31 @@ class PerWorker(Generic[Tool]):
 
 
 class Memo(dict):
-    """A function's results by argument. When full it forgets the newer half, since common words turn up early."""
+    """A function's results by word, in at most `capacity` bytes. A result is a number or bytes.
 
-    def __init__(self, compute: Callable[[str], Any], capacity: int = MEMO_ENTRIES):
+    When full it forgets the newer half, since common words turn up early. Long words are computed each time.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], capacity: int = MEMO_BYTES):
         super().__init__()
+        self.n_bytes = 0
         self._compute = compute
         self._capacity = capacity
+        self._older_half = (0, 0)
 
     def __missing__(self, word: str) -> Any:
-        if len(self) >= self._capacity:
-            while len(self) > self._capacity // 2:
-                self.popitem()
-        result = self[word] = self._compute(word)
+        result = self._compute(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = result
+            self.n_bytes += ENTRY_BYTES + sys.getsizeof(word) + sys.getsizeof(result)
+            if self.n_bytes <= self._capacity // 2:
+                self._older_half = len(self), self.n_bytes
+            elif self.n_bytes > self._capacity:
+                n_kept, self.n_bytes = self._older_half
+                while len(self) > n_kept:
+                    self.popitem()
         return result
+
+    def clear(self) -> None:
+        super().clear()
+        self.n_bytes, self._older_half = 0, (0, 0)

@@ -17,6 +17,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "_key _KEY_ _fields _bucket _rank _plan _copy _salt key row id node least size n bytes words weight count "
     "kept failed_rule n_words spans copies target shard slot score lang_pred n_tokens token_ids decoded "
+    "_findings _text item_id item_ids n_hit clean_text rank groups n_a count_sum "
     "fingerprint component_id n_links host path rule verdict a.b a`b"
 ).split()
 
@@ -28,6 +29,12 @@ def prose(seed: int, n_words: int = 80, language: str = "aa") -> str:
     return "\n".join(" ".join(words[start : start + 10]) for start in range(0, n_words, 10))
 
 
+def unspaced_texts() -> list[str]:
+    """Distinct texts in a script that is written without spaces."""
+    chance = random.Random(0)
+    return ["".join(map(chr, chance.choices(range(0x4E00, 0x5E00), k=400))) for _ in range(2_000)]
+
+
 ODD_TEXTS = [
     None,
     "",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,9 @@ from sentencepiece import SentencePieceProcessor
 from nearkin.llm import sentence_pieces
 from nearkin.llm.reports import PIECE_MODEL, tokenizer_file
 from nearkin.llm.sentence_pieces import PieceEncoder, decode_ids, encode_texts, merge_symbols
-from nearkin.llm.workers import Memo
+from nearkin.llm.workers import ENTRY_BYTES, Memo
 from tests.compare import assert_rows
-from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows
+from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows, unspaced_texts
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +53,23 @@ def test_a_word_that_the_library_would_merge_otherwise_is_an_error(model_path, m
 
 
 def test_a_full_memo_keeps_its_older_half():
-    memo = Memo(str.upper, capacity=4)
-    assert [memo[word] for word in "abcdea"] == list("ABCDEA")
-    assert list(memo) == ["a", "b", "e"]
+    memo = Memo(str.upper, capacity=4 * (ENTRY_BYTES + 2 * sys.getsizeof("a")))
+    assert [memo[word] for word in "abcdefa"] == list("ABCDEFA")
+    assert list(memo) == ["a", "b", "f"]
+
+
+def test_a_memo_stays_within_its_bytes_whatever_the_words():
+    memo = Memo(str.encode, capacity=100_000)
+    for number in range(5_000):
+        word = f"{number}" + "寿" * (number % 300)
+        assert memo[word] == word.encode()
+    assert 0 < sum(map(sys.getsizeof, [*memo, *memo.values()])) < memo.n_bytes <= 100_000
+
+
+def test_thousands_of_long_texts_without_spaces_are_encoded_and_not_kept(model_path, library):
+    encoder, texts = PieceEncoder(Path(model_path).read_bytes()), unspaced_texts()
+    assert [ids.tolist() for ids in encoder.encode_checked(texts, add_markers=False)] == library.encode(texts)
+    assert not encoder._words and not encoder._unchecked
 
 
 def test_odd_rows_are_encoded_whole_and_decoded(spark, model_path, library):

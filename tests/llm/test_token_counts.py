@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from nearkin.llm.reports import BYTE_TOKENIZER, tokenizer_file
 from nearkin.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tests.compare import assert_rows
-from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows
+from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows, unspaced_texts
 
 SPACE_LIKE = "".join(filter(str.isspace, map(chr, range(0x3100)))) + "\u180e\u200b\ufeff"
 
@@ -40,6 +40,12 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_not_whole():
     assert [TokenCounter(tokenizer.to_str(), whole).count(text) for text in ("ab", "abc")] == [1, 2]
 
 
+def test_thousands_of_long_texts_without_spaces_are_counted_and_not_kept(library):
+    counter, texts = TokenCounter(library.to_str(), whole_tokens(library)), unspaced_texts()
+    assert list(map(counter.count, texts)) == [len(library.encode(text)) for text in texts]
+    assert not counter._words
+
+
 def test_odd_rows_are_counted_whole(spark, library):
     docs = odd_documents(spark)
     counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
