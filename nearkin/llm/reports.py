@@ -1,6 +1,6 @@
-"""Each corpus operator applied to a whole stored table, with one compact, comparable row per input row.
+"""Each corpus operator applied to a whole stored table, with compact, comparable rows as the result.
 
-Every report takes a session and the folder that holds `documents.parquet`, `pages.parquet` and `embeddings.parquet`.
+Every report takes a session and the folder that holds `documents`, `pages`, `embeddings` and `benchmark` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin.llm.alignment import align_texts, count_pairs
 from nearkin.llm.columns import or_empty, utf8_size
+from nearkin.llm.decontamination import decontaminate
 from nearkin.llm.embedding_dedup import embedding_groups
 from nearkin.llm.language import fit_language_model, identify_languages
+from nearkin.llm.lexical_search import search_items
 from nearkin.llm.mixing import assign_copies
 from nearkin.llm.personal_data import DISCOVERED, FORMATS, find_personal_data
 from nearkin.llm.quality import REPETITIVE, TOO_SHORT, apply_rules
@@ -148,5 +151,33 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str, min_cosine: float =
     return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine, label_column="label")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in ten-word runs of benchmark items, or in whole short ones, and those items."""
+    found = decontaminate(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), min_words=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The `n` documents that score highest by BM25 for each benchmark item."""
+    return search_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), n)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, beside the whole corpus."""
+    docs = _documents(spark, data_dir)
+    counts = count_pairs(docs, *(tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    measures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return align_texts(docs, counts).select("doc_id", *measures, digest)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
 import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,3 +91,79 @@ def cosine(one: Sequence | None, other: Sequence | None) -> float:
         return math.nan
     one_length, other_length = math.hypot(*one), math.hypot(*other)
     return sum(x / one_length * (y / other_length) for x, y in zip(one, other))
+
+
+def terms(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def item_windows(items: Sequence[tuple], min_words: int = 10, min_coverage: float = 1.0) -> dict[tuple, set]:
+    """The ids of the (id, text) that hold each run of words that is just long enough to count."""
+    windows = defaultdict(set)
+    for key, text in items:
+        if own := terms(text):
+            size = min(min_words, math.ceil(min_coverage * len(own)))
+            for start in range(len(own) - size + 1):
+                windows[tuple(own[start : start + size])].add(key)
+    return windows
+
+
+def contamination(text: str | None, windows: dict[tuple, set]) -> tuple[set[int], set]:
+    """The numbers of the words that lie in a window, and the ids of those windows' items."""
+    own, hit, ids = terms(text), set(), set()
+    for size in set(map(len, windows)):
+        for start in range(len(own) - size + 1):
+            if owners := windows.get(tuple(own[start : start + size])):
+                hit.update(range(start, start + size))
+                ids |= owners
+    return hit, ids
+
+
+def bm25_lists(docs: Sequence[tuple], items: Sequence[tuple], n: int = 20) -> list[tuple]:
+    """(item_id, rank, doc_id, score) from rows of (id, text)."""
+    bags = [(key, Counter(own), len(own)) for key, text in docs if (own := terms(text))]
+    df, total = Counter(term for _, bag, _ in bags for term in bag), sum(length for _, _, length in bags)
+
+    def score(asked: list[str], bag: Counter, length: int) -> int:
+        m = 100 - 25 + 25 * length * len(bags) // total
+        weights = [math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * df[term] + 1))) for term in asked]
+        return sum(w * (10**9 * bag[term] // (1000 * bag[term] + 12 * m)) for w, term in zip(weights, asked))
+
+    rows = []
+    for item, text in items:
+        asked = terms(text)
+        scored = sorted((-score(asked, bag, length), key is None, key) for key, bag, length in bags)
+        rows += [(item, rank, key, -negated) for rank, (negated, _, key) in enumerate(scored[:n], 1) if negated]
+    return rows
+
+
+def token_links(text: str | None, a: Tokenizer, b: SentencePieceProcessor) -> tuple[list, list, list, list]:
+    """The ids of both libraries for the whole text, their groups as text, and the id pairs of all links."""
+    a.encode_special_tokens = True
+    a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text or "")
+    pieces = [(b.is_byte(i), b.id_to_piece(i)) for i in b_ids]
+    b_bytes = [bytes([int(piece[1:-1], 16)]) if raw else piece.replace("▁", " ").encode() for raw, piece in pieces]
+    if not text or b"".join(b_bytes) != f" {text}".encode():
+        return [], [], [], []
+    a_of_byte = [place for place, i in enumerate(a_ids) for _ in a.id_to_token(i)]
+    b_of_byte = [place for place, piece in enumerate(b_bytes) for _ in piece]
+    links, groups = sorted(set(zip(a_of_byte, b_of_byte, strict=True))), []
+    for i, j in links:
+        if not groups or (i not in groups[-1][0] and j not in groups[-1][1]):
+            groups.append(({}, {}))
+        groups[-1][0][i], groups[-1][1][j] = str(a_ids[i]), str(b_ids[j])
+    listed = ["|".join(",".join(side.values()) for side in group) for group in groups]
+    return a_ids, b_ids, listed, [(a_ids[i], b_ids[j]) for i, j in links]
+
+
+def alignment_rows(docs: Sequence[tuple], a: Tokenizer, b: SentencePieceProcessor) -> tuple[list[tuple], Counter]:
+    """(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups) from rows of (id, text), and the pairs' counts."""
+    aligned = [token_links(text, a, b) for _, text in docs]
+    counts = Counter(pair for *_, links in aligned for pair in set(links))
+    highest = {a_id: count for (a_id, _), count in reversed(counts.most_common())}
+    rows = []
+    for (key, _), parts in zip(docs, aligned):
+        n_best = sum(counts[pair] == highest[pair[0]] for pair in parts[3])
+        rows.append((key, *map(len, parts), n_best, sum(counts[pair] for pair in parts[3]), ";".join(parts[2])))
+    return rows, counts

@@ -13,13 +13,14 @@ from tests.llm.samples import ODD_TEXTS
 
 @pytest.fixture(scope="session")
 def corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A thousand documents with their pages and embeddings, and awkward rows that are made up for the tests."""
+    """A thousand documents with the tables beside them, and awkward rows that are made up for the tests."""
     folder = tmp_path_factory.mktemp("corpus")
     urls = [None, "example.com/en/", "HTTP://WWW.Example.COM/en/", "http://example.net?/fr/"]
     extra_rows = {
         "documents": [{"doc_id": 10_000 + number, "text": text} for number, text in enumerate(ODD_TEXTS[:-2])],
         "pages": [{"page_id": -number, "url": url} for number, url in enumerate(urls, 1)],
         "embeddings": [{"vec_id": -number, "embedding": [9.0] * 63 + [number], "label": 0} for number in (1, 2, 3)],
+        "benchmark": [{"item_id": 100 + number, "text": text} for number, text in enumerate([None, "?", "ONE, two"])],
     }
     for name, rows in extra_rows.items():
         table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
