@@ -1,4 +1,4 @@
-"""Multiplying a block of vectors with AᵀA, for a sparse matrix A with any number of rows.
+"""Multiplying blocks of vectors with AᵀA, for several sparse matrices A with any number of rows, in one pass.
 
 AᵀA is never formed. The product is a sum over the rows of A, and its size depends on the number of columns alone.
 So A stays on the executors, which add up their own rows' shares, and nothing that grows with the data is gathered.
@@ -8,63 +8,93 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from nearkin.kernels.sparse import SparseRows, times_dense
-
-Multiply = Callable[[np.ndarray], np.ndarray]
+from nearkin.operators.lanczos import Multiply
+from nearkin.session import run_concurrently
 
 # The fewest matrix cells that are worth a task while cores are idle, and the most that one task adds up.
-MIN_TASK_CELLS, MAX_TASK_CELLS = 50_000, 32_000_000
-# Beyond this, the tasks' sums are added up on the executors before they are gathered.
-GATHERED_BYTES = 48 << 20
+MIN_TASK_CELLS, MAX_TASK_CELLS = 100_000, 32_000_000
+# If the tasks' sums could exceed their totals by more than this, they are added up on the executors first.
+GATHERED_BYTES = 64 << 20
+# Each sum is cut into so many bands of columns, which travel as rows and can be totalled by different tasks.
+N_BANDS = 64
 BANDS = "band int, entries binary"
 
 
 @contextmanager
-def gram_products(features: DataFrame, width: int, cells: int) -> Iterator[Multiply]:
-    """A function that multiplies in one pass over the cached rows (doc_id, term_ids, weights) of A.
+def gram_products(features: DataFrame, shapes: Sequence[Row]) -> Iterator[Multiply]:
+    """A function that multiplies in one pass over the cached rows (corpus, doc_id, term_ids, weights).
 
-    Each task's sum is cut into bands of columns, so that several tasks can share the work of totalling them.
+    `shapes` has (corpus, width, cells) for the matrices.
     """
-    context = features.sparkSession.sparkContext
-    tasks = max(2, min(cells // MIN_TASK_CELLS, context.defaultParallelism), math.ceil(cells / MAX_TASK_CELLS))
-    n_bands = min(width, 2 * math.isqrt(tasks))
+    spark, cells = features.sparkSession, sum(shape["cells"] for shape in shapes)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(2, min(cells // MIN_TASK_CELLS, cores), math.ceil(cells / MAX_TASK_CELLS))
+    widths = {shape["corpus"]: shape["width"] for shape in shapes}
+    bands_of = {corpus: range(number * N_BANDS, (number + 1) * N_BANDS) for number, corpus in enumerate(widths)}
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for corpus, batch in by_corpus(batches):
             rows = SparseRows.from_arrow(batch)
-            yield pa.record_batch({"slice": [pickle.dumps((rows.padded(), rows.transposed(width).padded()))]})
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        shared = context.broadcast(block)
-
-        def share_of(packed: pa.Scalar) -> list[np.ndarray]:
-            rows, columns = pickle.loads(packed.as_buffer())
-            return np.array_split(times_dense(columns, times_dense(rows, shared.value)), n_bands)
-
-        def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(band for batch in batches for rows in batch["slice"] for band in enumerate(share_of(rows)))
-
-        sums = slices.mapInArrow(add_shares, BANDS)
-        if tasks * block.nbytes > GATHERED_BYTES:
-            sums = sums.repartitionById(n_bands, "band").mapInArrow(lambda batches: _summed(_unpacked(batches)), BANDS)
-        bands = _totals(_unpacked(sums.toArrow().to_batches()))
-        shared.destroy()
-        return np.concatenate([bands[band] for band in range(n_bands)]).reshape(block.shape)
-
-    slices = features.repartition(tasks, "doc_id").mapInArrow(prepare, "slice binary").persist()
+            packed = pickle.dumps((rows.padded(), rows.transposed(widths[corpus]).padded()))
+            yield pa.record_batch({"corpus": [corpus], "slice": [packed]})
+
+    def multiply(blocks: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        shared = dict(zip(blocks, run_concurrently(spark, spark.sparkContext.broadcast, blocks.values())))
+
+        def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            for batch in batches:
+                for corpus, packed in zip(batch["corpus"].to_pylist(), batch["slice"]):
+                    if corpus in shared:
+                        rows, columns = pickle.loads(packed.as_buffer())
+                        product = times_dense(columns, times_dense(rows, shared[corpus].value))
+                        yield from zip(bands_of[corpus], np.array_split(product, N_BANDS))
+
+        sums = slices.mapInArrow(lambda batches: _summed(shares(batches)), BANDS)
+        if (tasks - 1) * max(block.nbytes for block in blocks.values()) > GATHERED_BYTES:
+            sums = sums.repartitionById(min(tasks, N_BANDS), "band")
+            sums = sums.mapInArrow(lambda batches: _summed(_unpacked(batches)), BANDS)
+        totals = _totals(_unpacked(sums.toArrow().to_batches()))
+        for block in shared.values():
+            block.destroy()
+        return {
+            corpus: np.concatenate([totals[band] for band in bands_of[corpus]]).reshape(block.shape)
+            for corpus, block in blocks.items()
+        }
+
+    slices = _dealt(features, shapes, tasks).mapInArrow(prepare, "corpus string, slice binary").persist()
     try:
         yield multiply
     finally:
         slices.unpersist()
 
 
+def by_corpus(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The rows of each batch, corpus by corpus."""
+    for batch in batches:
+        for corpus in batch["corpus"].unique():
+            yield corpus.as_py(), batch.filter(pc.equal(batch["corpus"], corpus))
+
+
+def _dealt(features: DataFrame, shapes: Sequence[Row], tasks: int) -> DataFrame:
+    """The matrices laid end to end and cut into equal tasks, so that each lies in no more tasks than it must."""
+    names, cells = [shape["corpus"] for shape in shapes], [shape["cells"] for shape in shapes]
+    *starts, total = accumulate(cells, initial=0)
+    number = (F.array_position(F.lit(names), F.col("corpus")) - 1).cast("int")
+    place = F.lit(starts)[number] + F.pmod(F.xxhash64("doc_id"), F.lit(cells)[number])
+    return features.where(F.col("corpus").isin(names)).repartitionById(tasks, (place / total * tasks).cast("int"))
+
+
 def _totals(bands: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for band, entries in bands:

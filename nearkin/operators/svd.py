@@ -1,50 +1,32 @@
 """Truncated singular value decomposition of sparse document-term matrices, one per corpus.
 
-Every matrix A, whatever its size, is factorized by randomized subspace iteration (Halko, Martinsson and Tropp,
-2011): the cluster multiplies a block of random directions with AᵀA, pass after pass, and the block turns towards
-the leading right singular vectors. The rows of A never leave the executors. Only the block is gathered, whose size
-is fixed by the vocabulary and the number of components: 32 MB for 10,000 terms and 200 components.
-
-A matrix and its transpose converge to the same factors, so an exact fit takes whichever gives the smaller block.
+Every matrix A, whatever its shape, is factorized in the same way: the cluster multiplies one block of directions after
+another with AᵀA, until they span the leading right singular vectors. The rows of A never leave the executors. Only
+the blocks are broadcast and gathered: 10 MB a pass for 10,000 terms and 200 components. Corpora share their passes,
+as many at a time as the limit on the blocks allows.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-import threading
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import norm
-from nearkin.kernels.dense import to_lists, to_matrix
+from nearkin.kernels.dense import to_lists
 from nearkin.kernels.sparse import SparseRows, times_dense
-from nearkin.operators.gram import Multiply, gram_products
-from nearkin.operators.weighting import gather_weights, scatter_weights
-from nearkin.session import run_concurrently
-from nearkin.settings import COMPONENTS, NOISE
+from nearkin.operators.gram import by_corpus, gram_products
+from nearkin.operators.joins import lookup_join
+from nearkin.operators.lanczos import block_bytes, leading_directions, require_block_bytes
+from nearkin.settings import BLOCK_BYTES, COMPONENTS, MAX_PASSES, NOISE
 from nearkin.sources.workspace import materialize, stored_apart
 
-# A component has converged once its residual is this small beside its own squared singular value or the largest.
-TOLERANCE, PRECISION = 1e-8, 1e-13
-# The block has twice as many directions as components are wanted, and at least this many more.
-SPARE_DIRECTIONS = 32
-# After so many passes, the spectrum is too flat for the block, which is then doubled.
-PATIENCE = 40
-GOLDEN_ANGLE = math.pi * (math.sqrt(5) - 1) / 2
-# Whitening that stretches no unit column more than this costs at most a few digits.
-MAX_STRETCH = 30
-# NumPy uses every core for each call, so fits that run side by side take turns at it.
-DENSE_ALGEBRA = threading.Lock()
-
 
 class Factors(NamedTuple):
     """A ≈ U S Vᵀ for every corpus. Each component is signed so that its largest entry in V is positive."""
@@ -62,123 +44,101 @@ class Factors(NamedTuple):
 def truncated_svd(features: DataFrame, k: int = COMPONENTS, passes: int | None = None) -> Factors:
     """Factorize materialized rows of (corpus, doc_id, term_ids, weights), neither centred nor rescaled.
 
-    The iteration runs until it has converged or, for an approximate fit, for exactly the given number of `passes`.
+    The iteration runs until it has converged or, for an approximate fit, for at most the given number of `passes`.
     Components whose singular value is numerical noise are left out, so a corpus may get fewer than `k`, and an
-    all-zero one gets none. Every row gets a vector; that of a zero row is zero. Corpora are fitted side by side.
+    all-zero one gets none. Every row gets a vector; that of a zero row is zero.
+
+    A corpus whose block could exceed `BLOCK_BYTES` is refused before the first pass, and an exact fit fails if it has
+    not converged in `MAX_PASSES`.
     """
     if k < 1 or (passes is not None and passes < 2):
         raise ValueError("a factorization needs at least one component and two passes")
     features = features.select("corpus", "doc_id", "term_ids", "weights")
     shapes = features.groupBy("corpus").agg(
-        F.count("*").alias("height"),
-        (F.max(F.array_max("term_ids")) + 1).alias("width"),
+        F.coalesce(F.max(F.array_max("term_ids")) + 1, F.lit(0)).alias("width"),
         F.sum(F.size("term_ids")).alias("cells"),
         F.sum(norm("weights") ** 2).alias("energy"),
     )
-    shapes = sorted(shapes.collect(), key=lambda shape: -shape["cells"]) or [Row(corpus="", width=0, energy=0.0)]
-    if len(shapes) == 1:
-        return _factorize(features, shapes[0], k, passes)
-    rows_of = stored_apart(features, "corpus")
-    parts = run_concurrently(
-        features.sparkSession, lambda shape: _factorize(rows_of(shape["corpus"]), shape, k, passes), shapes
-    )
+    shapes = shapes.collect() or [Row(corpus="", width=0, cells=0, energy=0.0)]
+    waves = _waves(shapes, k, passes, BLOCK_BYTES.of(features))
+    if len(waves) == 1:
+        return _factorize(features, waves[0], k, passes)
+    turns = [(shape["corpus"], str(number)) for number, wave in enumerate(waves) for shape in wave]
+    turns = features.sparkSession.createDataFrame(turns, "corpus string, wave string")
+    rows_of = stored_apart(lookup_join(features, turns, ["corpus"]), "wave")
+    parts = [_factorize(rows_of(str(number)).drop("wave"), wave, k, passes) for number, wave in enumerate(waves)]
     return Factors(*(reduce(DataFrame.union, tables) for tables in zip(*parts)))
 
 
-def project(features: DataFrame, term_factors: Broadcast, scale: np.ndarray | float = 1.0) -> DataFrame:
-    """Replace sparse vectors by `vec`, their product with a matrix that has one row per term, times `scale`."""
+def project(features: DataFrame, term_factors: Broadcast) -> DataFrame:
+    """Replace sparse vectors by `vec`, their product with a matrix that has one row per term."""
+    return _projected(features, lambda _: term_factors.value)
+
+
+def _projected(features: DataFrame, factors_of: Callable[[str], np.ndarray]) -> DataFrame:
     others = features.drop("term_ids", "weights")
     names = others.columns
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            product = times_dense(SparseRows.from_arrow(batch).padded(), term_factors.value)
-            yield batch.select(names).append_column("vec", to_lists(product * scale))
+        for corpus, batch in by_corpus(batches):
+            product = times_dense(SparseRows.from_arrow(batch).padded(), factors_of(corpus))
+            yield batch.select(names).append_column("vec", to_lists(product))
 
     return features.mapInArrow(multiply, others.withColumn("vec", F.lit(None).cast("array<double>")).schema)
 
 
-def _factorize(features: DataFrame, shape: Row, k: int, passes: int | None) -> Factors:
-    spark, width = features.sparkSession, shape["width"] or 0
-    singular_values, directions = np.zeros(0), np.zeros((width, 0))
-    if shape["energy"] > 0:
-        singular_values, directions = _right_vectors(features, shape, k, passes)
-
-    shared, corpus = spark.sparkContext.broadcast(directions), F.lit(shape["corpus"]).alias("corpus")
-    term_id = F.col("id").cast("int")
-    terms = spark.range(width if directions.size else 0, numPartitions=1)
-    terms = terms.select(corpus, term_id, F.array(term_id), F.array(F.lit(1.0)))
+def _waves(shapes: Sequence[Row], k: int, passes: int | None, max_bytes: int) -> list[list[Row]]:
+    """The corpora in groups whose blocks fit one pass. Those of like size go together, as they need like passes."""
+    waves: list[list[Row]] = [[]]
+    filled = 0
+    for shape in sorted(shapes, key=lambda shape: (-shape["cells"], shape["corpus"])):
+        needed = block_bytes(shape["width"], k, passes)
+        require_block_bytes(needed, max_bytes)
+        if filled + needed > max_bytes:
+            waves.append([])
+            filled = 0
+        waves[-1].append(shape)
+        filled += needed
+    return waves
+
+
+def _factorize(features: DataFrame, shapes: Sequence[Row], k: int, passes: int | None) -> Factors:
+    spark, found = features.sparkSession, {}
+    if nonzero := [shape for shape in shapes if shape["energy"] > 0]:
+        limits = {"max_passes": MAX_PASSES.of(features), "max_bytes": BLOCK_BYTES.of(features)}
+        widths = {shape["corpus"]: shape["width"] for shape in nonzero}
+        with gram_products(features, nonzero) as multiply:
+            found = leading_directions(multiply, widths, k, passes, **limits)
+
+    values, right, spectra = {}, {}, []
+    for corpus, width, _, energy in shapes:
+        values[corpus], directions = _above_noise(*found.pop(corpus, (np.zeros(0), np.zeros((width, 0)))))
+        right[corpus] = spark.sparkContext.broadcast(directions)
+        spectra.append(_spectrum_table(corpus, width, values[corpus], energy))
+    spectrum = spark.createDataFrame(pa.concat_tables(spectra).combine_chunks())
+    terms = spectrum.where("component = 1").selectExpr("corpus", "explode(sequence(0, width - 1)) AS term_id")
+    terms = terms.selectExpr("*", "array(term_id) AS term_ids", "array(1D) AS weights")
     return Factors(
-        spark.createDataFrame(_spectrum_table(singular_values, shape["energy"])).select(corpus, "*").coalesce(1),
-        project(terms.toDF("corpus", "term_id", "term_ids", "weights"), shared),
-        materialize(project(features, shared)),
-        project(features, shared, 1 / singular_values),
+        spectrum.drop("width").coalesce(1),
+        _projected(terms, lambda corpus: right[corpus].value),
+        materialize(_projected(features, lambda corpus: right[corpus].value)),
+        _projected(features, lambda corpus: right[corpus].value / values[corpus]),
     )
 
 
-def _right_vectors(features: DataFrame, shape: Row, k: int, passes: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values above the noise, and V with the largest entry of each column positive."""
-
-    def iterate(rows: DataFrame, height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        with gram_products(rows, width, shape["cells"]) as multiply:
-            squares, directions = leading_directions(multiply, (height, width), k, passes)
-        kept = squares > NOISE**2 * squares[0]
-        return np.sqrt(squares[kept]), np.ascontiguousarray(directions[:, kept])
-
-    if passes or shape["height"] >= shape["width"]:
-        values, right = iterate(features, shape["height"], shape["width"])
-    else:
-        columns = materialize(_transposed(features))
-        values, left = iterate(columns, shape["width"], shape["height"])
-        found = project(columns, features.sparkSession.sparkContext.broadcast(left), 1 / values).toArrow()
-        right = np.zeros((shape["width"], len(values)))
-        right[np.asarray(found["doc_id"])] = to_matrix(found["vec"])
-    peaks = np.abs(right).round(12).argmax(axis=0)
-    return values, right * np.sign(right[peaks, np.arange(len(values))])
-
-
-def _transposed(features: DataFrame) -> DataFrame:
-    """The columns as rows of (doc_id, term_ids, weights), for a matrix with fewer rows than its bounded width."""
-    place = F.row_number().over(Window.partitionBy("corpus").orderBy("doc_id")) - 1
-    placed = scatter_weights(features.join(F.broadcast(features.select("doc_id", place.alias("place"))), "doc_id"))
-    return gather_weights(placed.select("term_id", "place", "weight").toDF("doc_id", "term_id", "weight"), ["doc_id"])
-
-
-def leading_directions(
-    multiply: Multiply, shape: tuple[int, int], k: int, passes: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` largest squared singular values of a matrix of that shape, and its right singular vectors as columns."""
-    random, width = np.random.default_rng(0), shape[1]
-    with DENSE_ALGEBRA:
-        basis = _orthonormal(random.standard_normal((width, min(k + max(k, SPARE_DIRECTIONS), *shape))))
-    for number in itertools.count(1):
-        image = multiply(basis)
-        with DENSE_ALGEBRA:
-            squares, rotation = np.linalg.eigh(-(basis.T @ image))
-            squares, basis, image = -squares, basis @ rotation, image @ rotation
-            residuals = np.linalg.norm(image[:, :k] - basis[:, :k] * squares[:k], axis=0)
-            has_converged = np.all(residuals <= TOLERANCE * squares[:k] + PRECISION * squares[0])
-            if number == passes or (has_converged and not passes):
-                return squares[:k], basis[:, :k]
-            # Shifts that are spread over the unwanted values like Chebyshev's nodes save about half the passes.
-            unwanted = max(0.0, min(squares[-1], 0.9 * squares[:k][-1]))
-            image -= (unwanted * math.sin((number - 1) * GOLDEN_ANGLE) ** 2) * basis
-            if not passes and number % PATIENCE == 0:
-                image = np.hstack([image, random.standard_normal(image.shape)])[:, :width]
-            basis = _orthonormal(image)
-
-
-def _orthonormal(vectors: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns: through a Cholesky factor, which is fast, unless they are near dependent."""
-    products = vectors.T @ vectors
-    with suppress(np.linalg.LinAlgError):
-        whitening = np.linalg.inv(np.linalg.cholesky(products))
-        if np.abs(whitening * np.sqrt(np.diag(products))).max() < MAX_STRETCH:
-            return vectors @ whitening.T
-    return np.linalg.qr(vectors)[0]
-
-
-def _spectrum_table(singular_values: np.ndarray, energy: float) -> pa.Table:
-    components = np.arange(1, len(singular_values) + 1, dtype=np.int32)
-    shares = np.minimum(np.cumsum(singular_values**2) / energy, 1.0)
-    return pa.table({"component": components, "singular_value": singular_values, "energy_share": shares})
+def _above_noise(squares: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values above the noise, and their columns of V with the largest entry of each positive."""
+    kept = squares > NOISE**2 * squares.max(initial=0.0)
+    signs = [np.sign(column[np.abs(column).round(12).argmax()]) for column in directions.T[kept]]
+    return np.sqrt(squares[kept]), np.ascontiguousarray(directions[:, kept] * signs)
+
+
+def _spectrum_table(corpus: str, width: int, values: np.ndarray, energy: float) -> pa.Table:
+    columns = {
+        "corpus": pa.repeat(corpus, len(values)),
+        "width": np.full(len(values), width, np.int32),
+        "component": np.arange(1, len(values) + 1, dtype=np.int32),
+        "singular_value": values,
+        "energy_share": np.minimum(np.cumsum(values**2) / energy, 1.0),
+    }
+    return pa.table(columns)

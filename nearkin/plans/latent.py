@@ -40,9 +40,9 @@ def fit_latent_model(
 def approx_latent_model(
     spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = COMPONENTS, passes: int = 4
 ) -> DataFrame:
-    """Fit and publish one model over all states together, by a randomized range finder of so many `passes`.
+    """Fit and publish one model over all states together, in no more than so many `passes` over the matrix.
 
-    Four passes bring the singular values within a percent or two, where the exact fit takes some twenty.
+    Four passes bring the singular values within a percent or two, where the exact fit takes fifteen or more.
     """
     site = Site(spark, data_dir)
     everywhere = site.businesses.dropna(subset="state").withColumn("state", F.lit(EVERYTHING))

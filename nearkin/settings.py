@@ -37,3 +37,9 @@ BROADCAST_BYTES = Limit("spark.nearkin.broadcastBytes", 64 << 20)
 JOIN_SALTS = Limit("spark.nearkin.joinSalts", 16)
 # The most vector entries on either side of a similarity tile.
 TILE_CELLS = Limit("spark.nearkin.tileCells", 8_000_000)
+# The largest sample that a search index is fitted on. The centres that it broadcasts take an eighth of that at most.
+INDEX_BYTES = Limit("spark.nearkin.indexBytes", 128 << 20)
+# The most that one pass of a factorization broadcasts. The driver holds up to five times as much between passes.
+BLOCK_BYTES = Limit("spark.nearkin.blockBytes", 128 << 20)
+# The most passes that an exact factorization may take.
+MAX_PASSES = Limit("spark.nearkin.maxPasses", 200)

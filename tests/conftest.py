@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from unittest.mock import patch
@@ -103,6 +104,21 @@ def all_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[
     return explained(lambda _: seen.getvalue())
 
 
+@pytest.fixture
+def count_jobs(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], int]]:
+    """The number of Spark jobs that an action starts."""
+    context = spark.sparkContext
+
+    def count(action: Callable[[], object]) -> int:
+        context.setJobGroup(group := uuid.uuid4().hex, "counted")
+        action()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def stop_before_publishing() -> Callable[[str], AbstractContextManager[None]]:
     """Expect a job to be cut off after it has written the tables of a version's folder, but not the manifest."""
