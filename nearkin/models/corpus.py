@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.operators.cleaning import Lexicon, preprocess_reviews
+from nearkin.operators.cleaning import Lexicon, marked_terms, preprocess_reviews
 from nearkin.operators.documents import businesses_in_state, corpus_size, review_counts
 from nearkin.operators.joins import Lookup
 from nearkin.operators.weighting import (
-    build_vocabulary,
+    TERM,
     document_lengths,
     term_frequencies,
     tfidf,
-    tfidf_vectors,
     unit_weights,
-    with_empty_rows,
+    vectors_of_tallies,
+    vocabulary_of_tallies,
 )
 from nearkin.session import run_together
 from nearkin.settings import VOCABULARY_SIZE
@@ -64,7 +65,7 @@ class Corpus:
     def _membership(self) -> Lookup | None:
         if self.members is None:
             return None
-        return Lookup(materialize(self.members.select("corpus", "doc_id")), ["doc_id"])
+        return Lookup.stored(self.members.select("corpus", "doc_id"), ["doc_id"])
 
     def _prepare_lookups(self) -> None:
         lookups = [lambda: self.lexicon.stem_lookup, lambda: self.lexicon.stop_lookup, lambda: self._membership]
@@ -80,10 +81,18 @@ class Corpus:
 
     def count_terms(self) -> DataFrame:
         """(corpus, doc_id, term, tf) for a single use. A document in several corpora is still cleaned once."""
+        return self._count(preprocess_reviews)
+
+    def _count(self, clean: Callable[[DataFrame, Lexicon], DataFrame]) -> DataFrame:
         self._prepare_lookups()
-        counts = term_frequencies(preprocess_reviews(self.in_scope(self.texts), self.lexicon))
+        counts = term_frequencies(clean(self.in_scope(self.texts), self.lexicon))
         return self.per_corpus(counts).select("corpus", "doc_id", "term", "tf")
 
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        """The term counts, and each document's texts counted as a null term. One scan thus gives all of the matrix."""
+        return materialize(self._count(marked_terms))
+
     @cached_property
     def documents(self) -> DataFrame:
         """(corpus, doc_id, n_reviews), documents without terms included."""
@@ -97,7 +106,7 @@ class Corpus:
     @cached_property
     def term_counts(self) -> DataFrame:
         """The result of `count_terms`, for repeated use."""
-        return materialize(self.count_terms())
+        return self._tallies.where(F.isnotnull("term"))
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -107,9 +116,11 @@ class Corpus:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """(corpus, term, term_id, df, idf)."""
-        self._prepare_lookups()
-        counts, sizes = run_together(self.texts.sparkSession, lambda: self.term_counts, lambda: self.sizes)
-        return materialize(build_vocabulary(counts, sizes, self.vocab_size))
+        return self._vocabulary.table
+
+    @cached_property
+    def _vocabulary(self) -> Lookup:
+        return Lookup.stored(vocabulary_of_tallies(self._tallies, self.vocab_size), TERM)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -119,8 +130,12 @@ class Corpus:
     @cached_property
     def features(self) -> DataFrame:
         """(corpus, doc_id, term_ids, weights) for every document; the arrays are empty if it has no terms."""
-        vocabulary = self.vocabulary
-        return materialize(with_empty_rows(tfidf_vectors(self.term_counts, vocabulary), self.documents))
+        return self.weighted_documents.drop("n_reviews")
+
+    @cached_property
+    def weighted_documents(self) -> DataFrame:
+        """The `features` with each document's `n_reviews`."""
+        return materialize(vectors_of_tallies(self._tallies, self._vocabulary))
 
     @cached_property
     def unit_features(self) -> DataFrame:

@@ -16,6 +16,7 @@ from nearkin.kernels.dense import to_matrix
 from nearkin.models.corpus import Corpus
 from nearkin.operators.cells import CellIndex
 from nearkin.operators.cleaning import Lexicon, preprocess_reviews
+from nearkin.operators.documents import corpus_size
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.neighbours import as_seeds, nearest
 from nearkin.operators.scoring import lookup_vector, rank_against_seed, unit_vectors
@@ -50,7 +51,8 @@ class LatentModel:
         """Reduce the TF-IDF matrix of every corpus to at most `k` components; approximately, given `passes`."""
         factors = truncated_svd(corpus.features, k, passes)
         parameters = {"vocab_size": corpus.vocab_size, "k": k, "passes": passes}
-        tables = (corpus.vocabulary, corpus.sizes, factors.spectrum, factors.term_factors, factors.vectors)
+        sizes = corpus_size(corpus.features)
+        tables = (corpus.vocabulary, sizes, factors.spectrum, factors.term_factors, factors.vectors)
         return cls(*tables, corpus.lexicon, parameters)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.text import is_alphabetic, tokens
 from nearkin.operators.joins import Lookup
-from nearkin.sources.workspace import materialize
 
 
 class Lexicon:
@@ -34,7 +33,7 @@ class Lexicon:
     def _by_term(words: DataFrame | None, value: Column) -> Lookup | None:
         if words is None:
             return None
-        return Lookup(materialize(words.select(F.col("word").alias("term"), value)), ["term"])
+        return Lookup.stored(words.select(F.col("word").alias("term"), value), ["term"])
 
 
 def english_stopwords(spark: SparkSession) -> DataFrame:
@@ -70,6 +69,12 @@ def preprocess_reviews(rows: DataFrame, lexicon: Lexicon, text: str = "text") ->
     return stem_terms(keep_alphabetic(remove_stopwords(tokenize(rows, text), lexicon)), lexicon)
 
 
+def marked_terms(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """The rows of `preprocess_reviews`, and one with a null term for every text, so that texts are counted too."""
+    marked = rows.withColumn("term", F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens(text)))).drop(text)
+    return stem_terms(remove_stopwords(marked, lexicon).where(F.isnull("term") | is_alphabetic("term")), lexicon)
+
+
 def trace_cleaning(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Clean without dropping anything: add (position, token, is_stop, term) with one row per token.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from nearkin.settings import BROADCAST_BYTES, JOIN_SALTS
+from nearkin.sources.workspace import materialize
 
 SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
@@ -20,11 +21,19 @@ class Lookup:
     it is turned off, the join is salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], n_bytes: int | None = None):
         self.table = table
         self.keys = list(keys)
-        size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        self.is_small = (table.selectExpr(f"sum({size})").collect()[0][0] or 0) <= BROADCAST_BYTES.of(table)
+        if n_bytes is None:
+            n_bytes = table.select(_total_bytes(table)).collect()[0][0]
+        self.is_small = n_bytes <= BROADCAST_BYTES.of(table)
+
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Materialize a table, and measure it on the way."""
+        measured = Observation()
+        stored = materialize(table.observe(measured, _total_bytes(table).alias("n_bytes")))
+        return cls(stored, keys, measured.get["n_bytes"])
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the table; `how` is inner, left, left_semi or left_anti."""
@@ -48,6 +57,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table, keys).join(rows, how)
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"coalesce(sum({size}), 0)")
+
+
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for the memory that a value takes. Arrays are taken to hold numbers."""
     if isinstance(data_type, StringType):

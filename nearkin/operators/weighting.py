@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import unit
-from nearkin.operators.joins import lookup_join
+from nearkin.operators.joins import Lookup, lookup_join
 from nearkin.operators.ranking import top_per_group
 from nearkin.settings import VOCABULARY_SIZE
 from nearkin.sources.workspace import materialize
@@ -64,6 +64,15 @@ def build_vocabulary(counts: DataFrame, sizes: DataFrame, vocab_size: int = VOCA
     return chosen.join(sizes, "corpus").select(*TERM, "term_id", "df", _idf().alias("idf"))
 
 
+def vocabulary_of_tallies(tallies: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Like `build_vocabulary`, from counts in which every document has a null term. Its df is the corpus's size."""
+    if vocab_size < 1:
+        raise ValueError("the vocabulary size must be positive")
+    ranked = top_vocabulary(document_frequencies(tallies).drop("total_tf"), vocab_size + 1)
+    sized = ranked.withColumn("n_docs", F.max("df").over(Window.partitionBy("corpus"))).where("rank > 1")
+    return sized.select(*TERM, (F.col("rank") - 2).alias("term_id"), "df", _idf().alias("idf"))
+
+
 def restrict_to_vocabulary(counts: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
     """Add `term_id` and `idf` by (corpus, term). Rows outside the vocabulary go, or get nulls with `left`."""
     return lookup_join(counts, vocabulary.select(*TERM, "term_id", "idf"), TERM, how)
@@ -89,17 +98,23 @@ def _weigh(cells: DataFrame, lengths: DataFrame) -> DataFrame:
 
 def tfidf_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(corpus, doc_id, term_ids, weights): the weights of `tfidf` as one row per document, in one shuffle."""
+    return _gathered(restrict_to_vocabulary(counts, vocabulary, "left")).drop("n_reviews")
+
+
+def vectors_of_tallies(tallies: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """Like `tfidf_vectors`, with a row for every document and the count of its null term as `n_reviews`."""
+    return _gathered(vocabulary.join(tallies, "left"))
+
+
+def _gathered(counts: DataFrame) -> DataFrame:
     cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", (F.col("tf") * F.col("idf")).alias("mass")))
-    return (
-        restrict_to_vocabulary(counts, vocabulary, "left")
-        .groupBy(*DOCUMENT)
-        .agg(F.sum("tf").alias("doc_len"), F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select(
-            *DOCUMENT,
-            F.col("cells.term_id").alias("term_ids"),
-            F.transform("cells.mass", lambda mass: mass / F.col("doc_len")).alias("weights"),
-        )
+    documents = counts.groupBy(*DOCUMENT).agg(
+        F.sum(F.when(F.isnotnull("term"), F.col("tf"))).alias("doc_len"),
+        F.sum(F.when(F.isnull("term"), F.col("tf"))).alias("n_reviews"),
+        F.sort_array(F.collect_list(cell)).alias("cells"),
     )
+    weights = F.transform("cells.mass", lambda mass: mass / F.col("doc_len"))
+    return documents.select(*DOCUMENT, F.col("cells.term_id").alias("term_ids"), weights.alias("weights"), "n_reviews")
 
 
 def with_empty_rows(vectors: DataFrame, documents: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def rank_corpus(
     corpus: Corpus, seed_id: str | int | None, k: int = COMPONENTS, n: int = LIST_LENGTH, include_seed: bool = True
 ) -> DataFrame:
     """Check the seed, then fit a model and rank: (corpus, seed_id, doc_id, score, rank)."""
-    seed = choose_seed(corpus, seed_id)
+    seed = largest_documents(corpus.weighted_documents) if seed_id is None else choose_seed(corpus, seed_id)
     return LatentModel.fit(corpus, k).similar_to(seed, n, include_seed)
 
 

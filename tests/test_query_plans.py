@@ -50,3 +50,11 @@ def test_numbering_works_range_by_range(spark, site, plan_of, job):
 def test_the_main_job_never_hands_a_group_to_one_python_task(spark, site, all_plans):
     plans = all_plans(recommend.similar_businesses(spark, site))
     assert "MapInArrow" in plans and "GroupsIn" not in plans
+
+
+def test_the_main_job_scans_the_reviews_once(spark, site, all_plans):
+    assert all_plans(recommend.similar_businesses(spark, site)).count("/reviews.parquet") == 1
+
+
+def test_the_main_job_takes_few_spark_jobs(spark, small_site, count_jobs):
+    assert count_jobs(lambda: recommend.similar_businesses(spark, small_site).collect()) <= 35
