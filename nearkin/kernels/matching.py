@@ -1,4 +1,4 @@
-"""Finding the best or the close matches within one tile, a cache-sized patch at a time."""
+"""Finding the best matches within one tile, a cache-sized patch at a time."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from nearkin.settings import NOISE, RANK_DECIMALS
 SEEDS_PER_PATCH = 512
 DOCS_PER_PATCH = 1024
 FIRST_DOCS = 128
-# Up to this share of a patch's pairs, computing them one by one is cheaper than the whole product.
-FEW_PAIRS = 0.01
 # The score of a place in a list that nobody holds: below every cosine.
 VACANT = -2.0
 
@@ -73,21 +71,33 @@ def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
 
 
 def best_matches(
-    seeds: Vectors, docs: Vectors, visits: Iterable[Visit], n: int, bans: Bans, noise: float = NOISE
+    seeds: Vectors,
+    docs: Vectors,
+    visits: Iterable[Visit],
+    n: int,
+    bans: Bans,
+    noise: float = NOISE,
+    floors: np.ndarray | float = VACANT,
 ) -> Iterator[Matches]:
     """Each seed's `n` greatest cosines on its visits, apart from the banned pairs. Ties go to the earlier document.
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
+    Cosines that are clearly below a seed's floor are left out, so its list may stay short.
     """
     is_dense = isinstance(seeds, np.ndarray)
     banned = np.sort((bans.banned_owners.astype(np.int64) * len(docs) + bans.banned_docs)[bans.banned_docs >= 0])
     winners, scores = np.zeros((len(seeds), n), np.int64), np.full((len(seeds), n), VACANT)
+    to_reach = np.zeros(len(seeds)) + floors
 
     def challenge(rows: np.ndarray, columns: np.ndarray, patch: np.ndarray) -> None:
         # A document has to reach the weakest winner so far, which after the first few hardly any does.
-        to_reach = scores[rows].min(axis=1) - noise - 10.0**-RANK_DECIMALS
-        who, what = _true_cells(patch > (to_reach if is_dense else np.maximum(to_reach, 0.0))[:, None])
+        lowest = to_reach[rows] - noise - 10.0**-RANK_DECIMALS
+        who, what = _true_cells(patch > (lowest if is_dense else np.maximum(lowest, 0.0))[:, None])
+        if len(who) == 0:
+            return
         challengers = without_noise(patch[who, what], noise) if is_dense else patch[who, what]
+        opens_row = np.diff(who, prepend=-1) > 0
+        rows, who = rows[who[opens_row]], np.cumsum(opens_row) - 1
         pairs = bans.owners[rows[who]].astype(np.int64) * len(docs) + columns[what]
         challengers[np.searchsorted(banned, pairs, "right") > np.searchsorted(banned, pairs)] = VACANT
         names = _appended(winners[rows], who, columns[what], 0)
@@ -95,6 +105,7 @@ def best_matches(
         shortfalls = names - np.rint(values * 10.0**RANK_DECIMALS).astype(np.int64) * len(docs)
         best = np.argpartition(shortfalls, n - 1, axis=1)[:, :n]
         winners[rows], scores[rows] = np.take_along_axis(names, best, axis=1), np.take_along_axis(values, best, axis=1)
+        to_reach[rows] = np.maximum(to_reach[rows], scores[rows].min(axis=1))
 
     for visitors, members in visits:
         for columns in _widening_patches(len(members)):
@@ -106,24 +117,6 @@ def best_matches(
         yield np.nonzero(is_filled)[0] + rows.start, winners[rows][is_filled], scores[rows][is_filled]
 
 
-def close_matches(seeds: SparseRows, docs: SparseRows, threshold: float) -> Iterator[Matches]:
-    """All pairs of unit vectors whose dot product reaches a positive threshold.
-
-    This is prefix filtering (Bayardo, Ma and Srikant, 2007). A vector's most common columns are set aside up to
-    a Euclidean length of `slack`, which is then also the most they can add to a product. Products over the
-    remaining rare columns are cheap, and only pairs that come within `slack` of the threshold are computed in full.
-    """
-    slack = max(0.0, 2 * threshold - 1)
-    rare_seeds, rare_docs = _without_common_columns(seeds, slack), _without_common_columns(docs, slack)
-    for rows in patches(len(seeds)):
-        for columns in patches(len(docs), DOCS_PER_PATCH):
-            partial = row_products(rare_seeds[rows], rare_docs[columns])
-            who, what = _true_cells(partial >= threshold - slack)
-            scores = _paired_products(seeds[rows], who, docs[columns], what) if slack else partial[who, what]
-            close = scores >= threshold
-            yield who[close] + rows.start, what[close] + columns.start, scores[close]
-
-
 def neighbour_totals(matrix: SparseRows, seeds: np.ndarray, docs: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per seed row: how many other listed rows it overlaps, its cosines' sum, and their sum weighted by `values`."""
     totals = np.zeros((len(seeds), 3))
@@ -153,30 +146,3 @@ def _appended(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray, padding:
     extension = np.full((len(matrix), counts.max()), padding, matrix.dtype)
     extension[np.arange(counts.max()) < counts[:, None]] = values
     return np.hstack([matrix, extension])
-
-
-def _without_common_columns(vectors: SparseRows, length: float) -> SparseRows:
-    """Drop each row's leading cells up to a Euclidean length. Term ids ascend from common to rare."""
-    running = np.concatenate([[0.0], np.cumsum(vectors.values**2)])
-    so_far = running[1:] - np.repeat(running[vectors.starts[:-1]], vectors.lengths)
-    return vectors.keep(so_far > length**2 - NOISE)
-
-
-def _paired_products(left: SparseRows, left_rows: np.ndarray, right: SparseRows, right_rows: np.ndarray) -> np.ndarray:
-    """The dot products of the listed pairs of rows. If they are few, the shorter row is looked up in the longer."""
-    if len(left_rows) > FEW_PAIRS * len(left) * len(right):
-        return row_products(left, right)[left_rows, right_rows]
-    scores = np.empty(len(left_rows))
-    from_left = left.lengths[left_rows] <= right.lengths[right_rows]
-    scores[from_left] = _looked_up(left.take(left_rows[from_left]), right, right_rows[from_left])
-    scores[~from_left] = _looked_up(right.take(right_rows[~from_left]), left, left_rows[~from_left])
-    return scores
-
-
-def _looked_up(probes: SparseRows, table: SparseRows, partners: np.ndarray) -> np.ndarray:
-    width = max(probes.width, table.width)
-    wanted = np.repeat(partners, probes.lengths) * width + probes.columns
-    present = table.cell_rows * width + table.columns
-    cells = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
-    shared = probes.values * table.values[cells] * (present[cells] == wanted)
-    return np.bincount(probes.cell_rows, shared, minlength=len(probes))

@@ -1,176 +1,267 @@
-"""An index that files unit vectors in cells around centres, and tells each seed which cells to visit.
+"""Indexes that tell each seed which documents it has to be compared with.
 
-A cell's centre and radius bound the cosine that any of its vectors can have with a seed. So an exact search skips
-the cells that cannot beat what the seed already has, and an approximate one visits only its nearest cells (Jégou,
-Douze and Schmid, 2011). Both decide before the shuffle. Neighbouring cells are packed into blocks of about one
-tile, and a seed is sent once to each block that it visits, so even a seed that can skip nothing costs no more than
-it would without the index.
+`CellIndex` files dense unit vectors in cells around centres, and within a cell in shells by their angle to its centre.
+The angle between a seed and a vector is at least the difference of their angles to any centre. So an exact search
+skips every shell that cannot beat what the seed already has, and an outlier costs a visit to its own shell and not to
+its cell. An approximate search visits only the nearest cells (Jégou, Douze and Schmid, 2011).
+
+Both decide before the shuffle. The inner shells of neighbouring cells are packed into blocks of about one tile, the
+outer shells of all cells form a block of their own, and a seed is sent once to each block that it visits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.matching import VACANT, Vectors, patches, products, read_vectors, take
+from nearkin.kernels.dense import to_matrix
+from nearkin.kernels.matching import Visit, patches
 from nearkin.operators.tiling import ROW_CELLS, vector_columns
-from nearkin.settings import BROADCAST_BYTES, NOISE, TILE_CELLS
+from nearkin.settings import INDEX_BYTES, NOISE, TILE_CELLS
 from nearkin.sources.workspace import materialize
 
-# The centres are fitted on this many sampled vectors each, or on fewer if those would not fit a broadcast.
-SAMPLE_PER_CELL = 32
+# The centres are fitted on this many sampled vectors each, or on as few as this if the index's bytes run short.
+SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 32, 8
 REFINEMENTS = 8
-# Only so many of the largest groups get centres. Any other group is a single cell, which its seeds search in full.
-INDEXED_GROUPS = 4_096
+# Shells are 5 degrees thick. Shell s of cell c has the number c * SHELLS + s.
+SHELLS = 36
+# About this share of a group's vectors lies in inner shells, and this is the block of the others.
+INNER_SHARE, OUTER_BLOCK = 0.8, -1
 
-# Given seed rows, their cosines with a group's centres, and the cells' sizes and radii: which seed visits which cell.
-Choice = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Given a tile's seeds and documents, which of them are to be compared.
+Visits = Callable[[pa.Table, pa.Table], Iterator[Visit]]
+Known = TypeVar("Known")
 
 
-class CellIndex:
-    """Dense or sparse unit vectors (*keys, doc_id), with `n_cells` cells per value of the keys.
+class FlatIndex:
+    """Every seed meets every document with its keys, in one pass. The vectors are read twice.
 
-    The default for n vectors is √n / 2 cells. The centres come from a sample, but every vector is filed, and the
-    radii cover them all. The vectors are read three times, so they should be cheap or materialized.
+    This suits a handful of seeds, and sparse vectors, which are all so nearly at right angles that no bound helps.
     """
 
-    def __init__(self, docs: DataFrame, keys: Sequence[str] = ("corpus",), n_cells: int | None = None):
-        self.keys = list(keys)
-        docs = self._with_group(docs.select(*keys, "doc_id", *vector_columns(docs)))
-        context = docs.sparkSession.sparkContext
-        layouts = _fit_layouts(docs, n_cells)
-        self._layouts = shared = context.broadcast(layouts)
+    def __init__(self, docs: DataFrame, keys: Sequence[str] = ("corpus",)):
+        self.docs = docs.select(*keys, "doc_id", *vector_columns(docs), F.lit(0).alias("block"))
 
-        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells, blocks = np.zeros((2, len(batch)), np.int32)
-                closeness = np.full(len(batch), VACANT)
-                for group, rows, cosines in _centre_cosines(batch, shared.value):
-                    cells[rows], closeness[rows] = cosines.argmax(axis=1), cosines.max(axis=1)
-                    blocks[rows] = np.asarray(shared.value[group]["block"])[cells[rows]]
-                added = {"cell": cells, "block": blocks, "closeness": closeness}
-                yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+    def routed(self, seeds: DataFrame) -> DataFrame:
+        return seeds.withColumn("block", F.lit(0))
 
-        schema = docs.withColumns({"cell": F.lit(0), "block": F.lit(0), "closeness": F.lit(0.0)}).schema
-        self.docs = materialize(docs.mapInArrow(file, schema))
+    def visits(self) -> Visits:
+        return lambda seeds, docs: iter([(np.arange(len(seeds)), np.arange(len(docs)))])
 
-        extents = {group: np.zeros((2, len(centres))) for group, centres in layouts.items()}
-        filled = self.docs.where(F.col("closeness") > VACANT).groupBy("group", "cell")
-        for group, cell, size, closeness in filled.agg(F.count("*"), F.min("closeness")).collect():
-            extents[group][:, cell] = size, _angles(closeness)
-        self._extents = context.broadcast(extents)
 
-    def nearby(self, seeds: DataFrame, probes: int) -> DataFrame:
-        """Visits to each seed's `probes` nearest cells, and to further ones until they hold its `needed` vectors."""
-
-        def choose(rows: pa.RecordBatch, cosines: np.ndarray, sizes: np.ndarray, _: np.ndarray) -> np.ndarray:
-            order = np.argsort(-cosines, axis=1, kind="stable")
-            is_needed = np.cumsum(sizes[order], axis=1) - sizes[order] < np.asarray(rows["needed"])[:, None]
-            chosen = np.empty(cosines.shape, bool)
-            np.put_along_axis(chosen, order, is_needed | (np.arange(len(sizes)) < probes), axis=1)
-            return chosen
+class CellIndex:
+    """Dense unit vectors (*keys, doc_id, vec), with `n_cells` cells per value of the keys; √n for n by default.
 
-        return self._visits(seeds, choose)
+    If that exceeds `INDEX_BYTES`, all groups get fewer in proportion, and the smallest a single one. The centres come
+    from a sample, but every vector is filed, and the bounds cover them all. The vectors are read three times, so they
+    should be cheap or materialized.
+    """
 
-    def within_reach(self, seeds: DataFrame) -> DataFrame:
-        """Visits to every cell that could hold a vector whose cosine reaches the seed's `floor`."""
+    def __init__(self, docs: DataFrame, keys: Sequence[str] = ("corpus",), n_cells: int | None = None):
+        self.keys = list(keys)
+        docs, context = self._with_group(docs.select(*keys, "doc_id", "vec")), docs.sparkSession.sparkContext
+        grids = _fit_grids(docs, n_cells)
+        shared = context.broadcast({group: tuple(grid) for group, grid in grids.items()})
 
-        def choose(rows: pa.RecordBatch, cosines: np.ndarray, sizes: np.ndarray, radii: np.ndarray) -> np.ndarray:
-            highest = np.cos(np.maximum(_angles(cosines) - radii, 0.0))
-            return (highest >= np.asarray(rows["floor"])[:, None] - 2 * NOISE) & (sizes > 0)
+        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for grid, rows in _by_group(batches, shared.value, ONE_CELL):
+                yield _with_columns(rows, **_Grid(*grid).places(to_matrix(rows["vec"])))
+
+        schema = docs.withColumns({"shell": F.lit(0), "block": F.lit(0), "angle": F.lit(0.0)}).schema
+        filed = materialize(docs.mapInArrow(file, schema))
+        self.docs = filed.drop("angle")
+
+        extent = [F.count("*").alias("sizes"), F.min("angle").alias("lowest"), F.max("angle").alias("highest")]
+        shells = filed.where(~F.isnan("angle")).groupBy("group", "shell", "block").agg(*extent).toArrow()
+        shells = shells.sort_by([("group", "ascending"), ("shell", "ascending")])
+        groups, *columns = map(np.asarray, shells.columns)
+        layouts = {}
+        for group, grid in grids.items():
+            own = slice(np.searchsorted(groups, group), np.searchsorted(groups, group, "right"))
+            layouts[group] = (tuple(grid), *(column[own] for column in columns))
+        self._layouts = context.broadcast(layouts)
+
+    def with_nearest_cells(self, seeds: DataFrame, probes: int) -> DataFrame:
+        """Add `cells`: each seed's `probes` nearest ones, and further ones until they hold its `needed` vectors."""
+        layouts = self._layouts
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for layout, rows in _by_group(batches, layouts.value, ONE_SHELL):
+                yield _with_columns(rows, cells=_Layout.of(layout).nearest_cells(rows, probes))
 
-        return self._visits(seeds, choose)
+        seeds = self._with_group(seeds)
+        return seeds.mapInArrow(choose, seeds.withColumn("cells", F.lit(None).cast("array<int>")).schema)
 
-    def _visits(self, seeds: DataFrame, choose: Choice) -> DataFrame:
-        """Each seed once per `block` that it visits, with the `cells` that it visits there."""
-        layouts, extents = self._layouts, self._extents
+    def routed(self, seeds: DataFrame) -> DataFrame:
+        """Each seed once per `block` that it visits: for its `cells` or, if seeds have a `floor`, beyond those."""
+        layouts = self._layouts
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                unindexed = np.flatnonzero(~np.isin(batch["group"], list(layouts.value)))
-                yield _visit_rows(batch, unindexed, *np.zeros((2, len(unindexed)), np.int32))
-                for group, rows, cosines in _centre_cosines(batch, layouts.value):
-                    who, cells = np.nonzero(choose(batch.take(rows), cosines, *extents.value[group]))
-                    yield _visit_rows(batch, rows[who], np.asarray(layouts.value[group]["block"])[cells], cells)
+            for fields, rows in _by_group(batches, layouts.value, ONE_SHELL):
+                layout = _Layout.of(fields)
+                for block, shells in zip(*_members(layout.blocks)):
+                    visitors = rows.filter(layout.visited(rows, shells).any(axis=1))
+                    yield _with_columns(visitors, block=np.full(len(visitors), block, np.int32))
 
         seeds = self._with_group(seeds)
-        schema = seeds.withColumns({"block": F.lit(0), "cells": F.lit(None).cast("array<int>")}).schema
-        return seeds.mapInArrow(route, schema)
+        return seeds.mapInArrow(route, seeds.withColumn("block", F.lit(0)).schema)
+
+    def visits(self) -> Visits:
+        """The same choice as in `routed`, shell by shell within a tile."""
+        layouts = self._layouts
+
+        def visits(seeds: pa.Table, docs: pa.Table) -> Iterator[Visit]:
+            layout, seeds = _Layout.of(layouts.value.get(docs["group"][0].as_py(), ONE_SHELL)), seeds.combine_chunks()
+            present, members = _members(np.asarray(docs["shell"]))
+            for some in patches(len(present), SHELLS):
+                visited = layout.visited(seeds, np.searchsorted(layout.shells, present[some]))
+                yield from zip(map(np.flatnonzero, visited.T), members[some])
+
+        return visits
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
-        """Two groups with the same hash would merely share their centres; the bounds hold for any centres."""
         return rows.withColumn("group", F.xxhash64(*self.keys))
 
 
-def _fit_layouts(docs: DataFrame, n_cells: int | None) -> dict[int, pa.Table]:
-    """Per group, a table of its centres and their `block`, in the order of the blocks."""
-    vector = vector_columns(docs)
-    wanted = F.least(F.count("*"), F.floor(F.sqrt(F.count("*")) / 2) if n_cells is None else F.lit(n_cells))
+class _Grid(NamedTuple):
+    """A group's centres, the block of each cell, and the number of inner shells in a cell."""
+
+    centres: np.ndarray | None
+    blocks: np.ndarray
+    n_inner: int
+
+    def angles(self, vectors: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The vectors' angles to the cells' centres. Without a centre they are NaN, which rules nothing out."""
+        return np.full((len(vectors), 1), np.nan) if self.centres is None else _angles(vectors @ self.centres[cells].T)
+
+    def places(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        angles = self.angles(vectors)
+        cells, angles = angles.argmin(axis=1), angles.min(axis=1)
+        depths = np.minimum(np.nan_to_num(angles) * SHELLS / math.pi, SHELLS - 1).astype(np.int32)
+        blocks = np.where(depths < self.n_inner, self.blocks[cells], OUTER_BLOCK)
+        return {"shell": cells.astype(np.int32) * SHELLS + depths, "block": blocks.astype(np.int32), "angle": angles}
+
+
+class _Layout(NamedTuple):
+    """A group's filled shells in order, each with its block, its size, and the range of its vectors' angles."""
+
+    grid: _Grid
+    shells: np.ndarray
+    blocks: np.ndarray
+    sizes: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, fields: tuple) -> _Layout:
+        """From the plain tuples that are broadcast, which executors can load without this package."""
+        return cls(_Grid(*fields[0]), *fields[1:])
+
+    def nearest_cells(self, seeds: pa.RecordBatch, probes: int) -> pa.ListArray:
+        cells, homes = np.unique(self.shells // SHELLS, return_inverse=True)
+        order = np.argsort(self.grid.angles(to_matrix(seeds["vec"]), cells), axis=1)
+        sizes = np.bincount(homes, self.sizes)[order]
+        is_needed = np.cumsum(sizes, axis=1) - sizes < np.asarray(seeds["needed"])[:, None]
+        chosen = is_needed | (np.arange(len(cells)) < probes)
+        return pa.ListArray.from_arrays(np.r_[0, np.cumsum(chosen.sum(axis=1))], cells[order[chosen]])
+
+    def visited(self, seeds: pa.RecordBatch | pa.Table, shells: np.ndarray) -> np.ndarray:
+        """Which seed visits which of the shells at these positions."""
+        cells, homes = np.unique(self.shells[shells] // SHELLS, return_inverse=True)
+        listed = np.asarray(pc.list_flatten(seeds["cells"]))
+        owners, is_here = np.repeat(np.arange(len(seeds)), pc.list_value_length(seeds["cells"])), np.isin(listed, cells)
+        is_listed = np.zeros((len(seeds), len(cells)), bool)
+        is_listed[owners[is_here], np.searchsorted(cells, listed[is_here])] = True
+        if "floor" not in seeds.column_names:
+            return is_listed[:, homes]
+        angles = self.grid.angles(to_matrix(seeds["vec"]), cells)[:, homes]
+        reach = _angles(np.asarray(seeds["floor"]) - NOISE)[:, None]
+        is_too_far = (angles - reach > self.highest[shells]) | (angles + reach < self.lowest[shells])
+        return ~(is_listed[:, homes] | is_too_far)
+
+
+ONE_CELL = _Grid(None, np.zeros(1, np.int32), SHELLS)
+ONE_SHELL = _Layout(ONE_CELL, *np.zeros((5, 1), np.int32))
+
+
+def _fit_grids(docs: DataFrame, n_cells: int | None) -> dict[int, _Grid]:
+    """The grids of the groups that get more than one cell."""
+    budget = INDEX_BYTES.of(docs)
+    wanted = F.least(F.count("*"), F.floor(F.sqrt(F.count("*"))) if n_cells is None else F.lit(n_cells))
     sizes = docs.groupBy("group").agg(
-        F.count("*").alias("size"), F.sum(F.size(vector[0]) + ROW_CELLS).alias("load"), wanted.alias("wanted")
+        F.count("*").alias("size"), (F.max(F.size("vec")) + ROW_CELLS).alias("row_cells"), wanted.alias("wanted")
     )
-    groups = sizes.where("wanted > 1").orderBy(F.desc("size"), "group").take(INDEXED_GROUPS)
-    if not groups:
+    # No more groups than this could have two cells within the budget.
+    most = budget // (2 * MIN_SAMPLE_PER_CELL * 8 * ROW_CELLS)
+    groups = sizes.where("wanted > 1").orderBy(F.desc("size"), "group").take(most)
+    affordable = budget / (sum(8 * group["wanted"] * group["row_cells"] for group in groups) or 1)
+    per_cell = min(SAMPLE_PER_CELL, max(MIN_SAMPLE_PER_CELL, affordable))
+    counts = {group: int(group["wanted"] * min(1.0, affordable / per_cell)) for group in groups}
+    counts = {group: count for group, count in counts.items() if count > 1}
+    if not counts:
         return {}
-    centre_bytes = sum(8 * group["wanted"] * group["load"] / group["size"] for group in groups)
-    per_cell = min(SAMPLE_PER_CELL, BROADCAST_BYTES.of(docs) / centre_bytes)
-    rates = [{"group": group["group"], "rate": per_cell * group["wanted"] / group["size"]} for group in groups]
+    rates = [{"group": group["group"], "rate": per_cell * count / group["size"]} for group, count in counts.items()]
     rated = docs.join(F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(rates))), "group")
     drawn = rated.withColumn("draw", F.xxhash64("group", "doc_id") / 2.0**64 + 0.5).where("draw < rate")
-    sample = drawn.select("group", "draw", *vector).toArrow().sort_by("draw")
-
-    layouts, owners = {}, np.asarray(sample["group"])
-    for group in groups:
-        if len(own := sample.filter(owners == group["group"])) > 1:
-            centres = _centres(own.select(vector), min(group["wanted"], len(own)))
-            n_blocks = math.ceil(group["load"] / TILE_CELLS.of(docs))
-            blocks = _closest(read_vectors(centres), read_vectors(centres[:n_blocks])).astype(np.int32)
-            layouts[group["group"]] = centres.append_column("block", [blocks]).sort_by("block")
-    return layouts
-
-
-def _centres(sample: pa.Table, count: int) -> pa.Table:
-    """Vectors far apart from each other (Gonzalez, 1985). Dense ones are then moved to the middle of their cells."""
-    vectors, chosen = read_vectors(sample), []
-    closeness = np.full(len(sample), VACANT)
-    for _ in range(count):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, products(vectors, take(vectors, np.array(chosen[-1:])))[:, 0])
-    if not isinstance(vectors, np.ndarray):
-        return sample.take(chosen)
-    centres = vectors[chosen]
+    sample = drawn.select("group", "draw", "vec").toArrow().sort_by("draw")
+
+    grids, rows_of = {}, dict(zip(*_members(np.asarray(sample["group"]))))
+    for group, count in counts.items():
+        if len(own := rows_of.get(group["group"], [])) > 1:
+            n_blocks = math.ceil(group["size"] * group["row_cells"] / TILE_CELLS.of(docs))
+            grids[group["group"]] = _fit_grid(to_matrix(sample["vec"].take(own)), min(count, len(own)), n_blocks)
+    return grids
+
+
+def _fit_grid(sample: np.ndarray, n_cells: int, n_blocks: int) -> _Grid:
+    """Centres by k-means, from a start that favours vectors far from those chosen (Arthur and Vassilvitskii, 2007)."""
+    chance, chosen, distances = np.random.default_rng(0), [], np.full(len(sample), 2.0)
+    for _ in range(n_cells):
+        chosen.append(np.searchsorted(np.cumsum(distances)[:-1], chance.random() * distances.sum()))
+        distances = np.clip(1 - sample @ sample[chosen[-1]], 0.0, distances)
+    centres = sample[chosen]
     for _ in range(REFINEMENTS):
-        np.add.at(centres, _closest(vectors, centres), vectors)
+        np.add.at(centres, _closest(sample, centres), sample)
         centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return pa.table({"vec": list(centres)})
+    angles = _angles(np.sum(sample * centres[_closest(sample, centres)], axis=1))
+    n_inner = int(np.quantile(angles, INNER_SHARE) * SHELLS / math.pi) + 1 if n_blocks > 1 else SHELLS
+    return _Grid(centres, _closest(centres, centres[:n_blocks]), n_inner)
+
+
+def _closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([(vectors[rows] @ centres.T).argmax(axis=1) for rows in patches(len(vectors))])
 
 
-def _closest(vectors: Vectors, centres: Vectors) -> np.ndarray:
-    return np.concatenate([products(vectors[rows], centres).argmax(axis=1) for rows in patches(len(vectors))])
+def _by_group(
+    batches: Iterator[pa.RecordBatch], known: Mapping[int, Known], default: Known
+) -> Iterator[tuple[Known, pa.RecordBatch]]:
+    """A few rows at a time, with what is known of their group. Rows of unknown groups go together by their length."""
+    for batch in batches:
+        is_known = np.isin(batch["group"], list(known))
+        indexed, others = batch.filter(is_known), batch.filter(~is_known)
+        for group, own in zip(*_members(np.asarray(indexed["group"]))):
+            yield from ((known[group], indexed.take(own[rows])) for rows in patches(len(own)))
+        for own in _members(np.asarray(pc.list_value_length(others["vec"])))[1]:
+            yield default, others.take(own)
 
 
-def _centre_cosines(
-    batch: pa.RecordBatch, layouts: dict[int, pa.Table]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For a few rows of one indexed group at a time: the group, the row numbers, and their cosines with its centres."""
-    groups = np.asarray(batch["group"])
-    for group in layouts.keys() & groups.tolist():
-        own, centres = np.flatnonzero(groups == group), read_vectors(layouts[group])
-        for rows in patches(len(own)):
-            yield group, own[rows], products(read_vectors(batch.take(own[rows])), centres)
+def _members(labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct labels in order, and the positions of each."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return distinct, np.split(order, starts)[1:]
 
 
-def _visit_rows(seeds: pa.RecordBatch, who: np.ndarray, blocks: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """Gather single visits, which are ordered by seed row and block, into one row per seed and block."""
-    starts = np.flatnonzero((np.diff(who, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-    lists = pa.ListArray.from_arrays(np.r_[starts, len(who)].astype(np.int32), cells.astype(np.int32))
-    return seeds.take(who[starts]).append_column("block", pa.array(blocks[starts])).append_column("cells", lists)
+def _with_columns(rows: pa.RecordBatch, **added: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
-def _angles(cosines: np.ndarray | float) -> np.ndarray:
+def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))

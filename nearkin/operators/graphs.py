@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import ordered_pair
+from nearkin.operators.pairs import ordered_pair
 from nearkin.sources.workspace import materialize, materialize_as_table
 
 STEPS_PER_RUN = 10

@@ -1,4 +1,4 @@
-"""Similarity search for many seeds at once.
+"""The most similar documents for many seeds at once.
 
 Pairs never become rows. Each seed is first told which blocks of documents can hold a match for it, and is shuffled
 only to those. A task then multiplies its tile of seeds and documents as matrices, and only the winners leave it.
@@ -7,27 +7,29 @@ Vectors have unit length and are either dense (`vec`) or sparse (`term_ids`, `we
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.matching import VACANT, Bans, Matches, Visit, best_matches, close_matches, read_vectors
-from nearkin.operators.cells import CellIndex
-from nearkin.operators.joins import lookup_join
+from nearkin.kernels.matching import VACANT, Bans, Matches, Visit, best_matches, read_vectors
+from nearkin.operators.cells import CellIndex, FlatIndex
+from nearkin.operators.joins import Lookup
 from nearkin.operators.scoring import top_similar
-from nearkin.operators.tiling import TILE, assign_tiles, block_count, vector_columns
-from nearkin.operators.weighting import scatter_weights
-from nearkin.session import task_count
-from nearkin.settings import LIST_LENGTH, NOISE, RANK_DECIMALS
+from nearkin.operators.tiling import match_in_tiles, vector_columns
+from nearkin.session import run_together
+from nearkin.settings import LIST_LENGTH, NOISE
 from nearkin.sources.workspace import materialize
 
-# How many cells an approximate search visits per seed, and how many chances it gives a pair to meet.
-PROBES, BANDS = 6, 24
+# How many cells an approximate search visits per seed.
+PROBES = 12
+
+Index = CellIndex | FlatIndex
 
 
 def as_seeds(vectors: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def as_seeds(vectors: DataFrame) -> DataFrame:
 
 def nearest(
     seeds: DataFrame,
-    docs: DataFrame | CellIndex,
+    docs: DataFrame | Index,
     n: int = LIST_LENGTH,
     *,
     keys: Sequence[str] = ("corpus",),
@@ -50,9 +52,9 @@ def nearest(
 ) -> DataFrame:
     """(*keys, seed_id, doc_id, score, rank): each seed's `n` best documents by cosine, among those with its keys.
 
-    A seed's nearest cell gives it a score to beat, and it then visits every cell that might beat it. With `probes`,
-    it visits just so many of its nearest cells: the lists are as long and their scores exact, but may miss a match.
-    Documents that are searched more than once can be given as a `CellIndex` on the same keys.
+    A dense seed's nearest cell gives it a first list, which only the shells of other cells that might beat its last
+    entry then challenge. With `probes`, it visits just so many of its nearest cells: the lists are as long and their
+    scores exact, but may miss a match. Documents that are searched more than once can be given as an index.
 
     Dense scores smaller than `noise` count as 0, and sparse vectors match only with a positive score. `excluded`
     lists distinct (*keys, seed_id, doc_id) that must not be matched; they are removed before the cut to `n`.
@@ -61,179 +63,104 @@ def nearest(
     """
     if n < 1:
         raise ValueError("the length of the lists must be positive")
-    index = docs if isinstance(docs, CellIndex) else CellIndex(docs, keys)
-    seed = [*keys, *variants, "seed_id"]
-    seeds = seeds.select(*seed, *vector_columns(seeds), F.lit(n + exclude_self).alias("needed"))
+    index, owner = _indexed(docs, keys), [*keys, "seed_id"]
+    seeds = seeds.select(*keys, *variants, "seed_id", *vector_columns(seeds))
     if excluded is not None:
         placed = index.docs.select(*keys, "doc_id", "block")
-        excluded = materialize(excluded.select(*keys, "seed_id", "doc_id").dropna().join(placed, [*keys, "doc_id"]))
-        seeds = seeds.join(excluded.groupBy(*keys, "seed_id").count(), [*keys, "seed_id"], "left")
-        seeds = seeds.withColumn("needed", F.col("needed") + F.coalesce("count", F.lit(0))).drop("count")
-
-    def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Iterator[Matches]:
-        owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
-        seed_ids, doc_ids = owners.dictionary, doc_rows["doc_id"]
-        who, what = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
-        if exclude_self:
-            who, what = np.r_[who, np.arange(len(seed_ids))], np.r_[what, _positions(seed_ids, doc_ids)]
-        bans, visits = Bans(np.asarray(owners.indices), who, what), _visits(seed_rows["cells"], doc_rows["cell"])
-        if compared is not None:
-            compared.add(sum(len(visitors) * len(members) for visitors, members in visits))
-        return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), visits, n, bans, noise)
-
-    def search(routed: DataFrame) -> DataFrame:
-        vector = vector_columns(routed)
-        sides = routed.select(*seed, "block", "cells", *vector), index.docs.drop("group", "closeness")
-        winners = _match_in_tiles(*sides, [*keys, "block"], match, excluded, variants)
-        return top_similar(winners.drop("block"), n, [*keys, *variants])
-
-    seeds = materialize(seeds)
-    nearby = search(index.nearby(seeds, probes or 1))
-    if probes:
-        return nearby
-    floors = nearby.where(F.col("rank") == n).select(*seed, F.col("score").alias("floor"))
-    return search(index.within_reach(materialize(seeds.join(floors, seed, "left").fillna({"floor": VACANT}))))
-
-
-def close_pairs(
-    vectors: DataFrame, threshold: float, keys: Sequence[str] = ("corpus",), compared: Accumulator | None = None
-) -> DataFrame:
-    """(*keys, first_id, second_id, score): every pair of sparse vectors whose rounded cosine reaches a threshold.
-
-    A vector's most common terms are set aside up to a length that is then also the most they can add to a cosine
-    (Bayardo, Ma and Srikant, 2007). The rest, its prefix, is joined by term with each block's greatest prefix
-    weights, which a hot term has no more of than any other. The vector is sent only to the blocks where these could
-    make up the difference. Vectors with the same rarest term share a block, so that like ones tend to.
-    """
-    lowest = _lowest_score(threshold)
-    slack = max(0.0, 2 * lowest - 1)
-    vectors = vectors.select(*keys, "doc_id", "term_ids", "weights")
-    counts = materialize(vectors.groupBy(*keys).agg(block_count(vectors, F.size("term_ids")).alias("block")))
-    block = F.pmod(F.xxhash64(F.array_max("term_ids")), F.col("block"))
-    filed = materialize(lookup_join(vectors, counts, keys).withColumn("block", block))
-
-    prefixes = scatter_weights(_without_common_terms(filed, slack))
-    peaks = prefixes.groupBy(*keys, "term_id", "block").agg(F.max(F.abs("weight")).alias("peak"))
-    visits = (
-        prefixes.withColumnRenamed("block", "home")
-        .join(peaks, [*keys, "term_id"])
-        .where("home <= block")
-        .groupBy(*keys, "doc_id", "block")
-        .agg(F.sum(F.abs("weight") * F.col("peak")).alias("reach"))
-        .where(F.col("reach") >= lowest - slack - NOISE)
-    )
-    seeds = materialize(filed.withColumnRenamed("block", "home").join(_block_lists(visits, keys), [*keys, "doc_id"]))
-    seeds = as_seeds(seeds.withColumn("block", F.explode("blocks")).drop("blocks"))
-    pairs = _verified(seeds, filed, [*keys, "block"], lowest, ["home"], compared)
-    return pairs.where("home < block OR seed_id < doc_id").select(*keys, *ordered_pair("seed_id", "doc_id"), "score")
-
-
-def likely_close_pairs(
-    vectors: DataFrame, threshold: float, keys: Sequence[str] = ("corpus",), bands: int = BANDS
-) -> DataFrame:
-    """Nearly all of the `close_pairs`, and all pairs of equal vectors, from comparing only those that share a bucket.
-
-    In each band, a vector's bucket is two of its terms, drawn by squared weight in such a way that like vectors draw
-    alike (Moulton and Jiang, 2018). At a cosine of 0.8 a pair meets in about one band in four.
-    """
-
-    def drawn_term(draw: int) -> Column:
-        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), "term_id"), 11) + 1) / 2.0**53
-        return F.max_by("term_id", F.log(chance) / F.col("square"))
-
-    vectors = vectors.select(*keys, "doc_id", "term_ids", "weights")
-    squares = scatter_weights(vectors).withColumn("square", F.col("weight") ** 2).where("square > 0")
-    buckets = F.array(*(F.xxhash64(F.lit(band), drawn_term(band), drawn_term(~band)) for band in range(bands)))
-    drawn = squares.groupBy(*keys, "doc_id").agg(buckets.alias("buckets"))
-    members = materialize(drawn.select(*keys, "doc_id", F.explode("buckets").alias("bucket")))
-    shared = members.groupBy(*keys, "bucket").count().where("count > 1")
-    filed = materialize(members.join(shared, [*keys, "bucket"], "left_semi").join(vectors, [*keys, "doc_id"]))
-    pairs = _verified(as_seeds(filed), filed, [*keys, "bucket"], _lowest_score(threshold)).where("seed_id < doc_id")
-    return pairs.groupBy(*keys, *ordered_pair("seed_id", "doc_id")).agg(F.max("score").alias("score"))
-
-
-def ordered_pair(one: str, other: str) -> list[Column]:
-    """Two ids as `first_id` and `second_id`, the smaller first."""
-    return [F.least(one, other).alias("first_id"), F.greatest(one, other).alias("second_id")]
-
-
-def _lowest_score(threshold: float) -> float:
-    if threshold <= 0:
-        raise ValueError("the threshold must be positive")
-    return threshold - 0.5 * 10.0**-RANK_DECIMALS
-
-
-def _without_common_terms(vectors: DataFrame, length: float) -> DataFrame:
-    """Drop each vector's leading entries up to a Euclidean length. Term ids ascend from common to rare."""
+        excluded = materialize(excluded.select(*owner, "doc_id").dropna().join(placed, [*keys, "doc_id"]))
+    search = _Search(index, n, keys, variants, exclude_self, excluded, noise, compared)
+    if isinstance(index, FlatIndex):
+        return search.ranked(search.winners(materialize(seeds)))
 
-    def advance(state: Column, weight: Column) -> Column:
-        squares = state[0] + weight * weight
-        return F.array(squares, state[1] + (squares <= length**2 - NOISE).cast("double"))
-
-    start = F.aggregate("weights", F.array(F.lit(0.0), F.lit(1.0)), advance)[1].cast("int")
-    cut = {name: F.slice(name, F.col("start"), F.size(name)) for name in ("term_ids", "weights")}
-    return vectors.withColumn("start", start).withColumns(cut).drop("start")
-
-
-def _block_lists(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return visits.groupBy(*keys, "doc_id").agg(F.collect_list("block").alias("blocks"))
+    seeds = seeds.withColumn("needed", F.lit(n + exclude_self))
+    if excluded is not None:
+        seeds = seeds.join(excluded.groupBy(*owner).count(), owner, "left")
+        seeds = seeds.withColumn("needed", F.col("needed") + F.coalesce("count", F.lit(0))).drop("count")
+    seeds = materialize(index.with_nearest_cells(seeds, probes or 1).drop("needed"))
+    lists = search.ranked(search.winners(seeds))
+    return lists if probes else search.challenged(materialize(lists), seeds)
 
 
-def _verified(
-    seeds: DataFrame,
-    docs: DataFrame,
-    keys: Sequence[str],
-    lowest: float,
-    carried: Sequence[str] = (),
+def updated_neighbours(
+    lists: DataFrame,
+    stayers: DataFrame,
+    entrants: DataFrame,
+    n: int = LIST_LENGTH,
+    *,
+    keys: Sequence[str] = ("corpus",),
     compared: Accumulator | None = None,
 ) -> DataFrame:
-    """The pairs of a seed and a document with equal keys whose cosine is at least `lowest`."""
+    """Bring every document's stored list of its `n` nearest others up to date, after some have left and some entered.
 
-    def match(seed_rows: pa.Table, doc_rows: pa.Table, _: pa.Table) -> Iterator[Matches]:
-        if compared is not None:
-            compared.add(len(seed_rows) * len(doc_rows))
-        return close_matches(read_vectors(seed_rows), read_vectors(doc_rows), lowest)
-
-    return _match_in_tiles(seeds, docs, keys, match, carried=carried)
-
-
-def _match_in_tiles(
-    seeds: DataFrame,
-    docs: DataFrame,
-    keys: Sequence[str],
-    match: Callable[[pa.Table, pa.Table, pa.Table], Iterator[Matches]],
-    excluded: DataFrame | None = None,
-    carried: Sequence[str] = (),
-) -> DataFrame:
-    """(*keys, *carried, seed_id, doc_id, score), from running `match` on every tile.
-
-    It gets the tile's seeds and documents, both in id order, and its excluded pairs. The inputs are read twice.
+    `stayers` and `entrants` are the stored vectors of those that had a list and remain, and of those that had none.
+    A list that has lost nobody is only challenged by the entrants. The others are searched for anew.
     """
-    labels = [*keys, *carried, "seed_id"]
-    rows = seeds.unionByName(docs, allowMissingColumns=True)
-    if excluded is not None:
-        rows = rows.unionByName(excluded, allowMissingColumns=True)
-    tiles = assign_tiles(rows, keys, F.array_size(vector_columns(docs)[0]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        seed_rows = tile.filter(pc.is_null(tile["doc_id"])).sort_by("seed_id")
-        doc_rows = tile.filter(pc.is_null(tile["seed_id"])).sort_by("doc_id")
-        for who, what, scores in match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null()):
-            if len(scores):
-                found = seed_rows.select(labels).take(who).append_column("doc_id", doc_rows["doc_id"].take(what))
-                yield from found.append_column("score", [scores]).to_batches()
-
-    schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
-    dealt = tiles.repartitionById(task_count(tiles.sparkSession), "task")
-    return dealt.groupBy("task", *keys, *TILE).applyInArrow(run, schema)
-
-
-def _visits(wanted: pa.ChunkedArray, homes: pa.ChunkedArray) -> list[Visit]:
-    """Cell by cell, the rows of the seeds that list it as wanted and of the documents that it is home to."""
-    visitors, cells = np.asarray(pc.list_parent_indices(wanted), np.int64), np.asarray(pc.list_flatten(wanted))
-    homes = np.asarray(homes)
-    return [(visitors[cells == cell], np.flatnonzero(homes == cell)) for cell in np.unique(homes)]
+    seed, doc = [*keys, "seed_id"], [*keys, "doc_id"]
+    broken = Lookup.stored(lists.join(stayers.select(*doc), doc, "left_anti").select(*seed).distinct(), seed)
+
+    def challenged() -> DataFrame:
+        seeds = broken.join(as_seeds(stayers), "left_anti").withColumn("cells", F.array().cast("array<int>"))
+        search = _Search(_indexed(entrants, keys), n, keys, compared=compared)
+        return search.challenged(lists.join(seeds, seed, "left_semi"), seeds)
+
+    def searched() -> DataFrame:
+        seeds = broken.join(as_seeds(stayers), "left_semi").unionByName(as_seeds(entrants))
+        return nearest(seeds, stayers.unionByName(entrants), n, keys=keys, exclude_self=True, compared=compared)
+
+    return DataFrame.unionByName(*run_together(lists.sparkSession, challenged, searched))
+
+
+def _indexed(docs: DataFrame | Index, keys: Sequence[str]) -> Index:
+    if isinstance(docs, Index):
+        return docs
+    return CellIndex(docs, keys) if "vec" in docs.columns else FlatIndex(docs, keys)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What the phases of one search have in common. The fields are the arguments of `nearest`."""
+
+    index: Index
+    n: int
+    keys: Sequence[str]
+    variants: Sequence[str] = ()
+    exclude_self: bool = False
+    excluded: DataFrame | None = None
+    noise: float = NOISE
+    compared: Accumulator | None = None
+
+    def ranked(self, matches: DataFrame) -> DataFrame:
+        return top_similar(matches, self.n, [*self.keys, *self.variants])
+
+    def challenged(self, lists: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The lists, with every document outside their seeds' `cells` that earns a place in them."""
+        seed = [*self.keys, *self.variants, "seed_id"]
+        floors = lists.where(F.col("rank") == self.n).select(*seed, (F.col("score") - self.noise).alias("floor"))
+        challengers = self.winners(materialize(seeds.join(floors, seed, "left").fillna({"floor": VACANT})))
+        return self.ranked(challengers.unionByName(lists.drop("rank")))
+
+    def winners(self, seeds: DataFrame) -> DataFrame:
+        """Each seed's best documents in every tile that it visits, apart from any below its `floor`."""
+        n, noise, exclude_self, compared = self.n, self.noise, self.exclude_self, self.compared
+        visits = self.index.visits()
+
+        def counted(visit: Visit) -> Visit:
+            if compared is not None:
+                compared.add(len(visit[0]) * len(visit[1]))
+            return visit
+
+        def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Iterator[Matches]:
+            owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
+            seed_ids, doc_ids = owners.dictionary, doc_rows["doc_id"]
+            who, what = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
+            if exclude_self:
+                who, what = np.r_[who, np.arange(len(seed_ids))], np.r_[what, _positions(seed_ids, doc_ids)]
+            bans, meetings = Bans(np.asarray(owners.indices), who, what), map(counted, visits(seed_rows, doc_rows))
+            floors = np.asarray(seed_rows["floor"]) if "floor" in seed_rows.column_names else VACANT
+            return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), meetings, n, bans, noise, floors)
+
+        sides = self.index.routed(seeds), self.index.docs
+        return match_in_tiles(*sides, [*self.keys, "block"], match, self.excluded, self.variants).drop("block")
 
 
 def _positions(wanted: pa.Array | pa.ChunkedArray, present: pa.Array | pa.ChunkedArray) -> np.ndarray:

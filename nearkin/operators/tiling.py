@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.operators.joins import lookup_join
+from nearkin.kernels.matching import Matches
+from nearkin.operators.joins import Lookup
+from nearkin.session import task_count
 from nearkin.settings import TILE_CELLS
-from nearkin.sources.workspace import materialize
 
 TILE = ["seed_block", "doc_block"]
 # What a row costs on top of its vector's entries.
@@ -50,9 +53,44 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
     grid = rows.groupBy(*keys).agg(high.alias("_high"), wide.alias("_wide"))
     tile_number = F.col("seed_block") * F.col("_wide") + F.col("doc_block")
     return (
-        lookup_join(rows, materialize(grid.dropna()), keys)
+        Lookup.stored(grid.dropna(), keys)
+        .join(rows)
         .withColumn("seed_block", blocks("seed_id", "_high"))
         .withColumn("doc_block", blocks("doc_id", "_wide"))
         .withColumn("task", (F.hash(*keys) % 1_000_000 + tile_number % 1_000_000_000).cast("int"))
         .drop("_high", "_wide")
     )
+
+
+def match_in_tiles(
+    seeds: DataFrame,
+    docs: DataFrame,
+    keys: Sequence[str],
+    match: Callable[[pa.Table, pa.Table, pa.Table], Iterator[Matches]],
+    excluded: DataFrame | None = None,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """(*keys, *carried, seed_id, doc_id, score), from running `match` on every tile that has both sides.
+
+    It gets the tile's seeds and documents, both in id order, and its excluded pairs. The inputs are read twice.
+    """
+    labels = [*keys, *carried, "seed_id"]
+    rows = seeds.unionByName(docs, allowMissingColumns=True)
+    if excluded is not None:
+        rows = rows.unionByName(excluded, allowMissingColumns=True)
+    tiles = assign_tiles(rows, keys, F.array_size(vector_columns(docs)[0]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        seed_rows = tile.filter(pc.is_null(tile["doc_id"])).sort_by("seed_id")
+        doc_rows = tile.filter(pc.is_null(tile["seed_id"])).sort_by("doc_id")
+        if len(seed_rows) == 0 or len(doc_rows) == 0:
+            return
+        for who, what, scores in match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null()):
+            if len(scores):
+                found = seed_rows.select(labels).take(who).append_column("doc_id", doc_rows["doc_id"].take(what))
+                yield from found.append_column("score", [scores]).to_batches()
+
+    schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
+    dealt = tiles.repartitionById(task_count(tiles.sparkSession), "task")
+    return dealt.groupBy("task", *keys, *TILE).applyInArrow(run, schema)

@@ -9,7 +9,8 @@ from nearkin.functions.fields import listing_stars
 from nearkin.operators.documents import business_places
 from nearkin.operators.graphs import connected_groups
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import as_seeds, nearest, ordered_pair
+from nearkin.operators.neighbours import as_seeds, nearest
+from nearkin.operators.pairs import ordered_pair
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.plans.site import Site, as_businesses, as_documents
 from nearkin.sources.workspace import materialize

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import is_finite_vector, unit
 from nearkin.models.corpus import EVERYTHING
-from nearkin.operators.cells import CellIndex
+from nearkin.operators.cells import CellIndex, FlatIndex
 from nearkin.operators.documents import businesses_in_state, largest_documents, reviews_of_businesses
 from nearkin.operators.graphs import page_rank
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import BANDS, PROBES, as_seeds, close_pairs, likely_close_pairs, nearest
+from nearkin.operators.neighbours import PROBES, as_seeds, nearest
+from nearkin.operators.pairs import BANDS, close_pairs, close_pairs_in_tiles, likely_close_pairs
 from nearkin.operators.ranking import top_per_group
 from nearkin.operators.scoring import lookup_vector, unit_vectors
 from nearkin.operators.sketches import hash_vectors, narrow_vectors
@@ -37,7 +38,7 @@ def all_business_neighbours(
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Store the exact `n` most similar businesses for every business in a state."""
-    lists = _neighbour_lists(Site(spark, data_dir).model(state, k).neighbours(n))
+    lists = neighbour_lists(Site(spark, data_dir).model(state, k).neighbours(n))
     return write_table(lists, output_path(spark, output, "neighbours"))
 
 
@@ -53,15 +54,16 @@ def approx_business_neighbours(
 ) -> DataFrame:
     """Nearly the lists of `all_business_neighbours`, for states too large to compare every business with all.
 
-    The businesses are filed in `n_cells` cells, by default half the square root of their number, and each is
+    The businesses are filed in `n_cells` cells, by default the square root of their number, and each is
     compared with those in its `probes` nearest cells. More probes find more of the true neighbours.
     """
     vectors = Site(spark, data_dir).model(state, k).unit_vectors
     index = CellIndex(vectors, n_cells=n_cells)
-    return _neighbour_lists(nearest(as_seeds(vectors), index, n, exclude_self=True, probes=probes))
+    return neighbour_lists(nearest(as_seeds(vectors), index, n, exclude_self=True, probes=probes))
 
 
-def _neighbour_lists(ranked: DataFrame) -> DataFrame:
+def neighbour_lists(ranked: DataFrame) -> DataFrame:
+    """(business_id, rank, neighbour_id, score)."""
     return ranked.select("seed_id", "rank", "doc_id", "score").toDF("business_id", "rank", "neighbour_id", "score")
 
 
@@ -116,7 +118,7 @@ def approx_term_pairs(
     considered = corpus.vocabulary.where((F.col("df") >= min_df) & (F.col("idf") > 0))
     cells = tfidf(corpus.term_counts, considered, corpus.lengths)
     columns = hash_vectors(cells, ["term", "corpus"], "doc_id", COLUMN_SLOTS).withColumnRenamed("term", "doc_id")
-    pairs = close_pairs(materialize(unit_weights(narrow_vectors(columns, COLUMN_SLOTS, width))), threshold)
+    pairs = close_pairs_in_tiles(materialize(unit_weights(narrow_vectors(columns, COLUMN_SLOTS, width))), threshold)
     return pairs.toDF("state", "first_term", "second_term", "score")
 
 
@@ -150,4 +152,5 @@ def embedding_top_similar(
     vectors = usable.select(F.lit(EVERYTHING), "vec_id", "label", F.col("embedding").cast("array<double>"))
     vectors = unit_vectors(vectors.toDF("corpus", "doc_id", "label", "vec"), min_norm=0.0)
     seeds = materialize(as_seeds(top_per_group(vectors.dropna(subset="label"), ["label"], ["doc_id"], 1)))
-    return nearest(seeds, vectors, n, noise=0.0).select("seed_id", "rank", F.col("doc_id").alias("vec_id"), "score")
+    best = nearest(seeds, FlatIndex(vectors), n, noise=0.0)
+    return best.select("seed_id", "rank", F.col("doc_id").alias("vec_id"), "score")

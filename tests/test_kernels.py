@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from nearkin.kernels.matching import Bans, best_matches, close_matches
+from nearkin.kernels.matching import Bans, best_matches
 from nearkin.kernels.sparse import SparseRows, row_products, times_dense
 from tests.brute_force import ranked, sparse_matrix
 
@@ -39,12 +39,3 @@ def test_best_matches_with_many_ties_and_bans(read):
     who, what, scores = joined(best_matches(read(seeds), read(docs), visits, 7, bans))
     assert set(zip(who, what)) == expected
     assert np.allclose(scores, (seeds[who] * docs[what]).sum(axis=1))
-
-
-@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 0.999])
-def test_prefix_filtering_loses_no_pair(threshold):
-    matrix = sparse_matrix(1_500, 60)
-    who, what, scores = joined(close_matches(SparseRows.from_dense(matrix), SparseRows.from_dense(matrix), threshold))
-    cosines = matrix @ matrix.T
-    assert set(zip(who, what)) == set(zip(*np.nonzero(cosines >= threshold)))
-    assert np.allclose(scores, cosines[who, what])

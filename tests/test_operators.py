@@ -9,31 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin import close_pairs, nearest
 from nearkin.operators.documents import group_reviews
 from nearkin.operators.graphs import connected_groups, page_rank
-from nearkin.operators.joins import lookup_join
+from nearkin.operators.joins import Lookup, lookup_join
 from nearkin.operators.neighbours import as_seeds
 from nearkin.operators.ranking import running_offsets, top_per_group
 from nearkin.operators.scoring import drop_undefined_scores, l2_normalize, scale_by_diagonal, score_against
 from nearkin.operators.search import best_for_keywords
 from nearkin.operators.sketches import frequent_terms
-from nearkin.operators.svd import leading_directions, truncated_svd
 from nearkin.operators.weighting import scatter_weights
-from nearkin.settings import BROADCAST_BYTES, TILE_CELLS
+from nearkin.settings import BROADCAST_BYTES
 from nearkin.sources.workspace import materialize
-from tests.brute_force import Space, ranked, sparse_matrix
+from tests.brute_force import ranked, sparse_matrix
 from tests.compare import assert_rows
-
-SPECTRA = {
-    "flat": np.linspace(1, 2, 600),
-    "almost level": np.linspace(0.999, 1, 600),
-    "steep": 0.5 ** np.arange(600),
-    "low rank": np.r_[np.linspace(1, 2, 10), np.zeros(590)],
-    "more copies than a block holds": np.r_[np.full(100, 5.0), np.linspace(0, 1, 500)],
-    "all equal": np.ones(600),
-    "zero": np.zeros(600),
-}
+from tests.vector_tables import sparse_vectors
 
 
 def without_broadcasts(spark, is_adaptive):
@@ -50,21 +39,6 @@ def without_broadcasts(spark, is_adaptive):
     return session
 
 
-def sparse_vectors(spark, **matrices):
-    rows = [
-        (corpus, number, np.flatnonzero(row).tolist(), row[row != 0].tolist())
-        for corpus, matrix in matrices.items()
-        for number, row in enumerate(matrix)
-    ]
-    schema = "corpus string, doc_id int, term_ids array<int>, weights array<double>"
-    return materialize(spark.createDataFrame(rows, schema))
-
-
-def dense_vectors(spark, space):
-    rows = [("c", key, vector.tolist()) for key, vector in space.units.items()]
-    return materialize(spark.createDataFrame(rows, "corpus string, doc_id int, vec array<double>"))
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     spark = without_broadcasts(spark, is_adaptive=False)
@@ -82,6 +56,13 @@ def test_a_shuffle_join_spreads_identical_rows(spark, is_adaptive):
     assert sum(row["count"] for row in per_task) == 6_400 and max(row["count"] for row in per_task) < 2_400
 
 
+@pytest.mark.parametrize(("n_rows", "is_small"), [(0, True), (100, True), (101, False)])
+def test_a_table_is_measured_while_it_is_stored(spark, set_limit, n_rows, is_small):
+    set_limit(BROADCAST_BYTES, 800)
+    lookup = Lookup.stored(spark.range(1_000).where(F.col("id") < n_rows).distinct(), ["id"])
+    assert lookup.is_small == is_small and lookup.join(spark.range(1_000)).count() == n_rows
+
+
 def test_long_top_lists_go_through_shortlists(spark):
     rows = spark.range(6_000).select((F.col("id") < 5_990).alias("is_big"), "id")
     expected = [(True, 5_989 - i, i + 1) for i in range(1_500)] + [(False, 5_999 - i, i + 1) for i in range(10)]
@@ -113,46 +94,6 @@ def test_copies_of_a_review_can_span_pieces(spark):
     assert_rows(pieces, expected)
 
 
-@pytest.mark.parametrize("name", SPECTRA)
-def test_the_iteration_converges_on_any_spectrum(name):
-    rotation = np.linalg.qr(np.random.default_rng(2).standard_normal((600, 600)))[0]
-    matrix = rotation * SPECTRA[name] @ rotation.T
-    values, vectors = leading_directions(lambda block: matrix @ block, (600, 600), 30)
-    assert np.allclose(values, np.sort(SPECTRA[name])[::-1][:30], rtol=0, atol=1e-12)
-    assert np.allclose(vectors.T @ vectors, np.eye(30), rtol=0, atol=1e-12)
-    assert np.allclose(matrix @ vectors, vectors * values, rtol=0, atol=1e-8)
-
-
-def test_all_three_factors_equal_the_dense_ones(spark):
-    matrices = {"wide": sparse_matrix(500, 1_500), "narrow": np.tile(sparse_matrix(3, 9, 1), (200, 1))}
-    matrices["wide"][7] = 0.0
-    matrices["tall"] = sparse_matrix(1_500, 300)
-    factors = truncated_svd(sparse_vectors(spark, blank=np.zeros((20, 4)), **matrices), k=10)
-    spectrum, *tables = (sorted(table.collect()) for table in factors)
-    assert {row["corpus"] for row in spectrum} == set(matrices)
-    assert [row["vec"] for row in tables[1] if row["corpus"] == "blank"] == [[]] * 20
-    for corpus, matrix in matrices.items():
-        left, values, right = np.linalg.svd(matrix, full_matrices=False)
-        rank = min(10, np.linalg.matrix_rank(matrix))
-        signs = np.sign(right[np.arange(rank), np.abs(right[:rank]).argmax(axis=1)])
-        v, us, u = (np.array([row["vec"] for row in rows if row["corpus"] == corpus]) for rows in tables)
-        assert np.allclose([row["singular_value"] for row in spectrum if row["corpus"] == corpus], values[:rank])
-        assert np.allclose(v, right[:rank, : len(v)].T * signs) and np.allclose(u, left[:, :rank] * signs)
-        assert np.allclose(us, u * values[:rank]) and np.allclose(u.T @ u, np.eye(rank))
-
-
-def test_an_approximate_fit_takes_exactly_its_passes():
-    matrix, blocks = sparse_matrix(500, 1_500), []
-
-    def multiply(block):
-        blocks.append(block)
-        return matrix.T @ (matrix @ block)
-
-    values, _ = leading_directions(multiply, matrix.shape, 40, passes=4)
-    assert len(blocks) == 4
-    assert np.allclose(np.sqrt(values), np.linalg.svd(matrix, compute_uv=False)[:40], rtol=0.05)
-
-
 def test_vector_steps_worked_out_by_hand(spark):
     entries = {"seed": [1.5, 4.0], "opposite": [-2.0, -3.0], "across": [-2.0, 3.0], "zero": [0.0, 0.0]}
     entries |= {"nan": [1.0, float("nan")], "missing": None}
@@ -173,89 +114,6 @@ def test_vector_steps_worked_out_by_hand(spark):
     assert_rows(drop_undefined_scores(scores), [("seed", 1.0), ("opposite", -0.96), ("across", 0.0)])
 
 
-def test_several_corpora_are_factorized_apart(spark):
-    matrices = {name: sparse_matrix(60, 12, seed) for seed, name in enumerate(["QV", "qv", ""])}
-    expected = [
-        (name, component, value)
-        for name, matrix in matrices.items()
-        for component, value in enumerate(np.linalg.svd(matrix, compute_uv=False)[:3], 1)
-    ]
-    assert_rows(truncated_svd(sparse_vectors(spark, **matrices), k=3).spectrum.drop("energy_share"), expected)
-
-
-def test_nearest_over_many_tiles_with_a_flood_of_copies(spark, set_limit):
-    set_limit(TILE_CELLS, 2_000)
-    matrix = np.random.default_rng(0).standard_normal((150, 4))
-    matrix[::3] = matrix[0]
-    space = Space(enumerate(matrix))
-    banned = {0: set(range(148)), 1: {2, 999}}
-    excluded = [("c", seed, doc) for seed, docs in banned.items() for doc in docs] + [("c", 999, 1), ("c", 2, None)]
-    excluded = spark.createDataFrame(excluded, "corpus string, seed_id int, doc_id int")
-    vectors = dense_vectors(spark, space)
-    found = nearest(as_seeds(vectors), vectors, 5, exclude_self=True, excluded=excluded)
-    expected = [(key, *entry) for key in space.keys for entry in space.like(key, 5, {key} | banned.get(key, set()))]
-    assert_rows(found.select("seed_id", "rank", "doc_id", "score"), expected)
-
-
-def test_close_pairs_lists_each_pair_once_over_many_tiles(spark, set_limit):
-    set_limit(TILE_CELLS, 3_000)
-    matrix = sparse_matrix(200, 30)
-    cosines = np.triu(matrix @ matrix.T, 1)
-    expected = [("c", i, j, cosines[i, j]) for i, j in zip(*np.nonzero(cosines >= 0.8))]
-    assert expected
-    assert_rows(close_pairs(sparse_vectors(spark, c=matrix), 0.8), expected)
-
-
-def clustered(size):
-    """Unit rows in √size / 2 clusters, each with columns of its own beside the first, which all share."""
-    chance, n_clusters = np.random.default_rng(size), int(size**0.5) // 2
-    own = np.arange(3 * n_clusters) // 3 == (np.arange(size) % n_clusters)[:, None]
-    matrix = np.hstack([np.full((size, 1), 0.5), own * chance.uniform(0.5, 1.5, own.shape)])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def test_exact_lists_on_clustered_data_take_far_fewer_comparisons_than_all_pairs(spark):
-    compared = {size: spark.sparkContext.accumulator(0) for size in (256, 4_096)}
-    for size, counter in compared.items():
-        space = Space(enumerate(clustered(size)))
-        vectors = dense_vectors(spark, space)
-        found = nearest(as_seeds(vectors), vectors, 3, exclude_self=True, compared=counter)
-        assert_rows(found.select("seed_id", "rank", "doc_id", "score"), space.neighbours(3))
-    assert compared[4_096].value < 16**1.65 * compared[256].value and compared[4_096].value < 4_096**2 / 10
-
-
-def test_close_pairs_on_clustered_data_take_far_fewer_comparisons_than_all_pairs(spark, set_limit):
-    set_limit(TILE_CELLS, 2_500)
-    compared = {size: spark.sparkContext.accumulator(0) for size in (100, 1_600)}
-    for size, counter in compared.items():
-        matrix = clustered(size)
-        cosines = np.triu(matrix @ matrix.T, 1)
-        expected = [("c", i, j, cosines[i, j]) for i, j in zip(*np.nonzero(cosines >= 0.93))]
-        assert_rows(close_pairs(sparse_vectors(spark, c=matrix), 0.93, compared=counter), expected)
-    assert compared[1_600].value < 16**1.65 * compared[100].value and compared[1_600].value < 1_600**2 / 10
-
-
-def test_approximate_lists_take_fewer_comparisons_than_exact_ones_where_no_bound_helps(spark):
-    chance = np.random.default_rng(0)
-    matrix = np.repeat(chance.standard_normal((30, 40)), 120, axis=0) + chance.standard_normal((3_600, 40))
-    vectors = dense_vectors(spark, Space(enumerate(matrix)))
-    counters = {probes: spark.sparkContext.accumulator(0) for probes in (None, 3)}
-    exact, approximate = (
-        set(nearest(as_seeds(vectors), vectors, probes=probes, compared=counter).select("seed_id", "doc_id").collect())
-        for probes, counter in counters.items()
-    )
-    assert len(exact & approximate) > 0.95 * len(exact) and counters[3].value < counters[None].value / 4
-
-
-def test_approximate_lists_are_complete_even_for_seeds_in_small_cells(spark):
-    chance = np.random.default_rng(0)
-    centres = np.repeat(np.eye(8)[:3], [200, 200, 3], axis=0) - 0.3
-    space = Space(enumerate(centres + chance.normal(0, 0.01, centres.shape)))
-    vectors = dense_vectors(spark, space)
-    found = nearest(as_seeds(vectors), vectors, 150, exclude_self=True, probes=1).select("seed_id", "rank")
-    assert_rows(found, [(key, rank) for key in space.keys for rank in range(1, 151)])
-
-
 def test_keyword_pruning_keeps_every_winner(spark):
     chance = random.Random(0)
     matrix = sparse_matrix(400, 40).round(1)
