@@ -11,7 +11,7 @@ from nearkin.models.corpus import Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon
 from nearkin.operators.documents import reviews_of_businesses
-from nearkin.operators.merging import distinct_reviews, latest_lines, merge_businesses, merge_reviews
+from nearkin.operators.merging import distinct_reviews, fingerprint, latest_lines, merge_businesses, merge_reviews
 from nearkin.settings import COMPONENTS, VOCABULARY_SIZE
 from nearkin.sources.json_lines import decode_lines
 from nearkin.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS, read_table, spread
@@ -77,8 +77,8 @@ class Site:
 
     @cached_property
     def business_delivery(self) -> DataFrame:
-        """Every raw business line with its decoded fields and category."""
-        return decode_lines(spread(self.table("business_lines")), BUSINESS_FIELDS, labels=["category"])
+        """Every raw business line with its decoded fields, its category, and whether it is `open`."""
+        return decode_lines(spread(self.table("business_lines")), BUSINESS_FIELDS, labels=["category"], flags=["open"])
 
     @cached_property
     def delivered_reviews(self) -> DataFrame:
@@ -87,8 +87,14 @@ class Site:
 
     @cached_property
     def delivered_businesses(self) -> DataFrame:
-        """The latest delivered version of each listing, with its category."""
-        return materialize(latest_lines(self.business_delivery, "business_id").select(*BUSINESS_FIELDS, "category"))
+        """The latest delivered version of each listing, with its category and whether it is `open`."""
+        latest = latest_lines(self.business_delivery, "business_id")
+        return materialize(latest.select(*BUSINESS_FIELDS, "category", "open"))
+
+    @cached_property
+    def delivery_marks(self) -> list[str]:
+        """What tells these two deliveries from any others, for jobs that must take each in only once."""
+        return [f"{name}:{fingerprint(self.table(name))}" for name in (self.review_lines, "business_lines")]
 
     @property
     def new_reviews(self) -> DataFrame:

@@ -23,6 +23,12 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     return any(f"{match.toString()}/".startswith(start) for match in matches)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
 def file_size(spark: SparkSession, address: str) -> int:
     """The number of bytes of a file, given by its URI."""
     files, location = locate(spark, unquote(address))

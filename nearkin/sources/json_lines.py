@@ -33,15 +33,20 @@ OUTCOMES = BLANK, MALFORMED, NESTED_FIELD, GOOD = "blank", "malformed", "nested_
 
 
 def decode_lines(
-    lines: DataFrame, fields: Sequence[str], *, labels: Sequence[str] = (), strict: bool = False
+    lines: DataFrame,
+    fields: Sequence[str],
+    *,
+    labels: Sequence[str] = (),
+    flags: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Add `is_good` and one string column per field to rows that hold a JSON `line`.
 
     A line is good if it is exactly one standard JSON object in which no field holds an object or array.
     A bad line gets nulls, or fails the job if `strict`. `labels` are further fields that never make a line
-    bad and read as null unless they hold a non-empty string.
+    bad and read as null unless they hold a non-empty string. `flags` are the same for `true` and `false`.
     """
-    checked = _parsed(lines, fields, labels).withColumn("is_good", F.col("outcome") == GOOD)
+    checked = _parsed(lines, fields, [*labels, *flags]).withColumn("is_good", F.col("outcome") == GOOD)
     if strict:
         problem = F.concat_ws(" ", F.lit("bad JSON line:"), "line")
         checked = checked.where(F.assert_true(F.col("is_good"), problem).isNull())
@@ -51,6 +56,7 @@ def decode_lines(
         "is_good",
         *(F.when(F.col("is_good"), _untagged(record[f"={name}"])).alias(name) for name in fields),
         *(F.when(F.col("is_good"), _label(record[f"={name}"])).alias(name) for name in labels),
+        *(F.when(F.col("is_good"), _flag(record[f"={name}"])).alias(name) for name in flags),
     )
 
 
@@ -90,6 +96,10 @@ def _label(value: Column) -> Column:
     return F.when(value.startswith("=") & (value != "="), F.substr(value, F.lit(2)))
 
 
+def _flag(value: Column) -> Column:
+    return F.when(value.isin("true=", "false="), value == "true=")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the text files at `path`."""
     return spread(spark.read.text(path).toDF("line"))
