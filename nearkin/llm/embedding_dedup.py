@@ -2,14 +2,15 @@
 
 In each pass, a vector's signature is the signs of its projections on random directions, one after another. Sorted by
 signature, vectors at a small angle tend to stand close together, so each is compared only with a window of those
-that follow it. The pairs that pass the exact cosine test are united over all passes.
+that follow it. The pairs that pass the exact cosine test are united over all passes into groups, and within each
+group all links are then counted exactly, also those that no window has seen.
 
 Exact copies are counted first and searched once. A sorted order is cut into blocks that overlap by a window, so a
-label or a cloud of near copies of any size is spread over many tasks, at a cost in proportion to its size.
+label or a cloud of near copies of any size is spread over many tasks. No pair is ever stored: a block hands on at most
+one row per vector, which is enough to connect what its links connect.
 
-The passes move signatures, not vectors. The share of bits in which two signatures differ estimates the angle, so
-neighbours are compared by that first. Each pair that remains is verified once, where it was first found, and a
-vector is sent only to the places that have such a pair for it.
+The passes move signatures, not vectors. The share of bits in which two signatures differ estimates the angle, so a
+vector is sent only to the blocks where some neighbour's signature is close to its own.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.dense import to_lists, to_matrix
+from nearkin.kernels.dense import to_lists
+from nearkin.kernels.matching import patches
 from nearkin.llm.columns import digest, quotient
 from nearkin.llm.frames import salted_join, stored_in_order
-from nearkin.llm.groups import least_reachable
+from nearkin.llm.link_counts import by_length, count_links, unit_rows
+from nearkin.operators.graphs import component_labels
 from nearkin.sources.workspace import materialize_as_table
 
 # A signature is held in two non-negative 64-bit integers.
@@ -48,21 +51,22 @@ def embedding_groups(
     label_column: str | None = None,
     window: int = WINDOW,
     recall: float = 0.99,
+    screen_recall: float = SCREEN_RECALL,
     seed: int = 0,
 ) -> DataFrame:
     """(id, n_links, component_id, kept) for every row: its direct links, and the smallest id that links reach.
 
     Vectors are compared if they are equally long and, given a `label_column`, have the same label. A link has at
-    least `min_cosine` in double precision, and is found with at least the chance `recall`; see `passes_needed`.
-    In a cloud of distinct near copies that is many windows long, all are connected but `n_links` counts only the
-    links that were found. Exact copies always count in full.
+    least `min_cosine` in double precision, and joins its ends in one group with at least the chance `recall`; see
+    `passes_needed`. Within a group no link is missed, however large the group is; see `count_links` for the cost.
+    A `screen_recall` of 1 turns the comparison of signatures off, and sends every vector to every pass.
 
     A vector that is null, empty or zero, has a null or non-finite entry, or has a null label, links with nothing
     and is kept. A repeated row is a copy like any other. A null id links as usual, and is kept only if its group
     has no id at all. Other columns are ignored, and an empty table gives no rows.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1 and window >= 1):
-        raise ValueError("the cosine and the recall must lie between 0 and 1, and the window must be positive")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 < screen_recall <= 1 and window >= 1):
+        raise ValueError("the cosine and the recalls must lie between 0 and 1, and the window must be positive")
     vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
     is_usable = label.isNotNull() & F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(id_column, F.when(is_usable, digest(label, vector)), digest(label, F.size(vector)), vector)
@@ -76,17 +80,16 @@ def embedding_groups(
     )
 
     largest = classes.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
-    orders = _sorted_orders(classes, passes_needed(largest, min_cosine, window, recall), seed)
-    candidates = materialize_as_table(_candidates_in_windows(orders, window, differing_bits_allowed(min_cosine)))
-    links = materialize_as_table(_verified(candidates, classes, min_cosine))
-
-    ends = links.toDF("node", "other").union(links.select("second_id", "first_id"))
-    sized = ends.join(classes.select(F.col("node").alias("other"), "n_rows"), "other")
-    grouped = (
-        classes.select("node", "key", "n_rows")
-        .join(least_reachable(classes.select("node", "least"), links), "node")
-        .join(sized.groupBy("node").agg(F.sum("n_rows").alias("n_near")), "node", "left")
-        .select("key", (F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"), "least")
+    orders = _sorted_orders(classes, passes_needed(largest, min_cosine, window, recall, screen_recall), seed)
+    shortlist = _shortlisted(orders, window, differing_bits_allowed(min_cosine, screen_recall))
+    labels = component_labels(_connections(shortlist.join(classes.select("node", "vec"), "node"), window, min_cosine))
+    linked = classes.join(labels, "node").select("node", "n_rows", "least", "vec", F.col("merged").alias("group"))
+    counted = count_links(materialize_as_table(linked), min_cosine, window * WINDOWS_PER_BLOCK)
+
+    grouped = classes.join(counted, "node", "left").select(
+        "key",
+        (F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
+        F.coalesce("group_least", "least").alias("least"),
     )
     component = F.coalesce("least", "id")
     return salted_join(members, grouped, "key", "left").select(
@@ -97,21 +100,23 @@ def embedding_groups(
     )
 
 
-def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
+def passes_needed(
+    n_vectors: int, min_cosine: float, window: int, recall: float, screen_recall: float = SCREEN_RECALL
+) -> int:
     """How many passes find a pair at `min_cosine` with the chance `recall`, among otherwise evenly spread vectors.
 
     A pass finds the pair if their signatures agree in so many leading bits that half a window of others is left.
     """
     bits = max(1.0, math.log2(2 * n_vectors / window))
-    chance = min(SCREEN_RECALL * (1 - math.acos(min_cosine) / math.pi) ** bits, recall)
+    chance = min(screen_recall * (1 - math.acos(min_cosine) / math.pi) ** bits, recall)
     return max(MIN_PASSES, math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
 
-def differing_bits_allowed(min_cosine: float) -> int:
-    """The number of differing signature bits that a pair at `min_cosine` stays within, with `SCREEN_RECALL`."""
+def differing_bits_allowed(min_cosine: float, screen_recall: float) -> int:
+    """The number of differing signature bits that a pair at `min_cosine` stays within, with that chance."""
     n, flip = SIGNATURE_BITS, math.acos(min_cosine) / math.pi
     chances = accumulate(math.comb(n, bits) * flip**bits * (1 - flip) ** (n - bits) for bits in range(n + 1))
-    return next(bits for bits, chance in enumerate(chances) if chance >= SCREEN_RECALL)
+    return next((bits for bits, chance in enumerate(chances) if screen_recall < min(chance, 1)), n)
 
 
 def _sorted_orders(classes: DataFrame, n_passes: int, seed: int) -> DataFrame:
@@ -134,7 +139,7 @@ def _signatures(vector: Column, n_passes: int, seed: int) -> Column:
         lengths = np.asarray(pc.list_value_length(vectors))
         halves = np.empty((len(vectors), 2 * n_passes), np.int64)
         for length in np.unique(lengths):
-            units = _units(vectors.filter(lengths == length))
+            units = unit_rows(vectors.filter(lengths == length))
             for number in range(n_passes):
                 planes = np.random.default_rng([seed, number]).standard_normal((2, length, HALF_BITS))
                 for half, directions in enumerate(planes):
@@ -144,51 +149,55 @@ def _signatures(vector: Column, n_passes: int, seed: int) -> Column:
     return sign(vector)
 
 
-def _candidates_in_windows(orders: DataFrame, window: int, max_bits: int) -> DataFrame:
-    """(first_id, second_id, run) for the nodes that are at most a window and `max_bits` apart in some order.
-
-    A run is a stretch of one order, at most a window long and named by its first rank. A pair belongs to the first
-    run that it starts in, so a run has at most window² pairs, among two windows of nodes.
-    """
+def _shortlisted(orders: DataFrame, window: int, max_bits: int) -> DataFrame:
+    """(block, order, rank, node) for the entries that have another within a window and `max_bits` in their order."""
     block_size = window * WINDOWS_PER_BLOCK
 
     def screen(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        high, low, nodes, ranks = (np.asarray(block[name]) for name in ("high", "low", "node", "rank"))
-        order = np.column_stack(block.select(["scope", "pass"]).flatten().columns)
-        starts = np.maximum.accumulate(ranks * np.r_[True, (order[1:] != order[:-1]).any(axis=1)])
-        pairs = []
+        high, low = np.asarray(block["high"]), np.asarray(block["low"])
+        names = np.column_stack(block.select(["scope", "pass"]).flatten().columns)
+        order = np.cumsum(np.r_[True, (names[1:] != names[:-1]).any(axis=1)])
+        is_wanted = np.zeros(len(block), bool)
         for gap in range(1, window + 1):
             differing = np.bitwise_count(high[:-gap] ^ high[gap:]) + np.bitwise_count(low[:-gap] ^ low[gap:])
-            firsts = np.flatnonzero(((differing <= max_bits) & (starts[:-gap] == starts[gap:]))[:block_size])
-            pairs.append([firsts, firsts + gap])
-        places = np.hstack(pairs)
-        ends, runs = nodes[places], np.maximum(starts, ranks - ranks % window)
-        return pa.table({"first_id": ends.min(axis=0), "second_id": ends.max(axis=0), "run": runs[places[0]]})
+            is_close = (differing <= max_bits) & (order[:-gap] == order[gap:])
+            is_wanted[:-gap] |= is_close
+            is_wanted[gap:] |= is_close
+        return block.select(["block", "rank", "node"]).append_column("order", [order]).filter(is_wanted)
 
     rank = F.col("rank")
     blocks = F.sequence(quotient(F.greatest(rank - window, F.lit(0)), block_size), quotient(rank, block_size))
     placed = orders.withColumn("block", F.explode(blocks)).groupBy("block")
-    found = placed.applyInArrow(screen, "first_id bigint, second_id bigint, run bigint")
-    return found.groupBy("first_id", "second_id").agg(F.min("run").alias("run"))
-
-
-def _verified(candidates: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
-    """(first_id, second_id) for the candidates whose vectors have at least `min_cosine`."""
-
-    def verify(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
-        vectors = vectors.sort_by("node")
-        units = _units(vectors["vec"])
-        first, second = (np.searchsorted(vectors["node"], pairs[end]) for end in ("first_id", "second_id"))
-        return pairs.drop_columns("run").filter((units @ units.T)[first, second] >= min_cosine)
-
-    needed = candidates.select("run", F.explode(F.array("first_id", "second_id"))).toDF("sent_to", "node").distinct()
-    sent = needed.join(classes.select("node", "vec"), "node").groupBy("sent_to")
-    return candidates.groupBy("run").cogroup(sent).applyInArrow(verify, "first_id bigint, second_id bigint")
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors at length 1. They are scaled down first, so that no square overflows or vanishes."""
-    matrix = to_matrix(vectors).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return placed.applyInArrow(screen, "block bigint, rank bigint, node bigint, order bigint")
+
+
+def _connections(shortlist: DataFrame, window: int, min_cosine: float) -> DataFrame:
+    """The distinct (first_id, second_id) that connect the same nodes as all the links within a window do."""
+
+    def connect(block: pa.Table) -> pa.Table:
+        found = []
+        for entries, units in by_length(block.sort_by("rank")):
+            ranks, order, nodes = (np.asarray(entries[name]) for name in ("rank", "order", "node"))
+            links = []
+            for rows in patches(len(entries), window):
+                cosines = units[rows] @ units[rows.start : rows.stop + window].T
+                first, second = ends = np.add(np.nonzero(np.triu(cosines >= min_cosine, 1)), rows.start)
+                links.append(ends[:, (ranks[second] - ranks[first] <= window) & (order[first] == order[second])])
+            found.append(np.sort([nodes, nodes[_roots(len(entries), np.hstack(links))]], axis=0))
+        first, second = np.hstack(found)
+        return pa.table({"first_id": first, "second_id": second}).filter(first != second)
+
+    return shortlist.groupBy("block").applyInArrow(connect, "first_id bigint, second_id bigint").distinct()
+
+
+def _roots(size: int, links: np.ndarray) -> np.ndarray:
+    """For each position, the first that it is connected to by the columns of `links`."""
+    roots = np.arange(size)
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    return roots
