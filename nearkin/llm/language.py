@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.kernels.dense import to_lists, to_matrix
-from nearkin.llm.columns import uniform
 from nearkin.llm.frames import with_fields
 from nearkin.llm.workers import PerWorker, map_texts, slices
+from nearkin.operators.ranking import top_per_group
 from nearkin.sources.workspace import materialize_as_table
 
 UNDETERMINED = "und"
@@ -39,7 +39,7 @@ TEMPERATURES = np.geomspace(0.05, 20, 201)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is learned. About `examples_per_language` texts at most are drawn from each language."""
+    """How a model is learned. At most `examples_per_language` distinct texts are drawn from each language."""
 
     examples_per_language: int = 3_000
     epochs: int = 3
@@ -99,11 +99,14 @@ def fit_language_model(
     """Learn from the rows that have a label and a letter; without any, the model knows no language.
 
     The idf is counted over all these rows. The weights and the temperature are fitted on the sample that `training`
-    bounds, in which copies of a text count once. More than `MAX_LANGUAGES` labels are an error.
+    bounds: each language's distinct texts with the smallest hashes, so that copies of one text crowd out no other.
+    More than `MAX_LANGUAGES` labels are an error.
     """
     labelled = docs.select(text_column, F.col(label_column).cast("string")).toDF("text", "lang")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    draw = F.xxhash64(F.lit("sample"), "text")
+    draws = materialize_as_table(labelled.groupBy("lang", draw.alias("draw")).count())
+    sizes = dict(draws.groupBy("lang").sum("count").orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
     if not sizes:
@@ -111,13 +114,13 @@ def fit_language_model(
 
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    rates = F.lit([training.examples_per_language / size for size in sizes.values()])
-    drawn = labelled.where(uniform(F.lit("sample"), F.col("text")) < rates[label])
-    examples = materialize_as_table(drawn.select("text", label.alias("label")).distinct())
+    drawn = top_per_group(draws, ["lang"], ["draw"], training.examples_per_language)
+    _, firsts, lasts = zip(*sorted(drawn.groupBy("lang").agg(F.min("draw"), F.max("draw")).collect()))
+    examples = labelled.where(draw <= F.lit(list(lasts))[label]).select("text", label.alias("label"))
+    examples = materialize_as_table(examples.distinct())
 
     # Each language's first text always trains, so that even a language with a single text is learned.
-    firsts = [row[1] for row in examples.groupBy("label").agg(F.min(F.xxhash64("text"))).collect()]
-    calibrates = (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0) & ~F.xxhash64("text").isin(firsts)
+    calibrates = (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0) & ~draw.isin(*firsts)
     model = LanguageModel(list(sizes), idf, _learn(examples.where(~calibrates), idf, len(sizes), training))
     return replace(model, temperature=_temperature(examples.where(calibrates), model))
 

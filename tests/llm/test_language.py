@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nearkin.llm import language as module
 from nearkin.llm.language import MAX_LANGUAGES, Training, fit_language_model, identify_languages, ngram_features
 from tests.compare import assert_rows
 from tests.llm.samples import SYLLABLES, assert_other_columns_stay, documents, odd_documents, odd_rows, prose
@@ -71,6 +75,56 @@ def test_the_idf_covers_all_rows_and_the_penalty_leaves_most_weights_at_zero(spa
     assert np.mean([model.predict(text)[0] == language for text, language in rows]) > 0.95
 
 
+def softmax(logits):
+    return [1 / sum(math.exp(other - logit) for other in logits) for logit in logits]
+
+
+def test_the_learner_equals_the_update_rule_applied_weight_by_weight(spark, fitted):
+    training, z, n = Training(epochs=2), defaultdict(float), defaultdict(float)
+    rows = [(text, LANGUAGES.index(language)) for text, language in labelled(range(30))]
+    examples = spark.createDataFrame(rows, "text string, label int")
+
+    def weight(cell):
+        if abs(z[cell]) <= training.l1:
+            return 0.0
+        rate = training.learning_rate / (training.smoothing + math.sqrt(n[cell]))
+        return -(z[cell] - math.copysign(training.l1, z[cell])) / (1 / rate + training.l2)
+
+    for epoch in range(training.epochs):
+        for text, label in examples.orderBy(F.xxhash64(F.lit(epoch), "text", "label")).collect():
+            values = dict(zip(*module.tfidf(text, fitted.idf)))
+            chances = softmax([sum(x * weight((feature, c)) for feature, x in values.items()) for c in range(3)])
+            for cell in [(feature, c) for feature in values for c in range(3)]:
+                gradient = values[cell[0]] * (chances[cell[1]] - (cell[1] == label))
+                sigma = (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / training.learning_rate
+                z[cell] += gradient - sigma * weight(cell)
+                n[cell] += gradient**2
+    expected = np.zeros((module.N_FEATURES, 3))
+    for cell in z:
+        expected[cell] = weight(cell)
+    assert expected.any() and np.allclose(module._learn(examples, fitted.idf, 3, training), expected, rtol=0, atol=1e-9)
+
+
+def test_no_other_temperature_has_a_lower_loss(spark, fitted):
+    rows = [(text, (LANGUAGES.index(lang) + (i % 5 == 0)) % 3) for i, (text, lang) in enumerate(labelled(range(48)))]
+    model = replace(fitted, temperature=1.0)
+    scored = [(model.logits(text), label) for text, label in rows]
+
+    def loss(temperature):
+        return -sum(
+            (49 / 50 if c == label else 1 / 150) * math.log(chance)
+            for logits, label in scored
+            for c, chance in enumerate(softmax(logits / temperature))
+        )
+
+    found = module._temperature(spark.createDataFrame(rows, "text string, label int"), model)
+    assert found == min(module.TEMPERATURES, key=loss) != 1
+
+
+def test_a_tie_goes_to_the_first_language(fitted):
+    assert replace(fitted, weights=np.zeros_like(fitted.weights)).predict("word") == ("aa", pytest.approx(0.25))
+
+
 @pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0.0)), ([("one", "aa")], ("aa", 1.0))])
 def test_no_language_or_one_language_to_learn(spark, rows, verdict):
     model = fit_language_model(spark.createDataFrame(rows, SCHEMA))
