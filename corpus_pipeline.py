@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given, those of
 `documents`: doc_id, text, lang, source, n_chars and any others, which pass through untouched whatever their names.
-An empty table passes through every stage.
+An empty table passes through every stage, and every stage reads each text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from nearkin.llm.personal_data import find_personal_data, redacted
 from nearkin.llm.reports import MIX_MAX_COPIES, MIX_VOLUME, PIECE_MODEL, tokenizer_file, weights_in_turn
 from nearkin.llm.sentence_pieces import encode_texts
 from nearkin.llm.simhash import drop_near_duplicates
+from nearkin.sources.files import exists
 from nearkin.sources.tables import read_table, spread
 from nearkin.sources.workspace import output_folder
 
@@ -86,17 +87,28 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `<sf_dir>/documents.parquet` and return the last one's result.
 
     Each result is written as Parquet to a new folder, under `output` or else the shared one, and read back for the
-    next stage, so a lost executor never costs an earlier stage.
+    next stage, so a lost executor never costs an earlier stage. A rerun with the same `output` resumes after the
+    stages that are complete there, so other documents need another `output`.
     """
     folder = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path = _complete_or_unused(spark, f"{folder}/{number}-{name}")
+        if not exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def _complete_or_unused(spark: SparkSession, first_choice: str) -> str:
+    """A stage's folder. What a stopped attempt has left behind stays, and the next attempt gets a number."""
+    path, attempt = first_choice, 1
+    while exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{first_choice}.{attempt}"
+    return path
+
+
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the whole `row` as a struct, where its results cannot replace any."""
     return docs.select(F.struct("*").alias("row"), *needed)
