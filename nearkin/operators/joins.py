@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -31,9 +31,11 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Materialize a table, and measure it on the way."""
-        measured = Observation()
-        stored = materialize(table.observe(measured, _total_bytes(table).alias("n_bytes")))
-        return cls(stored, keys, measured.get["n_bytes"])
+        measured = table.observe("size", _total_bytes(table))
+        stored = materialize(measured)
+        # Read from the plan: in Spark 4.1, an `Observation` makes the session's MLlib models unserializable.
+        size = measured._jdf.queryExecution().observedMetrics().get("size")
+        return cls(stored, keys, size.get().getLong(0) if size.isDefined() else None)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the table; `how` is inner, left, left_semi or left_anti."""
