@@ -12,8 +12,6 @@ from nearkin.models.corpus import EVERYTHING, Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon, english_stopwords
 from nearkin.operators.documents import largest_documents
-from nearkin.operators.scoring import rank_against_seed
-from nearkin.operators.svd import truncated_svd
 from nearkin.plans.site import Site, as_businesses
 from nearkin.session import run_concurrently
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH, VOCABULARY_SIZE
@@ -23,7 +21,7 @@ from nearkin.sources.sinks import format_ranking, write_recommendations
 from nearkin.sources.tables import read_table, spread
 from nearkin.sources.versions import VersionStore
 from nearkin.sources.word_lists import read_stem_dictionary, read_stopwords
-from nearkin.sources.workspace import materialize, output_folder, stored_apart
+from nearkin.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +128,7 @@ def similar_businesses_every_state(
 ) -> DataFrame:
     """`similar_businesses` for every state, each stored in a folder of its own; a rerun resumes where one stopped.
 
-    The reviews of all unfinished states are weighted in one plan. Each state is then fitted, ranked and published
+    All unfinished states are weighted in one plan and fitted in shared passes. Each state's list is then published
     on its own, which also records that it is done. Lists that were made with other parameters are an error.
     """
     site = Site(spark, data_dir)
@@ -142,11 +140,10 @@ def similar_businesses_every_state(
     if pending := sorted(stores.keys() - finished):
         listings = site.businesses.where(F.col("state").isin(pending))
         corpus = Corpus.of_businesses(site.review_texts, listings, site.lexicon)
-        features_of, seeds = stored_apart(corpus.features, "corpus"), materialize(choose_seed(corpus))
+        lists = materialize(as_businesses(rank_corpus(corpus, None, k, n)))
 
         def finish(state: str) -> None:
-            ranked = rank_against_seed(truncated_svd(features_of(state), k).vectors, seeds, n)
-            stores[state].publish({"list": as_businesses(ranked)}, {"state": state, "k": k, "n": n})
+            stores[state].publish({"list": lists.where(F.col("state") == state)}, {"state": state, "k": k, "n": n})
 
         run_concurrently(spark, finish, pending)
     return spark.read.schema(STATE_LISTS).parquet(*(f"{store.latest().path}/list" for store in stores.values()))
