@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.llm.mixing import FAN_IN, assign_copies, repeat_rows
+from nearkin.llm.columns import uniform
+from nearkin.llm.mixing import FAN_IN, _run_duels, assign_copies, repeat_rows
 from tests.compare import assert_rows
 from tests.llm.brute_force import targets, words
 from tests.llm.samples import assert_other_columns_stay, odd_rows, with_clashes
@@ -71,3 +73,25 @@ def test_rows_are_repeated_as_often_as_they_have_copies(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert assign_copies(spark.createDataFrame([], SCHEMA), weights(spark)).isEmpty()
+
+
+def test_the_duels_equal_moving_the_mass_by_hand(spark):
+    chance = random.Random(0)
+    rows = [(key, size, size * chance.random()) for key in range(200) for size in [chance.randint(1, 500)]]
+    entrants = spark.createDataFrame(rows, "key bigint, words bigint, mass double")
+    draws = dict(entrants.select("key", uniform(F.lit("seed"), F.col("key"))).collect())
+
+    _, sizes, masses = map(list, zip(*rows))
+    holder, won = 0, []
+    for challenger in range(1, len(rows)):
+        gain = min(sizes[holder] - masses[holder], masses[challenger])
+        loss = min(masses[holder], sizes[challenger] - masses[challenger])
+        moves = (holder, challenger, gain), (challenger, holder, loss)
+        taker, giver, moved = moves[draws[challenger] >= loss / (gain + loss)]
+        is_filled = moved == sizes[taker] - masses[taker]
+        masses[taker], masses[giver] = masses[taker] + moved, masses[giver] - moved
+        holder, won = (giver, [*won, taker]) if is_filled else (taker, won)
+
+    listed = entrants.agg(F.sort_array(F.collect_list(F.struct("key", "words", "mass"))).alias("entrants"))
+    outcome = listed.select(_run_duels(F.col("entrants"), F.lit("seed"))).first()[0]
+    assert outcome["won"] == won and tuple(outcome["open"]) == (holder, sizes[holder], pytest.approx(masses[holder]))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.llm.personal_data import Bootstrap, find_personal_data, redacted
+from nearkin.llm.personal_data import Bootstrap, find_personal_data, redacted, trusted_patterns
 from tests.compare import assert_rows
 from tests.llm.brute_force import seed_spans
 from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows
@@ -72,3 +72,20 @@ def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
 
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_the_graph_is_scored_as_by_plain_iteration(spark):
+    chance, bootstrap = random.Random(0), Bootstrap(iterations=3, min_support=3, min_confidence=0.35)
+    used_with = {pattern: set(chance.sample(range(pattern, pattern + 20), 8)) for pattern in range(100)}
+    seeds = dict.fromkeys(range(30), 1.0)
+    known, sizes = seeds, []
+    for _ in range(bootstrap.iterations):
+        scores = {pattern: [known[i] for i in own if i in known] for pattern, own in used_with.items()}
+        trusted = {pattern: sum(own) / 9 for pattern, own in scores.items() if len(own) >= 3 and sum(own) / 9 >= 0.35}
+        known = {i: trusted[best] for best in sorted(trusted, key=trusted.get) for i in used_with[best]} | seeds
+        sizes.append(len(trusted))
+    assert sizes[0] < sizes[-1] < len(used_with)
+
+    uses = [(instance, pattern) for pattern, own in used_with.items() for instance in own]
+    uses = spark.createDataFrame(uses + uses[:200], "instance bigint, pattern bigint")
+    assert_rows(trusted_patterns(uses, spark.range(30).toDF("instance"), bootstrap), trusted.items())
