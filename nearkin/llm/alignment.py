@@ -58,7 +58,7 @@ def count_pairs(
     spark = docs.sparkSession
     vocabularies = Vocabularies(read_vocabulary(spark, a_path).decode(), read_vocabulary(spark, b_path)).checked()
     texts = docs.select(or_empty(text_column).alias("text"))
-    tallies = materialize_as_table(_tallies(texts, PerWorker(spark, Aligner, vocabularies)))
+    tallies = materialize_as_table(_tallies(texts, PerWorker(spark, Aligner, *vocabularies)))
     shards = materialize_as_table(build_shards(tallies))
     sums = [_summed(tallies, PerWorker(spark, PerfectHash, block)) for block in _blocks(shards, block_pairs)]
     counted = shards.join(reduce(DataFrame.union, sums), "shard")
@@ -77,15 +77,15 @@ def align_texts(docs: DataFrame, counts: PairCounts, *, text_column: str = "text
     it holds U+2581. Every row is aligned on its own, so repeats stay and an empty table stays empty.
     """
     blocks = _blocks(counts.shards, counts.block_pairs)
-    readers = (PerWorker(docs.sparkSession, CountReader, counts.vocabularies, block) for block in blocks)
+    readers = (PerWorker(docs.sparkSession, CountReader, *counts.vocabularies, block) for block in blocks)
     return with_findings(docs, text_column, readers, StructType.fromDDL(MEASURES), ["count_sum", "n_best"])
 
 
 class CountReader:
     """One worker's aligner, with the counts of a block of shards. A shard has all the pairs of its A ids."""
 
-    def __init__(self, vocabularies: Vocabularies, shards: pa.Table):
-        self._aligner, self._hash = Aligner(vocabularies), PerfectHash(shards)
+    def __init__(self, a: str, b: bytes, shards: pa.Table):
+        self._aligner, self._hash = Aligner(a, b), PerfectHash(shards)
         counts, a_ids = np.asarray(pc.list_flatten(shards["counts"])), self._hash.keys[:-1] >> 32
         highest = np.zeros(a_ids.max(initial=0) + 1, np.int64)
         np.maximum.at(highest, a_ids, counts)

@@ -135,8 +135,8 @@ class PassageFinder:
     """One worker's automaton for a block of items. A window is a run that is just long enough to count for an item."""
 
     def __init__(self, items: list[Item], min_words: int, min_coverage: float):
-        sequences = [(number, text.split()) for number, item in enumerate(items) for text in item.texts]
-        self._ids = [item.id for item in items]
+        sequences = [(number, text.split()) for number, (_, texts) in enumerate(items) for text in texts]
+        self._ids = [key for key, _ in items]
         self._automaton = automaton = SuffixAutomaton(words for _, words in sequences)
         self._owners: dict[tuple[int, int], list[int]] = defaultdict(list)
         for number, words in sequences:

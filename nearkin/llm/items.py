@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import groupby
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,8 @@ BLOCK_BYTES = 4 << 20
 # An item is never split, so this is the most that one may add to a block.
 MAX_ITEM_BYTES = 16 << 20
 
-
-class Item(NamedTuple):
-    """An id and its distinct texts, `normalized`."""
-
-    id: Any
-    texts: list[bytes]
+# An id and its distinct texts, `normalized`. It is a plain tuple, which executors can load without this package.
+Item = tuple[Any, list[bytes]]
 
 
 def normalized(text: str) -> bytes:
@@ -39,15 +35,15 @@ def item_blocks(items: DataFrame, id_column: str, text_column: str, block_bytes:
     block: list[Item] = []
     filled = 0
     for key, own in groupby(rows.orderBy(F.asc_nulls_last("id")).toLocalIterator(), lambda row: row["id"]):
-        item, size = Item(key, []), 0
+        texts, size = [], 0
         for row in own:
-            item.texts.append(normalized(row["text"]))
-            size += len(item.texts[-1]) + 1
+            texts.append(normalized(row["text"]))
+            size += len(texts[-1]) + 1
             if size > MAX_ITEM_BYTES:
                 raise ValueError(f"item {key!r} has more than {MAX_ITEM_BYTES} bytes of text")
         if block and filled + size > block_bytes:
             yield block
             block, filled = [], 0
-        block.append(item)
+        block.append((key, texts))
         filled += size
     yield block

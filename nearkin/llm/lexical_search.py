@@ -98,10 +98,10 @@ class TermScanner:
 
     def __init__(self, items: list[Item]):
         askers: dict[bytes, Counter] = defaultdict(Counter)
-        for number, item in enumerate(items):
-            for term in b" ".join(item.texts).split():
+        for number, (_, texts) in enumerate(items):
+            for term in b" ".join(texts).split():
                 askers[term][number] += 1
-        self.item_ids, self.n_terms = [item.id for item in items], len(askers)
+        self.item_ids, self.n_terms = [key for key, _ in items], len(askers)
         self._askers = SparseRows.of_lengths(
             np.fromiter(map(len, askers.values()), np.int64),
             np.fromiter(chain.from_iterable(askers.values()), np.int64),

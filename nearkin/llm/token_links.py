@@ -53,15 +53,15 @@ class Alignment(NamedTuple):
 
 
 class Aligner:
-    """One worker's tokenizers, and the words that it has aligned."""
+    """One worker's tokenizers for the two `Vocabularies`, and the words that it has aligned."""
 
-    def __init__(self, vocabularies: Vocabularies):
-        self._a = tokenizer = Tokenizer.from_str(vocabularies.a)
+    def __init__(self, a: str, b: bytes):
+        self._a = tokenizer = Tokenizer.from_str(a)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._b = model = SentencePieceProcessor(model_proto=vocabularies.b + NO_NORMALIZATION)
-        self._normalize = SentencePieceProcessor(model_proto=vocabularies.b).normalize
+        self._b = model = SentencePieceProcessor(model_proto=b + NO_NORMALIZATION)
+        self._normalize = SentencePieceProcessor(model_proto=b).normalize
         pieces = [_piece_bytes(model, number) for number in range(model.vocab_size())]
         # An entry of a byte-level vocabulary has one character per byte.
         self._a_sizes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])

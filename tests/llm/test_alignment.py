@@ -14,7 +14,7 @@ from nearkin.llm import alignment, token_links
 from nearkin.llm.alignment import align_texts, count_pairs
 from nearkin.llm.perfect_hash import PerfectHash, build_shards
 from nearkin.llm.reports import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_file
-from nearkin.llm.token_links import Aligner, Vocabularies
+from nearkin.llm.token_links import Aligner
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows, unspaced_texts
@@ -35,7 +35,7 @@ def libraries(paths):
 
 @pytest.fixture(scope="module")
 def aligner(libraries):
-    return Aligner(Vocabularies(libraries[0].to_str(), libraries[1].serialized_model_proto()))
+    return Aligner(libraries[0].to_str(), libraries[1].serialized_model_proto())
 
 
 def assert_aligned(aligner, libraries, texts):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from nearkin.llm import items as item_module
 from nearkin.llm.decontamination import PassageFinder, SuffixAutomaton, decontaminate
-from nearkin.llm.items import BLOCK_BYTES, Item, item_blocks, normalized
+from nearkin.llm.items import BLOCK_BYTES, item_blocks, normalized
 from tests.compare import assert_rows
 from tests.llm.brute_force import contamination, item_windows, terms
 from tests.llm.samples import assert_other_columns_stay, documents, odd_documents, odd_rows, prose, with_clashes
@@ -35,7 +35,7 @@ def test_the_longest_match_is_known_at_every_word(items, text):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(few_words, max_size=6), few_words, st.integers(1, 7), st.sampled_from([0.25, 0.5, 1.0]))
 def test_hits_and_items_equal_brute_force_under_any_limits(items, text, min_words, min_coverage):
-    finder = PassageFinder([Item(key, [normalized(item)]) for key, item in enumerate(items)], min_words, min_coverage)
+    finder = PassageFinder([(key, [normalized(item)]) for key, item in enumerate(items)], min_words, min_coverage)
     found = finder.find(text)
     hit, ids = contamination(text, item_windows(list(enumerate(items)), min_words, min_coverage))
     assert [word for span in found["spans"] for word in range(span["first_word"], span["end_word"])] == sorted(hit)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearkin.llm.items import BLOCK_BYTES, Item, normalized
+from nearkin.llm.items import BLOCK_BYTES, normalized
 from nearkin.llm.lexical_search import TermScanner, search_items
 from tests.compare import assert_rows
 from tests.llm.brute_force import bm25_lists, terms
@@ -21,7 +21,7 @@ ITEMS = "item_id bigint, text string"
 @given(st.text("aAb1é\x85\xa0寿 _-\x00"), st.text("aAb1é\x85\xa0寿 _-\x00") | st.text())
 def test_only_whole_terms_are_counted(item, text):
     asked, counts = list(dict.fromkeys(terms(item))), Counter(terms(text))
-    found, frequencies, length = TermScanner([Item(1, [normalized(item)])]).scan(text)
+    found, frequencies, length = TermScanner([(1, [normalized(item)])]).scan(text)
     assert {asked[term]: tf for term, tf in zip(found, frequencies)} == {t: counts[t] for t in asked if counts[t]}
     assert length == counts.total()
 
