@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import pickle
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,7 @@ from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from unittest.mock import patch
 
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Refuse a broadcast that only executors with this package could load. Those of the tests happen to have it."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context: SparkContext, value: object) -> Broadcast:
+        if b"nearkin." in pickle.dumps(value):
+            raise TypeError("a broadcast value refers to a class of this package")
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
     """A few thousand reviews: enough for truncation, vocabulary cuts and learning to matter."""
