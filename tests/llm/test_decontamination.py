@@ -86,7 +86,7 @@ def test_the_documents_are_not_shuffled(spark, capsys):
 def test_blocks_stay_within_their_bytes_and_a_huge_item_is_refused(spark, monkeypatch):
     items = spark.createDataFrame([(key, "x" * size) for key, size in enumerate([4, 4, 4, 30, 4])], ITEMS)
     blocks = item_blocks(items, "item_id", "text", 10)
-    assert [[item.id for item in block] for block in blocks] == [[0, 1], [2], [3], [4]]
+    assert [[key for key, _ in block] for block in blocks] == [[0, 1], [2], [3], [4]]
     monkeypatch.setattr(item_module, "MAX_ITEM_BYTES", 20)
     with pytest.raises(ValueError, match="item 3 has more"):
         list(item_blocks(items, "item_id", "text", 10))
