@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.cleaning import Lexicon, marked_terms, preprocess_reviews
 from nearkin.operators.documents import businesses_in_state, corpus_size, review_counts
 from nearkin.operators.joins import Lookup
+from nearkin.operators.sketches import frequent_terms
 from nearkin.operators.weighting import (
     TERM,
     document_lengths,
@@ -83,6 +84,11 @@ class Corpus:
         """(corpus, doc_id, term, tf) for a single use. A document in several corpora is still cleaned once."""
         return self._count(preprocess_reviews)
 
+    def estimate_frequencies(self, error_share: float) -> DataFrame:
+        """(corpus, term, df) for enough terms to fill the vocabulary, short by up to `error_share` of the documents."""
+        self._prepare_lookups()
+        return frequent_terms(self.per_corpus(self.texts), self.lexicon, error_share, self.vocab_size)
+
     def _count(self, clean: Callable[[DataFrame, Lexicon], DataFrame]) -> DataFrame:
         self._prepare_lookups()
         counts = term_frequencies(clean(self.in_scope(self.texts), self.lexicon))

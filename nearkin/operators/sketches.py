@@ -6,17 +6,20 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.kernels.sparse import SparseRows
-from nearkin.operators.joins import lookup_join
-from nearkin.operators.ranking import top_per_group
+from nearkin.operators.cleaning import Lexicon, marked_terms, preprocess_reviews
+from nearkin.operators.joins import Lookup
 from nearkin.operators.weighting import TERM, gather_weights
+from nearkin.session import task_count
+from nearkin.sources.workspace import materialize
 
 ROWS_AT_ONCE = 256
+# The text that one task counts terms in, and the share of a task's text beyond which a document is split.
+SHARD_BYTES, LARGEST_SHARE = 128 << 20, 1 / 4
 
 
 def hash_vectors(cells: DataFrame, keys: Sequence[str], feature: str, width: int) -> DataFrame:
@@ -54,34 +57,32 @@ def narrow_vectors(vectors: DataFrame, old_width: int, width: int, copies: int =
     return vectors.mapInArrow(narrow, vectors.select(*others, "term_ids", "weights").schema)
 
 
-def frequent_terms(occurrences: DataFrame, capacities: DataFrame) -> DataFrame:
-    """(corpus, term): candidates among which is every term with over 2 / capacity of its corpus's occurrences.
+def frequent_terms(texts: DataFrame, lexicon: Lexicon, error_share: float, at_least: int) -> DataFrame:
+    """(corpus, term, df) from rows of (corpus, doc_id, text), without the long tail of rare terms.
 
-    `capacities` has materialized (corpus, capacity), and a corpus gets at least so many candidates, or all its
-    terms. Every task keeps a Misra-Gries summary of that size per corpus, and the summaries are added up (Agarwal
-    et al., 2012). Rare terms are forgotten as the scan goes, and never shuffled.
-    """
+    `df` falls short of the truth by at most `error_share` of the corpus's documents, and a term that is left out is
+    in no more than that share. A corpus gets `at_least` so many terms, or all of them.
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch.assign(seen=1, credit=1))
-            if sum(map(len, held[1:])) > 2 * len(held[0]):
-                held = [_trimmed(held)]
-        if held:
-            yield _trimmed(held)[[*TERM, "seen"]]
-
-    sized = lookup_join(occurrences.select(*TERM), capacities, ["corpus"])
-    summaries = sized.mapInPandas(summarize, "corpus string, term string, seen bigint")
-    totals = summaries.groupBy(*TERM).agg(F.sum("seen").alias("seen"))
-    most = capacities.agg(F.max("capacity")).first()[0] or 1
-    return top_per_group(totals, ["corpus"], [F.desc("seen"), "term"], most).select(*TERM)
-
-
-def _trimmed(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    """Merge counters and cut them to capacity. The survivors pay the credit of the best term that had to go."""
-    counters = pd.concat(parts).groupby(["corpus", "capacity", "term"], as_index=False, sort=False).sum()
-    counters = counters.sort_values(["credit", "seen"], ascending=False)
-    evicted = counters.groupby("corpus").cumcount() >= counters["capacity"]
-    counters["credit"] -= counters["credit"].where(evicted, 0).groupby(counters["corpus"]).transform("max")
-    return counters[~evicted]
+    This is lossy counting (Manku and Motwani, 2002) by shards of whole documents. Only the texts are shuffled, which
+    are smaller than their terms. A shard then reports its `at_least` best terms and all that are in over
+    `error_share` of its documents, and forgets the rest. The few documents that would crowd a shard are counted where
+    their texts lie.
+    """
+    if not 0 <= error_share < 1:
+        raise ValueError("the error share must be at least 0 and below 1")
+    loads = materialize(texts.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("n")))
+    total = loads.agg(F.sum("n")).first()[0] or 0
+    n_shards = max(task_count(texts.sparkSession), math.ceil(total / SHARD_BYTES))
+    large = Lookup(loads.where(F.col("n") > total / n_shards * LARGEST_SHARE).select("doc_id"), ["doc_id"])
+
+    shard = F.pmod(F.hash("doc_id"), F.lit(n_shards))
+    sharded = large.join(texts, "left_anti").withColumn("shard", shard).repartitionById(n_shards, "shard")
+    counts = marked_terms(sharded, lexicon).distinct().groupBy("shard", *TERM).agg(F.count("*").alias("df"))
+    # The null term, which every document has, comes first and tells their number.
+    order = Window.partitionBy("shard", "corpus").orderBy(F.desc("df"), "term")
+    is_common = F.col("df") > F.first("df").over(order) * error_share
+    is_reported = is_common | (F.row_number().over(order) <= at_least + 1)
+    reported = counts.withColumn("reported", is_reported).where("reported AND term IS NOT NULL").select(*TERM, "df")
+
+    of_large = preprocess_reviews(large.join(texts, "left_semi"), lexicon).distinct().select(*TERM, F.lit(1))
+    return reported.union(of_large).groupBy(*TERM).agg(F.sum("df").alias("df"))

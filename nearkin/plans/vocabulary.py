@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.functions.text import tokens
 from nearkin.models.corpus import Corpus
 from nearkin.operators import weighting
-from nearkin.operators.cleaning import preprocess_reviews
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.sketches import frequent_terms
 from nearkin.plans.site import Site, as_businesses
 from nearkin.session import run_concurrently
 from nearkin.settings import VOCABULARY_SIZE
@@ -38,17 +35,10 @@ def approx_vocabulary(
 ) -> DataFrame:
     """Each state's most widespread terms, without a count for every rare word.
 
-    A first pass over the reviews finds candidates with summaries of bounded size, and a second counts only those.
-    A term that is no candidate is in at most twice `error_share` of its state's documents.
+    An estimate is never too high, and too low by at most `error_share` of its state's documents. No term that is
+    left out beats a chosen one by more than that.
     """
-    corpus = Site(spark, data_dir).corpus()
-    lengths = corpus.texts.groupBy("doc_id").agg(F.sum(F.size(tokens("text"))).alias("n_tokens"))
-    capacity = F.greatest(F.ceil(F.sum("n_tokens") / F.ceil(F.count("*") * error_share)), F.lit(vocab_size))
-    capacities = materialize(corpus.per_corpus(lengths).groupBy("corpus").agg(capacity.alias("capacity")))
-    occurrences = corpus.per_corpus(preprocess_reviews(corpus.texts, corpus.lexicon))
-    candidates = materialize(frequent_terms(occurrences, capacities))
-    counted = lookup_join(occurrences, candidates, weighting.TERM, "left_semi")
-    estimates = counted.groupBy(*weighting.TERM).agg(F.count_distinct("doc_id").alias("df"))
+    estimates = Site(spark, data_dir).corpus(vocab_size=vocab_size).estimate_frequencies(error_share)
     chosen = weighting.index_terms(weighting.top_vocabulary(estimates, vocab_size))
     return as_businesses(chosen).select("state", "term_id", "term", F.col("df").alias("df_estimate"))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nearkin.operators.cleaning import Lexicon
 from nearkin.operators.documents import group_reviews
 from nearkin.operators.graphs import connected_groups, page_rank
 from nearkin.operators.joins import Lookup, lookup_join
@@ -129,15 +130,24 @@ def test_keyword_pruning_keeps_every_winner(spark):
     assert_rows(found.select("query", "rank", "doc_id", "score", "n_matched"), expected)
 
 
-def test_summaries_forget_rare_terms_but_no_frequent_one(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
-    terms = [f"t{column}" for column in np.nonzero(sparse_matrix(1_000, 5_000))[1]]
-    occurrences = session.createDataFrame([("c", term) for term in terms], "corpus string, term string").coalesce(2)
-    capacities = session.createDataFrame([("c", 200)], "corpus string, capacity bigint")
-    found = {row["term"] for row in frequent_terms(occurrences, capacities).collect()}
-    assert len(found) == 200 < len(set(terms)) / 8
-    assert found > {term for term, count in Counter(terms).items() if count > 2 * len(terms) / 200} != set()
+@pytest.mark.parametrize("at_least", [1, 200])
+def test_summaries_forget_rare_terms_but_no_frequent_one(spark, all_plans, at_least):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    places = np.argwhere(sparse_matrix(1_000, 5_000)).tolist()
+    cells = [(doc, str(column).translate(letters)) for doc, column in places]
+    # One document with a third of all rows, and one without a term.
+    cells += [(-1, term) for _, term in cells[:20]] * (len(cells) // 40) + [(-2, None)]
+    rows = [("c", *cell) for cell in cells] + [("tiny", 0, "one")]
+    texts = spark.createDataFrame(rows, "corpus string, doc_id int, text string")
+    estimates = frequent_terms(texts, Lexicon(), 0.05, at_least)
+    found = {(corpus, term): df for corpus, term, df in estimates.collect()}
+
+    true_df = Counter((corpus, term) for corpus, _, term in set(rows) if term)
+    assert found["tiny", "one"] == 1 and found.keys() <= true_df.keys()
+    assert at_least < len(found) < len(true_df) / (8 if at_least == 1 else 2)
+    assert all(0 <= df - found.get(key, 0) <= 0.05 * 1_002 for key, df in true_df.items())
+    assert found.keys() > {key for key, df in true_df.items() if df > 0.05 * 1_002} != set()
+    assert not any(step in all_plans(estimates) for step in ("Pandas", "Arrow", "EvalPython"))
 
 
 def test_connected_groups_follow_long_chains(spark):
