@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.llm.language import UNDETERMINED, fit_language_model, identify_languages
-from nearkin.llm.mixing import assign_copies, repeat_rows
+from nearkin.llm.mixing import mix_rows
 from nearkin.llm.personal_data import find_personal_data, redacted
 from nearkin.llm.reports import MIX_MAX_COPIES, MIX_VOLUME, PIECE_MODEL, tokenizer_file, weights_in_turn
 from nearkin.llm.sentence_pieces import encode_texts
@@ -59,9 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document comes at most twice, under its own id. Repeated rows each count, and share their number of copies.
     """
-    units = _beside_row(spread(docs), "doc_id", "source", "text")
-    mixed = assign_copies(units, weights_in_turn(docs), volume=MIX_VOLUME, max_copies=MIX_MAX_COPIES)
-    return repeat_rows(mixed).select("row.*")
+    return mix_rows(spread(docs), weights_in_turn(docs), volume=MIX_VOLUME, max_copies=MIX_MAX_COPIES)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nearkin.llm.columns import digest, let, quotient, uniform, words
 from nearkin.llm.frames import attach, unused_name
+from nearkin.llm.screening import attach_to_few
 from nearkin.operators.joins import lookup_join
 from nearkin.sources.workspace import materialize_as_table
 
@@ -49,6 +50,52 @@ def assign_copies(
     with the same id, source and text, null or not, count separately but are drawn as one document. An empty table
     stays empty, and columns with the added names are replaced.
     """
+    _, decided = _decide(docs, weights, volume, max_copies, id_column, source_column, text_column, seed)
+    return attach(docs, digest(id_column, source_column, text_column), decided)
+
+
+def mix_rows(
+    docs: DataFrame,
+    weights: DataFrame,
+    *,
+    volume: float = 1.0,
+    max_copies: float = 4.0,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    text_column: str = "text",
+    seed: int = 0,
+) -> DataFrame:
+    """Every row as often as `assign_copies` decides, with its own columns, whatever their names, and no others.
+
+    Most documents get the whole number of copies that is nearest to their source's due. Only the rest are shuffled.
+    """
+    sources, decided = _decide(docs, weights, volume, max_copies, id_column, source_column, text_column, seed)
+    source, usual, copies = (unused_name(name, docs) for name in ("_source", "_usual", "_copies"))
+    nearest = F.round(_due(max_copies)).cast("bigint")
+    unusual = decided.where(F.col("copies") != nearest).select("key", F.col("copies").alias(copies))
+    rows = attach_to_few(docs, digest(id_column, source_column, text_column), materialize_as_table(unusual))
+    norms = sources.select(F.col("source").alias(source), nearest.alias(usual))
+    rows = lookup_join(rows.withColumn(source, digest(source_column)), norms, [source])
+    return repeat_rows(rows.withColumn(copies, F.coalesce(copies, usual)), copies).drop(source, usual, copies)
+
+
+def repeat_rows(docs: DataFrame, copies_column: str = "copies") -> DataFrame:
+    """The mix itself: every row as often as it has copies."""
+    copy = unused_name("_copy", docs)
+    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copies_column).cast("int")))).drop(copy)
+
+
+def _decide(
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float,
+    max_copies: float,
+    id_column: str,
+    source_column: str,
+    text_column: str,
+    seed: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets, and (key, size, source_size, target, copies) for every distinct document."""
     if volume < 0 or max_copies <= 0:
         raise ValueError("the volume must not be negative, and max_copies must be positive")
     key = digest(id_column, source_column, text_column)
@@ -62,9 +109,10 @@ def assign_copies(
         .agg(F.sum("words").alias("source_size"), F.ceil(F.count("*") / FAN_IN).alias("n_leaves"))
         .join(weights.groupBy(named).agg(F.sum("weight").cast("double").alias("weight")), "source", "left")
     )
-    units = lookup_join(units, _with_targets(sources, volume, max_copies), ["source"])
+    sources = _with_targets(sources, volume, max_copies)
+    units = lookup_join(units, sources, ["source"])
 
-    due = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_copies))
+    due = _due(max_copies)
     mass = ((due - F.floor(due)) * F.col("words")).alias("mass")
     leaf = F.pmod(F.xxhash64(F.lit(seed), "key"), "n_leaves").alias("node")
     contenders = units.select("source", leaf, F.struct("key", "words", mass).alias("open")).where("open.mass > 0")
@@ -72,13 +120,12 @@ def assign_copies(
 
     decided = units.join(rounded_up.withColumn("extra", F.lit(1)), "key", "left")
     copies = F.floor(due) + F.coalesce("extra", F.lit(0))
-    return attach(docs, key, decided.select("key", "size", "source_size", "target", copies.alias("copies")))
+    return sources, decided.select("key", "size", "source_size", "target", copies.alias("copies"))
 
 
-def repeat_rows(docs: DataFrame, copies_column: str = "copies") -> DataFrame:
-    """The mix itself: every row as often as it has copies."""
-    copy = unused_name("_copy", docs)
-    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copies_column).cast("int")))).drop(copy)
+def _due(max_copies: float) -> Column:
+    """The number of copies, with its fraction, that each document of a source is due."""
+    return F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_copies))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: float) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.planning import once
 from nearkin.llm.columns import digest, let, running
-from nearkin.llm.frames import attach
+from nearkin.llm.screening import attach_to_few
 from nearkin.operators.joins import lookup_join
 from nearkin.sources.workspace import materialize_as_table
 
@@ -100,7 +100,8 @@ def find_personal_data(
         F.sort_array(F.collect_set("span")),
         lambda one: F.struct(F.lit(list(KINDS))[one["rank"]], one["start"], one["end"]),
     )
-    listed = attach(docs, key, found.groupBy("key").agg(spans.cast(SPANS_TYPE).alias("spans")))
+    gathered = materialize_as_table(found.groupBy("key").agg(spans.cast(SPANS_TYPE).alias("spans")))
+    listed = attach_to_few(docs, key, gathered)
     return listed.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from nearkin.llm.columns import digest
 from nearkin.llm.frames import salted_join, unused_name
 from nearkin.llm.groups import least_reachable
+from nearkin.llm.screening import split_by_keys
 from nearkin.llm.workers import map_texts
 from nearkin.operators.joins import Lookup
 from nearkin.sources.workspace import materialize_as_table
@@ -70,11 +71,17 @@ def drop_near_duplicates(
     """Exactly one row of each of the `simhash_groups`, with all its columns: the one with the smallest id.
 
     Null ids come last, and a hash of the text settles ties. Of rows with the same id and text, any one stays.
+    Texts are shuffled only if they may have to go.
     """
-    _, keepers = _grouped(docs, id_column, text_column, shingle_words, max_distance)
-    key = unused_name("_key", docs)
-    distinct = docs.withColumn(key, digest(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(keepers.select(F.col("least.key").alias(key)).distinct(), key, "left_semi").drop(key)
+    members, keepers = _grouped(docs, id_column, text_column, shingle_words, max_distance)
+    firsts = keepers.select("least.key", F.lit(True).alias("stays")).distinct()
+    tallied = members.groupBy("key").count().join(firsts, "key", "left")
+    contested = materialize_as_table(tallied.where("stays IS NULL OR count > 1"))
+    key, name = digest(id_column, text_column), unused_name("_key", docs)
+    suspects, others = split_by_keys(docs, key, contested)
+    losers = contested.where("stays IS NULL").select(F.col("key").alias(name))
+    distinct = suspects.withColumn(name, key).dropDuplicates([name])
+    return others.union(distinct.join(losers, name, "left_anti").drop(name))
 
 
 def _grouped(
