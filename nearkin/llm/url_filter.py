@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by very long lists, through a sorted array of digests.
 
-Spark sorts the rules by their 64-bit xxHash into index files. Every executor fetches those once and its workers
-memory-map them, so they share one copy and touch only the pages that they need. A batch of URLs is probed by
+Tasks sort the rules by their 64-bit xxHash and write them as index files. Every executor fetches those once and its
+workers memory-map them, so they share one copy and touch only the pages that they need. A batch of URLs is probed by
 vectorised binary search, and each hit is confirmed against the stored string, so a collision of digests can never
 decide a verdict. The URLs themselves are not shuffled.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import string
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nearkin.llm.columns import or_empty
 from nearkin.llm.frames import with_fields
-from nearkin.sources.files import write_file
+from nearkin.sources.files import file_size
 from nearkin.sources.workspace import materialize_as_table, output_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,13 +38,13 @@ ENTRY_OVERHEAD = 32
 
 @dataclass(frozen=True)
 class UrlIndex:
-    """The index files that Spark hands to the executors, by segment, and the length of the longest host in them.
+    """The index files that Spark hands to the executors, one per segment, and the length of their longest host.
 
     A key's segment is the remainder of its digest. A rule's key is its host and path, and has a `verdict`. A host
     alone is a key too, and has the `path_lengths` of its rules.
     """
 
-    files: dict[int, str]
+    files: list[str]
     n_segments: int
     longest_host: int
 
@@ -54,10 +53,10 @@ class UrlIndex:
         hashes = (xxhash.xxh64_intdigest(key.encode(), HASH_SEED) for key in keys)
         digests, strings = np.fromiter(hashes, np.uint64).view(np.int64), pa.array(keys, pa.string())
         numbers = digests % self.n_segments
-        for number, name in self.files.items():
-            own = np.flatnonzero(numbers == number)
+        for name in self.files:
             with pa.memory_map(SparkFiles.get(name)) as mapped:
-                segment = pa.ipc.open_file(mapped).get_batch(0)
+                segment = pa.ipc.open_stream(mapped).read_next_batch()
+                own = np.flatnonzero(numbers == segment["digest"][0].as_py() % self.n_segments)
                 asked, found = probe(segment, digests[own], strings.take(own))
                 yield from zip(own[asked], segment.take(found).to_pylist())
 
@@ -105,7 +104,6 @@ def build_index(rules: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> UrlInde
     A null path is an empty one, which fits every path. Rules that no URL can fit, or that lack a verdict, are left
     out. If a rule is given several verdicts, the last in alphabetical order holds: `block` beats `allow`.
     """
-    spark = rules.sparkSession
     rules = rules.select(_lower_ascii(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict")
     rules = rules.where(F.col("host").rlike(r"^[^/]+\z") & F.col("path").rlike(r"^(/|\z)")).dropna(subset="verdict")
     keys = rules.select(F.concat("host", "path").alias("key"), "verdict").unionByName(
@@ -120,17 +118,13 @@ def build_index(rules: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> UrlInde
         F.sum(F.octet_length("key") + ENTRY_OVERHEAD), F.max(F.length(F.substring_index("key", "/", 1)))
     ).first()
     if not n_bytes:
-        return UrlIndex({}, 1, 0)
+        return UrlIndex([], 1, 0)
     if n_bytes > MAX_INDEX_BYTES:
         raise ValueError(f"the rules take {n_bytes} bytes, which is too much for every executor to hold")
 
     n_segments = math.ceil(n_bytes / segment_bytes)
     segments = entries.withColumn("segment", F.pmod("digest", F.lit(n_segments))).groupBy("segment")
-    folder, stem, files = output_folder(spark, None, "url-index"), uuid.uuid4().hex, {}
-    for number, content in segments.applyInArrow(_pack, "segment bigint, content binary").toLocalIterator():
-        files[number] = f"urls-{stem}-{number}.arrow"
-        spark.sparkContext.addFile(write_file(spark, f"{folder}/{files[number]}", bytes(content)))
-    return UrlIndex(files, n_segments, longest_host)
+    return UrlIndex(_shipped(segments.applyInArrow(_pack, "content binary")), n_segments, longest_host)
 
 
 def probe(segment: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,12 +142,24 @@ def probe(segment: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple
 
 
 def _pack(entries: pa.Table) -> pa.Table:
-    """One segment's entries, sorted by digest, as the content of an uncompressed Arrow file."""
+    """One segment's entries, sorted by digest, as the content of an uncompressed Arrow stream."""
     ordered = entries.drop_columns("segment").sort_by("digest").combine_chunks()
     content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, ordered.schema) as writer:
+    with pa.ipc.new_stream(content, ordered.schema) as writer:
         writer.write_table(ordered)
-    return pa.table({"segment": entries["segment"][:1], "content": [content.getvalue().to_pybytes()]})
+    return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+
+def _shipped(contents: DataFrame) -> list[str]:
+    """Let the tasks write every `content` as a file in the shared folder. Executors get them under these names."""
+    spark = contents.sparkSession
+    folder = output_folder(spark, None, "url-index")
+    # The text writer stores a value's bytes as they are, and an Arrow stream ends before the line break that it adds.
+    contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
+    addresses = [address for address in spark.read.text(folder).inputFiles() if file_size(spark, address)]
+    for address in addresses:
+        spark.sparkContext.addFile(address)
+    return [address.rpartition("/")[2] for address in addresses]
 
 
 def _domains(host: str, longest: int) -> list[str]:

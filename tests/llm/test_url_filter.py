@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 
 from nearkin.llm.reports import URL_RULES
 from nearkin.llm.url_filter import build_index, filter_urls, probe
@@ -65,6 +66,20 @@ def test_many_rules_in_several_segments(spark):
     assert_rows(filter_urls(pages(spark, [f"x://{host}{path}" for host, path in urls]), index).drop("url"), expected)
 
 
+def test_every_index_file_is_one_sorted_segment_that_is_read_without_a_copy(spark):
+    rules = spark.range(3_000).selectExpr("concat('h', id, '.example') AS host", "'/é' AS path", "'block' AS verdict")
+    index, keys = build_index(rules, segment_bytes=20_000), []
+    assert len(index.files) == index.n_segments > 10
+    for name in index.files:
+        allocated = pa.total_allocated_bytes()
+        segment = pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_all()
+        assert pa.total_allocated_bytes() <= allocated
+        digests = segment["digest"].to_pylist()
+        assert digests == sorted(digests) and len({digest % index.n_segments for digest in digests}) == 1
+        keys += segment["key"].to_pylist()
+    assert sorted(keys) == sorted(f"h{number}.example{path}" for number in range(3_000) for path in ("", "/é"))
+
+
 def test_colliding_digests_are_told_apart_by_their_strings():
     segment = pa.record_batch({"digest": [-5, 7, 7, 7, 9], "key": ["a", "b", "c", "d", "e"]})
     asked, found = probe(segment, np.array([7, 7, 8, -5, 99]), pa.array(["d", "x", "c", "a", "e"]))
