@@ -78,11 +78,13 @@ def best_matches(
     bans: Bans,
     noise: float = NOISE,
     floors: np.ndarray | float = VACANT,
+    mutual: bool = False,
 ) -> Iterator[Matches]:
     """Each seed's `n` greatest cosines on its visits, apart from the banned pairs. Ties go to the earlier document.
 
     Sparse vectors match only if their cosine is positive: without a shared term they have nothing in common.
-    Cosines that are clearly below a seed's floor are left out, so its list may stay short.
+    Cosines that are clearly below a seed's floor are left out, so its list may stay short. If the search is `mutual`,
+    seeds and documents are the same rows, and a visit to other rows than one's own counts for both sides.
     """
     is_dense = isinstance(seeds, np.ndarray)
     banned = np.sort((bans.banned_owners.astype(np.int64) * len(docs) + bans.banned_docs)[bans.banned_docs >= 0])
@@ -111,7 +113,10 @@ def best_matches(
         for columns in _widening_patches(len(members)):
             candidates = take(docs, members[columns])
             for rows in patches(len(visitors)):
-                challenge(visitors[rows], members[columns], products(take(seeds, visitors[rows]), candidates))
+                patch = products(take(seeds, visitors[rows]), candidates)
+                challenge(visitors[rows], members[columns], patch)
+                if mutual and visitors[0] != members[0]:
+                    challenge(members[columns], visitors[rows], patch.T)
     for rows in patches(len(seeds)):
         is_filled = scores[rows] > VACANT
         yield np.nonzero(is_filled)[0] + rows.start, winners[rows][is_filled], scores[rows][is_filled]

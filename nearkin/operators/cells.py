@@ -7,6 +7,9 @@ its cell. An approximate search visits only the nearest cells (Jégou, Douze and
 
 Both decide before the shuffle. The inner shells of neighbouring cells are packed into blocks of about one tile, the
 outer shells of all cells form a block of their own, and a seed is sent once to each block that it visits.
+
+No bound can tell copies of one vector apart. But ties go to the smaller id, so each partition numbers its copies as it
+files them, and a search leaves out those that come too late for any list.
 """
 
 from __future__ import annotations
@@ -49,6 +52,9 @@ class FlatIndex:
     def __init__(self, docs: DataFrame, keys: Sequence[str] = ("corpus",)):
         self.docs = docs.select(*keys, "doc_id", *vector_columns(docs), F.lit(0).alias("block"))
 
+    def contenders(self, needed: int, excluded: DataFrame | None = None) -> DataFrame:
+        return self.docs
+
     def routed(self, seeds: DataFrame) -> DataFrame:
         return seeds.withColumn("block", F.lit(0))
 
@@ -71,23 +77,37 @@ class CellIndex:
         shared = context.broadcast({group: tuple(grid) for group, grid in grids.items()})
 
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for grid, rows in _by_group(batches, shared.value, ONE_CELL):
-                yield _with_columns(rows, **_Grid(*grid).places(to_matrix(rows["vec"])))
+            yield from _with_copy_numbers(
+                _with_columns(rows, **_Grid(*grid).places(to_matrix(rows["vec"])))
+                for grid, rows in _by_group(batches, shared.value, ONE_CELL)
+            )
 
-        schema = docs.withColumns({"shell": F.lit(0), "block": F.lit(0), "angle": F.lit(0.0)}).schema
-        filed = materialize(docs.mapInArrow(file, schema))
-        self.docs = filed.drop("angle")
+        docs = docs.withColumn("code", F.xxhash64("group", "vec")).sortWithinPartitions("code", "doc_id")
+        added = {"shell": F.lit(0), "block": F.lit(0), "angle": F.lit(0.0), "copy": F.lit(0).cast("bigint")}
+        self._filed = filed = materialize(docs.mapInArrow(file, docs.withColumns(added).schema))
+        self.docs = filed.drop("code", "angle", "copy")
 
         extent = [F.count("*").alias("sizes"), F.min("angle").alias("lowest"), F.max("angle").alias("highest")]
-        shells = filed.where(~F.isnan("angle")).groupBy("group", "shell", "block").agg(*extent).toArrow()
+        shells = filed.where(~F.isnan("angle")).groupBy("group", "shell", "block").agg(*extent, F.max("copy")).toArrow()
         shells = shells.sort_by([("group", "ascending"), ("shell", "ascending")])
-        groups, *columns = map(np.asarray, shells.columns)
+        groups, *columns, last_copies = map(np.asarray, shells.columns)
+        self._last_copy = last_copies.max(initial=0)
         layouts = {}
         for group, grid in grids.items():
             own = slice(np.searchsorted(groups, group), np.searchsorted(groups, group, "right"))
             layouts[group] = (tuple(grid), *(column[own] for column in columns))
         self._layouts = context.broadcast(layouts)
 
+    def contenders(self, needed: int, excluded: DataFrame | None = None) -> DataFrame:
+        """The `docs` that can be among a seed's `needed` best, after its `excluded` (*keys, seed_id, doc_id)."""
+        if self._last_copy < needed:
+            return self.docs
+        if excluded is not None:
+            codes = self._filed.select(*self.keys, "doc_id", "code")
+            barred = excluded.join(codes, [*self.keys, "doc_id"]).groupBy("seed_id", "code").count()
+            needed += barred.agg(F.max("count")).first()[0] or 0
+        return self._filed.where(F.col("copy") < needed).select(self.docs.columns)
+
     def with_nearest_cells(self, seeds: DataFrame, probes: int) -> DataFrame:
         """Add `cells`: each seed's `probes` nearest ones, and further ones until they hold its `needed` vectors."""
         layouts = self._layouts
@@ -252,6 +272,18 @@ def _by_group(
             yield default, others.take(own)
 
 
+def _with_copy_numbers(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `copy`: how many rows directly before a row have its group, its shell and every bit of its vector."""
+    last, n_seen = None, 0
+    for rows in pieces:
+        bits = to_matrix(rows["vec"]).astype(np.float64).view(np.int64)
+        marks, positions = np.column_stack([rows["group"], rows["shell"], bits]), np.arange(len(rows))
+        is_first = np.r_[not np.array_equal(marks[0], last), (marks[1:] != marks[:-1]).any(axis=1)]
+        copies = positions - np.maximum.accumulate(np.where(is_first, positions, -n_seen))
+        last, n_seen = marks[-1], copies[-1] + 1
+        yield _with_columns(rows, copy=copies)
+
+
 def _members(labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct labels in order, and the positions of each."""
     order = np.argsort(labels, kind="stable")

@@ -7,8 +7,9 @@ Vectors have unit length and are either dense (`vec`) or sparse (`term_ids`, `we
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from nearkin.kernels.matching import VACANT, Bans, Matches, Visit, best_matches,
 from nearkin.operators.cells import CellIndex, FlatIndex
 from nearkin.operators.joins import Lookup
 from nearkin.operators.scoring import top_similar
-from nearkin.operators.tiling import match_in_tiles, vector_columns
+from nearkin.operators.tiling import match_in_tiles, match_within_groups, vector_columns
 from nearkin.session import run_together
 from nearkin.settings import LIST_LENGTH, NOISE
 from nearkin.sources.workspace import materialize
@@ -81,6 +82,23 @@ def nearest(
     return lists if probes else search.challenged(materialize(lists), seeds)
 
 
+def nearest_others(
+    docs: DataFrame, n: int = LIST_LENGTH, *, keys: Sequence[str] = ("corpus",), compared: Accumulator | None = None
+) -> DataFrame:
+    """The `nearest` other documents of every document, for vectors that no index helps with, such as sparse ones.
+
+    Each cosine is computed once and offered to the lists at both its ends. The vectors are read twice.
+    """
+    if n < 1:
+        raise ValueError("the length of the lists must be positive")
+
+    def match(rows: pa.Table, visits: Iterable[Visit]) -> Iterator[Matches]:
+        vectors, own = read_vectors(rows), np.arange(len(rows))
+        return best_matches(vectors, vectors, _counted(visits, compared), n, Bans(own, own, own), mutual=True)
+
+    return top_similar(match_within_groups(docs.select(*keys, "doc_id", *vector_columns(docs)), keys, match), n, keys)
+
+
 def updated_neighbours(
     lists: DataFrame,
     stayers: DataFrame,
@@ -129,6 +147,10 @@ class _Search:
     noise: float = NOISE
     compared: Accumulator | None = None
 
+    @cached_property
+    def docs(self) -> DataFrame:
+        return self.index.contenders(self.n + self.exclude_self, self.excluded)
+
     def ranked(self, matches: DataFrame) -> DataFrame:
         return top_similar(matches, self.n, [*self.keys, *self.variants])
 
@@ -144,25 +166,28 @@ class _Search:
         n, noise, exclude_self, compared = self.n, self.noise, self.exclude_self, self.compared
         visits = self.index.visits()
 
-        def counted(visit: Visit) -> Visit:
-            if compared is not None:
-                compared.add(len(visit[0]) * len(visit[1]))
-            return visit
-
         def match(seed_rows: pa.Table, doc_rows: pa.Table, banned: pa.Table) -> Iterator[Matches]:
             owners = seed_rows["seed_id"].combine_chunks().dictionary_encode()
             seed_ids, doc_ids = owners.dictionary, doc_rows["doc_id"]
             who, what = _positions(banned["seed_id"], seed_ids), _positions(banned["doc_id"], doc_ids)
             if exclude_self:
                 who, what = np.r_[who, np.arange(len(seed_ids))], np.r_[what, _positions(seed_ids, doc_ids)]
-            bans, meetings = Bans(np.asarray(owners.indices), who, what), map(counted, visits(seed_rows, doc_rows))
+            bans = Bans(np.asarray(owners.indices), who, what)
+            meetings = _counted(visits(seed_rows, doc_rows), compared)
             floors = np.asarray(seed_rows["floor"]) if "floor" in seed_rows.column_names else VACANT
             return best_matches(read_vectors(seed_rows), read_vectors(doc_rows), meetings, n, bans, noise, floors)
 
-        sides = self.index.routed(seeds), self.index.docs
+        sides = self.index.routed(seeds), self.docs
         return match_in_tiles(*sides, [*self.keys, "block"], match, self.excluded, self.variants).drop("block")
 
 
+def _counted(visits: Iterable[Visit], compared: Accumulator | None) -> Iterator[Visit]:
+    for visitors, members in visits:
+        if compared is not None:
+            compared.add(len(visitors) * len(members))
+        yield visitors, members
+
+
 def _positions(wanted: pa.Array | pa.ChunkedArray, present: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each wanted id stands among the present ones, or -1."""
     return np.asarray(pc.index_in(wanted, present).fill_null(-1))

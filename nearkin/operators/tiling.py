@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.kernels.matching import Matches
+from nearkin.kernels.matching import Matches, Visit
 from nearkin.operators.joins import Lookup
 from nearkin.session import task_count
 from nearkin.settings import TILE_CELLS
@@ -20,6 +21,8 @@ TILE = ["seed_block", "doc_block"]
 ROW_CELLS = 64
 # While cores would stand idle, blocks shrink down to this fraction of the largest size.
 FINEST_SHARE = 1 / 32
+# So few rows are faster multiplied with themselves in full than half by half.
+UNDIVIDED_ROWS = 128
 
 
 def vector_columns(vectors: DataFrame) -> list[str]:
@@ -42,7 +45,7 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
     Both sides of a group are hashed into as many blocks as their `cells` call for, so a small group is a single
     tile and a huge one spreads over the cluster. A row with only a `seed_id` goes to every tile of its seed block,
     a row with only a `doc_id` to every tile of its document block, and a row with both to the tile where they meet.
-    A group's tiles get consecutive `task` numbers, which share them out more evenly than hashing would.
+    Each tile also gets a `task` number.
     """
 
     def blocks(side: str, count: str) -> Column:
@@ -57,7 +60,7 @@ def assign_tiles(rows: DataFrame, keys: Sequence[str], cells: Column) -> DataFra
         .join(rows)
         .withColumn("seed_block", blocks("seed_id", "_high"))
         .withColumn("doc_block", blocks("doc_id", "_wide"))
-        .withColumn("task", (F.hash(*keys) % 1_000_000 + tile_number % 1_000_000_000).cast("int"))
+        .withColumn("task", _task(keys, tile_number))
         .drop("_high", "_wide")
     )
 
@@ -84,13 +87,65 @@ def match_in_tiles(
         tile = pa.Table.from_batches(batches)
         seed_rows = tile.filter(pc.is_null(tile["doc_id"])).sort_by("seed_id")
         doc_rows = tile.filter(pc.is_null(tile["seed_id"])).sort_by("doc_id")
-        if len(seed_rows) == 0 or len(doc_rows) == 0:
-            return
-        for who, what, scores in match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null()):
-            if len(scores):
-                found = seed_rows.select(labels).take(who).append_column("doc_id", doc_rows["doc_id"].take(what))
-                yield from found.append_column("score", [scores]).to_batches()
+        if len(seed_rows) and len(doc_rows):
+            matches = match(seed_rows, doc_rows, tile.select(["seed_id", "doc_id"]).drop_null())
+            yield from _named(matches, seed_rows.select(labels), doc_rows)
 
+    return _run_tiles(tiles, keys, labels, run)
+
+
+def match_within_groups(
+    docs: DataFrame, keys: Sequence[str], match: Callable[[pa.Table, Iterable[Visit]], Iterator[Matches]]
+) -> DataFrame:
+    """Like `match_in_tiles` where the documents are their own seeds, with half the tiles and half the shuffle.
+
+    Every two blocks of a group form one tile, and so does each block alone. `match` gets a tile's rows in id order, and
+    visits between disjoint or equal sets of them, in which every two documents of a group meet once.
+    """
+    labels = [*keys, "seed_id"]
+    grid = docs.groupBy(*keys).agg(block_count(docs, F.array_size(vector_columns(docs)[0])).alias("_blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")), F.col("_other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    tiles = (
+        Lookup.stored(grid.dropna(), keys)
+        .join(docs)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumns({"seed_id": F.col("doc_id"), "seed_block": low, "doc_block": high, "side": own - other})
+        .withColumn("task", _task(keys, F.shiftright(high * (high + 1), 1) + low))
+        .drop("_blocks", "_other")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("doc_id")
+        sides = np.asarray(rows["side"])
+        visits = [(np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)), *_halved(np.flatnonzero(sides == 0))]
+        yield from _named(match(rows, visits), rows.select(labels), rows)
+
+    return _run_tiles(tiles, keys, labels, run)
+
+
+def _halved(rows: np.ndarray) -> Iterator[Visit]:
+    """Visits among the rows of one block: within each half, and then from one half to the other."""
+    if len(rows) <= UNDIVIDED_ROWS:
+        yield rows, rows
+        return
+    first, second = np.array_split(rows, 2)
+    yield from (*_halved(first), *_halved(second), (first, second))
+
+
+def _task(keys: Sequence[str], tile_number: Column) -> Column:
+    """Consecutive numbers for a group's tiles, which share them out more evenly than hashing would."""
+    return (F.hash(*keys) % 1_000_000 + tile_number % 1_000_000_000).cast("int")
+
+
+def _named(matches: Iterator[Matches], seed_labels: pa.Table, doc_rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    for who, what, scores in matches:
+        if len(scores):
+            found = seed_labels.take(who).append_column("doc_id", doc_rows["doc_id"].take(what))
+            yield from found.append_column("score", [scores]).to_batches()
+
+
+def _run_tiles(tiles: DataFrame, keys: Sequence[str], labels: Sequence[str], run: Callable) -> DataFrame:
     schema = tiles.select(*labels, "doc_id", F.lit(None).cast("double").alias("score")).schema
     dealt = tiles.repartitionById(task_count(tiles.sparkSession), "task")
     return dealt.groupBy("task", *keys, *TILE).applyInArrow(run, schema)

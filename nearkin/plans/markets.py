@@ -9,7 +9,7 @@ from nearkin.functions.fields import listing_stars
 from nearkin.operators.documents import business_places
 from nearkin.operators.graphs import connected_groups
 from nearkin.operators.joins import lookup_join
-from nearkin.operators.neighbours import as_seeds, nearest
+from nearkin.operators.neighbours import as_seeds, nearest, nearest_others
 from nearkin.operators.pairs import ordered_pair
 from nearkin.operators.weighting import DOCUMENT
 from nearkin.plans.site import Site, as_businesses, as_documents
@@ -54,5 +54,4 @@ def _in_places(site: Site, documents: DataFrame) -> DataFrame:
 
 
 def _rivals(site: Site, vectors: DataFrame, n: int) -> DataFrame:
-    placed = materialize(_in_places(site, vectors))
-    return nearest(as_seeds(placed), placed, n, keys=PLACE, exclude_self=True)
+    return nearest_others(materialize(_in_places(site, vectors)), n, keys=PLACE)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from nearkin import close_pairs, nearest
 from nearkin.operators.cells import OUTER_BLOCK, CellIndex, FlatIndex
-from nearkin.operators.neighbours import as_seeds, updated_neighbours
+from nearkin.operators.neighbours import as_seeds, nearest_others, updated_neighbours
 from nearkin.operators.pairs import close_pairs_in_tiles, likely_close_pairs
 from nearkin.settings import INDEX_BYTES, TILE_CELLS
 from nearkin.sources.workspace import materialize
-from tests.brute_force import Space, sparse_matrix, tables_of
+from tests.brute_force import Space, ranked, sparse_matrix, tables_of
 from tests.compare import assert_rows
 from tests.vector_tables import dense_vectors, sparse_vectors
 
@@ -26,6 +26,16 @@ def all_close_pairs(matrix, threshold, corpus="c"):
     return [(corpus, i, j, cosines[i, j]) for i, j in zip(*np.nonzero(cosines.round(9) >= threshold))]
 
 
+def all_positive_lists(matrix, n):
+    """Each row's `n` best others, among those with a positive cosine."""
+    cosines, lists = matrix @ matrix.T, []
+    np.fill_diagonal(cosines, 0.0)
+    for seed, scores in enumerate(cosines):
+        close = np.flatnonzero((scores > 0) & (scores > np.sort(scores)[-n:][0] - 1e-6)).tolist()
+        lists += [(seed, *entry) for entry in ranked(zip(close, scores[close].tolist()), n)]
+    return lists
+
+
 @pytest.fixture(scope="module")
 def large_state():
     """The brute-force model of a state with a few thousand businesses."""
@@ -46,6 +56,40 @@ def test_close_pairs_of_a_whole_state_screen_a_small_share_of_all_pairs(spark, l
     assert compared.value < 0.06 * len(matrix) ** 2 / 2
 
 
+def test_sparse_lists_of_a_whole_state_compute_each_cosine_once_for_both_ends(spark, large_state):
+    matrix, compared = large_state.plain().matrix, spark.sparkContext.accumulator(0)
+    found = nearest_others(sparse_vectors(spark, c=matrix), 5, compared=compared)
+    assert_rows(found.select(ENTRY), all_positive_lists(matrix, 5))
+    assert compared.value < 0.53 * len(matrix) ** 2
+
+
+def test_nearest_others_over_many_tiles_with_copies_and_tiny_groups(spark, set_limit):
+    set_limit(TILE_CELLS, 12_000)
+    matrix = sparse_matrix(900, 300)
+    matrix[::3] = matrix[0]
+    groups = {"large": matrix, "two": matrix[[0, 3]], "one": matrix[:1], "apart": np.eye(3)}
+    expected = [(name, *entry) for name, rows in groups.items() for entry in all_positive_lists(rows, 4)]
+    assert_rows(nearest_others(sparse_vectors(spark, **groups), 4).select("corpus", *ENTRY), expected)
+    assert nearest_others(sparse_vectors(spark)).isEmpty()
+
+
+@pytest.mark.parametrize(("probes", "n_barred"), [(None, 0), (None, 20), (2, 20)])
+def test_copies_that_are_a_third_of_all_vectors_are_not_all_compared(spark, probes, n_barred):
+    matrix, compared = np.random.default_rng(0).standard_normal((15_000, 6)), spark.sparkContext.accumulator(0)
+    matrix[::3] = matrix[0]
+    vectors = dense_vectors(spark, Space(reversed(list(enumerate(matrix)))))
+    copies, barred = range(0, 15_000, 3), [("c", 300, 3 * number) for number in range(n_barred)]
+    excluded = spark.createDataFrame(barred, "corpus string, seed_id int, doc_id int") if barred else None
+    seeds = as_seeds(vectors.where("doc_id % 3 = 0"))
+    found = nearest(seeds, vectors, 5, exclude_self=True, excluded=excluded, probes=probes, compared=compared)
+    expected = []
+    for seed in copies:
+        firsts = [doc for doc in copies[n_barred if seed == 300 else 0 :][:6] if doc != seed][:5]
+        expected += [(seed, rank, doc, 1.0) for rank, doc in enumerate(firsts, 1)]
+    assert_rows(found.select(ENTRY), expected)
+    assert compared.value < len(copies) ** 2 / 8
+
+
 def test_nearest_over_many_tiles_with_a_flood_of_copies(spark, set_limit):
     set_limit(TILE_CELLS, 2_000)
     matrix = np.random.default_rng(0).standard_normal((150, 4))
