@@ -167,3 +167,16 @@ def alignment_rows(docs: Sequence[tuple], a: Tokenizer, b: SentencePieceProcesso
         n_best = sum(counts[pair] == highest[pair[0]] for pair in parts[3])
         rows.append((key, *map(len, parts), n_best, sum(counts[pair] for pair in parts[3]), ";".join(parts[2])))
     return rows, counts
+
+
+def url_verdict(url, rules):
+    """(host, path, rule, verdict), from trying every rule on a URL."""
+    address = (url or "").partition("://")[2].split("#")[0].split("?")[0]
+    host, slash, rest = address.partition("/")
+    host, path = host.encode().lower().decode(), slash + rest
+    fitting = [
+        (domain + start, verdict)
+        for domain, start, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
