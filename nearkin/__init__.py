@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from nearkin.models.corpus import Corpus
 from nearkin.models.latent import LatentModel
 from nearkin.operators.cleaning import Lexicon
-from nearkin.operators.neighbours import nearest
+from nearkin.operators.neighbours import nearest, nearest_others
 from nearkin.operators.pairs import close_pairs
 from nearkin.plans.recommend import recommend_from_files, recommend_similar
 from nearkin.session import build_session
@@ -25,6 +25,7 @@ __all__ = [
     "build_session",
     "close_pairs",
     "nearest",
+    "nearest_others",
     "read_businesses",
     "read_reviews",
     "read_stem_dictionary",
