@@ -2,25 +2,30 @@
 
 A vector is posted under a few slots, chosen so that close vectors share one. What is posted is not the vector but
 its id and a sketch of fixed size, which bounds its cosines from above. The postings of a slot are screened against
-each other as matrices, and a hot slot is cut into tiles for that. Only the pairs that pass become rows, and each is
-verified once. Equal vectors are posted once for all their copies.
+each other as matrices, and a hot slot is cut into tiles for that. Equal vectors are posted once for all their copies.
+
+A pair that passes is only a number in the list of its shorter vector. Vectors with like lists are verified together, in
+blocks, so a partner travels once per block that lists it rather than once per pair. Only close pairs become rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.functions.planning import once
 from nearkin.kernels.matching import DOCS_PER_PATCH, Matches, patches, read_vectors
-from nearkin.kernels.sparse import SparseRows, row_products
+from nearkin.kernels.sparse import SparseRows, pair_products, row_products
 from nearkin.operators.joins import Lookup, lookup_join
-from nearkin.operators.tiling import match_in_tiles
+from nearkin.operators.passing import pass_by
+from nearkin.operators.ranking import running_offsets
+from nearkin.operators.tiling import FINEST_SHARE, ROW_CELLS, match_in_tiles
 from nearkin.session import run_together, task_count
 from nearkin.settings import NOISE, RANK_DECIMALS, TILE_CELLS
 from nearkin.sources.workspace import materialize
@@ -30,6 +35,8 @@ BANDS = 24
 # A sketch has a vector's length within each of so many sets of terms, rounded up to so many steps.
 SKETCH_SIZE, SKETCH_STEPS = 256, 255
 POSTINGS_PER_PATCH = 64
+# Vectors are verified together if so many steps, each to the longest partner, lead them to the same one.
+HOPS = 3
 VECTOR = ["term_ids", "weights"]
 
 # From vectors to their slots. Two vectors need only meet in a slot if the product of its values reaches the threshold.
@@ -115,7 +122,7 @@ def _pairs_sharing_a_slot(
     """The vectors are read twice. A class of equal ones goes by the id of its first member, its leader."""
     classes = vectors.groupBy(F.xxhash64(*VECTOR).alias("code"), *keys, *VECTOR)
     classes = classes.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_members")).drop("code")
-    classes = materialize(_with_postings(classes, slots_of))
+    classes = materialize(_with_postings(classes, slots_of).withColumn("number", F.monotonically_increasing_id()))
     repeated = classes.where("n_members > 1").select(*keys, *VECTOR, "leader")
 
     def members() -> Lookup:
@@ -123,7 +130,8 @@ def _pairs_sharing_a_slot(
         return Lookup.stored(found.select(*keys, "leader", "doc_id"), [*keys, "leader"])
 
     def links() -> DataFrame:
-        return _scored(_screened(_tiled_postings(classes, keys), keys, lowest, compared), classes, keys)
+        lists = materialize(_screened(_tiled_postings(classes, keys), keys, lowest, compared))
+        return _verified(_with_blocks(lists), classes, keys, lowest)
 
     copies, pairs = run_together(vectors.sparkSession, members, links)
 
@@ -158,23 +166,28 @@ def _with_postings(vectors: DataFrame, slots_of: Slots) -> DataFrame:
 
 def _tiled_postings(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The postings with their `tile`. A hot slot is hashed into parts, and every two of them are a tile's `side`s."""
-    postings = classes.select(*keys, "leader", "sketch", F.inline("postings"))
+    postings = classes.select(*keys, "number", F.size("term_ids").alias("cells"), "sketch", F.inline("postings"))
     n_parts = F.ceil(F.count("*") * (2 * SKETCH_SIZE) / TILE_CELLS.of(classes))
     hot = postings.groupBy(*keys, "slot").agg(n_parts.alias("n_parts")).where("n_parts > 1")
     parted = Lookup.stored(hot, [*keys, "slot"]).join(postings, "left").fillna({"n_parts": 1})
-    own, other = F.pmod(F.xxhash64("leader"), F.col("n_parts")), F.col("other")
+    own, other = F.pmod(F.xxhash64("number"), F.col("n_parts")), F.col("other")
     tile = F.xxhash64(*keys, "slot", F.least(own, other), F.greatest(own, other))
     copied = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    return copied.select(*keys, "leader", "sketch", "reach", tile.alias("tile"), F.signum(own - other).alias("side"))
+    side = F.signum(own - other).alias("side")
+    return copied.select(*keys, "number", "cells", "sketch", "reach", tile.alias("tile"), side)
 
 
 def _screened(postings: DataFrame, keys: Sequence[str], lowest: float, compared: Accumulator | None) -> DataFrame:
-    """The distinct (*keys, first_id, second_id) that share a tile and that neither bound rules out."""
-    labels = [*keys, "leader"]
+    """(*keys, number, cells, partners, anchor): the longer vectors that share a tile with one and pass both bounds.
+
+    The `anchor` is the longest of them. Of two equally long vectors, the one with the higher number counts as longer.
+    """
+    labels = [*keys, "number", "cells"]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _shared_tiles(batches):
             tiles, reaches, sides = (np.asarray(rows[name]) for name in ("tile", "reach", "side"))
+            numbers, cells = np.asarray(rows["number"]), np.asarray(rows["cells"])
             sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_SIZE)
             # Products of sketches are whole numbers below 2²⁴, so single precision is exact.
             sketches, ends = sketches.astype(np.float32), np.searchsorted(tiles, tiles, "right")
@@ -184,13 +197,20 @@ def _screened(postings: DataFrame, keys: Sequence[str], lowest: float, compared:
                 bounds = sketches[patch] @ sketches[patch.start : ends[patch.stop - 1]].T
                 who, what = np.add(np.nonzero(bounds >= (lowest - NOISE) * SKETCH_STEPS**2), patch.start)
                 is_pair = (who < what) & (what < ends[who]) & (sides[who] * sides[what] <= 0)
-                if (passes := is_pair & (reaches[who] * reaches[what] >= lowest)).any():
-                    partners = rows["leader"].take(what[passes])
-                    yield rows.select(labels).take(who[passes]).append_column("partner", partners)
-
-    ordered = postings.repartition(task_count(postings.sparkSession), "tile").sortWithinPartitions("tile")
-    found = ordered.mapInArrow(screen, postings.select(*labels, F.col("leader").alias("partner")).schema)
-    return found.where("leader != partner").select(*keys, *ordered_pair("leader", "partner")).distinct()
+                passes = is_pair & (numbers[who] != numbers[what]) & (reaches[who] * reaches[what] >= lowest)
+                if passes.any():
+                    owners, counts = np.unique(who[passes], return_counts=True)
+                    partners, stops = what[passes], np.cumsum(counts)
+                    lists, longest = pa.ListArray.from_arrays(np.r_[0, stops], numbers[partners]), partners[stops - 1]
+                    columns = [*rows.select(labels).take(owners).columns, lists, cells[longest], numbers[longest]]
+                    yield pa.record_batch(columns, [*labels, "partners", "longest", "anchor"])
+
+    dealt = postings.repartition(task_count(postings.sparkSession), "tile")
+    added = [F.array("number").alias("partners"), F.col("cells").alias("longest"), F.col("number").alias("anchor")]
+    schema = postings.select(*labels, *added).schema.toNullable()
+    found = dealt.sortWithinPartitions("tile", "cells", "number").mapInArrow(screen, schema)
+    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
+    return found.groupBy(*labels).agg(partners, F.max(F.struct("longest", "anchor"))["anchor"].alias("anchor"))
 
 
 def _shared_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +229,41 @@ def _shared_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from map(shared, unfinished)
 
 
-def _scored(pairs: DataFrame, classes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the cosine of the two classes as `score`."""
-    for end in ("first", "second"):
-        cells = classes.select(*keys, "leader", F.map_from_arrays(*VECTOR)).toDF(*keys, f"{end}_id", end)
-        pairs = pairs.join(cells, [*keys, f"{end}_id"])
-    products = F.map_values(F.map_zip_with("first", "second", lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return pairs.select(*keys, "first_id", "second_id", once(score).alias("score"))
+def _with_blocks(lists: DataFrame) -> DataFrame:
+    """(*keys, number, partners, block), in blocks of bounded size that keep vectors with like partners together."""
+    steps = lists.select("number", "anchor").toDF("anchor", "further")
+    paths = lists.select("number", "anchor", F.array("anchor", "number").alias("path"))
+    for _ in range(HOPS - 1):
+        paths = paths.join(steps, "anchor", "left").withColumn("anchor", F.coalesce("further", "anchor"))
+        paths = paths.select("number", "anchor", F.array_prepend("path", F.col("anchor")).alias("path"))
+    load, largest = F.col("cells") + 2 * F.size("partners") + ROW_CELLS, TILE_CELLS.of(lists)
+    per_core = (lists.agg(F.sum(load)).first()[0] or 0) / lists.sparkSession.sparkContext.defaultParallelism
+    size = math.ceil(min(max(per_core, largest * FINEST_SHARE), largest))
+    lined_up = lists.join(paths.drop("anchor"), "number").withColumn("line", F.lit(0))
+    placed = running_offsets(lined_up, "line", "path", load, "earlier")
+    return materialize(placed.select(*lists.drop("cells", "anchor").columns, F.expr(f"earlier div {size} AS block")))
+
+
+def _verified(lists: DataFrame, classes: DataFrame, keys: Sequence[str], lowest: float) -> DataFrame:
+    """(*keys, first_id, second_id, score) for the listed pairs of classes whose cosine is at least `lowest`."""
+    vectors, by_class = classes.select(*keys, "number", "leader", *VECTOR), [*keys, "number"]
+    listed = lists.select(*keys, F.explode("partners").alias("number"), "block").distinct()
+    rows = lists.unionByName(listed, allowMissingColumns=True).join(vectors, by_class)
+
+    def verify(held: pa.Table, passing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, wanted = SparseRows.from_arrow(held), np.asarray(pc.list_flatten(held["partners"]))
+        owners, wanted = np.asarray(pc.list_parent_indices(held["partners"]))[np.argsort(wanted)], np.sort(wanted)
+        for batch in passing:
+            starts, stops = (np.searchsorted(wanted, batch["number"], side) for side in ("left", "right"))
+            what = np.repeat(np.arange(len(batch)), stops - starts)
+            who = owners[(stops - np.cumsum(stops - starts))[what] + np.arange(len(what))]
+            scores = pair_products(firsts, SparseRows.from_arrow(batch), who, what)
+            if (is_close := scores >= lowest).any():
+                found = held.select([*keys, "leader"]).take(who[is_close])
+                found = found.append_column("partner", batch["leader"].take(what[is_close]))
+                yield from found.append_column("score", [scores[is_close]]).to_batches()
+
+    schema = rows.select(*keys, "leader", F.col("leader").alias("partner"), F.lit(0.0).alias("score")).schema
+    rows = rows.withColumn("task", F.col("block").cast("int"))
+    pairs = pass_by(rows, [*keys, "block"], F.isnull("partners"), verify, schema)
+    return pairs.toDF(*keys, "first_id", "second_id", "score")

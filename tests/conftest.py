@@ -8,7 +8,9 @@ import pickle
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout, suppress
+from glob import glob
 from unittest.mock import patch
 
 import pytest
@@ -40,6 +42,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def unbroadcast(spark: SparkSession) -> SparkSession:
+    """A session in which Spark broadcasts no table of its own accord, as if all were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(autouse=True)
 def plain_broadcasts(monkeypatch: pytest.MonkeyPatch) -> None:
     """Refuse a broadcast that only executors with this package could load. Those of the tests happen to have it."""
@@ -134,6 +144,31 @@ def count_jobs(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]],
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """The size of the shuffle files that an action writes. They are watched meanwhile, as Spark soon removes them."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    patterns = [f"{folder}/*/shuffle_*.data" for folder in folders]
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for path in (path for pattern in patterns for path in glob(pattern)):
+            with suppress(FileNotFoundError):
+                found[path] = os.path.getsize(path)
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        earlier, seen = sizes(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while wait([running], 0.2).not_done:
+                seen |= sizes()
+            running.result()
+        return sum(size for path, size in (seen | sizes()).items() if path not in earlier)
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_publishing() -> Callable[[str], AbstractContextManager[None]]:
     """Expect a job to be cut off after it has written the tables of a version's folder, but not the manifest."""
