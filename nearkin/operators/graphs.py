@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.pairs import ordered_pair
+from nearkin.operators.tiling import block_count
 from nearkin.sources.workspace import materialize, materialize_as_table
 
 STEPS_PER_RUN = 10
+# Visits on their way to some of the nodes of one block.
+FLOWS = "block bigint, places array<int>, visits array<double>"
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,24 +76,73 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """(doc_id, centrality): the long-run share of visits of a random walk with jumps (Page et al., 1999).
 
     `links` has (seed_id, doc_id, score), with a bounded number of positive links out of each node. The shares are
-    proportional to the solution of visits = 1 + damping * inflow. A step is one join and one sum, which is added up
-    before its shuffle, so a node with very many inbound links is no problem. Only after a run of steps is the state
+    proportional to the solution of visits = 1 + damping * inflow. The nodes are numbered within blocks of bounded size,
+    and the links between two blocks are packed into one row. In a step, each block adds up what it sends to every node
+    before the shuffle, so a node with very many inbound links is no problem. Only after a run of steps is the state
     stored and tested for convergence.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     share = damping * F.col("score") / F.sum("score").over(Window.partitionBy("seed_id"))
-    links = materialize_as_table(links.select("seed_id", "doc_id", share).toDF("doc_id", "target", "share"))
-    state = materialize_as_table(nodes.select("doc_id", F.lit(1 / (1 - damping)).alias("visits")))
-    jumps = state.select("doc_id", F.lit(1.0).alias("visits"))
+    links = materialize_as_table(links.select("seed_id", "doc_id", share.alias("share")))
+    nodes = _numbered(nodes, links)
+    tiles = _packed(links, nodes)
+    jumps = nodes.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "jumps"))).alias("nodes"))
+    jumps = materialize_as_table(jumps.select("block", "nodes.place", "nodes.jumps").toDF("block", "places", "visits"))
+    state = jumps.withColumn("visits", F.transform("visits", lambda visits: visits / (1 - damping)))
     # Every run of steps shrinks the error at least by this factor, so the last change bounds what is left of it.
     shrinkage = damping**STEPS_PER_RUN
     while True:
-        before = state.select("doc_id", F.col("visits").alias("before"))
+        flows = state = state.select(jumps.columns)
         for _ in range(STEPS_PER_RUN):
-            inflow = state.join(links, "doc_id").select("target", F.col("share") * F.col("visits"))
-            state = jumps.union(inflow).groupBy("doc_id").agg(F.sum("visits").alias("visits"))
-        state = materialize_as_table(state.join(before, "doc_id"))
-        total, change = state.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
+            flows = flows.groupBy("block").cogroup(tiles.groupBy("block")).applyInArrow(_outflows, FLOWS).union(jumps)
+        both = flows.groupBy("block").cogroup(state.groupBy("block"))
+        state = materialize_as_table(both.applyInArrow(_settled, f"{FLOWS}, total double, change double"))
+        total, change = state.agg(F.sum("total"), F.sum("change")).first()
         if total is None or change * shrinkage / (1 - shrinkage) <= tolerance * total:
-            return state.select("doc_id", (F.col("visits") / F.lit(total)).alias("centrality"))
+            visits = state.select("block", F.posexplode("visits").alias("place", "visits"))
+            centrality = (F.col("visits") / F.lit(total)).alias("centrality")
+            return nodes.join(visits, ["block", "place"]).select("doc_id", centrality)
+
+
+def _numbered(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(doc_id, jumps, block, place), with places counted from 0. No jump lands on a node that is only linked to."""
+    ends = nodes.select("doc_id", F.lit(1.0).alias("jumps")).union(links.select("doc_id", F.lit(0.0)))
+    ends = materialize(ends.groupBy("doc_id").agg(F.sum("jumps").alias("jumps"), F.count("*").alias("cells")))
+    n_blocks = ends.select(block_count(ends, F.col("cells"))).first()[0] or 1
+    dealt = ends.select("doc_id", "jumps", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("doc_id")) - 1
+    return materialize_as_table(dealt.withColumn("place", place))
+
+
+def _packed(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(block, target_block, target, source, share): the links between two blocks as arrays, in order of their targets."""
+    places = nodes.select("doc_id", "block", "place")
+    placed = links.join(places.toDF("seed_id", "block", "source"), "seed_id")
+    placed = placed.join(places.toDF("doc_id", "target_block", "target"), "doc_id")
+    listed = F.sort_array(F.collect_list(F.struct("target", "source", "share"))).alias("links")
+    tiles = placed.groupBy("block", "target_block").agg(listed)
+    return materialize(tiles.select("block", "target_block", "links.target", "links.source", "links.share"))
+
+
+def _visits(flows: pa.Table) -> np.ndarray:
+    return np.bincount(pc.list_flatten(flows["places"]), pc.list_flatten(flows["visits"]))
+
+
+def _outflows(flows: pa.Table, tiles: pa.Table) -> pa.Table:
+    """From what flows into one block, what it sends on to each block that it links to."""
+    visits, places, sent = _visits(flows), [], []
+    for tile in zip(tiles["target"], tiles["source"], tiles["share"]):
+        targets, sources, shares = (np.asarray(column.values) for column in tile)
+        starts = np.flatnonzero(np.diff(targets, prepend=-1))
+        places.append(targets[starts])
+        sent.append(np.add.reduceat(shares * visits[sources], starts))
+    columns = [tiles["target_block"], pa.array(places, pa.list_(pa.int32())), pa.array(sent, pa.list_(pa.float64()))]
+    return pa.table(columns, ["block", "places", "visits"])
+
+
+def _settled(flows: pa.Table, before: pa.Table) -> pa.Table:
+    """One block's flows as a single row, with their total and their distance from its earlier row."""
+    visits = _visits(flows)
+    sums = {"visits": [visits], "total": [visits.sum()], "change": [np.abs(visits - _visits(before)).sum()]}
+    return pa.table({"block": before["block"], "places": before["places"]} | sums)
