@@ -35,3 +35,7 @@ def test_products_of_listed_pairs_equal_the_dense_ones(monkeypatch):
     rows = sparse.SparseRows.from_dense(left), sparse.SparseRows.from_dense(right)
     assert np.allclose(sparse.pair_products(*rows, who, what), (left @ right.T)[who, what], rtol=0, atol=1e-14)
     assert len(sparse.pair_products(*rows, who[:0], what[:0])) == 0
+
+
+def test_likely_close_pairs_move_a_vector_once_per_block(unbroadcast, shuffled_bytes):
+    assert_cheap_and_whole(unbroadcast, shuffled_bytes, pairs.likely_close_pairs)
