@@ -19,6 +19,7 @@ from nearkin.operators.sketches import hash_vectors, narrow_vectors
 from nearkin.operators.weighting import DOCUMENT, scatter_weights, tfidf, tfidf_of_all_terms, unit_weights
 from nearkin.plans.latent import EMBEDDING_SIZE
 from nearkin.plans.site import Site, as_businesses, as_documents
+from nearkin.session import small_batches
 from nearkin.settings import COMPONENTS, DEFAULT_STATE, LIST_LENGTH
 from nearkin.sources.sinks import write_table
 from nearkin.sources.tables import read_table, spread
@@ -118,7 +119,9 @@ def approx_term_pairs(
     considered = corpus.vocabulary.where((F.col("df") >= min_df) & (F.col("idf") > 0))
     cells = tfidf(corpus.term_counts, considered, corpus.lengths)
     columns = hash_vectors(cells, ["term", "corpus"], "doc_id", COLUMN_SLOTS).withColumnRenamed("term", "doc_id")
-    pairs = close_pairs_in_tiles(materialize(unit_weights(narrow_vectors(columns, COLUMN_SLOTS, width))), threshold)
+    with small_batches(spark):
+        narrow = materialize(unit_weights(narrow_vectors(columns, COLUMN_SLOTS, width)))
+        pairs = materialize(close_pairs_in_tiles(narrow, threshold))
     return pairs.toDF("state", "first_term", "second_term", "score")
 
 
