@@ -12,18 +12,23 @@ from nearkin.operators.cleaning import preprocess_reviews
 from nearkin.operators.documents import business_places
 from nearkin.operators.joins import lookup_join
 from nearkin.operators.merging import distinct_reviews
+from nearkin.operators.parts import cosines_with_wholes
 from nearkin.operators.ranking import top_by
 from nearkin.operators.weighting import (
     DOCUMENT,
+    gather_weights,
     restrict_to_vocabulary,
-    scatter_weights,
     term_frequencies,
     tfidf_of_all_terms,
 )
 from nearkin.plans.site import Site, as_businesses, as_documents
+from nearkin.session import task_count
 from nearkin.settings import LIST_LENGTH
 from nearkin.sources.workspace import materialize
 
+# Few enough reviews that a task counts their terms in memory.
+REVIEWS_PER_TASK = 30_000
+
 
 def business_keywords(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
     """Each business's most characteristic terms, and how many of its reviews use them."""
@@ -50,14 +55,13 @@ def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the one review whose terms come closest to those of all its reviews together."""
     site = Site(spark, data_dir)
     corpus = site.corpus()
-    reviews = distinct_reviews(as_documents(site.reviews).select("review_id", "doc_id", "text"))
-    overall = scatter_weights(corpus.unit_features)
-    scores = (
-        _part_weights(corpus, reviews)
-        .join(overall, [*DOCUMENT, "term_id"])
-        .groupBy(*DOCUMENT, "review_id")
-        .agg((F.sum(F.col("mass") * F.col("weight")) / F.sqrt(F.sum(F.col("mass") ** 2))).alias("score"))
-    )
+    wholes = corpus.weighted_documents.withColumnRenamed("n_reviews", "n_parts")
+    n_tasks = max(task_count(spark), (wholes.agg(F.sum("n_parts")).first()[0] or 0) // REVIEWS_PER_TASK)
+    # Once dealt by review, the terms are counted and gathered where they are, so only whole reviews are shuffled.
+    texts = corpus.per_corpus(as_documents(site.reviews).select("review_id", "doc_id", "text"))
+    reviews = distinct_reviews(texts.repartition(n_tasks, "review_id"), "corpus")
+    cells = _part_weights(corpus, reviews).withColumnRenamed("mass", "weight")
+    scores = cosines_with_wholes(gather_weights(cells, ["review_id", *DOCUMENT]), wholes, "review_id")
     best = F.min(F.struct((-rank_key("score")).alias("shortfall"), "review_id", "score"))
     chosen = as_businesses(scores.groupBy(*DOCUMENT).agg(best.alias("best"), F.count("*").alias("n_candidates")))
     return chosen.select("state", "business_id", "best.review_id", "best.score", "n_candidates")
@@ -71,7 +75,7 @@ def business_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = as_documents(site.review_texts).select("doc_id", review_year, "text").dropna()
     earlier = Window.partitionBy(*DOCUMENT, "term_id").orderBy("review_year")
     overlaps = (
-        _part_weights(corpus, dated)
+        _part_weights(corpus, corpus.per_corpus(dated))
         .withColumns({"last_seen": F.lag("review_year").over(earlier), "last_mass": F.lag("mass").over(earlier)})
         .groupBy(*DOCUMENT, "review_year", "last_seen")
         .agg(F.sum(F.col("mass") ** 2).alias("squares"), F.sum(F.col("mass") * F.col("last_mass")).alias("product"))
@@ -92,6 +96,6 @@ def business_text_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _part_weights(corpus: Corpus, texts: DataFrame) -> DataFrame:
     """Each vocabulary term's positive tf * idf, `mass`, in the parts of documents that the other columns name."""
-    counts = corpus.per_corpus(term_frequencies(preprocess_reviews(texts, corpus.lexicon)))
+    counts = term_frequencies(preprocess_reviews(texts, corpus.lexicon))
     telling = restrict_to_vocabulary(counts, corpus.vocabulary.where("idf > 0"))
     return telling.withColumn("mass", F.col("tf") * F.col("idf")).drop("term", "tf", "idf")
