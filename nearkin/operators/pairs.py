@@ -5,7 +5,8 @@ its id and a sketch of fixed size, which bounds its cosines from above. The post
 each other as matrices, and a hot slot is cut into tiles for that. Equal vectors are posted once for all their copies.
 
 A pair that passes is only a number in the list of its shorter vector. Vectors with like lists are verified together, in
-blocks, so a partner travels once per block that lists it rather than once per pair. Only close pairs become rows.
+blocks, so a partner travels once per block that lists it rather than once per pair. Only close pairs become rows, and a
+vector without a copy or a partner stays where it is, as long as the numbers of the others fit a broadcast.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BANDS = 24
 # A sketch has a vector's length within each of so many sets of terms, rounded up to so many steps.
 SKETCH_SIZE, SKETCH_STEPS = 256, 255
 POSTINGS_PER_PATCH = 64
+# So many low bits of a slot are its rarest term. Slots with the same one are screened by the same task.
+TERM_BITS = 20
 # Vectors are verified together if so many steps, each to the longest partner, lead them to the same one.
 HOPS = 3
 VECTOR = ["term_ids", "weights"]
@@ -77,13 +80,16 @@ def likely_close_pairs(
 
     def drawn_terms(rows: SparseRows) -> SparseRows:
         rows = rows.keep(rows.values**2 > 0)
-        squares, slots = rows.values**2, np.zeros((len(rows), bands), np.int64)
+        squares, (slots, rarest) = rows.values**2, np.zeros((2, len(rows), bands), np.int64)
         for draw in range(2 * bands):
             delays = np.random.default_rng(draw).standard_exponential(rows.width)[rows.columns]
             arrivals = delays / squares
             is_first = arrivals == np.repeat(np.minimum.reduceat(arrivals, rows.starts[:-1]), rows.lengths)
             # The bits of a term's delay stand for the term and the draw.
             slots[:, draw // 2] ^= np.maximum.reduceat(delays * is_first, rows.starts[:-1]).view(np.int64)
+            terms = np.maximum.reduceat(rows.columns * is_first, rows.starts[:-1])
+            rarest[:, draw // 2] = np.maximum(rarest[:, draw // 2], terms)
+        slots = slots << TERM_BITS | rarest % 2**TERM_BITS
         return SparseRows.of_lengths(np.full(len(rows), bands), slots.ravel(), np.ones(slots.size))
 
     return _pairs_sharing_a_slot(vectors, _lowest_score(threshold), keys, drawn_terms, compared)
@@ -119,14 +125,18 @@ def _lowest_score(threshold: float) -> float:
 def _pairs_sharing_a_slot(
     vectors: DataFrame, lowest: float, keys: Sequence[str], slots_of: Slots, compared: Accumulator | None
 ) -> DataFrame:
-    """The vectors are read twice. A class of equal ones goes by the id of its first member, its leader."""
-    classes = vectors.groupBy(F.xxhash64(*VECTOR).alias("code"), *keys, *VECTOR)
-    classes = classes.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_members")).drop("code")
+    """The vectors are read three times. A class of equal ones goes by the id of its first member, its leader."""
+    vectors = vectors.select(F.xxhash64(*keys, *VECTOR).alias("code"), *keys, *VECTOR, "doc_id")
+    shared_codes = Lookup.stored(vectors.groupBy("code").count().where("count > 1").select("code"), ["code"])
+    alike, single = materialize(shared_codes.join(vectors, "left_semi")), shared_codes.join(vectors, "left_anti")
+    classes = alike.groupBy("code", *keys, *VECTOR)
+    classes = classes.agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_members"))
+    classes = classes.union(single.withColumn("n_members", F.lit(1))).drop("code")
     classes = materialize(_with_postings(classes, slots_of).withColumn("number", F.monotonically_increasing_id()))
     repeated = classes.where("n_members > 1").select(*keys, *VECTOR, "leader")
 
     def members() -> Lookup:
-        found = lookup_join(vectors, repeated, [*keys, *VECTOR])
+        found = lookup_join(alike, repeated, [*keys, *VECTOR])
         return Lookup.stored(found.select(*keys, "leader", "doc_id"), [*keys, "leader"])
 
     def links() -> DataFrame:
@@ -165,7 +175,11 @@ def _with_postings(vectors: DataFrame, slots_of: Slots) -> DataFrame:
 
 
 def _tiled_postings(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The postings with their `tile`. A hot slot is hashed into parts, and every two of them are a tile's `side`s."""
+    """The postings with their `tile`. A hot slot is hashed into parts, and every two of them are a tile's `side`s.
+
+    Each tile of a hot slot has its own `route` through the shuffle. Other slots go by their rarest term, so a vector's
+    postings take few routes, and on each its sketch is repeated in neighbouring rows, which compress to little.
+    """
     postings = classes.select(*keys, "number", F.size("term_ids").alias("cells"), "sketch", F.inline("postings"))
     n_parts = F.ceil(F.count("*") * (2 * SKETCH_SIZE) / TILE_CELLS.of(classes))
     hot = postings.groupBy(*keys, "slot").agg(n_parts.alias("n_parts")).where("n_parts > 1")
@@ -174,7 +188,8 @@ def _tiled_postings(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
     tile = F.xxhash64(*keys, "slot", F.least(own, other), F.greatest(own, other))
     copied = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     side = F.signum(own - other).alias("side")
-    return copied.select(*keys, "number", "cells", "sketch", "reach", tile.alias("tile"), side)
+    route = F.when(F.col("n_parts") > 1, tile).otherwise(F.xxhash64(*keys, F.pmod("slot", F.lit(2**TERM_BITS))))
+    return copied.select(*keys, "number", "cells", "sketch", "reach", tile.alias("tile"), side, route.alias("route"))
 
 
 def _screened(postings: DataFrame, keys: Sequence[str], lowest: float, compared: Accumulator | None) -> DataFrame:
@@ -205,7 +220,7 @@ def _screened(postings: DataFrame, keys: Sequence[str], lowest: float, compared:
                     columns = [*rows.select(labels).take(owners).columns, lists, cells[longest], numbers[longest]]
                     yield pa.record_batch(columns, [*labels, "partners", "longest", "anchor"])
 
-    dealt = postings.repartition(task_count(postings.sparkSession), "tile")
+    dealt = postings.repartition(task_count(postings.sparkSession), "route").drop("route")
     added = [F.array("number").alias("partners"), F.col("cells").alias("longest"), F.col("number").alias("anchor")]
     schema = postings.select(*labels, *added).schema.toNullable()
     found = dealt.sortWithinPartitions("tile", "cells", "number").mapInArrow(screen, schema)
@@ -230,7 +245,10 @@ def _shared_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _with_blocks(lists: DataFrame) -> DataFrame:
-    """(*keys, number, partners, block), in blocks of bounded size that keep vectors with like partners together."""
+    """(*keys, number, partners, block), in blocks of bounded size that keep vectors with like partners together.
+
+    The lists grow with the pairs, so the blocks are laid out from their sizes alone, and only then do they move.
+    """
     steps = lists.select("number", "anchor").toDF("anchor", "further")
     paths = lists.select("number", "anchor", F.array("anchor", "number").alias("path"))
     for _ in range(HOPS - 1):
@@ -239,20 +257,26 @@ def _with_blocks(lists: DataFrame) -> DataFrame:
     load, largest = F.col("cells") + 2 * F.size("partners") + ROW_CELLS, TILE_CELLS.of(lists)
     per_core = (lists.agg(F.sum(load)).first()[0] or 0) / lists.sparkSession.sparkContext.defaultParallelism
     size = math.ceil(min(max(per_core, largest * FINEST_SHARE), largest))
-    lined_up = lists.join(paths.drop("anchor"), "number").withColumn("line", F.lit(0))
-    placed = running_offsets(lined_up, "line", "path", load, "earlier")
-    return materialize(placed.select(*lists.drop("cells", "anchor").columns, F.expr(f"earlier div {size} AS block")))
+    lined_up = lists.select("number", load.alias("load"), F.lit(0).alias("line")).join(paths.drop("anchor"), "number")
+    placed = running_offsets(lined_up, "line", "path", F.col("load"), "earlier")
+    blocks = Lookup.stored(placed.select("number", F.expr(f"int(earlier div {size}) AS block")), ["number"])
+    dealt = blocks.join(lists.drop("cells", "anchor")).repartitionById(task_count(lists.sparkSession), "block")
+    return materialize(dealt)
 
 
 def _verified(lists: DataFrame, classes: DataFrame, keys: Sequence[str], lowest: float) -> DataFrame:
     """(*keys, first_id, second_id, score) for the listed pairs of classes whose cosine is at least `lowest`."""
     vectors, by_class = classes.select(*keys, "number", "leader", *VECTOR), [*keys, "number"]
     listed = lists.select(*keys, F.explode("partners").alias("number"), "block").distinct()
-    rows = lists.unionByName(listed, allowMissingColumns=True).join(vectors, by_class)
-
-    def verify(held: pa.Table, passing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts, wanted = SparseRows.from_arrow(held), np.asarray(pc.list_flatten(held["partners"]))
-        owners, wanted = np.asarray(pc.list_parent_indices(held["partners"]))[np.argsort(wanted)], np.sort(wanted)
+    owning = lists.select(*by_class, "block", F.lit(False).alias("is_partner"))
+    rows = Lookup.stored(owning.union(listed.withColumn("is_partner", F.lit(True))), by_class).join(vectors)
+    rows = rows.unionByName(lists.withColumn("is_partner", F.lit(False)), allowMissingColumns=True)
+
+    def verify(block: pa.Table, passing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block has its vectors and then, in the same order, their lists.
+        held, partners = block[: len(block) // 2], block["partners"][len(block) // 2 :]
+        firsts, wanted = SparseRows.from_arrow(held), np.asarray(pc.list_flatten(partners))
+        owners, wanted = np.asarray(pc.list_parent_indices(partners))[np.argsort(wanted)], np.sort(wanted)
         for batch in passing:
             starts, stops = (np.searchsorted(wanted, batch["number"], side) for side in ("left", "right"))
             what = np.repeat(np.arange(len(batch)), stops - starts)
@@ -264,6 +288,6 @@ def _verified(lists: DataFrame, classes: DataFrame, keys: Sequence[str], lowest:
                 yield from found.append_column("score", [scores[is_close]]).to_batches()
 
     schema = rows.select(*keys, "leader", F.col("leader").alias("partner"), F.lit(0.0).alias("score")).schema
-    rows = rows.withColumn("task", F.col("block").cast("int"))
-    pairs = pass_by(rows, [*keys, "block"], F.isnull("partners"), verify, schema)
+    rows = rows.withColumns({"task": F.col("block"), "is_list": F.isnotnull("partners")})
+    pairs = pass_by(rows, [*keys, "block"], F.col("is_partner"), verify, schema, ["is_list", "number"])
     return pairs.toDF(*keys, "first_id", "second_id", "score")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from nearkin.kernels import sparse
 from nearkin.operators import pairs
+from nearkin.session import SHUFFLE_PARTITIONS
+from nearkin.settings import BROADCAST_BYTES, TILE_CELLS
 from tests.brute_force import sparse_matrix
 from tests.compare import assert_rows
 from tests.test_similarity_search import all_close_pairs
@@ -39,3 +42,39 @@ def test_products_of_listed_pairs_equal_the_dense_ones(monkeypatch):
 
 def test_likely_close_pairs_move_a_vector_once_per_block(unbroadcast, shuffled_bytes):
     assert_cheap_and_whole(unbroadcast, shuffled_bytes, pairs.likely_close_pairs)
+
+
+def assert_none(rows):
+    assert rows.collect() == []
+
+
+def unit_rows(matrix):
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_vectors_without_a_copy_or_a_partner_are_not_shuffled(unbroadcast, shuffled_bytes):
+    chance = np.random.default_rng(0)
+    matrix = unit_rows(chance.uniform(0.5, 1.5, (200, 3_000)) + 60 * np.eye(200, 3_000))
+    matrix[0], matrix[2:3] = matrix[1], unit_rows(matrix[3:4] * chance.uniform(0.9, 1.1, 3_000))
+    vectors, expected = sparse_vectors(unbroadcast, c=matrix), all_close_pairs(matrix, 0.8)
+    assert len(expected) == 2
+    assert shuffled_bytes(lambda: assert_rows(pairs.likely_close_pairs(vectors, 0.8), expected)) < matrix.nbytes / 2
+
+
+def test_a_sketch_does_not_cost_its_bytes_in_every_band(unbroadcast, shuffled_bytes):
+    unbroadcast.conf.set(SHUFFLE_PARTITIONS, 32)
+    chance, matrix = np.random.default_rng(0), np.zeros((1_500, 3_000))
+    matrix[:, :256] = chance.uniform(0.0, 0.02, (1_500, 256))
+    matrix[np.arange(1_500), 256 + chance.permutation(2_744)[:1_500]] = 1.0
+    vectors = sparse_vectors(unbroadcast, **{f"c{n}": rows for n, rows in enumerate(np.split(unit_rows(matrix), 50))})
+    sketches = len(matrix) * pairs.BANDS * pairs.SKETCH_SIZE
+    assert shuffled_bytes(lambda: assert_none(pairs.likely_close_pairs(vectors, 0.8))) < sketches / 3
+
+
+@pytest.mark.parametrize("find", [pairs.close_pairs, pairs.likely_close_pairs])
+def test_pairs_are_the_same_when_no_lookup_fits_a_broadcast(unbroadcast, find):
+    unbroadcast.conf.set(BROADCAST_BYTES.key, 0)
+    unbroadcast.conf.set(TILE_CELLS.key, 8_000)
+    matrix = np.tile(sparse_matrix(40, 700), (5, 1))
+    matrix[80:] = unit_rows(matrix[80:] * np.random.default_rng(0).uniform(0.9, 1.1, (120, 700)))
+    assert_rows(find(sparse_vectors(unbroadcast, c=matrix), 0.95), all_close_pairs(matrix, 0.95))
