@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from nearkin import nearest
 from nearkin.operators import cells, packs
@@ -38,3 +41,34 @@ def test_pairs_of_packs_beyond_a_small_batch_arrive_one_by_one(unbroadcast, monk
     found = nearest(as_seeds(vectors), vectors, exclude_self=True)
     assert_rows(found.select("seed_id", "rank", "doc_id", "score"), space.neighbours())
     assert n_batches.value == n_pairs.value > 1 and unbroadcast.conf.get(BATCH_BYTES, None) is None
+
+
+def test_packs_are_searched_without_being_copied(unbroadcast, monkeypatch):
+    vectors = unbroadcast.range(500).selectExpr("'c' AS corpus", "id AS doc_id", "array_repeat(0.05D, 400) AS vec")
+    excluded = vectors.selectExpr("corpus", "doc_id AS seed_id", "499 - doc_id AS doc_id").where("seed_id % 2 = 0")
+    map_in_arrow, steps, seen = type(vectors).mapInArrow, [], []
+
+    def watched(rows, run, schema):
+        steps.append((rows, run))
+        return map_in_arrow(rows, run, schema)
+
+    def match(seeds, docs, banned):
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        seen.append((held, seeds["seed_id"].to_pylist(), docs["doc_id"].to_pylist(), banned.to_pylist()))
+        return iter([])
+
+    monkeypatch.setattr(type(vectors), "mapInArrow", watched)
+    doc_packs = packs.pack_documents(vectors, ["corpus"], "doc_id")
+    packs.match_in_packs(as_seeds(vectors), doc_packs, ["corpus"], match, excluded)
+    tiles, run = steps[-1]
+    pairs = tiles.toArrow()
+    earlier = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        list(run(iter(pairs.to_batches())))
+    finally:
+        tracemalloc.stop()
+    [(held, seed_ids, doc_ids, banned)] = seen
+    assert seed_ids == doc_ids == list(range(500))
+    assert sorted(tuple(pair.values()) for pair in banned) == [(seed, 499 - seed) for seed in range(0, 500, 2)]
+    assert held - earlier < pairs.nbytes / 10
